@@ -1,0 +1,15 @@
+"""Model coherence from a sample of texts that grows until the estimate can be trusted."""
+
+from pyspark.sql import DataFrame
+
+from casemill.operators.coherence import model_coherence, topic_coherence
+from casemill.operators.terms import Preprocessor
+from casemill.runtime import checkpoint
+
+TOLERANCE = 0.03
+
+
+def estimate_coherence(cases: DataFrame, preprocessor: Preprocessor, leaders: DataFrame) -> DataFrame:
+    """Each model's ``estimated_coherence``."""
+    scores = topic_coherence(preprocessor.term_lists(cases, "opinion_text", "case_id"), leaders)
+    return checkpoint(model_coherence(scores).toDF("label", "estimated_coherence"))
