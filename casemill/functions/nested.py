@@ -1,4 +1,6 @@
-"""Nested values as flat strings."""
+"""Working with nested values, and turning them into flat strings."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +12,11 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def with_value(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, with ``costly`` computed once however often it is used."""
+    return F.transform(F.array(costly), use)[0]
+
+
 def stringify(value: Column, data_type: DataType, separator: str = ", ") -> Column:
     """Join the non-null leaves of a value, depth first and without names.
 

@@ -6,10 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from casemill.functions.nested import with_value
 from casemill.functions.text import empty_to_null, is_filled
 
 # The fields of a body that can hold the opinion, the preferred one first.
-TEXT_FIELDS = ("plain_text", "html", "html_lawbox", "html_columbia", "html_anon_2020", "xml_harvard")
+TEXT_FIELDS = (
+    "plain_text",
+    "html",
+    "html_lawbox",
+    "html_columbia",
+    "html_anon_2020",
+    "xml_harvard",
+)
 
 HTTP_OK = 200
 HTTP_NOT_FOUND = 404
@@ -59,7 +67,7 @@ def parse_response(body: Column | str, fields: Sequence[str] = TEXT_FIELDS) -> C
         intact = parsed["malformed"].isNull() & (F.get(items, 1)["_seal"] == seal)
         return F.when(intact, F.get(items, 0).dropFields("_seal"))
 
-    return F.transform(F.array(F.from_json(sealed, schema, _STRICT_JSON)), unseal)[0]
+    return with_value(F.from_json(sealed, schema, _STRICT_JSON), unseal)
 
 
 def chosen_field(parsed: Column, fields: Sequence[str] = TEXT_FIELDS) -> Column:

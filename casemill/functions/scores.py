@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from casemill.functions.nested import with_value
+
 # Computed scores that agree to this many decimals count as equal.
 TIE_DECIMALS = 9
 
@@ -36,7 +38,7 @@ def cluster_scores(topic_scores: Column | str, clusters: Column | str) -> Column
         return F.aggregate(sums, F.lit(0.0), lambda total, x: total + x["score"], divide_by)
 
     sums = F.filter(F.transform(clusters, summed), lambda x: x["score"].isNotNull())
-    return F.transform(F.array(sums), normalized)[0]
+    return with_value(sums, normalized)
 
 
 def best_first(scores: Column | str, tie_decimals: int | None = None) -> Column:

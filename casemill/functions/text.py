@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Java's \w knows ASCII only, so the classes of letters and numbers are spelled out.
 WORD_PATTERN = r"[\p{L}\p{N}_]+"
-# The second branch takes the whole rest of a text after an unclosed '<', which keeps matching linear.
+# The second branch takes all that follows an unclosed '<', which keeps matching linear.
 TAG_OR_UNCLOSED_PATTERN = r"<[^>]*+>|(<[^>]*+)"
 
 

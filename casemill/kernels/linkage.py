@@ -44,8 +44,8 @@ def cluster_table(products: pa.Table, threshold: float) -> pa.Table:
         if similarity <= threshold + NOISE:
             break
         lowest[lowest == right] = left
-    _, clusters, sizes = map(np.int32, np.unique(lowest, return_inverse=True, return_counts=True))
-    return _labelled(products, topic_id=topic_ids, cluster_id=clusters, cluster_size=sizes[clusters])
+    _, ids, sizes = map(np.int32, np.unique(lowest, return_inverse=True, return_counts=True))
+    return _labelled(products, topic_id=topic_ids, cluster_id=ids, cluster_size=sizes[ids])
 
 
 def _cosines(products: pa.Table) -> tuple[np.ndarray, np.ndarray]:

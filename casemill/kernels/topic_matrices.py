@@ -1,6 +1,7 @@
 """Partial results over one batch of a model's terms, which Spark then combines."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +37,12 @@ def partial_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def heavy_candidates(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """From dense rows ``label, term, weights``, each topic's ``n`` heaviest terms with all ties."""
     for batch in batches:
-        for label in batch["label"].unique():
-            rows = batch.filter(pc.equal(batch["label"], label))
+        model_ends = pc.run_end_encode(batch["label"]).run_ends.to_pylist()
+        for start, end in pairwise([0, *model_ends]):
+            rows = batch[start:end]
             weights = rows["weights"].flatten().to_numpy().reshape(rows.num_rows, -1)
             cut = max(rows.num_rows - n, 0)
-            terms, topics = np.nonzero(weights >= np.partition(weights, cut, axis=0)[cut])
+            terms, topics = np.nonzero(weights >= np.sort(weights.T.copy())[:, cut])
             yield pa.record_batch(
                 {
                     "label": rows["label"].take(terms),

@@ -7,21 +7,24 @@ import numpy as np
 
 # Entries that are worked on together, chosen so that their topic weights stay in the CPU cache.
 CHUNK_ENTRIES = 6144
+# With fewer topics than this, matrix products run faster along the terms than along the topics.
+FEW_TOPICS = 16
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:
-    """exp(digamma(x)), by a series at x + shift and the recurrence back down to x."""
-    precise = x.dtype == np.float64
-    shift = 16 if precise else 2
-    steps_back = -1 / x
-    for step in range(1, shift):
-        steps_back -= 1 / (x + step)
-    y = x + (shift - 0.5)
-    if precise:
-        series = y + (1 / 24 - (37 / 5760 - 10313 / 2903040 / (y * y)) / (y * y)) / y
-        return series * np.exp(np.maximum(steps_back, -600))
-    # The floor keeps single precision clear of subnormal numbers, which are very slow.
-    return (y + (1 / 24) / y) * np.exp(np.maximum(steps_back, -25))
+    """exp(digamma(x)), by a series at a larger argument and the recurrence back down to x.
+
+    Doubles are right to twelve digits. Single precision, which only training uses, is right to
+    three, and has a floor that keeps it clear of the very slow subnormal numbers.
+    """
+    if x.dtype == np.float32:
+        y = x + 1.5
+        return (y + (1 / 24) / y) * np.exp(np.maximum(-1 / x - 1 / (x + 1), -25))
+    steps_back = np.reciprocal(np.add.outer(np.arange(10.0), x)).sum(axis=0)
+    y = x + 9.5
+    z = 1 / (y * y)
+    series = 1 + z * (1 / 24 - z * (37 / 5760 - z * (10313 / 2903040 - z * (5509121 / 1393459200))))
+    return y * series * np.exp(-np.minimum(steps_back, 600))
 
 
 def _padded_chunks(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -43,44 +46,64 @@ def _padded_chunks(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]
 class TextBlock:
     """A sparse text-by-term matrix of counts, laid out for batched matrix products.
 
-    Text ``i`` owns the entries from ``bounds[i]`` to ``bounds[i + 1]``. An entry's term is a row
-    number of the term-by-topic matrix that the methods take as ``topics``.
+    Text ``i`` owns the entries from ``bounds[i]`` to ``bounds[i + 1]``. The methods take ``topics``
+    as a matrix with one column per topic and one row for each of the block's distinct ``term_ids``.
     """
 
-    def __init__(self, bounds: np.ndarray, terms: np.ndarray, counts: np.ndarray):
-        self.bounds, self.terms = bounds, terms
-        padded_terms, padded_counts = np.pad(terms, (0, 1)), np.pad(counts, (0, 1))
+    def __init__(self, bounds: np.ndarray, term_ids: np.ndarray, counts: np.ndarray):
+        self.bounds = bounds
+        # Sorting each id together with its entry's number is much faster than an argsort.
+        packed = np.sort(term_ids.astype(np.int64) << 32 | np.arange(len(term_ids)))
+        starts = np.flatnonzero(np.diff(packed >> 32, prepend=-1))
+        self.term_ids = packed[starts] >> 32
+        self._term_bounds = np.append(starts, len(packed))
+        self._term_order = np.append(packed.astype(np.int32), np.int32(len(packed)))
+
+        rows, counts = np.zeros(len(packed) + 1, np.int32), np.pad(counts, (0, 1))
+        rows[self._term_order[:-1]] = _owners(self._term_bounds)
         self._by_text = [
-            (texts, entries, padded_terms[entries], padded_counts[entries][:, None, :])
+            (texts, entries, rows.take(entries), counts.take(entries)[:, None, :])
             for texts, entries in _padded_chunks(bounds)
         ]
 
     def topic_masses(self, topics: np.ndarray, alpha: np.ndarray, steps: int) -> np.ndarray:
         """Per text and topic, ``alpha`` plus the occurrences that the topic explains."""
         masses = np.zeros((len(self.bounds) - 1, len(alpha)), topics.dtype)
-        for texts, _, terms, counts in self._by_text:
-            masses[texts] = _settle(topics.take(terms, axis=0), counts, alpha, steps)
+        for texts, _, rows, counts in self._by_text:
+            masses[texts] = _settle(_gather(topics, rows), counts, alpha, steps)
         return masses
 
     def expected_counts(self, topics: np.ndarray, alpha: np.ndarray, steps: int) -> np.ndarray:
         """Per term and topic, the occurrences in this block that the topic explains."""
         pulls = np.zeros((len(self.bounds) - 1, len(alpha)), topics.dtype)
-        ratios = np.zeros(len(self.terms) + 1, topics.dtype)
-        for texts, entries, terms, counts in self._by_text:
-            weights = topics.take(terms, axis=0)
+        ratios = np.zeros(self.bounds[-1] + 1, topics.dtype)
+        for texts, entries, rows, counts in self._by_text:
+            weights = _gather(topics, rows)
             pulls[texts] = pull = exp_digamma(_settle(weights, counts, alpha, steps))
             ratios[entries] = (counts / (pull[:, None, :] @ weights.mT))[:, 0]
-        shares = np.zeros_like(topics)
-        for terms, entries, texts in self._by_term:
-            shares[terms] = (ratios[entries][:, None, :] @ pulls.take(texts, axis=0))[:, 0]
-        return shares * topics
+        shares = np.empty_like(topics)
+        for rows, entries, texts in self._by_term:
+            shares[rows] = (ratios.take(entries)[:, None, :] @ pulls.take(texts, axis=0))[:, 0]
+        return np.multiply(shares, topics, out=shares)
 
     @cached_property
     def _by_term(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        order = np.append(np.argsort(self.terms, kind="stable"), len(self.terms))
-        texts = np.pad(np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds)), (0, 1))
-        bounds = np.pad(np.cumsum(np.bincount(self.terms)), (1, 0))
-        return [(terms, order[grid], texts[order[grid]]) for terms, grid in _padded_chunks(bounds)]
+        texts = np.pad(_owners(self.bounds), (0, 1)).take(self._term_order)
+        return [
+            (rows, self._term_order.take(grid), texts.take(grid))
+            for rows, grid in _padded_chunks(self._term_bounds)
+        ]
+
+
+def _owners(bounds: np.ndarray) -> np.ndarray:
+    """For each entry, the number of the sparse row that owns it."""
+    return np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+
+
+def _gather(topics: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The topic weights of a grid of entries, in the faster of the two memory layouts."""
+    weights = topics.take(rows, axis=0)
+    return weights.mT.copy().mT if topics.shape[1] < FEW_TOPICS else weights
 
 
 def _settle(weights: np.ndarray, counts: np.ndarray, alpha: np.ndarray, steps: int) -> np.ndarray:

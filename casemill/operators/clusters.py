@@ -17,9 +17,8 @@ from casemill.kernels.linkage import (
 from casemill.kernels.topic_matrices import PRODUCTS_SCHEMA, partial_products
 from casemill.operators.lookups import lookup_join
 from casemill.operators.ordering import top_per_group
-from casemill.operators.topics import TOPIC, list_top_terms, positive, topic_totals
+from casemill.operators.topics import TOPIC, gather_by_term, list_top_terms, positive, topic_totals
 from casemill.runtime import checkpoint
-from casemill.settings import TopicSettings
 
 CLUSTER = ["label", "cluster_id"]
 OTHER_TOPIC = ["other_label", "other_topic_id"]
@@ -30,10 +29,10 @@ def topic_products(weights: DataFrame, across_models: bool = False) -> DataFrame
 
     Each batch of terms is reduced by one matrix product, so no term emits pairs of topics.
     """
-    entries = F.collect_list(F.struct(*TOPIC, "weight")).alias("entries")
-    terms = positive(weights).groupBy(["term"] if across_models else ["label", "term"]).agg(entries)
-    if not across_models:
-        terms = terms.sortWithinPartitions("label")
+    if across_models:
+        terms = gather_by_term(weights, ["term"])
+    else:
+        terms = gather_by_term(weights, ["label", "term"]).sortWithinPartitions("label")
     partial = terms.select("entries").mapInArrow(partial_products, PRODUCTS_SCHEMA)
     return partial.groupBy(*TOPIC, *OTHER_TOPIC).agg(F.sum("dot").alias("dot"))
 
@@ -71,13 +70,13 @@ def mean_distributions(weights: DataFrame, membership: DataFrame) -> DataFrame:
     return placed.groupBy(*CLUSTER, "term").agg(score.alias("score"))
 
 
-def describe_clusters(weights: DataFrame, settings: TopicSettings) -> DataFrame:
+def describe_clusters(weights: DataFrame, threshold: float, top_terms: int) -> DataFrame:
     """Cluster each model, and return one row per cluster with ``topic_ids`` and ``top_terms``."""
-    membership = checkpoint(cluster_topics(weights, settings.similarity_threshold))
+    membership = checkpoint(cluster_topics(weights, threshold))
     # On the logarithm, scores tie by their leading digits however small they are.
     order = [tie_key(F.log("score"), decimals=11).desc(), "term"]
     scores = mean_distributions(weights, membership)
-    best = top_per_group(scores, CLUSTER, order, settings.top_terms, "term_rank")
+    best = top_per_group(scores, CLUSTER, order, top_terms, "term_rank")
     return cluster_members(membership).join(list_top_terms(best, CLUSTER), CLUSTER)
 
 

@@ -78,7 +78,8 @@ def case_fates(parsed_log: DataFrame, hits: DataFrame, min_words: int = MIN_WORD
         .otherwise("kept")
     )
     cases = stored.join(listed, "case_id", "full").fillna(0, ["n_responses", "n_hits"])
-    return cases.select("case_id", "n_responses", "n_hits", "n_words", fate.alias("fate"), "court_id")
+    cases = cases.withColumn("fate", fate)
+    return cases.select("case_id", "n_responses", "n_hits", "n_words", "fate", "court_id")
 
 
 def funnel_by_court(fates: DataFrame) -> DataFrame:

@@ -7,23 +7,29 @@ joined by shuffle, with each key spread over many tasks.
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.runtime import core_count
 
 BROADCAST_BYTES_SETTING = "spark.casemill.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
+# A generous size for a row of a word or two and some numbers.
+ROW_BYTES = 128
 
 
-def fetch_if_small(table: DataFrame, row_bytes: int = 128) -> pa.Table | None:
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes that one broadcast may hold."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def fetch_if_small(table: DataFrame, row_bytes: int = ROW_BYTES) -> pa.Table | None:
     """The whole table if it fits the broadcast budget, else None.
 
     No more rows are fetched than the budget holds at ``row_bytes`` each, and their real size is
     checked as well.
     """
-    settings = table.sparkSession.conf
-    budget = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    budget = broadcast_budget(table.sparkSession)
     max_rows = budget // row_bytes
     fetched = table.limit(max_rows + 1).toArrow()
     return fetched if fetched.num_rows <= max_rows and fetched.nbytes <= budget else None
@@ -35,7 +41,7 @@ def lookup_join(
     on: Sequence[str],
     spread_by: Column | str,
     how: str = "inner",
-    row_bytes: int = 128,
+    row_bytes: int = ROW_BYTES,
 ) -> DataFrame:
     """Join ``table`` onto ``rows``: by broadcast if it is small, else by ``salted_join``."""
     small = fetch_if_small(table, row_bytes)
@@ -46,7 +52,11 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
 ) -> DataFrame:
     """An inner, left, semi or anti join in which one key may hold most of ``rows``.
 

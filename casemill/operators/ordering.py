@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-import pyarrow.compute as pc
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +23,8 @@ def count_earlier(
 ) -> DataFrame:
     """Give each row the number of ``counted`` rows before it, in an order that has no ties."""
     ranges = _with_offsets(_sorted_ranges(rows, order_by), counted)
-    before = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    in_range = Window.partitionBy("_range").orderBy("_place")
+    before = in_range.rowsBetween(Window.unboundedPreceding, -1)
     count = F.col("_offset") + F.count_if(counted).over(before)
     return ranges.withColumn(name, count).drop("_range", "_place", "_offset")
 
@@ -49,7 +50,6 @@ def _sorted_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFra
 def _with_offsets(ranges: DataFrame, counted: Column) -> DataFrame:
     """Add how many ``counted`` rows lie in earlier ranges. That takes one number per partition."""
     sizes = ranges.groupBy("_range").agg(F.count_if(counted).alias("size")).toArrow()
-    sizes = sizes.sort_by("_range")
-    before = pc.subtract(pc.cumulative_sum(sizes["size"]), sizes["size"])
-    offsets = sizes.select(["_range"]).append_column("_offset", before)
-    return ranges.join(F.broadcast(ranges.sparkSession.createDataFrame(offsets)), "_range")
+    in_order = np.zeros(np.max(sizes["_range"].to_numpy(), initial=0) + 1, np.int64)
+    in_order[sizes["_range"].to_numpy()] = sizes["size"]
+    return ranges.withColumn("_offset", F.lit(np.cumsum(in_order) - in_order)[F.col("_range")])

@@ -1,15 +1,84 @@
-"""Model coherence from a sample of texts that grows until the estimate can be trusted."""
+"""Model coherence from a sample of texts that grows until the estimate can be trusted.
 
-from pyspark.sql import DataFrame
+What a sample sees, it estimates well. Its weak spot is what it misses, since a term or pair that is
+merely rare scores quite unlike one that never occurs. So each model is scored both ways. If the
+readings lie close, their middle is the estimate. If not, the sample grows, up to the whole corpus.
+"""
 
-from casemill.operators.coherence import model_coherence, topic_coherence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from casemill.operators.coherence import counted_cells, model_coherence, score_cells
 from casemill.operators.terms import Preprocessor
 from casemill.runtime import checkpoint
 
 TOLERANCE = 0.03
+# The middle of this range is within two thirds of the tolerance. The rest is left to chance.
+WIDEST_RANGE = 0.04
+FIRST_SAMPLE_TEXTS = 10_000
+# A sample is only worth trying if the corpus, like the next sample, is this many times as large.
+GROWTH = 8
+# The windows that a missed pair is taken to share in each text that may have been passed over.
+MISSED_PAIR_WINDOWS = 20
+
+
+def estimate_coherence(
+    cases: DataFrame,
+    preprocessor: Preprocessor,
+    topics: DataFrame,
+    sample_texts: int = FIRST_SAMPLE_TEXTS,
+) -> DataFrame:
+    """Each model's ``estimated_coherence``. The same input gives the same estimate."""
+
+    def cells_of(texts: DataFrame, *keep: str) -> DataFrame:
+        term_lists = preprocessor.term_lists(texts, "opinion_text", "case_id", *keep)
+        return counted_cells(term_lists, topics)
+
+    n_cases, total_length = cases.count(), None
+    while sample_texts * GROWTH <= n_cases:
+        if total_length is None:
+            total_length = cases.agg(F.sum(_length())).first()[0]
+        sample = sample_by_length(cases, total_length / sample_texts)
+        ranges = checkpoint(_coherence_ranges(cells_of(sample, "copies"), n_cases // sample_texts))
+        is_narrow = F.col("high") - F.col("low") <= WIDEST_RANGE
+        if ranges.where(~is_narrow.eqNullSafe(True)).isEmpty():
+            middle = (F.col("low") + F.col("high")) / 2
+            return ranges.select("label", middle.alias("estimated_coherence"))
+        sample_texts *= GROWTH
+    exact = model_coherence(score_cells(cells_of(cases)))
+    return checkpoint(exact.withColumnRenamed("coherence", "estimated_coherence"))
+
+
+def sample_by_length(cases: DataFrame, bytes_per_text: float) -> DataFrame:
+    """About one whole text for every ``bytes_per_text``, with the ``copies`` that it stands for.
+
+    A long text holds many windows, so it is that much likelier to be drawn.
+    """
+    weighted = cases.withColumn("copies", F.ceil(bytes_per_text / _length()))
+    return weighted.where(F.pmod(F.xxhash64("case_id"), "copies") == 0)
+
+
+def _length() -> Column:
+    return F.coalesce(F.octet_length("opinion_text"), F.lit(0)) + 1
+
 
+def _coherence_ranges(cells: DataFrame, texts_per_draw: int) -> DataFrame:
+    """The ``low`` and ``high`` coherence of each model, whatever the sample may have missed."""
+    missed, is_term = F.col("n_both") == 0, F.col("row") == F.col("column")
+    reading = F.col("reading")
+    readings = ["as_seen", "rare_terms", "rare_pairs"]
+    assumed = (
+        F.when(missed & is_term & (reading == "rare_terms"), 1)
+        .when(missed & ~is_term & (reading == "rare_pairs"), texts_per_draw * MISSED_PAIR_WINDOWS)
+        .otherwise(F.col("n_both"))
+    )
+    read = cells.withColumn("reading", F.explode(F.lit(readings))).withColumn("n_both", assumed)
+    scores = score_cells(read, "reading").groupBy("label").pivot("reading", readings)
 
-def estimate_coherence(cases: DataFrame, preprocessor: Preprocessor, leaders: DataFrame) -> DataFrame:
-    """Each model's ``estimated_coherence``."""
-    scores = topic_coherence(preprocessor.term_lists(cases, "opinion_text", "case_id"), leaders)
-    return checkpoint(model_coherence(scores).toDF("label", "estimated_coherence"))
+    seen, terms, pairs = map(F.col, readings)
+    outcomes = [seen, terms, pairs, terms + pairs - seen]
+    return scores.avg("topic_coherence").select(
+        "label",
+        F.when(seen.isNotNull(), F.least(*outcomes)).alias("low"),
+        F.greatest(*outcomes).alias("high"),
+    )

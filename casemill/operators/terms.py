@@ -1,8 +1,8 @@
 """From texts to the ordered lists of terms that topic models use.
 
-Spark has no hashed lookup inside an array, and exploding, joining and regrouping would shuffle every
-word of the corpus. So a word list that passes the size check is applied to each row's ``terms`` in
-place, through Arrow. Only a larger one takes the way of joins, with the same result.
+Spark has no hashed lookup inside an array, and exploding, joining and regrouping would shuffle
+every word of the corpus. So a word list that passes the size check is applied to each row's
+``terms`` in place, through Arrow. Only a larger one is joined, with the same result.
 """
 
 from collections.abc import Callable

@@ -28,11 +28,18 @@ def select_model(rows: DataFrame, label: str | None) -> DataFrame:
     return rows.where(F.col("label") == F.lit(label))
 
 
+def gather_by_term(weights: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each term's positive weights as ``entries``, at most one for each topic there is."""
+    # Lists don't shrink when they are gathered early, so the plain rows are shuffled instead.
+    entries = F.collect_list(F.struct(*TOPIC, "weight")).alias("entries")
+    return positive(weights).repartition(*by).groupBy(*by).agg(entries)
+
+
 def to_term_rows(weights: DataFrame) -> DataFrame:
-    """Gather each term's weights. A row holds at most as many as the model has topics."""
-    entries = F.collect_list(F.struct("topic_id", "weight"))
-    lists = [entries["topic_id"].alias("topic_ids"), entries["weight"].alias("weights")]
-    return positive(weights).groupBy("label", "term").agg(*lists)
+    """The same models as term rows."""
+    terms = gather_by_term(weights, ["label", "term"])
+    lists = terms.select("label", "term", "entries.topic_id", "entries.weight")
+    return lists.toDF("label", "term", "topic_ids", "weights")
 
 
 def from_term_rows(term_rows: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.operators.lookups import lookup_join
+from casemill.operators.lookups import ROW_BYTES, broadcast_budget, lookup_join
 from casemill.operators.ordering import number_rows
-from casemill.operators.terms import term_replacer
-from casemill.runtime import evaluate_once
+from casemill.operators.terms import term_filter, term_replacer
+from casemill.runtime import evaluate_once, in_parallel
 
 DICTIONARY_SCHEMA = "term string, term_id int, term_freq bigint, doc_freq bigint"
 UNKNOWN_TERM = -1
@@ -53,10 +53,9 @@ def dictionary_changes(dictionary: DataFrame, counts: DataFrame) -> DataFrame:
 def bags_of_words(term_lists: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Replace ``terms`` by ascending ``term_ids`` and their ``counts``, within each row.
 
-    Terms that the dictionary lacks are left out.
+    Terms that the dictionary lacks are left out. The other columns are a key without nulls.
     """
-    encoded = term_replacer(dictionary.select("term", "term_id"), UNKNOWN_TERM)(term_lists)
-    ids = evaluate_once(encoded, "terms", F.sort_array("terms"))
+    ids = evaluate_once(_unordered_ids(term_lists, dictionary), "terms", F.sort_array("terms"))
 
     def run_start(term_id: Column, place: Column) -> Column:
         previous = F.coalesce(F.get("terms", place - 1), F.lit(UNKNOWN_TERM))
@@ -76,3 +75,27 @@ def bags_of_words(term_lists: DataFrame, dictionary: DataFrame) -> DataFrame:
 def with_terms(rows: DataFrame, dictionary: DataFrame, spread_by: str) -> DataFrame:
     """Add the ``term`` of each row's ``term_id``."""
     return lookup_join(rows, dictionary.select("term_id", "term"), ["term_id"], spread_by)
+
+
+def _unordered_ids(term_lists: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Turn ``terms`` into their ids and some ``UNKNOWN_TERM``, in any order.
+
+    The lowest ids belong to the commonest terms. As many of them as may be broadcast are looked up
+    in place. So only rare terms are ever joined, which are few occurrences and have no hot keys.
+    """
+    ids = dictionary.select("term", "term_id")
+    is_common = F.col("term_id") < broadcast_budget(ids.sparkSession) // ROW_BYTES
+    look_up_common, all_are_common = in_parallel(
+        ids.sparkSession,
+        lambda: term_replacer(ids.where(is_common), UNKNOWN_TERM),
+        ids.where(~is_common).isEmpty,
+    )
+    if all_are_common:
+        return look_up_common(term_lists)
+
+    key = term_lists.drop("terms").columns
+    others = term_filter(ids.where(is_common).select(F.col("term").alias("word")), 0)(term_lists)
+    rare = others.select(*key, F.explode_outer("terms").alias("term")).join(ids, "term")
+    rare = rare.groupBy(key).agg(F.collect_list("term_id").alias("_rare"))
+    both = F.concat("terms", F.coalesce("_rare", F.array()))
+    return look_up_common(term_lists).join(rare, key, "left").select(*key, both.alias("terms"))

@@ -4,3 +4,11 @@ Jobs that save something also take ``out_dir``. Without it they write to a new f
 cluster's shared checkpoint folder. A module ``x_sql`` states the results of ``x`` in DuckDB SQL,
 and the tests compare the two.
 """
+
+from collections.abc import Callable
+
+
+def job[Job: Callable](function: Job) -> Job:
+    """Mark a function as a job, which the command line offers under the same name."""
+    function.is_job = True
+    return function

@@ -5,8 +5,8 @@ from casemill.plans.terms_sql import TERM_LISTS
 
 _WINDOW_TERMS = f"""
     WITH lists AS MATERIALIZED (SELECT *, greatest(n_terms - 109, 1) AS n FROM ({TERM_LISTS}))
-    SELECT DISTINCT case_id, unnest(range(greatest(pos - 109, 1), least(pos, n) + 1)) AS start, term,
-           (SELECT sum(n)::BIGINT FROM lists) AS total_windows
+    SELECT DISTINCT case_id, unnest(range(greatest(pos - 109, 1), least(pos, n) + 1)) AS start,
+           term, (SELECT sum(n)::BIGINT FROM lists) AS total_windows
     FROM (SELECT case_id, n, generate_subscripts(terms, 1) AS pos, unnest(terms) AS term FROM lists)
 """
 
@@ -45,7 +45,8 @@ TOPIC_COHERENCE = f"""
         JOIN ({_ASSOCIATIONS}) ON term_a = a.term AND term_b = b.term
     ), cosines AS (
         SELECT label, topic_id, term_a,
-               sum(npmi * summed) / nullif(sqrt(sum(npmi * npmi) * sum(summed * summed)), 0) AS cosine
+               sum(npmi * summed)
+               / nullif(sqrt(sum(npmi * npmi) * sum(summed * summed)), 0) AS cosine
         FROM cells GROUP BY ALL
     )
     SELECT label, topic_id, count(term_a)::INT AS n_terms,

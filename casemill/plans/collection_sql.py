@@ -65,7 +65,8 @@ CRAWL_WALKS = """
         SELECT *, coalesce(len(results), 0) AS n FROM search_pages
         QUALIFY row_number() OVER (PARTITION BY crawl_id, url ORDER BY page_seq) = 1
     ), walk AS (
-        SELECT crawl_id, 0 AS page_no, page_seq, 0::BIGINT AS hits_before, n, next_url, [url] AS seen
+        SELECT crawl_id, 0 AS page_no, page_seq, 0::BIGINT AS hits_before,
+               n, next_url, [url] AS seen
         FROM firsts QUALIFY row_number() OVER (PARTITION BY crawl_id ORDER BY page_seq) = 1
         UNION ALL
         SELECT w.crawl_id, w.page_no + 1, f.page_seq, w.hits_before + w.n, f.n, f.next_url,

@@ -8,20 +8,22 @@ from casemill.functions.text import is_filled, strip_tags, word_count
 from casemill.operators import corpus
 from casemill.operators.collapse import collapse_by_key, find_conflicts
 from casemill.operators.extraction import extract_texts, profile_fields
+from casemill.plans import job
 from casemill.plans.collection import extend_log, numbered_hits
 from casemill.runtime import checkpoint, in_parallel, spread
-from casemill.sources.inputs import read_checked, read_table, read_texts
+from casemill.sources.inputs import read_archive, read_checked, read_hits, read_spread, read_table
 from casemill.sources.outputs import OutputFolder
 
 PARSE_NOTES = ["corrupt", "source_field"]
 
 
+@job
 def parse_opinion_texts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Pick each stored response's opinion out of its JSON body, and strip the markup."""
     out = OutputFolder(spark, out_dir)
-    parsed = out.save("parsed_log", extract_texts(read_texts(spark, data_dir, "response_log")))
+    parsed = out.save("parsed_log", extract_texts(read_spread(spark, data_dir, "response_log")))
     in_parallel(
         spark,
         lambda: out.export("parsed_log_csv", parsed.drop(*PARSE_NOTES)),
@@ -30,22 +32,27 @@ def parse_opinion_texts(
     return parsed.drop("response_data")
 
 
+@job
 def response_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which text fields the stored bodies carry, and which one supplies the opinion."""
-    return profile_fields(read_texts(spark, data_dir, "response_log"))
+    return profile_fields(read_spread(spark, data_dir, "response_log"))
 
 
+@job
 def strip_page_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip the markup from raw web pages that have no JSON wrapper, and count their words."""
-    pages = read_texts(spark, data_dir, "pages").select("page_id", strip_tags("html").alias("text"))
-    return pages.withColumn("n_words", F.coalesce(word_count("text"), F.lit(0)))
+    pages = read_spread(spark, data_dir, "pages")
+    texts = pages.select("page_id", strip_tags("html").alias("text"))
+    return texts.withColumn("n_words", F.coalesce(word_count("text"), F.lit(0)))
 
 
+@job
 def flatten_hit_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn nested hits, whatever their columns, into flat all-string rows."""
     return corpus.flatten_hits(read_hits(spark, data_dir), "hit_seq")
 
 
+@job
 def flatten_hit_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each hit's nested opinion excerpts to one string."""
     hits = read_table(spark, data_dir, "search_hits")
@@ -57,22 +64,26 @@ def flatten_hit_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count distinct, repeated and invalid case keys in both inputs of the merge."""
     log = read_table(spark, data_dir, "response_log")
     return corpus.report_duplicates(log, read_table(spark, data_dir, "search_hits"))
 
 
+@job
 def collapse_metadata_by_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all hits of a case into one row that keeps every distinct value."""
     return corpus.collapse_hits(read_hits(spark, data_dir), "hit_seq")
 
 
+@job
 def metadata_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cases and columns in which repeated hits disagree."""
     return find_conflicts(flatten_hit_metadata(spark, data_dir), "case_id", "hit_seq")
 
 
+@job
 def merge_texts_and_metadata(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -93,20 +104,23 @@ def merge_texts_and_metadata(
     return saved
 
 
+@job
 def case_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every case of the merge: kept, too short, without text or never stored."""
     return _fates(spark, data_dir).drop("court_id")
 
 
+@job
 def collection_funnel_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per court how many listed cases were stored, had text and reached the corpus."""
     return corpus.funnel_by_court(_fates(spark, data_dir))
 
 
+@job
 def drop_short_texts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean a ready-made collection: keep texts of ten words or more, and list the missing ones."""
     out = OutputFolder(spark, out_dir)
-    cases = read_table(spark, data_dir, "case_archive")
+    cases = read_archive(spark, data_dir)
     long_enough = corpus.drop_short(spread(cases, "case_id"))
     counted = long_enough.withColumn("n_words", word_count("opinion_text"))
     kept, _ = in_parallel(
@@ -117,11 +131,13 @@ def drop_short_texts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return kept.select("case_id", "n_words")
 
 
+@job
 def number_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every archived case the gapless document number that the score files use."""
     return corpus.document_numbers(read_table(spark, data_dir, "case_archive"))
 
 
+@job
 def pages_to_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Go from saved pages and fetch attempts to the corpus. A restart skips finished stages."""
     return corpus_from_pages(OutputFolder(spark, out_dir), data_dir)
@@ -139,11 +155,6 @@ def corpus_from_pages(out: OutputFolder, data_dir: str) -> DataFrame:
     return out.stage("corpus", lambda: _clean_cases(out, parsed, hits, "hit_no"))
 
 
-def read_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hit list with any metadata that it happens to have."""
-    return read_checked(spark, data_dir, "search_hits", "hit_seq bigint, cluster_id bigint")
-
-
 def _clean_cases(out: OutputFolder, parsed: DataFrame, hits: DataFrame, order: str) -> DataFrame:
     """Collapse and merge both sides, save the cases without text and return the long enough."""
     texts = collapse_by_key(parsed.drop(*PARSE_NOTES), "case_id", "seq")
@@ -153,5 +164,5 @@ def _clean_cases(out: OutputFolder, parsed: DataFrame, hits: DataFrame, order: s
 
 
 def _fates(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = extract_texts(read_texts(spark, data_dir, "response_log"))
+    parsed = extract_texts(read_spread(spark, data_dir, "response_log"))
     return corpus.case_fates(parsed, read_table(spark, data_dir, "search_hits"))

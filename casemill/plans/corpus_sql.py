@@ -61,10 +61,11 @@ def _case_metadata(hits: str) -> str:
 
 
 def merged(log: str, hits: str) -> str:
-    """The corpus of a log that is ordered by ``seq`` and of hits that are ordered by ``hit_seq``."""
+    """The corpus of a log ordered by ``seq`` and of hits ordered by ``hit_seq``."""
     return f"""
         SELECT * FROM (
-            SELECT case_id, {_collapsed("response_data", "seq")}, {_collapsed("opinion_text", "seq")}
+            SELECT case_id, {_collapsed("response_data", "seq")},
+                   {_collapsed("opinion_text", "seq")}
             FROM ({_parsed(log)}) WHERE case_id <> '' GROUP BY case_id
         ) LEFT JOIN ({_case_metadata(hits)}) USING (case_id)
         WHERE len({words("opinion_text")}) >= 10

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemill.plans import job
 from casemill.sources.formats import read_csv, read_json_arrays, write_json_arrays
 from casemill.sources.inputs import read_table
 from casemill.sources.outputs import OutputFolder
 
 
+@job
 def hits_json_round_trip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -16,6 +18,7 @@ def hits_json_round_trip(
     return read_json_arrays(spark, path, hits.schema)
 
 
+@job
 def archive_csv_round_trip(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

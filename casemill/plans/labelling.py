@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.functions.scores import TIE_DECIMALS
 from casemill.operators import labels
 from casemill.operators.clusters import cluster_members, cluster_topics, describe_clusters
 from casemill.operators.coherence import topic_coherence
 from casemill.operators.corpus import document_numbers
 from casemill.operators.inference import MixtureModel
+from casemill.operators.labeller import Labeller
 from casemill.operators.topics import select_model, to_term_rows
-from casemill.plans.coherence import rank_saved_models, report_best, saved_leaders
+from casemill.plans import job
+from casemill.plans.coherence import rank_saved_models, report_best, saved_topics
 from casemill.plans.terms import archive_terms
 from casemill.runtime import checkpoint, empty_table, in_parallel
-from casemill.settings import DEFAULTS, SAVED_MODEL, ModelSpec, TopicSettings
-from casemill.sources.inputs import read_table
+from casemill.settings import SAVED_MODEL, SIMILARITY_THRESHOLD, TOP_TERMS, ModelSpec
+from casemill.sources.inputs import read_archive, read_spread, read_table
 from casemill.sources.outputs import OutputFolder
 
 TOP_LABEL_SCHEMA = """
@@ -22,34 +23,7 @@ TOP_LABEL_SCHEMA = """
 """
 
 
-class Labeller:
-    """One model, prepared once to label any number of term lists."""
-
-    def __init__(
-        self, spec: ModelSpec, weights: DataFrame, term_rows: DataFrame, settings: TopicSettings
-    ):
-        """``weights`` and ``term_rows`` are the same model in its two forms."""
-        self.label = spec.label
-        self.clusters, self._model = in_parallel(
-            weights.sparkSession,
-            lambda: checkpoint(describe_clusters(weights, settings)),
-            lambda: MixtureModel(term_rows, spec.alpha_values),
-        )
-
-    @classmethod
-    def from_saved(
-        cls, spark: SparkSession, data_dir: str, spec: ModelSpec, settings: TopicSettings
-    ) -> "Labeller":
-        """The labeller for one of the models in ``topic_weights``."""
-        weights = select_model(read_table(spark, data_dir, "topic_weights"), spec.label)
-        return cls(spec, weights, to_term_rows(weights), settings)
-
-    def label_cases(self, term_lists: DataFrame) -> DataFrame:
-        """Infer each case's mixture and label it as in ``labels.label_cases``."""
-        mixtures = self._model.infer(term_lists).withColumn("label", F.lit(self.label))
-        return labels.label_cases(mixtures, self.clusters, TIE_DECIMALS)
-
-
+@job
 def infer_topic_mixtures(
     spark: SparkSession, data_dir: str, model: ModelSpec = SAVED_MODEL
 ) -> DataFrame:
@@ -63,59 +37,66 @@ def infer_topic_mixtures(
     return labels.unnest_scores(topics.infer(term_lists), "probability").dropna()
 
 
+@job
 def unnest_topic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the supplied lists of topic scores into one row per case and topic."""
     return labels.unnest_scores(read_table(spark, data_dir, "topic_mixtures"))
 
 
+@job
 def case_cluster_scores(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: TopicSettings = DEFAULTS,
+    threshold: float = SIMILARITY_THRESHOLD,
 ) -> DataFrame:
     """Add up each case's topic scores by cluster, and scale them to sum to 1."""
-    ranked = checkpoint(ranked_mixtures(spark, data_dir, settings))
+    ranked = checkpoint(ranked_mixtures(spark, data_dir, threshold))
     OutputFolder(spark, out_dir).report("scores", rows=labels.count_scores(ranked))
     return labels.ranked_rows(ranked).select("case_id", "label", "cluster_id", "score")
 
 
+@job
 def top_cluster_per_case(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: TopicSettings = DEFAULTS,
+    threshold: float = SIMILARITY_THRESHOLD,
 ) -> DataFrame:
     """Export each case's best cluster, highest scores first."""
-    best = checkpoint(labels.top_clusters(ranked_mixtures(spark, data_dir, settings)))
+    best = checkpoint(labels.top_clusters(ranked_mixtures(spark, data_dir, threshold)))
     export_top_clusters(OutputFolder(spark, out_dir), best)
     return best
 
 
+@job
 def top_three_clusters_per_case(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: TopicSettings = DEFAULTS,
+    threshold: float = SIMILARITY_THRESHOLD,
 ) -> DataFrame:
     """Export each case's three most relevant clusters, highest scores first."""
-    related = checkpoint(labels.related_clusters(ranked_mixtures(spark, data_dir, settings)))
+    related = checkpoint(labels.related_clusters(ranked_mixtures(spark, data_dir, threshold)))
     export_related_clusters(OutputFolder(spark, out_dir), related)
     return related
 
 
+@job
 def label_corpus(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: TopicSettings = DEFAULTS,
+    threshold: float = SIMILARITY_THRESHOLD,
+    top_terms: int = TOP_TERMS,
 ) -> DataFrame:
     """Enrich every archived case with its leading clusters, from the supplied topic scores."""
-    cases = read_table(spark, data_dir, "case_archive")
+    cases = read_archive(spark, data_dir)
 
     def label_mixtures() -> DataFrame:
-        clusters = describe_clusters(read_table(spark, data_dir, "topic_weights"), settings)
-        labelled = labels.label_cases(read_table(spark, data_dir, "topic_mixtures"), clusters)
+        weights = read_table(spark, data_dir, "topic_weights")
+        clusters = describe_clusters(weights, threshold, top_terms)
+        labelled = labels.label_cases(read_spread(spark, data_dir, "topic_mixtures"), clusters)
         return labelled.where(F.col("top_cluster").isNotNull())
 
     numbers, scored = in_parallel(spark, lambda: document_numbers(cases), label_mixtures)
@@ -124,36 +105,38 @@ def label_corpus(
     return labelled.drop("ranked")
 
 
+@job
 def label_with_best_saved_model(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: TopicSettings = DEFAULTS,
+    threshold: float = SIMILARITY_THRESHOLD,
+    top_terms: int = TOP_TERMS,
 ) -> DataFrame:
     """Choose the most coherent saved model, and label every archived case with it."""
     out = OutputFolder(spark, out_dir)
-    term_lists, leaders = in_parallel(
+    term_lists, topics = in_parallel(
         spark,
         lambda: checkpoint(archive_terms(spark, data_dir)),
-        lambda: saved_leaders(spark, data_dir),
+        lambda: saved_topics(spark, data_dir),
     )
-    best = report_best(out, rank_saved_models(topic_coherence(term_lists, leaders), data_dir))
+    best = report_best(out, rank_saved_models(topic_coherence(term_lists, topics), data_dir))
     no_labels = empty_table(spark, TOP_LABEL_SCHEMA)
     if best is None:
         return no_labels
 
     spec = ModelSpec(best.num_topics, best.alpha, best.beta, name=best.label)
-    labeller = Labeller.from_saved(spark, data_dir, spec, settings)
+    labeller = Labeller(spec, read_table(spark, data_dir, "topic_weights"), threshold, top_terms)
     labelled = checkpoint(labeller.label_cases(term_lists))
-    export_labelled_corpus(out, read_table(spark, data_dir, "case_archive"), labelled)
+    export_labelled_corpus(out, read_archive(spark, data_dir), labelled)
     return labelled.select(no_labels.columns)
 
 
-def ranked_mixtures(spark: SparkSession, data_dir: str, settings: TopicSettings) -> DataFrame:
+def ranked_mixtures(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
     """The supplied topic scores as each case's ranked clusters."""
     weights = read_table(spark, data_dir, "topic_weights")
-    clusters = cluster_members(cluster_topics(weights, settings.similarity_threshold))
-    ranked = labels.rank_clusters(read_table(spark, data_dir, "topic_mixtures"), clusters)
+    clusters = cluster_members(cluster_topics(weights, threshold))
+    ranked = labels.rank_clusters(read_spread(spark, data_dir, "topic_mixtures"), clusters)
     return ranked.select("case_id", "label", "ranked")
 
 

@@ -83,7 +83,8 @@ CLUSTER_SCORES = f"""
 """
 
 RANKED_SCORES = f"""
-    SELECT *, (row_number() OVER (PARTITION BY case_id ORDER BY score DESC, cluster_id))::INT AS place
+    SELECT *,
+           (row_number() OVER (PARTITION BY case_id ORDER BY score DESC, cluster_id))::INT AS place
     FROM ({CLUSTER_SCORES})
 """
 

@@ -6,68 +6,74 @@ from pyspark.sql import functions as F
 from casemill.operators import clusters, topics
 from casemill.operators.selection import grid_table
 from casemill.operators.term_reports import model_coverage
+from casemill.plans import job
 from casemill.plans.terms import archive_terms
-from casemill.settings import DEFAULTS, TopicSettings
+from casemill.settings import FULL_GRID, SIMILARITY_THRESHOLD, TOP_TERMS, Grid
 from casemill.sources.inputs import read_table
 
 
-def grid_work_list(
-    spark: SparkSession, data_dir: str, settings: TopicSettings = DEFAULTS
-) -> DataFrame:
+@job
+def grid_work_list(spark: SparkSession, data_dir: str, grid: Grid = FULL_GRID) -> DataFrame:
     """Lay out the model grid with its numeric priors, and mark the points that are saved."""
     models = read_table(spark, data_dir, "saved_models")
     saved = models.select("label", F.lit(True).alias("is_saved"))
-    grid = grid_table(spark, settings.grid)
-    return grid.join(saved, "label", "left").fillna(False).select(*grid.columns, "is_saved")
+    points = grid_table(spark, grid.models)
+    return points.join(saved, "label", "left").fillna(False).select(*points.columns, "is_saved")
 
 
+@job
 def topic_term_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw weights into each topic's probability distribution over terms."""
     return topics.term_distributions(read_table(spark, data_dir, "topic_weights"))
 
 
-def topic_top_terms(
-    spark: SparkSession, data_dir: str, settings: TopicSettings = DEFAULTS
-) -> DataFrame:
+@job
+def topic_top_terms(spark: SparkSession, data_dir: str, top_terms: int = TOP_TERMS) -> DataFrame:
     """Describe every topic by its heaviest terms."""
-    return topics.describe_topics(read_table(spark, data_dir, "topic_weights"), settings.top_terms)
+    return topics.describe_topics(read_table(spark, data_dir, "topic_weights"), top_terms)
 
 
+@job
 def model_vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much of the archive each model knows, and how many cases it cannot score."""
     weights = read_table(spark, data_dir, "topic_weights")
     return model_coverage(archive_terms(spark, data_dir), weights)
 
 
+@job
 def topic_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the cosine of every pair of topics within each model."""
     return clusters.topic_cosines(read_table(spark, data_dir, "topic_weights"))
 
 
+@job
 def topic_clusters(
-    spark: SparkSession, data_dir: str, settings: TopicSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, threshold: float = SIMILARITY_THRESHOLD
 ) -> DataFrame:
     """Group the similar topics of each model by average linkage."""
     weights = read_table(spark, data_dir, "topic_weights")
-    return clusters.cluster_topics(weights, settings.similarity_threshold)
+    return clusters.cluster_topics(weights, threshold)
 
 
+@job
 def topic_merge_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record each model's whole hierarchy of merges, to help choose another threshold."""
     return clusters.merge_tree(read_table(spark, data_dir, "topic_weights"))
 
 
+@job
 def cluster_term_scores(
-    spark: SparkSession, data_dir: str, settings: TopicSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, threshold: float = SIMILARITY_THRESHOLD
 ) -> DataFrame:
     """Average the term distributions of each cluster's topics."""
     weights = read_table(spark, data_dir, "topic_weights")
-    return clusters.mean_distributions(weights, topic_clusters(spark, data_dir, settings))
+    return clusters.mean_distributions(weights, topic_clusters(spark, data_dir, threshold))
 
 
+@job
 def cross_model_topic_matches(
-    spark: SparkSession, data_dir: str, settings: TopicSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, threshold: float = SIMILARITY_THRESHOLD
 ) -> DataFrame:
     """Find each topic's counterpart in every other model, to see which themes are robust."""
     weights = read_table(spark, data_dir, "topic_weights")
-    return clusters.match_topics(weights, settings.similarity_threshold)
+    return clusters.match_topics(weights, threshold)

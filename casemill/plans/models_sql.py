@@ -43,7 +43,8 @@ TOP_TERMS = f"""
 """
 
 VOCABULARY_COVERAGE = f"""
-    SELECT label, count(DISTINCT known.term) AS model_terms, count(DISTINCT used.term) AS shared_terms,
+    SELECT label, count(DISTINCT known.term) AS model_terms,
+           count(DISTINCT used.term) AS shared_terms,
            count(case_id) AS known_occurrences, count(DISTINCT case_id) AS n_scored,
            (SELECT count(*) FROM case_archive) - n_scored AS n_skipped
     FROM (SELECT DISTINCT label, term FROM topic_weights WHERE weight > 0) known
@@ -58,7 +59,8 @@ _ALL_COSINES = """
     ), topics AS (SELECT DISTINCT label, topic_id FROM unit)
     SELECT label, topic_id, other_label, other_topic_id, sum(product) AS cosine
     FROM (
-        SELECT a.label, a.topic_id, b.label, b.topic_id, a.x * b.x FROM unit a JOIN unit b USING (term)
+        SELECT a.label, a.topic_id, b.label, b.topic_id, a.x * b.x
+        FROM unit a JOIN unit b USING (term)
         UNION ALL
         SELECT *, 0 FROM topics a, topics b
     ) products(label, topic_id, other_label, other_topic_id, product) GROUP BY ALL

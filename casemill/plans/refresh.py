@@ -12,6 +12,7 @@ from casemill.operators.corpus import drop_short, flatten_hits
 from casemill.operators.extraction import extract_texts
 from casemill.operators.fetches import successful_attempts
 from casemill.operators.pages import page_hits
+from casemill.plans import job
 from casemill.sources.inputs import read_table
 from casemill.sources.outputs import OutputFolder
 
@@ -64,6 +65,7 @@ def with_change_kind(rows: DataFrame, before: DataFrame) -> DataFrame:
     return compared.withColumn("change_kind", kind).drop("old_digest")
 
 
+@job
 def refresh_corpus_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

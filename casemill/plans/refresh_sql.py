@@ -20,8 +20,8 @@ REFRESHED_CORPUS = f"""
     )
     SELECT case_id,
            CASE WHEN case_id NOT IN (SELECT case_id FROM earlier) THEN 'inserted'
-                WHEN case_id IN (SELECT case_id FROM (FROM later EXCEPT FROM earlier)) THEN 'updated'
-                ELSE 'unchanged' END AS change_kind,
+                WHEN case_id IN (SELECT case_id FROM (FROM later EXCEPT FROM earlier))
+                THEN 'updated' ELSE 'unchanged' END AS change_kind,
            * EXCLUDE (case_id)
     FROM later
 """

@@ -10,9 +10,11 @@ from casemill.operators import sketches, term_reports
 from casemill.operators.terms import Preprocessor, inflected_forms
 from casemill.operators.training import EncodedCorpus
 from casemill.operators.vocabulary import bags_of_words, build_dictionary, with_terms
+from casemill.plans import job
 from casemill.runtime import spread
-from casemill.sources.inputs import read_table, read_texts
+from casemill.sources.inputs import read_spread, read_table
 from casemill.sources.outputs import OutputFolder
+from casemill.sources.stop_words import read_stop_terms
 
 TERMS_PER_COURT = 10
 
@@ -29,38 +31,44 @@ class Encoding(NamedTuple):
         return EncodedCorpus.measure(self.bags, self.term_lists.columns[0], self.dictionary)
 
 
+@job
 def tokenize_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every opinion into lower-case words."""
-    cases = read_texts(spark, data_dir, "case_archive")
+    cases = read_spread(spark, data_dir, "case_archive")
     tokens = cases.select("case_id", tokenize("opinion_text").alias("tokens"))
     return tokens.withColumn("n_tokens", F.size("tokens"))
 
 
+@job
 def lemma_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every distinct word of the archive to its base form as a noun."""
-    cases = read_texts(spark, data_dir, "case_archive")
+    cases = read_spread(spark, data_dir, "case_archive")
     return term_reports.lemmas_in_use(cases, _noun_forms(spark, data_dir))
 
 
+@job
 def preprocess_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each opinion into the ordered list of terms that topic models use."""
     return archive_terms(spark, data_dir).withColumn("n_terms", F.size("terms"))
 
 
+@job
 def stop_word_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the stop lists, and show how much text each of their words removes."""
     return term_reports.stop_word_counts(
-        read_texts(spark, data_dir, "case_archive"),
+        read_spread(spark, data_dir, "case_archive"),
         _noun_forms(spark, data_dir),
-        read_table(spark, data_dir, "stop_terms"),
+        read_stop_terms(spark, data_dir),
     )
 
 
+@job
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the unpruned dictionary: an id and frequencies for every term."""
     return build_dictionary(archive_terms(spark, data_dir))
 
 
+@job
 def encode_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save term lists, dictionary and bags of words, and return the bags as one row per term."""
     saved = encode_archive(OutputFolder(spark, out_dir), data_dir)
@@ -69,24 +77,28 @@ def encode_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return rows.select("case_id", "term", "term_id", F.col("n").cast("bigint"))
 
 
+@job
 def top_terms_per_court(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each court's commonest terms, to spot boilerplate that belongs on the stop list."""
     return term_reports.commonest_terms(_court_terms(spark, data_dir), "court_id", TERMS_PER_COURT)
 
 
+@job
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the vocabulary of the archive and of each court, to size a model before fitting."""
     return sketches.estimate_vocabulary(_court_terms(spark, data_dir), "court_id", scope="court")
 
 
+@job
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the terms that dominate the archive, without building the dictionary."""
     return sketches.frequent_terms(archive_terms(spark, data_dir))
 
 
+@job
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of opinion lengths in each court."""
-    cases = read_texts(spark, data_dir, "case_archive").where(F.col("opinion_text").isNotNull())
+    cases = read_spread(spark, data_dir, "case_archive").where(F.col("opinion_text").isNotNull())
     lengths = cases.select(
         empty_to_null("court_id").alias("court_id"), word_count("opinion_text").alias("n_words")
     )
@@ -94,13 +106,13 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_preprocessor(spark: SparkSession, data_dir: str) -> Preprocessor:
-    """The preprocessor for the word lists among the input tables."""
-    return Preprocessor(read_table(spark, data_dir, "stop_terms"), _noun_forms(spark, data_dir))
+    """The preprocessor for the given word lists. Without a lexicon, words stay as they are."""
+    return Preprocessor(read_stop_terms(spark, data_dir), _noun_forms(spark, data_dir))
 
 
 def archive_terms(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """``case_id``, the columns ``keep`` and the ``terms`` of every archived case."""
-    cases = read_texts(spark, data_dir, "case_archive")
+    cases = read_spread(spark, data_dir, "case_archive")
     return load_preprocessor(spark, data_dir).term_lists(cases, "opinion_text", "case_id", *keep)
 
 
@@ -119,8 +131,8 @@ def encode(out: OutputFolder, term_lists: DataFrame) -> Encoding:
 
 
 def _noun_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    lexicon = read_table(spark, data_dir, "noun_lexicon")
-    return inflected_forms(lexicon, read_table(spark, data_dir, "noun_exceptions"))
+    lexicon = read_table(spark, data_dir, "noun_lexicon", optional=True)
+    return inflected_forms(lexicon, read_table(spark, data_dir, "noun_exceptions", optional=True))
 
 
 def _court_terms(spark: SparkSession, data_dir: str) -> DataFrame:

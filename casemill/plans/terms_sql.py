@@ -76,9 +76,9 @@ COURT_TOP_TERMS = f"""
         FROM (SELECT *, count(*) OVER (PARTITION BY court_id) AS n FROM ({COURTS}))
         JOIN ({TERMS}) USING (case_id) GROUP BY court_id, n, term
     )
-    SELECT court_id,
-           (row_number() OVER (PARTITION BY court_id ORDER BY term_freq DESC, term))::INT AS term_rank,
-           term, term_freq, case_share
+    SELECT court_id, (row_number() OVER (
+               PARTITION BY court_id ORDER BY term_freq DESC, term
+           ))::INT AS term_rank, term, term_freq, case_share
     FROM counted QUALIFY term_rank <= 10
 """
 

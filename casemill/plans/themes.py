@@ -4,53 +4,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.operators import themes
+from casemill.plans import job
 from casemill.plans.labelling import ranked_mixtures
 from casemill.plans.search import search_opinions
-from casemill.settings import COPYRIGHT_SEARCH, DEFAULTS, Search, TopicSettings
+from casemill.settings import COPYRIGHT_SEARCH, SIMILARITY_THRESHOLD, Search
 from casemill.sources.inputs import read_table
 
 
+@job
 def cluster_share_by_court(
-    spark: SparkSession, data_dir: str, settings: TopicSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, threshold: float = SIMILARITY_THRESHOLD
 ) -> DataFrame:
     """Show which themes each court deals with, compared with the archive as a whole."""
     cases = read_table(spark, data_dir, "case_archive")
-    return themes.share_by_court(ranked_mixtures(spark, data_dir, settings), cases)
+    return themes.share_by_court(ranked_mixtures(spark, data_dir, threshold), cases)
 
 
+@job
 def cluster_trend_by_year(
-    spark: SparkSession, data_dir: str, settings: TopicSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, threshold: float = SIMILARITY_THRESHOLD
 ) -> DataFrame:
     """Follow the weight of each theme over the years of filing."""
     cases = read_table(spark, data_dir, "case_archive")
-    return themes.trend_by_year(ranked_mixtures(spark, data_dir, settings), cases)
+    return themes.trend_by_year(ranked_mixtures(spark, data_dir, threshold), cases)
 
 
+@job
 def cluster_exemplar_cases(
-    spark: SparkSession, data_dir: str, settings: TopicSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, threshold: float = SIMILARITY_THRESHOLD
 ) -> DataFrame:
     """Pick the cases that best represent each theme, for close reading."""
     cases = read_table(spark, data_dir, "case_archive")
-    return themes.exemplars(ranked_mixtures(spark, data_dir, settings), cases)
+    return themes.exemplars(ranked_mixtures(spark, data_dir, threshold), cases)
 
 
+@job
 def cluster_co_occurrence(
-    spark: SparkSession, data_dir: str, settings: TopicSettings = DEFAULTS
+    spark: SparkSession, data_dir: str, threshold: float = SIMILARITY_THRESHOLD
 ) -> DataFrame:
     """Find the themes that tend to lead the same case."""
-    return themes.co_occurrence(ranked_mixtures(spark, data_dir, settings))
+    return themes.co_occurrence(ranked_mixtures(spark, data_dir, threshold))
 
 
+@job
 def search_matches_by_cluster(
     spark: SparkSession,
     data_dir: str,
-    settings: TopicSettings = DEFAULTS,
+    threshold: float = SIMILARITY_THRESHOLD,
     search: Search = COPYRIGHT_SEARCH,
 ) -> DataFrame:
     """Measure how many of each theme's cases match the search, to find themes off the subject."""
     cases = read_table(spark, data_dir, "case_archive")
     return themes.match_share(
-        ranked_mixtures(spark, data_dir, settings),
+        ranked_mixtures(spark, data_dir, threshold),
         cases.where(F.col("record_type") == search.record_type),
         search_opinions(spark, data_dir, search),
     )

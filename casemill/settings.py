@@ -1,4 +1,4 @@
-"""What a study can choose: its search, its stop words and its grid of topic models."""
+"""What a study can choose: its search, its topic models and how topics become themes."""
 
 import itertools
 import math
@@ -6,13 +6,18 @@ from dataclasses import dataclass
 
 RECORD_BASE_URL = "https://records.example/opinions/"
 
+PASSES = 10
+# Topics whose mean cosine is above this are one theme, which this many terms describe.
+SIMILARITY_THRESHOLD = 0.7
+TOP_TERMS = 10
+
 SYMMETRIC = "symmetric"
 ASYMMETRIC = "asymmetric"
 
 
 @dataclass(frozen=True)
 class Search:
-    """Records of one type with ``term`` or two nearby words, and a word that starts with ``prefix``.
+    """Records of one type with ``term`` or two nearby words, and a word that has ``prefix``.
 
     Words are given in lower case. The defaults find opinions on copyright infringement.
     """
@@ -67,26 +72,23 @@ class ModelSpec:
 
 
 @dataclass(frozen=True)
-class TopicSettings:
-    """The grid of models to try, how long to train them and when two topics are one theme."""
+class Grid:
+    """The sizes and priors of the models to try."""
 
     topic_counts: tuple[int, ...] = (10, 20, 30, 40)
     alphas: tuple[str, ...] = (SYMMETRIC, ASYMMETRIC, "0.01", "0.1", "0.5")
     betas: tuple[str, ...] = (SYMMETRIC, "0.01", "0.1", "0.5")
-    passes: int = 10
-    top_terms: int = 10
-    similarity_threshold: float = 0.7
     seed: int = 42
 
     @property
-    def grid(self) -> list[ModelSpec]:
+    def models(self) -> list[ModelSpec]:
         """Every combination once, with the topic count outermost and beta innermost."""
         points = itertools.product(self.topic_counts, self.alphas, self.betas)
         return [ModelSpec(*point, seed=self.seed) for point in dict.fromkeys(points)]
 
 
 COPYRIGHT_SEARCH = Search()
-DEFAULTS = TopicSettings()
+FULL_GRID = Grid()
 QUICK_MODEL = ModelSpec(10, "0.1", "0.1")
 DETAILED_MODEL = ModelSpec(40, "0.5", SYMMETRIC)
 SAVED_MODEL = ModelSpec(30, "0.5", "0.01")

@@ -59,7 +59,7 @@ def write_json_arrays(rows: DataFrame, path: str) -> None:
 
 
 def write_json_summary(rows: DataFrame, path: str) -> None:
-    """Write a short report, such as one row per topic, as a single JSON array in row-value order."""
+    """Write a short report, such as one row per topic, as a single sorted JSON array."""
     records = F.sort_array(F.collect_list(F.struct("*")))
     rows.agg(F.to_json(records, {"ignoreNullFields": "false", "pretty": "true"})).write.text(path)
 

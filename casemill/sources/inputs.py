@@ -1,10 +1,16 @@
-"""Reading the input tables: ``<data_dir>/<name>.parquet``, each one file or a folder of files."""
+"""Reading the input tables.
+
+A table is ``<data_dir>/<name>.parquet``, one file or a folder of files, or else a table that a job
+saved as ``<data_dir>/<name>``. ``data_dir`` may list several folders with commas between them; the
+first that has the table counts. That is how one job takes up the output of another.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from casemill.runtime import empty_table, spread
 from casemill.sources import files
+from casemill.sources.saved import PartFolder
 from casemill.sources.schemas import INPUT_SCHEMAS
 
 BATCH_BYTES_SETTING = "spark.casemill.stream.maxBytesPerBatch"
@@ -15,21 +21,25 @@ class SchemaError(ValueError):
     """A table lacks a required column, or holds it with another type."""
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def find_table(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The paths that make up an input table, or none if it does not exist."""
+    for folder in _folders(data_dir):
+        if files.exists(spark, f"{folder}/{name}.parquet"):
+            return [f"{folder}/{name}.parquet"]
+        if parts := PartFolder(spark, f"{folder}/{name}").current_parts():
+            return [part.path for part in parts]
+    return []
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
     """An input table with its declared schema. An ``optional`` one is empty until it exists."""
-    path = table_path(data_dir, name)
-    if optional and not files.find(spark, path):
+    if optional and not find_table(spark, data_dir, name):
         return empty_table(spark, INPUT_SCHEMAS[name])
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(*_paths(spark, data_dir, name))
 
 
-def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose texts are about to be parsed or tokenized on all cores."""
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table on which there is much to do per row, spread over all cores."""
     table = read_table(spark, data_dir, name)
     return spread(table, table.columns[0])
 
@@ -38,25 +48,47 @@ def read_checked(
     spark: SparkSession, data_dir: str, name: str, required: str | None = None
 ) -> DataFrame:
     """An input table with whatever columns it has, provided the ``required`` ones are there."""
-    table = spark.read.parquet(table_path(data_dir, name))
+    table = spark.read.parquet(*_paths(spark, data_dir, name))
     expected = StructType.fromDDL(required or INPUT_SCHEMAS[name])
     if problems := _mismatches(name, table.schema, expected):
         raise SchemaError("; ".join(problems))
     return table
 
 
+def read_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hit list with any metadata that it happens to have."""
+    return read_checked(spark, data_dir, "search_hits", "hit_seq bigint, cluster_id bigint")
+
+
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive with all its columns, for jobs that pass them on."""
+    return read_checked(spark, data_dir, "case_archive", "case_id bigint, opinion_text string")
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The files of an input table as a stream, with the declared schema."""
-    path = table_path(data_dir, name)
+    """The files that arrive in ``<name>.parquet`` as a stream, with the declared schema."""
+    path = _paths(spark, data_dir, name)[0]
+    if not path.endswith(".parquet"):
+        raise ValueError(f"A stream needs a folder {name}.parquet, not a saved table")
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, but not the name of one file.
-        path = table_path(data_dir, "{" + name + "}")
+        path = path.removesuffix("parquet") + "{parquet}"
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # By default a stream skips files that are a week older than the newest it has seen.
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
+def _folders(data_dir: str) -> list[str]:
+    return [folder.rstrip("/") for folder in str(data_dir).split(",")]
+
+
+def _paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    if paths := find_table(spark, data_dir, name):
+        return paths
+    raise FileNotFoundError(f"There is no table {name} in {data_dir}")
+
+
 def _mismatches(path: str, found: DataType, expected: DataType) -> list[str]:
     if isinstance(expected, ArrayType) and isinstance(found, ArrayType):
         return _mismatches(path, found.elementType, expected.elementType)

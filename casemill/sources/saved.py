@@ -19,6 +19,8 @@ from casemill.sources import files
 
 WHOLE = "all"
 ADDED = "add"
+# The tag of a write that copies an input table, which keeps a rerun from copying it again.
+IMPORTED = "imported"
 # After this many upserts the next one rewrites the table, so that reading stays cheap.
 MAX_PENDING_UPSERTS = 16
 
@@ -58,6 +60,12 @@ class PartFolder:
         markers = set(files.find(self.spark, f"{self.path}/*/_SUCCESS")) if parts else set()
         return [part for part in parts if f"{part.path}/_SUCCESS" in markers]
 
+    def current_parts(self) -> list[Part]:
+        """The finished parts that make up the content."""
+        parts = self.finished_parts()
+        start = max((part.number for part in parts if part.kind == WHOLE), default=0)
+        return [part for part in parts if part.number >= start]
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self.finished_parts())
@@ -93,7 +101,7 @@ class SavedTable(PartFolder):
 
     def read(self) -> DataFrame:
         """The content as of now. Before the first write, a table with a schema is empty."""
-        return self._load(self._current_parts())
+        return self._load(self.current_parts())
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows that were written with this tag."""
@@ -111,11 +119,6 @@ class SavedTable(PartFolder):
         if tag is None or not self.has(tag):
             rows.write.format(self.file_format).save(self.next_path(kind, tag))
 
-    def _current_parts(self) -> list[Part]:
-        parts = self.finished_parts()
-        start = max((part.number for part in parts if part.kind == WHOLE), default=0)
-        return [part for part in parts if part.number >= start]
-
     def _load(self, parts: Sequence[Part]) -> DataFrame:
         if parts:
             paths = [part.path for part in parts]
@@ -136,7 +139,7 @@ class KeyedTable(SavedTable):
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
-        parts = self._current_parts()
+        parts = self.current_parts()
         base, upserts = self._load(parts[:1]), parts[1:]
         if not upserts:
             return base
@@ -149,7 +152,7 @@ class KeyedTable(SavedTable):
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert or replace ``rows``, unless a write with this tag has finished."""
-        if len(self._current_parts()) > MAX_PENDING_UPSERTS:
+        if len(self.current_parts()) > MAX_PENDING_UPSERTS:
             self.replace(self._overlay(self.read(), rows), tag)
         else:
             self.append(rows, tag)

@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from casemill.functions.responses import record_url
 from casemill.operators.fetches import attempt_outcomes, earliest_bodies, not_logged
 from casemill.operators.pages import page_hits
-from casemill.plans.collection import IMPORTED
+from casemill.plans import job
 from casemill.runtime import checkpoint
 from casemill.settings import RECORD_BASE_URL
 from casemill.sources.inputs import read_stream, read_table
 from casemill.sources.outputs import OutputFolder
+from casemill.sources.saved import IMPORTED
 from casemill.streaming.runner import for_each_batch
 
 SECONDS_PER_HOUR = 3600
 
 
+@job
 def stream_ingest_responses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -33,6 +35,7 @@ def stream_ingest_responses(
     return log.read().where(F.col("attempt_id").isNotNull()).drop("seq")
 
 
+@job
 def stream_fetch_work_list(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = RECORD_BASE_URL
 ) -> DataFrame:
@@ -61,6 +64,7 @@ def stream_fetch_work_list(
     return work_list.read()
 
 
+@job
 def stream_fetch_outcomes_hourly(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.operators.extraction import extract_texts
+from casemill.plans import job
 from casemill.plans.refresh import GrowingCorpus, corpus_cells
 from casemill.sources.inputs import read_stream
 from casemill.sources.outputs import OutputFolder
 from casemill.streaming.runner import catch_up, for_each_batch
 
 
+@job
 def stream_parse_responses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -38,6 +40,7 @@ def stream_parse_responses(
     return saved.select("seq", "case_id", "route", "opinion_text")
 
 
+@job
 def stream_merge_corpus(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

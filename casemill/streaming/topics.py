@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.operators.continuation import continue_training
+from casemill.operators.labeller import Labeller
 from casemill.operators.terms import Preprocessor
 from casemill.operators.topics import select_model, term_distributions
 from casemill.operators.vocabulary import DICTIONARY_SCHEMA, count_terms, dictionary_changes
-from casemill.plans.collection import IMPORTED
-from casemill.plans.labelling import Labeller
+from casemill.plans import job
 from casemill.plans.terms import load_preprocessor
 from casemill.runtime import checkpoint, in_parallel, spread
-from casemill.settings import DEFAULTS, SAVED_MODEL, ModelSpec, TopicSettings
+from casemill.settings import SAVED_MODEL, SIMILARITY_THRESHOLD, TOP_TERMS, ModelSpec
 from casemill.sources.inputs import read_stream, read_table
 from casemill.sources.outputs import OutputFolder
+from casemill.sources.saved import IMPORTED
 from casemill.sources.schemas import INPUT_SCHEMAS
 from casemill.streaming.runner import for_each_batch
 
@@ -20,6 +21,7 @@ from casemill.streaming.runner import for_each_batch
 UPDATE_PASSES = 3
 
 
+@job
 def stream_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Grow the dictionary as cases arrive. Ids never change, so earlier bags stay valid."""
     out = OutputFolder(spark, out_dir)
@@ -34,12 +36,14 @@ def stream_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None =
     return dictionary.read()
 
 
+@job
 def stream_label_cases(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     model: ModelSpec = SAVED_MODEL,
-    settings: TopicSettings = DEFAULTS,
+    threshold: float = SIMILARITY_THRESHOLD,
+    top_terms: int = TOP_TERMS,
 ) -> DataFrame:
     """Label arriving cases with a saved model."""
     out = OutputFolder(spark, out_dir)
@@ -50,7 +54,7 @@ def stream_label_cases(
     preprocessor, labeller = in_parallel(
         spark,
         lambda: load_preprocessor(spark, data_dir),
-        lambda: Labeller.from_saved(spark, data_dir, model, settings),
+        lambda: Labeller(model, read_table(spark, data_dir, "topic_weights"), threshold, top_terms),
     )
 
     def add_labels(cases: DataFrame, tag: str) -> None:
@@ -60,6 +64,7 @@ def stream_label_cases(
     return labels.read()
 
 
+@job
 def update_topic_model(
     spark: SparkSession,
     data_dir: str,

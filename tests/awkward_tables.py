@@ -154,7 +154,8 @@ class _Maker(Random):
         def word():
             return self.one(None, "", "COPY", "copy", "right", "song", "music", "the", "été")
 
-        slop, prefix = self.one(None, -1, 0, 1, 2, 3, 9), self.one(None, "", "Cop", "ex_", "e_", "song")
+        slop = self.one(None, -1, 0, 1, 2, 3, 9)
+        prefix = self.one(None, "", "Cop", "ex_", "e_", "song", "m", "copyz")
         return number, self.one(None, "o", "r"), word(), word(), word(), slop, prefix
 
     def weights(self):

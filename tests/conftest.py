@@ -1,13 +1,27 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from casemill.operators.lookups import BROADCAST_BYTES_SETTING
 from casemill.runtime import build_session
+from casemill.sources import files
+from casemill.sources.saved import PartFolder
 
 pytest.register_assert_rewrite("tests.support")
 
+# An example costs a Spark job, so each one is a whole table of values.
+settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -59,3 +73,25 @@ def either_size(request):
     """Run a test with the plans for small data and again with those for large data."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A context in which the job is stopped halfway through writing the named table."""
+
+    @contextmanager
+    def stopping(name: str):
+        next_path = PartFolder.next_path
+
+        def leave_unfinished(folder: PartFolder, *arguments) -> str:
+            path = next_path(folder, *arguments)
+            if folder.path.endswith(f"/{name}"):
+                files.write_new_file(folder.spark, f"{path}/part-00000.parquet", "unfinished")
+                raise RuntimeError("stopped by the test")
+            return path
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(PartFolder, "next_path", leave_unfinished)
+            yield
+
+    return stopping

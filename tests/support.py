@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +44,13 @@ def archive(*texts: str | None) -> list[dict]:
     ]
 
 
+def evaluate(spark: SparkSession, expression: Column, values: list, kind: str = "string") -> list:
+    """The expression's result for each of the values, which it sees as the column ``value``."""
+    schema = to_arrow_schema(StructType.fromDDL(f"value {kind}"))
+    rows = spark.createDataFrame(pa.table([values], schema=schema))
+    return rows.select(expression).toArrow().column(0).to_pylist()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -72,6 +79,10 @@ def latest_part(out_dir: Path, name: str) -> Path:
     return max(path for path in (out_dir / name).iterdir() if path.is_dir())
 
 
+def part_count(out_dir: Path, name: str) -> int:
+    return len(list((out_dir / name).glob("*/_SUCCESS")))
+
+
 def exported_csv(out_dir: Path, name: str) -> list[dict]:
     """The rows of an export in file order, as another program reads them."""
     records = []
