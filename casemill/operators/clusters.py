@@ -17,43 +17,42 @@ from casemill.kernels.linkage import (
 from casemill.kernels.topic_matrices import PRODUCTS_SCHEMA, partial_products
 from casemill.operators.lookups import lookup_join
 from casemill.operators.ordering import top_per_group
-from casemill.operators.topics import TOPIC, gather_by_term, list_top_terms, positive, topic_totals
+from casemill.operators.topics import TOPIC, gather_by_term, list_top_terms, normalized
 from casemill.runtime import checkpoint
 
 CLUSTER = ["label", "cluster_id"]
 OTHER_TOPIC = ["other_label", "other_topic_id"]
 
 
-def topic_products(weights: DataFrame, across_models: bool = False) -> DataFrame:
+def topic_products(shares: DataFrame, across_models: bool = False) -> DataFrame:
     """The ``dot`` product of topics that share a term, a topic with itself included.
 
     Each batch of terms is reduced by one matrix product, so no term emits pairs of topics.
+    ``shares`` are ``normalized`` weights, whose squares are in range whatever the raw scale was.
     """
     if across_models:
-        terms = gather_by_term(weights, ["term"])
+        terms = gather_by_term(shares, ["term"])
     else:
-        terms = gather_by_term(weights, ["label", "term"]).sortWithinPartitions("label")
+        terms = gather_by_term(shares, ["label", "term"]).sortWithinPartitions("label")
     partial = terms.select("entries").mapInArrow(partial_products, PRODUCTS_SCHEMA)
     return partial.groupBy(*TOPIC, *OTHER_TOPIC).agg(F.sum("dot").alias("dot"))
 
 
 def topic_cosines(weights: DataFrame) -> DataFrame:
     """The cosine of every ordered pair of topics within each model."""
-    return topic_products(weights).groupBy("label").applyInArrow(cosine_table, COSINES_SCHEMA)
+    models = topic_products(normalized(weights)).groupBy("label")
+    return models.applyInArrow(cosine_table, COSINES_SCHEMA)
 
 
 def merge_tree(weights: DataFrame) -> DataFrame:
     """Each model's whole sequence of average-linkage merges."""
-    return topic_products(weights).groupBy("label").applyInArrow(merge_table, MERGES_SCHEMA)
+    models = topic_products(normalized(weights)).groupBy("label")
+    return models.applyInArrow(merge_table, MERGES_SCHEMA)
 
 
 def cluster_topics(weights: DataFrame, threshold: float) -> DataFrame:
     """Give each topic a ``cluster_id`` and ``cluster_size`` by average linkage on cosines."""
-
-    def cut_tree(products: pa.Table) -> pa.Table:
-        return cluster_table(products, threshold)
-
-    return topic_products(weights).groupBy("label").applyInArrow(cut_tree, CLUSTERS_SCHEMA)
+    return _membership(normalized(weights), threshold)
 
 
 def cluster_members(membership: DataFrame) -> DataFrame:
@@ -62,20 +61,19 @@ def cluster_members(membership: DataFrame) -> DataFrame:
     return membership.groupBy(CLUSTER).agg(topic_ids.alias("topic_ids"))
 
 
-def mean_distributions(weights: DataFrame, membership: DataFrame) -> DataFrame:
+def cluster_distributions(weights: DataFrame, threshold: float) -> DataFrame:
     """Each term's ``score`` in a cluster: its mean probability over all the cluster's topics."""
-    topics = topic_totals(weights).join(membership, TOPIC)
-    placed = lookup_join(positive(weights), topics, TOPIC, spread_by="term")
-    score = F.sum(F.col("weight") / F.col("total_weight")) / F.max("cluster_size")
-    return placed.groupBy(*CLUSTER, "term").agg(score.alias("score"))
+    shares = normalized(weights)
+    return _mean_shares(shares, _membership(shares, threshold))
 
 
 def describe_clusters(weights: DataFrame, threshold: float, top_terms: int) -> DataFrame:
     """Cluster each model, and return one row per cluster with ``topic_ids`` and ``top_terms``."""
-    membership = checkpoint(cluster_topics(weights, threshold))
+    shares = normalized(weights)
+    membership = checkpoint(_membership(shares, threshold))
     # On the logarithm, scores tie by their leading digits however small they are.
     order = [tie_key(F.log("score"), decimals=11).desc(), "term"]
-    scores = mean_distributions(weights, membership)
+    scores = _mean_shares(shares, membership)
     best = top_per_group(scores, CLUSTER, order, top_terms, "term_rank")
     return cluster_members(membership).join(list_top_terms(best, CLUSTER), CLUSTER)
 
@@ -99,7 +97,7 @@ def summarize_clusters(clusters: DataFrame, topic_scores: DataFrame) -> DataFram
 
 def match_topics(weights: DataFrame, threshold: float) -> DataFrame:
     """For each topic and each other model, the closest topic there and whether it ``recurs``."""
-    products = checkpoint(topic_products(weights, across_models=True))
+    products = checkpoint(topic_products(normalized(weights), across_models=True))
     same_model = F.col("label") == F.col("other_label")
     topics = products.where(same_model & (F.col("topic_id") == F.col("other_topic_id")))
     topics = topics.select(*TOPIC, F.sqrt("dot").alias("length"))
@@ -134,3 +132,16 @@ def recurrence(weights: DataFrame, threshold: float) -> DataFrame:
             (2 * n_recurrences > n_models).alias("is_stable"),
         )
     )
+
+
+def _membership(shares: DataFrame, threshold: float) -> DataFrame:
+    def cut_tree(products: pa.Table) -> pa.Table:
+        return cluster_table(products, threshold)
+
+    return topic_products(shares).groupBy("label").applyInArrow(cut_tree, CLUSTERS_SCHEMA)
+
+
+def _mean_shares(shares: DataFrame, membership: DataFrame) -> DataFrame:
+    placed = lookup_join(shares, membership, TOPIC, spread_by="term")
+    score = F.sum("weight") / F.max("cluster_size")
+    return placed.groupBy(*CLUSTER, "term").agg(score.alias("score"))

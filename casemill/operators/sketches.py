@@ -51,13 +51,13 @@ def frequent_terms(term_lists: DataFrame, share: float = FREQUENT_SHARE) -> Data
         F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
         F.count("*").alias("n"),
     )
-    merged = partial.agg(
+    # Unlike a plain aggregate, one group gives no row for no input, which the sketch needs.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n").alias("total_terms"),
     )
     items = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
-    rows = merged.where(F.col("total_terms") > 0)
-    rows = rows.select(items.alias("term", "estimated_freq"), "total_terms")
+    rows = merged.select(items.alias("term", "estimated_freq"), "total_terms")
     return rows.where(F.col("estimated_freq") >= 0.75 * share * F.col("total_terms"))
 
 

@@ -55,11 +55,16 @@ def topic_totals(weights: DataFrame) -> DataFrame:
     return positive(weights).groupBy(TOPIC).agg(*totals)
 
 
+def normalized(weights: DataFrame) -> DataFrame:
+    """The positive weights, scaled so that those of each topic sum to 1."""
+    totalled = lookup_join(positive(weights), topic_totals(weights), TOPIC, spread_by="term")
+    share = F.col("weight") / F.col("total_weight")
+    return totalled.select(*TOPIC, "term", share.alias("weight"))
+
+
 def term_distributions(weights: DataFrame) -> DataFrame:
     """Each term's ``probability`` in each topic that gives it weight."""
-    totalled = lookup_join(positive(weights), topic_totals(weights), TOPIC, spread_by="term")
-    probability = F.col("weight") / F.col("total_weight")
-    return totalled.select(*TOPIC, "term", probability.alias("probability"))
+    return normalized(weights).withColumnRenamed("weight", "probability")
 
 
 def heaviest_terms(weights: DataFrame, n: int) -> DataFrame:

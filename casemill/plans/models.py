@@ -67,7 +67,7 @@ def cluster_term_scores(
 ) -> DataFrame:
     """Average the term distributions of each cluster's topics."""
     weights = read_table(spark, data_dir, "topic_weights")
-    return clusters.mean_distributions(weights, topic_clusters(spark, data_dir, threshold))
+    return clusters.cluster_distributions(weights, threshold)
 
 
 @job

@@ -13,7 +13,7 @@ _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -22,7 +22,7 @@ _AFTER_ALL_RECORDS = 2**62
 
 def write_csv(rows: DataFrame, path: str, null_marker: str = "NA") -> None:
     """Write headed CSV files whose cells may hold whole texts. File names follow the row order."""
-    rows.write.options(**_CSV_DIALECT).csv(path, nullValue=null_marker)
+    rows.write.options(**_CSV_DIALECT).csv(path, nullValue=null_marker, lineSep="\n")
 
 
 def read_csv(
@@ -55,7 +55,9 @@ def write_json_arrays(rows: DataFrame, path: str) -> None:
         F.explode(F.when(F.col("place") == 0, opening).otherwise(following)).alias("place", "line")
     )
     ordered = lines.sortWithinPartitions("place").select("line")
-    ordered.write.option("maxRecordsPerFile", 0).text(path)
+    # Spark writes a file for the first partition even if it is empty, so that one is always "[]".
+    no_records = rows.sparkSession.range(1, numPartitions=1).select(F.lit("[]").alias("line"))
+    no_records.union(ordered).write.option("maxRecordsPerFile", 0).text(path)
 
 
 def write_json_summary(rows: DataFrame, path: str) -> None:

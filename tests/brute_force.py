@@ -11,9 +11,9 @@ THEMES = [[f"{name}{number:02}" for number in range(20)] for name in ("song", "p
 
 def themed_texts(n: int, seed: int = 0, themes: list[list[str]] = THEMES) -> list[str]:
     """Made-up texts. Text ``i`` is mostly on theme ``i % len(themes)``."""
-    random = Random(seed)
+    random, words = Random(seed), sum(themes, [])
     return [
-        " ".join(random.choices(themes[i % len(themes)], k=45) + random.choices(sum(themes, []), k=5))
+        " ".join(random.choices(themes[i % len(themes)], k=45) + random.choices(words, k=5))
         for i in range(n)
     ]
 
@@ -57,7 +57,7 @@ def expected_counts(bags: list[Counter], topics: np.ndarray, alpha: list, steps:
 
 
 def held_out_gain(topics: np.ndarray, texts: list[list[int]], frequencies: np.ndarray) -> float:
-    """How much better than term frequencies the topics predict one half of a text from the other."""
+    """How much better than term frequencies the topics predict half of a text from the rest."""
     gains = []
     for terms in (terms for terms in texts if len(terms) > 1):
         shown, hidden = topics[terms[::2]], terms[1::2]

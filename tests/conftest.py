@@ -3,7 +3,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 
 from casemill.operators.lookups import BROADCAST_BYTES_SETTING
 from casemill.runtime import build_session
@@ -12,11 +12,12 @@ from casemill.sources.saved import PartFolder
 
 pytest.register_assert_rewrite("tests.support")
 
-# An example costs a Spark job, so each one is a whole table of values.
+# An example costs a Spark job, so each one is a whole table of values and none is shrunk.
 settings.register_profile(
     "spark",
     max_examples=8,
     deadline=None,
+    phases=[Phase.generate],
     derandomize=True,
     suppress_health_check=list(HealthCheck),
 )

@@ -29,7 +29,8 @@ TEXTS = st.text("aZ_9²½ßİΣάЖ法𝐚🙂́ ­'-. \n<>$\\", max_size=25)
 
 @given(tables_of(TEXTS))
 def test_tokens_are_the_word_runs_of_the_lower_cased_text(spark, texts):
-    assert evaluate(spark, tokenize("value"), texts) == [re.findall(r"\w+", t.lower()) for t in texts]
+    expected = [re.findall(r"\w+", text.lower()) for text in texts]
+    assert evaluate(spark, tokenize("value"), texts) == expected
 
 
 def test_a_null_text_has_no_tokens(spark):
@@ -45,7 +46,8 @@ def test_word_counts_agree_with_each_other(spark, texts, at_least):
 
 @given(tables_of(TEXTS))
 def test_tags_are_the_shortest_spans_even_across_lines(spark, texts):
-    assert evaluate(spark, strip_tags("value"), texts) == [re.sub("(?s)<.*?>", "", t) for t in texts]
+    expected = [re.sub("(?s)<.*?>", "", text) for text in texts]
+    assert evaluate(spark, strip_tags("value"), texts) == expected
 
 
 def test_many_unclosed_brackets_are_no_trouble(spark):
@@ -73,7 +75,10 @@ def test_a_body_is_parsed_exactly_if_it_is_one_json_object(spark, bodies):
             parsed = json.loads(body)
         except ValueError:
             return None
-        return {"html": parsed.get("html")} if isinstance(parsed, dict) else None
+        if not isinstance(parsed, dict):
+            return None
+        # UTF-8 cannot hold half of a surrogate pair, so such an escape becomes a question mark.
+        return {"html": parsed.get("html") and parsed["html"].encode(errors="replace").decode()}
 
     bodies = [*bodies, '{},{"_seal":"1"}]}', '{}],"other":[{}', '{"html":"a"},', '{"html":"a",}']
     assert evaluate(spark, parse_response("value", ["html"]), bodies) == [*map(strictly, bodies)]
@@ -156,7 +161,7 @@ def test_priors_are_resolved_per_topic():
     assert (spec.beta_value, spec.label) == (0.25, "K4_alphaasymmetric_betasymmetric")
 
 
-@pytest.mark.parametrize("point", [(0, 0.1, 0.1), (2, 0, 0.1), (2, 0.1, "asymmetric"), (2, "nan", 1)])
+@pytest.mark.parametrize("point", [(0, 1, 1), (2, 0, 1), (2, 1, "asymmetric"), (2, "nan", 1)])
 def test_impossible_models_are_refused(point):
     with pytest.raises(ValueError):
         ModelSpec(*point)

@@ -36,7 +36,7 @@ def fitted_matrix(fitted: pa.Table, spec: ModelSpec) -> np.ndarray:
     return np.array([weights for label, _, weights in tuples(fitted) if label == spec.label])
 
 
-def fit_plainly(bags, spec: ModelSpec, passes: int, earlier: np.ndarray | None = None) -> np.ndarray:
+def fit_plainly(bags, spec: ModelSpec, passes: int, earlier=None) -> np.ndarray:
     if earlier is None:
         prior = spec.beta_value
         topics = np.float64(random_topics(np.arange(len(VOCABULARY)), spec.num_topics, spec.seed))
@@ -61,7 +61,7 @@ def test_exp_digamma_is_as_precise_as_it_says():
     "limits",
     [
         pytest.param({}, id="as it fits"),
-        pytest.param({"BLOCK_ENTRIES": 40, "SHARD_TERMS": 4, "TASK_TOPICS": 12}, id="cut up finely"),
+        pytest.param({"BLOCK_ENTRIES": 40, "SHARD_TERMS": 4, "TASK_TOPICS": 12}, id="finely cut"),
     ],
 )
 def test_the_division_of_work_does_not_change_the_models(corpus, bags, monkeypatch, limits):
@@ -69,7 +69,8 @@ def test_the_division_of_work_does_not_change_the_models(corpus, bags, monkeypat
         monkeypatch.setattr(training, name, limit)
     fitted = training.fit_models(corpus, SPECS, passes=3).toArrow()
     for spec in SPECS:
-        np.testing.assert_allclose(fitted_matrix(fitted, spec), fit_plainly(bags, spec, 3), rtol=0.01)
+        expected = fit_plainly(bags, spec, 3)
+        np.testing.assert_allclose(fitted_matrix(fitted, spec), expected, rtol=0.01)
 
 
 def test_continued_training_starts_from_the_earlier_counts(spark, corpus, bags):
