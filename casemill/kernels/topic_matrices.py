@@ -12,15 +12,15 @@ CANDIDATES_SCHEMA = "label string, topic_id int, term string, weight double"
 
 
 def partial_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The non-zero dot products of topics, from rows that list one term's ``entries``."""
-    for batch in batches:
-        entries = batch["entries"].flatten()
-        labels, topic_ids = entries.field("label"), entries.field("topic_id")
+    """The non-zero dot products of topics, from weights in which a term's rows stand together."""
+    for batch in _whole_terms(batches):
+        labels, topic_ids = batch["label"], batch["topic_id"]
         models = labels.dictionary_encode().indices.to_numpy().astype(np.int64)
         keys = (models << 32) + topic_ids.to_numpy()
         _, example, topic = np.unique(keys, return_index=True, return_inverse=True)
-        dense = np.zeros((batch.num_rows, len(example)))
-        dense[pc.list_parent_indices(batch["entries"]), topic] = entries.field("weight")
+        rows_per_term = np.diff(_run_bounds(batch["term"]))
+        dense = np.zeros((len(rows_per_term), len(example)))
+        dense[np.repeat(np.arange(len(dense)), rows_per_term), topic] = batch["weight"]
         products = dense.T @ dense
         left, right = np.nonzero(products)
         yield pa.record_batch(
@@ -37,8 +37,7 @@ def partial_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def heavy_candidates(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """From dense rows ``label, term, weights``, each topic's ``n`` heaviest terms with all ties."""
     for batch in batches:
-        model_ends = pc.run_end_encode(batch["label"]).run_ends.to_pylist()
-        for start, end in pairwise([0, *model_ends]):
+        for start, end in pairwise(_run_bounds(batch["label"])):
             rows = batch[start:end]
             weights = rows["weights"].flatten().to_numpy().reshape(rows.num_rows, -1)
             cut = max(rows.num_rows - n, 0)
@@ -51,3 +50,20 @@ def heavy_candidates(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.R
                     "weight": weights[terms, topics].astype(np.float64),
                 }
             )
+
+
+def _run_bounds(values: pa.Array) -> np.ndarray:
+    """Where each run of equal values starts, followed by where the last one ends."""
+    return np.pad(pc.run_end_encode(values).run_ends.to_numpy(), (1, 0))
+
+
+def _whole_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move the cuts between batches so that none falls among the rows of one term."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        last_term = _run_bounds(rows["term"])[-2]
+        unfinished = [rows[last_term:]]
+        if last_term:
+            yield rows[:last_term]
+    yield from unfinished

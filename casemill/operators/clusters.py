@@ -1,5 +1,7 @@
 """Similarity between topics, and the clusters of similar topics that make a theme."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from casemill.kernels.linkage import (
 from casemill.kernels.topic_matrices import PRODUCTS_SCHEMA, partial_products
 from casemill.operators.lookups import lookup_join
 from casemill.operators.ordering import top_per_group
-from casemill.operators.topics import TOPIC, gather_by_term, list_top_terms, normalized
+from casemill.operators.topics import TOPIC, list_top_terms, normalized
 from casemill.runtime import checkpoint
 
 CLUSTER = ["label", "cluster_id"]
@@ -30,11 +32,11 @@ def topic_products(shares: DataFrame, across_models: bool = False) -> DataFrame:
     Each batch of terms is reduced by one matrix product, so no term emits pairs of topics.
     ``shares`` are ``normalized`` weights, whose squares are in range whatever the raw scale was.
     """
-    if across_models:
-        terms = gather_by_term(shares, ["term"])
-    else:
-        terms = gather_by_term(shares, ["label", "term"]).sortWithinPartitions("label")
-    partial = terms.select("entries").mapInArrow(partial_products, PRODUCTS_SCHEMA)
+    by = ["term"] if across_models else ["label", "term"]
+    by_term = shares.repartition(*by).sortWithinPartitions(*by)
+    partial = by_term.mapInArrow(partial_products, PRODUCTS_SCHEMA)
+    if not across_models:
+        partial = partial.where(F.col("label") == F.col("other_label"))
     return partial.groupBy(*TOPIC, *OTHER_TOPIC).agg(F.sum("dot").alias("dot"))
 
 
@@ -50,6 +52,16 @@ def merge_tree(weights: DataFrame) -> DataFrame:
     return models.applyInArrow(merge_table, MERGES_SCHEMA)
 
 
+def count_clusters(weights: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """Per model of several topics and threshold: its ``n_clusters`` and ``largest_cluster``."""
+    merges = merge_tree(weights).withColumn("threshold", F.explode(F.lit(list(thresholds))))
+    happens = F.col("similarity") > F.col("threshold") + NOISE
+    return merges.groupBy("label", "threshold").agg(
+        (F.count_if(~happens) + 1).alias("n_clusters"),
+        F.max(F.when(happens, F.col("merged_size")).otherwise(1)).alias("largest_cluster"),
+    )
+
+
 def cluster_topics(weights: DataFrame, threshold: float) -> DataFrame:
     """Give each topic a ``cluster_id`` and ``cluster_size`` by average linkage on cosines."""
     return _membership(normalized(weights), threshold)

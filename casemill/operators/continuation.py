@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casemill.operators.topics import from_term_rows, to_term_rows
 from casemill.operators.training import EncodedCorpus, fit_models
-from casemill.operators.vocabulary import bags_of_words, count_terms, number_terms, with_terms
+from casemill.operators.vocabulary import bags_of_words, count_terms, number_terms
 from casemill.runtime import checkpoint
 from casemill.settings import ModelSpec
 
@@ -31,5 +31,5 @@ def continue_training(
     all_topics = F.sequence(F.lit(0), F.lit(spec.num_topics - 1))
     counts = F.transform(all_topics, learnt_count).alias("counts")
     earlier = known.join(dictionary, "term").select("term_id", counts)
-    fitted = with_terms(fit_models(corpus, [spec], passes, earlier), dictionary, "term_id")
+    fitted = fit_models(corpus, [spec], passes, earlier).join(dictionary, "term_id")
     return from_term_rows(fitted.withColumn("topic_ids", all_topics))

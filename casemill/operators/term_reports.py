@@ -7,7 +7,7 @@ from casemill.functions.text import tokenize
 from casemill.operators.lookups import lookup_join
 from casemill.operators.ordering import top_per_group
 from casemill.operators.terms import term_replacer
-from casemill.operators.topics import positive
+from casemill.operators.topics import heaviest_terms, positive
 from casemill.operators.vocabulary import count_terms
 from casemill.runtime import checkpoint
 
@@ -58,3 +58,23 @@ def model_coverage(term_lists: DataFrame, weights: DataFrame) -> DataFrame:
     n_cases = term_lists.agg(F.count("*")).scalar()
     coverage = vocabulary.join(scored, "label", "left").fillna(0)
     return coverage.withColumn("n_skipped", n_cases - F.col("n_scored"))
+
+
+def shared_top_terms(term_lists: DataFrame, weights: DataFrame, n: int) -> DataFrame:
+    """The terms among the ``n`` heaviest of several topics of one model, and their reach."""
+    leading = heaviest_terms(weights, n)
+    sizes = leading.groupBy("label").agg(F.count_if(F.col("term_rank") == 1).alias("model_topics"))
+    shared = leading.groupBy("label", "term").agg(F.count("*").alias("n_topics"))
+    n_cases = term_lists.agg(F.count("*")).scalar()
+    return (
+        shared.where(F.col("n_topics") > 1)
+        .join(sizes, "label")
+        .join(count_terms(term_lists), "term")
+        .select(
+            "label",
+            "term",
+            "n_topics",
+            (F.col("n_topics") / F.col("model_topics")).alias("topic_share"),
+            (F.col("doc_freq") / n_cases).alias("case_share"),
+        )
+    )

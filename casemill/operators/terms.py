@@ -5,6 +5,7 @@ every word of the corpus. So a word list that passes the size check is applied t
 ``terms`` in place, through Arrow. Only a larger one is joined, with the same result.
 """
 
+import json
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -20,17 +21,17 @@ from casemill.runtime import in_parallel
 MIN_TERM_LENGTH = 3
 
 # Regular English plurals: the ending of the inflected noun, and that of its base form.
-NOUN_SUFFIXES = (
-    ("s", ""),
-    ("ses", "s"),
-    ("ves", "f"),
-    ("xes", "x"),
-    ("zes", "z"),
-    ("ches", "ch"),
-    ("shes", "sh"),
-    ("men", "man"),
-    ("ies", "y"),
-)
+NOUN_SUFFIXES = {
+    "s": "",
+    "ses": "s",
+    "ves": "f",
+    "xes": "x",
+    "zes": "z",
+    "ches": "ch",
+    "shes": "sh",
+    "men": "man",
+    "ies": "y",
+}
 
 # Rewrites the ``terms`` column of a table whose other columns tell its rows apart.
 TermStep = Callable[[DataFrame], DataFrame]
@@ -43,30 +44,24 @@ def inflected_forms(lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
     none, its suffix rewrites. The rules are applied backwards to the lexicon, so this table does
     not depend on the corpus or grow with it.
     """
-    lemma, token = F.col("lemma"), F.col("token")
-    inflections = [
-        F.when(
-            lemma.endswith(base),
-            F.concat(F.left(lemma, F.length(lemma) - len(base)), F.lit(ending)),
-        )
-        for ending, base in NOUN_SUFFIXES
-    ]
-    regular = lexicon.select(
-        F.explode(F.array(lemma, *inflections)).alias("token"),
-        lemma,
-        F.lit(False).alias("listed"),
-        F.lit(True).alias("known"),
-    )
-    known = lexicon.select(lemma, F.lit(True).alias("known"))
-    irregular = exceptions.join(known, "lemma", "left").select(
-        F.col("form").alias("token"), lemma, F.lit(True).alias("listed"), "known"
+    lemma, token, base = F.col("lemma"), F.col("token"), F.col("base")
+    # The empty rule makes every lexicon entry a candidate for itself.
+    rules = F.from_json(F.lit(json.dumps({"": ""} | NOUN_SUFFIXES)), "map<string, string>")
+    inflected = F.concat(F.left(lemma, F.length(lemma) - F.length(base)), "ending")
+    regular = (
+        lexicon.select(lemma, F.explode(rules).alias("ending", "base"))
+        .where(lemma.endswith(base))
+        .select(inflected.alias("token"), lemma, F.lit(False).alias("listed"))
     )
+    # A listed form is exempt from the rules even if the lexicon has none of its lemmas.
+    in_lexicon = F.when(lemma.isin(lexicon.select(lemma)), lemma)
+    irregular = exceptions.select("form", in_lexicon, F.lit(True))
 
-    candidate = F.when(F.col("known"), F.struct(F.length(lemma), lemma != token, lemma))
+    candidate = F.when(lemma.isNotNull(), F.struct(F.length(lemma), lemma != token, lemma))
     among_listed = F.min(F.when(F.col("listed") | (lemma == token), candidate))
     best = F.when(F.bool_or("listed"), among_listed).otherwise(F.min(candidate))
-    candidates = regular.where(token.isNotNull()).unionByName(irregular)
-    return candidates.groupBy(token).agg(best["lemma"].alias("lemma")).where(lemma != token)
+    lemmas = regular.union(irregular).groupBy(token).agg(best["lemma"].alias("lemma"))
+    return lemmas.where(lemma != token)
 
 
 def term_replacer(table: DataFrame, default: int | None = None) -> TermStep:

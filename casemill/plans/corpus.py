@@ -7,13 +7,15 @@ from casemill.functions.nested import stringify
 from casemill.functions.text import is_filled, strip_tags, word_count
 from casemill.operators import corpus
 from casemill.operators.collapse import collapse_by_key, find_conflicts
-from casemill.operators.extraction import extract_texts, profile_fields
+from casemill.operators.extraction import audit_body_ids, extract_texts, profile_fields
 from casemill.plans import job
 from casemill.plans.collection import extend_log, numbered_hits
 from casemill.runtime import checkpoint, in_parallel, spread
 from casemill.sources.inputs import read_archive, read_checked, read_hits, read_spread, read_table
 from casemill.sources.outputs import OutputFolder
 
+# The purpose of an output folder whose stages begin with the saved pages.
+STUDY_FROM_PAGES = "study_from_pages"
 PARSE_NOTES = ["corrupt", "source_field"]
 
 
@@ -38,6 +40,12 @@ def response_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_fields(read_spread(spark, data_dir, "response_log"))
 
 
+@job
+def response_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that bodies are stored under their own id, lest texts get another case's metadata."""
+    return audit_body_ids(read_spread(spark, data_dir, "response_log"))
+
+
 @job
 def strip_page_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip the markup from raw web pages that have no JSON wrapper, and count their words."""
@@ -88,7 +96,7 @@ def merge_texts_and_metadata(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Build the corpus from the response log and the hit list, and set aside what is unusable."""
-    out = OutputFolder(spark, out_dir)
+    out = OutputFolder(spark, out_dir, "merged_corpus")
     log, hits = read_table(spark, data_dir, "response_log"), read_hits(spark, data_dir)
     parsed = extract_texts(spread(log, "seq"))
     cases, *_ = in_parallel(
@@ -140,7 +148,7 @@ def number_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def pages_to_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Go from saved pages and fetch attempts to the corpus. A restart skips finished stages."""
-    return corpus_from_pages(OutputFolder(spark, out_dir), data_dir)
+    return corpus_from_pages(OutputFolder(spark, out_dir, STUDY_FROM_PAGES), data_dir)
 
 
 def corpus_from_pages(out: OutputFolder, data_dir: str) -> DataFrame:

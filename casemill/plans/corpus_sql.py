@@ -89,6 +89,14 @@ FIELD_PROFILE = f"""
     ) USING (field, priority) GROUP BY field, priority
 """
 
+BODY_IDS = """
+    SELECT case_id, count(*) FILTER (id = case_id) AS n_matching,
+           count(*) FILTER (id <> case_id) AS n_other, count(*) - count(id) AS n_unnamed,
+           min_by(id, seq) FILTER (id <> case_id) AS first_other_id
+    FROM (SELECT *, TRY_CAST(response_data AS JSON) ->> 'id' AS id FROM response_log)
+    WHERE case_id <> '' GROUP BY case_id
+"""
+
 STRIPPED_PAGES = f"""
     SELECT page_id, regexp_replace(html, '<[^>]*>', '', 'g') AS text,
            coalesce(len({words("text")}), 0) AS n_words

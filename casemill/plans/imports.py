@@ -6,7 +6,7 @@ are numbered in the order of the file names and, within a file, in the order in
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from casemill.functions.nested import column_named
 from casemill.operators.ordering import number_rows
@@ -23,7 +23,7 @@ SAVED_PAGE_SCHEMA = f"crawl_id bigint, url string, next string, results array<st
 @job
 def import_search_pages(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Make ``search_pages`` from JSON pages with ``results``, ``next`` and their own ``url``."""
-    pages = read_json_arrays(spark, source, SAVED_PAGE_SCHEMA).withColumns(
+    pages = _read_all_fields(spark, source, SAVED_PAGE_SCHEMA).withColumns(
         {
             "crawl_id": F.coalesce("crawl_id", F.lit(0)),
             "url": F.coalesce("url", "_metadata.file_path"),
@@ -37,11 +37,7 @@ def import_search_pages(spark: SparkSession, source: str, out_dir: str) -> DataF
 @job
 def import_search_hits(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Make ``search_hits`` from JSON arrays of hits, with all their fields."""
-    declared = StructType.fromDDL(HIT_FIELDS)
-    found = _require(read_json_arrays(spark, source), "cluster_id").schema
-    others = [field for field in found if field.name not in declared.names]
-    schema = StructType([*declared, *others])
-    hits = _in_file_order(read_json_arrays(spark, source, schema), "hit_seq")
+    hits = _in_file_order(_read_all_fields(spark, source, HIT_FIELDS), "hit_seq")
     return _save(hits, out_dir, "search_hits")
 
 
@@ -63,6 +59,22 @@ def import_case_archive(spark: SparkSession, source: str, out_dir: str) -> DataF
     return _save(numbered, out_dir, "case_archive")
 
 
+def _read_all_fields(spark: SparkSession, source: str, declared: str) -> DataFrame:
+    found = read_json_arrays(spark, source).schema
+    return read_json_arrays(spark, source, _widened(StructType.fromDDL(declared), found))
+
+
+def _widened(declared: DataType, found: DataType | None) -> DataType:
+    """The declared type, with the fields that only the files have added at every depth."""
+    if isinstance(declared, ArrayType) and isinstance(found, ArrayType):
+        return ArrayType(_widened(declared.elementType, found.elementType))
+    if isinstance(declared, StructType) and isinstance(found, StructType):
+        others = {field.name: field.dataType for field in found}
+        known = {f.name: _widened(f.dataType, others.pop(f.name, None)) for f in declared}
+        return StructType([StructField(name, kind) for name, kind in (known | others).items()])
+    return declared
+
+
 def _require(rows: DataFrame, *names: str) -> DataFrame:
     if missing := [name for name in names if name not in rows.columns]:
         raise SchemaError(f"The files lack {', '.join(missing)}")

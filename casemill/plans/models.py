@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from casemill.operators import clusters, topics
 from casemill.operators.selection import grid_table
-from casemill.operators.term_reports import model_coverage
+from casemill.operators.term_reports import model_coverage, shared_top_terms
 from casemill.plans import job
 from casemill.plans.terms import archive_terms
 from casemill.settings import FULL_GRID, SIMILARITY_THRESHOLD, TOP_TERMS, Grid
 from casemill.sources.inputs import read_table
 
+THRESHOLDS_TO_COMPARE = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+
 
 @job
 def grid_work_list(spark: SparkSession, data_dir: str, grid: Grid = FULL_GRID) -> DataFrame:
@@ -40,6 +42,15 @@ def model_vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_coverage(archive_terms(spark, data_dir), weights)
 
 
+@job
+def stop_word_candidates(
+    spark: SparkSession, data_dir: str, top_terms: int = TOP_TERMS
+) -> DataFrame:
+    """List the terms that lead several topics of a model, and so do little to tell them apart."""
+    weights = read_table(spark, data_dir, "topic_weights")
+    return shared_top_terms(archive_terms(spark, data_dir), weights, top_terms)
+
+
 @job
 def topic_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the cosine of every pair of topics within each model."""
@@ -61,6 +72,14 @@ def topic_merge_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.merge_tree(read_table(spark, data_dir, "topic_weights"))
 
 
+@job
+def clusters_by_threshold(
+    spark: SparkSession, data_dir: str, thresholds: tuple[float, ...] = THRESHOLDS_TO_COMPARE
+) -> DataFrame:
+    """Tell how many themes each model would have at other similarity thresholds."""
+    return clusters.count_clusters(read_table(spark, data_dir, "topic_weights"), thresholds)
+
+
 @job
 def cluster_term_scores(
     spark: SparkSession, data_dir: str, threshold: float = SIMILARITY_THRESHOLD

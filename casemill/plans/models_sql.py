@@ -1,6 +1,6 @@
 """What the jobs on saved models return, in DuckDB SQL over views named like the input tables."""
 
-from casemill.plans.terms_sql import TERMS
+from casemill.plans.terms_sql import TERM_FREQUENCIES, TERMS
 
 ALPHA_VALUES = """
     list_transform(range(num_topics), lambda topic: CASE alpha
@@ -51,6 +51,16 @@ VOCABULARY_COVERAGE = f"""
     LEFT JOIN ({TERMS}) used ON used.term = known.term GROUP BY label
 """
 
+SHARED_TOP_TERMS = f"""
+    SELECT label, term, count(*) AS n_topics, count(*) / model_topics AS topic_share,
+           doc_freq / (SELECT count(*) FROM case_archive) AS case_share
+    FROM (
+        SELECT *, count(DISTINCT topic_id) OVER (PARTITION BY label) AS model_topics
+        FROM ({RANKED_WEIGHTS})
+    ) JOIN ({TERM_FREQUENCIES}) USING (term)
+    WHERE place <= 10 GROUP BY label, term, model_topics, doc_freq HAVING n_topics > 1
+"""
+
 _ALL_COSINES = """
     WITH unit AS (
         SELECT label, topic_id, term,
@@ -105,6 +115,17 @@ MERGE_TREE = f"""
     FROM ({_LINKAGE}) WHERE lowest = left_topic GROUP BY ALL
 """
 
+CLUSTER_COUNTS = f"""
+    SELECT label, threshold, count(*) AS n_clusters, max(size)::INT AS largest_cluster
+    FROM (
+        SELECT label, threshold, lowest, count(*) AS size FROM (
+            SELECT label, tenths / 10 AS threshold, topic_id, min(lowest) AS lowest
+            FROM ({_LINKAGE}) JOIN range(1, 10) cuts(tenths) ON round(similarity, 12) > tenths / 10
+            GROUP BY ALL
+        ) GROUP BY ALL
+    ) GROUP BY label, threshold HAVING sum(size) > 1
+"""
+
 CLUSTERS = f"""
     SELECT label, topic_id,
            (dense_rank() OVER (PARTITION BY label ORDER BY lowest) - 1)::INT AS cluster_id,

@@ -80,7 +80,7 @@ def refresh_corpus_upsert(
         _placed(page_hits(read_table(spark, data_dir, "search_pages")), 1, "page_seq", "pos"),
     )
 
-    corpus = GrowingCorpus(OutputFolder(spark, out_dir), old.schema, metadata)
+    corpus = GrowingCorpus(OutputFolder(spark, out_dir, "refreshed_corpus"), old.schema, metadata)
     corpus.add(old, START)
     corpus.add(new, f"refresh{len(corpus.cells.finished_parts())}")
     refreshed = with_change_kind(corpus.cases.read(), corpus.cases.read_tagged(START))

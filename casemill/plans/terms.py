@@ -16,6 +16,8 @@ from casemill.sources.inputs import read_spread, read_table
 from casemill.sources.outputs import OutputFolder
 from casemill.sources.stop_words import read_stop_terms
 
+# The purpose of an output folder with the encoded archive and the models fitted to it.
+ARCHIVE_STUDY = "archive_study"
 TERMS_PER_COURT = 10
 
 
@@ -71,7 +73,7 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def encode_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save term lists, dictionary and bags of words, and return the bags as one row per term."""
-    saved = encode_archive(OutputFolder(spark, out_dir), data_dir)
+    saved = encode_archive(OutputFolder(spark, out_dir, ARCHIVE_STUDY), data_dir)
     entries = F.inline(F.arrays_zip("term_ids", "counts")).alias("term_id", "n")
     rows = with_terms(saved.bags.select("case_id", entries), saved.dictionary, spread_by="case_id")
     return rows.select("case_id", "term", "term_id", F.col("n").cast("bigint"))

@@ -18,10 +18,13 @@ logger = logging.getLogger("casemill")
 class OutputFolder:
     """Named outputs below ``path``, or below a new shared folder if none is given."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, purpose: str | None = None):
+        """A job that resumes from the folder names its ``purpose``. A folder serves only one."""
         self.spark = spark
         self.path = str(path).rstrip("/") if path else new_shared_path(spark)
         logger.info("Outputs go to %s", self.path)
+        if path and purpose:
+            self._claim(purpose)
 
     def table(
         self, name: str, schema: StructType | str | None = None, file_format: str = "parquet"
@@ -61,5 +64,14 @@ class OutputFolder:
         logger.info("%s: %s", name, note)
         files.write_new_file(self.spark, f"{self._next_path(f'reports/{name}')}/report.json", note)
 
+    def _claim(self, purpose: str) -> None:
+        """Keep a job from taking another's tables of the same name for its own finished work."""
+        prefix = f"{self.path}/_purpose-"
+        claims = [path.rsplit("-", 1)[1] for path in files.find(self.spark, f"{prefix}*")]
+        if not claims:
+            files.write_new_file(self.spark, prefix + purpose, "")
+        elif claims != [purpose]:
+            raise ValueError(f"{self.path} holds the work of {claims[0]}, not of {purpose}")
+
     def _next_path(self, name: str) -> str:
         return PartFolder(self.spark, f"{self.path}/{name}").next_path()

@@ -22,7 +22,7 @@ def stream_ingest_responses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store each newly fetched case once in a copy of the response log. Returns the additions."""
-    out = OutputFolder(spark, out_dir)
+    out = OutputFolder(spark, out_dir, "streamed_log")
     log = out.table(
         "response_log", "seq bigint, case_id string, attempt_id bigint, response_data string"
     )
@@ -40,7 +40,7 @@ def stream_fetch_work_list(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = RECORD_BASE_URL
 ) -> DataFrame:
     """Keep the list of cases to fetch up to date. No page is too late to count."""
-    out = OutputFolder(spark, out_dir)
+    out = OutputFolder(spark, out_dir, "streamed_work_list")
     hits = page_hits(read_stream(spark, data_dir, "search_pages"), "fetched_at")
     cases = (
         hits.where(F.col("cluster_id").isNotNull())
@@ -75,19 +75,19 @@ def stream_fetch_outcomes_hourly(
     """
     out = OutputFolder(spark, out_dir)
     slot = ["hour_start", "outcome"]
-    seen = out.table("seen_attempts", "attempt_id bigint, hour_start timestamp, outcome string")
+    seen = out.table("seen_attempts", "attempt_id bigint, hour bigint, outcome string")
     counts = out.keyed_table(
         "hourly_outcomes", "hour_start timestamp, outcome string, n_attempts bigint", slot
     )
-    seconds = F.unix_seconds("attempted_at")
-    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(SECONDS_PER_HOUR)))
+    hour = F.floor(F.col("attempted_at").cast("bigint") / SECONDS_PER_HOUR).alias("hour")
+    hour_start = F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR).alias("hour_start")
 
     def count_attempts(attempts: DataFrame, tag: str) -> None:
-        batch = attempt_outcomes(attempts).select("attempt_id", hour.alias("hour_start"), "outcome")
+        batch = attempt_outcomes(attempts).select("attempt_id", hour, "outcome")
         if seen.exists():
             batch = _unseen(checkpoint(batch), seen.read())
-        seen.append(batch.sortWithinPartitions("hour_start"), tag)
-        added = seen.read_tagged(tag).groupBy(slot).count()
+        seen.append(batch.sortWithinPartitions("hour"), tag)
+        added = seen.read_tagged(tag).groupBy(hour_start, "outcome").count()
         total = F.col("count") + F.coalesce("n_attempts", F.lit(0))
         changed = added.join(counts.read(), slot, "left").select(*slot, total.alias("n_attempts"))
         counts.upsert(changed, tag)
@@ -98,8 +98,5 @@ def stream_fetch_outcomes_hourly(
 
 def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """The attempts that are new. Literal bounds let Parquet skip all other hours of ``seen``."""
-    seconds = F.unix_seconds("hour_start")
-    bounds = batch.agg(F.min(seconds), F.max(seconds)).first()
-    first, last = (F.timestamp_seconds(F.lit(bound).cast("bigint")) for bound in bounds)
-    same_hours = seen.where(F.col("hour_start").between(first, last))
-    return batch.join(same_hours, "attempt_id", "left_anti")
+    first, last = batch.agg(F.min("hour"), F.max("hour")).first()
+    return batch.join(seen.where(F.col("hour").between(first, last)), "attempt_id", "left_anti")

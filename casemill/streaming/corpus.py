@@ -45,7 +45,7 @@ def stream_merge_corpus(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the corpus current while responses and hits arrive in any order, however late."""
-    out = OutputFolder(spark, out_dir)
+    out = OutputFolder(spark, out_dir, "streamed_corpus")
     cells, metadata = corpus_cells(
         read_stream(spark, data_dir, "response_log").withColumnRenamed("seq", "place"),
         read_stream(spark, data_dir, "search_hits").withColumnRenamed("hit_seq", "place"),

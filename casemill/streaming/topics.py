@@ -24,7 +24,7 @@ UPDATE_PASSES = 3
 @job
 def stream_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Grow the dictionary as cases arrive. Ids never change, so earlier bags stay valid."""
-    out = OutputFolder(spark, out_dir)
+    out = OutputFolder(spark, out_dir, "streamed_dictionary")
     dictionary = out.keyed_table("dictionary", DICTIONARY_SCHEMA, ["term"])
     preprocessor = load_preprocessor(spark, data_dir)
 
@@ -46,7 +46,7 @@ def stream_label_cases(
     top_terms: int = TOP_TERMS,
 ) -> DataFrame:
     """Label arriving cases with a saved model."""
-    out = OutputFolder(spark, out_dir)
+    out = OutputFolder(spark, out_dir, "streamed_labels")
     labels = out.table(
         "labels", "case_id bigint, top_cluster int, top_score double, top_cluster_terms string"
     )
@@ -77,7 +77,7 @@ def update_topic_model(
     Topics keep their ids and new terms join the model. Its raw weights are saved after each batch
     in the form of ``topic_weights``, so every operator for saved models can take them up.
     """
-    out = OutputFolder(spark, out_dir)
+    out = OutputFolder(spark, out_dir, "continued_model")
     saved = select_model(read_table(spark, data_dir, "saved_models"), label).first()
     if saved is None:
         raise ValueError(f"No saved model has the label {label}")

@@ -101,7 +101,8 @@ class _Maker(Random):
     def body(self):
         fields = ["plain_text", "html", "html_lawbox", "html_columbia", "html_anon_2020"]
         chosen = self.sample([*fields, "xml_harvard", "other"], self.randint(1, 4))
-        whole = json.dumps({name: self.markup() for name in chosen}, indent=self.one(None, 1))
+        content = {name: self.markup() for name in chosen} | {"id": 5 + len(chosen)}
+        whole = json.dumps(content, indent=self.one(None, 1))
         return self.one(whole, whole, '{"html": "one two 3 4 5"}', self.choice(BROKEN_BODIES))
 
     def case_id(self):

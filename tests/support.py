@@ -61,10 +61,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    """All rows as plain tuples, in an order that does not depend on computed floats."""
+    """All rows as plain tuples, in an order in which floats only break ties."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     plain = [tuple(row.values()) for row in table.to_pylist()]
-    return sorted(plain, key=lambda row: [_sort_key(value) for value in row])
+    return sorted(plain, key=_row_key)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -96,7 +96,11 @@ def report(out_dir: Path, name: str) -> dict:
     return json.loads((latest_part(out_dir / "reports", name) / "report.json").read_text())
 
 
-def _sort_key(value: object) -> tuple:
+def _row_key(row: tuple) -> tuple:
+    return [_value_key(value) for value in row], [v for v in row if isinstance(v, float)]
+
+
+def _value_key(value: object) -> tuple:
     if value is None or isinstance(value, float):
         return (0, 0)
     return (1, value if isinstance(value, int | str | datetime) else repr(value))

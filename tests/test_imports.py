@@ -35,7 +35,8 @@ def test_files_of_an_earlier_study_become_a_corpus_and_an_archive(spark, tmp_pat
     (tmp_path / "log.csv").write_text(f'case_id,response_data\n{2**60 + 1},"{body}"\n5,NA\n')
 
     out_dir = str(tmp_path / "tables")
-    imports.import_search_hits(spark, str(tmp_path / "hits.json"), out_dir)
+    imported = imports.import_search_hits(spark, str(tmp_path / "hits.json"), out_dir)
+    assert imported.first().opinions[0].id == 3
     imports.import_response_log(spark, str(tmp_path / "log.csv"), out_dir)
     corpus.merge_texts_and_metadata(spark, out_dir, out_dir)
     exported = str(latest_part(tmp_path / "tables", "corpus_csv"))

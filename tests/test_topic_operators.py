@@ -1,5 +1,6 @@
 """Terms, coherence, clusters and labels on cases small enough to work out by hand."""
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -105,6 +106,14 @@ def test_the_scale_of_a_topic_does_not_matter(spark, factor):
     assert_same_rows(*cosines)
 
 
+@pytest.mark.parametrize("rows_per_batch", [1, 4])
+def test_cosines_do_not_depend_on_where_batches_end(spark, configure, rows_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    unit = FOUR_TOPICS / np.linalg.norm(FOUR_TOPICS, axis=1, keepdims=True)
+    cosines = [row[-1] for row in tuples(topic_cosines(weights_of(spark, FOUR_TOPICS)))]
+    assert cosines == pytest.approx((unit @ unit.T).ravel())
+
+
 def test_labels_of_a_worked_example(spark):
     scores = [[0.25, 0.25, 0.375, 0.125], [0.0, 0.0, 4.0, 4.0], [None, None, 0.0], [], None]
     rows = [(case_id, "m", mixture) for case_id, mixture in enumerate(scores)]
