@@ -73,4 +73,4 @@ def _merges(cosines: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
 
 def _labelled(products: pa.Table, **columns: np.ndarray) -> pa.Table:
     table = pa.table(columns)
-    return table.add_column(0, "label", pa.repeat(products["label"][0], table.num_rows))
+    return table.add_column(0, "label", pa.repeat(products["label"][0].as_py(), table.num_rows))

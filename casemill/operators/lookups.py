@@ -67,3 +67,16 @@ def salted_join(
     salted = rows.withColumn("_salt", salt)
     copies = salted.select(*on, "_salt").distinct().join(table, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def rows_with_keys(scan: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a file scan that have one of the ``keys``, without reading all wide columns.
+
+    The key columns alone show which files hold such rows, and only those files are read in full.
+    """
+    file = F.col("_metadata.file_path")
+    located = scan.select(*keys.columns, file.alias("file"))
+    holding = lookup_join(located, keys, keys.columns, "file", "left_semi").select("file")
+    if (paths := fetch_if_small(holding.distinct(), row_bytes=8 * 2**10)) is not None:
+        scan = scan.where(file.isin(paths["file"].to_pylist()))
+    return scan.join(keys, keys.columns, "left_semi")

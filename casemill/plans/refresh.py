@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from casemill.functions.nested import column_named
-from casemill.operators.collapse import distinct_cells, filled_cells, join_cells, value_columns
-from casemill.operators.corpus import drop_short, flatten_hits
-from casemill.operators.extraction import extract_texts
+from casemill.operators.changes import corpus_cells, mark_new_cells, with_change_kind
+from casemill.operators.collapse import join_cells
+from casemill.operators.corpus import drop_short
 from casemill.operators.fetches import successful_attempts
+from casemill.operators.lookups import rows_with_keys
 from casemill.operators.pages import page_hits
 from casemill.plans import job
+from casemill.runtime import checkpoint
 from casemill.sources.inputs import read_table
 from casemill.sources.outputs import OutputFolder
 
@@ -26,43 +27,23 @@ class GrowingCorpus:
     values are kept beside the corpus, and a batch rebuilds only the cases that it touches.
     """
 
-    def __init__(self, out: OutputFolder, cell_schema: StructType, metadata: Sequence[str]):
-        self.columns = ["opinion_text", *metadata]
-        row = StructType([StructField(name, StringType()) for name in ("case_id", *self.columns)])
+    def __init__(self, out: OutputFolder, cell_schema: StructType, columns: Sequence[str]):
+        row = StructType([StructField(name, StringType()) for name in ("case_id", *columns)])
+        self.columns = columns
         self.cases = out.keyed_table("corpus", row, ["case_id"])
         self.cells = out.table("corpus_cells", cell_schema)
 
-    def add(self, cells: DataFrame, tag: str) -> None:
-        """Take in a batch from ``corpus_cells``. Adding it again changes nothing."""
-        is_first = not self.cases.exists()
-        self.cells.append(distinct_cells(cells, "case_id"), tag)
-        values = self.cells.read()
-        if not is_first:
-            touched = self.cells.read_tagged(tag).select("case_id").distinct()
-            values = values.join(touched, "case_id", "left_semi")
-        rows = drop_short(join_cells(values, "case_id", self.columns))
-        changed = with_change_kind(rows, self.cases.read()).where("change_kind != 'unchanged'")
-        self.cases.upsert(changed.drop("change_kind"), tag)
-
-
-def corpus_cells(responses: DataFrame, hits: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The cells of responses and hits that are ordered by ``place``, and the metadata's names."""
-    metadata = flatten_hits(hits, "place")
-    names = value_columns(metadata, "case_id", "place")
-    texts = filled_cells(extract_texts(responses), "case_id", "place", ["opinion_text"])
-    return texts.unionByName(filled_cells(metadata, "case_id", "place", names)), names
-
-
-def with_change_kind(rows: DataFrame, before: DataFrame) -> DataFrame:
-    """Mark each case as ``inserted``, ``updated`` or ``unchanged``. Only digests are compared."""
-    digest = F.sha2(F.to_json(F.struct(*map(column_named, rows.columns))), 256)
-    kind = (
-        F.when(F.col("old_digest").isNull(), "inserted")
-        .when(F.col("old_digest") == digest, "unchanged")
-        .otherwise("updated")
-    )
-    compared = rows.join(before.select("case_id", digest.alias("old_digest")), "case_id", "left")
-    return compared.withColumn("change_kind", kind).drop("old_digest")
+    def add(self, batch: DataFrame, tag: str | None = None) -> None:
+        """Take in a batch of ``corpus_cells``. Adding it again changes nothing."""
+        known = self.cells.read()
+        if self.cells.exists():
+            batch = checkpoint(batch)
+            known = rows_with_keys(known, batch.select("case_id").distinct())
+        cells = checkpoint(mark_new_cells(known, batch))
+        rebuilt = join_cells(cells, "case_id", self.columns, F.bool_or("is_new").alias("_changed"))
+        # The cells go last. After a stop in between, the same cells are found to be new again.
+        self.cases.upsert(drop_short(rebuilt.where("_changed").drop("_changed")), tag)
+        self.cells.append(cells.where("is_new").drop("is_new"), tag)
 
 
 @job
@@ -70,7 +51,7 @@ def refresh_corpus_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Save the corpus of the log and the hit list, then upsert newer bodies and newer hits."""
-    old, metadata = corpus_cells(
+    old, columns = corpus_cells(
         _placed(read_table(spark, data_dir, "response_log"), 0, "seq"),
         _placed(read_table(spark, data_dir, "search_hits"), 0, "hit_seq"),
     )
@@ -80,11 +61,12 @@ def refresh_corpus_upsert(
         _placed(page_hits(read_table(spark, data_dir, "search_pages")), 1, "page_seq", "pos"),
     )
 
-    corpus = GrowingCorpus(OutputFolder(spark, out_dir, "refreshed_corpus"), old.schema, metadata)
-    corpus.add(old, START)
-    corpus.add(new, f"refresh{len(corpus.cells.finished_parts())}")
+    corpus = GrowingCorpus(OutputFolder(spark, out_dir, "refreshed_corpus"), old.schema, columns)
+    if not corpus.cells.has(START):
+        corpus.add(old, START)
+    corpus.add(new)
     refreshed = with_change_kind(corpus.cases.read(), corpus.cases.read_tagged(START))
-    return refreshed.select("case_id", "change_kind", *corpus.columns)
+    return refreshed.select("case_id", "change_kind", *columns)
 
 
 def _placed(rows: DataFrame, generation: int, *order: Column | str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.responses import record_url
 from casemill.operators.fetches import attempt_outcomes, earliest_bodies, not_logged
+from casemill.operators.lookups import lookup_join
 from casemill.operators.pages import page_hits
 from casemill.plans import job
 from casemill.runtime import checkpoint
@@ -29,7 +30,11 @@ def stream_ingest_responses(
     log.append(read_table(spark, data_dir, "response_log", optional=True), IMPORTED)
 
     def store_new_cases(attempts: DataFrame, tag: str) -> None:
-        log.append(not_logged(earliest_bodies(attempts), log.read()), tag)
+        bodies = checkpoint(earliest_bodies(attempts))
+        # Looking the batch up in the log spares the log, which is far larger, a shuffle.
+        ids = log.read().select("case_id", "seq")
+        logged = lookup_join(ids, bodies.select("case_id"), ["case_id"], "seq", "left_semi")
+        log.append(not_logged(bodies, logged), tag)
 
     for_each_batch(read_stream(spark, data_dir, "fetch_attempts"), out, "ingest", store_new_cases)
     return log.read().where(F.col("attempt_id").isNotNull()).drop("seq")

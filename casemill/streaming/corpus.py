@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemill.operators.changes import corpus_cells
 from casemill.operators.extraction import extract_texts
 from casemill.plans import job
-from casemill.plans.refresh import GrowingCorpus, corpus_cells
+from casemill.plans.refresh import GrowingCorpus
 from casemill.sources.inputs import read_stream
 from casemill.sources.outputs import OutputFolder
 from casemill.streaming.runner import catch_up, for_each_batch
@@ -46,10 +47,10 @@ def stream_merge_corpus(
 ) -> DataFrame:
     """Keep the corpus current while responses and hits arrive in any order, however late."""
     out = OutputFolder(spark, out_dir, "streamed_corpus")
-    cells, metadata = corpus_cells(
+    cells, columns = corpus_cells(
         read_stream(spark, data_dir, "response_log").withColumnRenamed("seq", "place"),
         read_stream(spark, data_dir, "search_hits").withColumnRenamed("hit_seq", "place"),
     )
-    corpus = GrowingCorpus(out, cells.schema, metadata)
+    corpus = GrowingCorpus(out, cells.schema, columns)
     for_each_batch(cells, out, "merge", corpus.add)
     return corpus.cases.read()

@@ -30,8 +30,6 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            # The tasks here are too short to repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
         }

@@ -13,6 +13,7 @@ from casemill.operators.lookups import (
     ROW_BYTES,
     fetch_if_small,
     lookup_join,
+    rows_with_keys,
 )
 from casemill.operators.ordering import count_earlier, number_rows
 from casemill.operators.pages import walk_crawls
@@ -82,6 +83,15 @@ def test_a_streak_may_span_all_partitions(spark, tmp_path, as_if_large):
     assert tuples(streaks) == [("7", 1999, at(-1999), at(0), 2000, True, True)]
 
 
+def test_only_files_with_a_wanted_key_are_read_in_full(spark, tmp_path):
+    path = str(tmp_path / "a table")
+    spark.range(0, 80, numPartitions=8).withColumn("wide", F.lit("text")).write.parquet(path)
+    found = rows_with_keys(spark.read.parquet(path), spark.range(9, 11))
+    for unneeded in sorted((tmp_path / "a table").glob("part-*"))[2:]:
+        unneeded.write_text("made unreadable by the test")
+    assert tuples(found) == [(9, "text"), (10, "text")]
+
+
 @pytest.mark.parametrize("short_crawl_pages", [0, 40])
 def test_long_crawls_are_walked_like_short_ones(spark, tmp_path, short_crawl_pages):
     order = iter(Random(3).sample(range(2000, 9000), 400))

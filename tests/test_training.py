@@ -89,6 +89,15 @@ def test_a_fit_does_not_depend_on_the_order_of_the_texts(corpus):
     assert tuples(first) == tuples(second)
 
 
+def test_a_fit_survives_the_loss_of_its_shuffle_files(spark, corpus):
+    fitted = training.fit_models(corpus, SPECS[:1], passes=training.PASSES_PER_CHECKPOINT + 1)
+    before = sorted(fitted.collect())
+    # This is what Spark itself does when it loses an executor.
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(fitted.collect()) == before
+
+
 def test_a_large_corpus_is_fitted_a_few_models_at_a_time(corpus):
     waves = training.split_into_waves(corpus._replace(bag_entries=10**12), FULL_GRID.models)
     assert Counter(sum(waves, [])) == Counter(FULL_GRID.models)
