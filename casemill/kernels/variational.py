@@ -1,12 +1,12 @@
 """The per-text step of variational LDA (Blei, Ng and Jordan, 2003) for one block of texts."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
 
 # Entries that are worked on together, chosen so that their topic weights stay in the CPU cache.
-CHUNK_ENTRIES = 6144
+CHUNK_ENTRIES = 8192
 # With fewer topics than this, matrix products run faster along the terms than along the topics.
 FEW_TOPICS = 16
 
@@ -73,13 +73,17 @@ class TextBlock:
             masses[texts] = _settle(_gather(topics, rows), counts, alpha, steps)
         return masses
 
-    def expected_counts(self, topics: np.ndarray, alpha: np.ndarray, steps: int) -> np.ndarray:
-        """Per term and topic, the occurrences in this block that the topic explains."""
-        pulls = np.zeros((len(self.bounds) - 1, len(alpha)), topics.dtype)
+    def expected_counts(self, topics: np.ndarray, find_pulls: Callable) -> np.ndarray:
+        """Per term and topic, the occurrences in this block that the topic explains.
+
+        ``find_pulls`` takes a chunk's weights and counts, and tells how strongly each of its texts
+        is drawn to each topic.
+        """
+        pulls = np.zeros((len(self.bounds) - 1, topics.shape[1]), topics.dtype)
         ratios = np.zeros(self.bounds[-1] + 1, topics.dtype)
         for texts, entries, rows, counts in self._by_text:
             weights = _gather(topics, rows)
-            pulls[texts] = pull = exp_digamma(_settle(weights, counts, alpha, steps))
+            pulls[texts] = pull = find_pulls(weights, counts)
             ratios[entries] = (counts / (pull[:, None, :] @ weights.mT))[:, 0]
         shares = np.empty_like(topics)
         for rows, entries, texts in self._by_term:
@@ -95,6 +99,24 @@ class TextBlock:
         ]
 
 
+def settled_pulls(
+    weights: np.ndarray, counts: np.ndarray, alpha: np.ndarray, steps: int
+) -> np.ndarray:
+    """The pulls of variational LDA under the prior ``alpha``."""
+    return exp_digamma(_settle(weights, counts, alpha, steps))
+
+
+def stretched_pulls(weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each text's leanings, stretched to a fixed spread however faint they are.
+
+    Topics that start at random are nearly alike, and LDA's own pulls take many passes to tell them
+    apart. These take a few.
+    """
+    masses = _settle(weights, counts, np.zeros(weights.shape[2], weights.dtype), steps=1)
+    highest = masses.max(axis=1, keepdims=True)
+    return np.exp((masses - highest) / (masses.std(axis=1, keepdims=True) + 1e-4 * highest))
+
+
 def _owners(bounds: np.ndarray) -> np.ndarray:
     """For each entry, the number of the sparse row that owns it."""
     return np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))

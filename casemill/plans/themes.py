@@ -1,9 +1,9 @@
 """What the labelled cases say about courts, years and the study's own search."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casemill.operators import themes
+from casemill.operators.search import searched_records
 from casemill.plans import job
 from casemill.plans.labelling import ranked_mixtures
 from casemill.plans.search import search_opinions
@@ -57,6 +57,6 @@ def search_matches_by_cluster(
     cases = read_table(spark, data_dir, "case_archive")
     return themes.match_share(
         ranked_mixtures(spark, data_dir, threshold),
-        cases.where(F.col("record_type") == search.record_type),
+        searched_records(cases, search),
         search_opinions(spark, data_dir, search),
     )

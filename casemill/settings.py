@@ -19,7 +19,8 @@ ASYMMETRIC = "asymmetric"
 class Search:
     """Records of one type with ``term`` or two nearby words, and a word that has ``prefix``.
 
-    Words are given in lower case. The defaults find opinions on copyright infringement.
+    Capitals in the words don't matter, and an empty ``record_type`` stands for any. The defaults
+    find opinions on copyright infringement.
     """
 
     term: str = "copyright"
@@ -29,6 +30,10 @@ class Search:
     prefix: str = "infring"
     record_type: str = "o"
 
+    def __post_init__(self) -> None:
+        for word in ("term", "near_first", "near_second", "prefix"):
+            object.__setattr__(self, word, getattr(self, word).lower())
+
 
 @dataclass(frozen=True)
 class ModelSpec:

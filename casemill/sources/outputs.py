@@ -62,7 +62,8 @@ class OutputFolder:
         """Log a few figures and keep them as a JSON note."""
         note = json.dumps(figures)
         logger.info("%s: %s", name, note)
-        files.write_new_file(self.spark, f"{self._next_path(f'reports/{name}')}/report.json", note)
+        folder = self._next_path(f"reports/{name}")
+        files.write_new_file(self.spark, f"{folder}/report.json", note + "\n")
 
     def _claim(self, purpose: str) -> None:
         """Keep a job from taking another's tables of the same name for its own finished work."""

@@ -56,6 +56,18 @@ def expected_counts(bags: list[Counter], topics: np.ndarray, alpha: list, steps:
     return totals
 
 
+def stretched_counts(bags: list[Counter], topics: np.ndarray) -> np.ndarray:
+    """The same with each text's leanings scaled to a standard deviation of 1 on the log scale."""
+    totals = np.zeros_like(topics)
+    for bag in filter(None, bags):
+        terms, counts = list(bag), np.array([*bag.values()])[:, None]
+        masses = (counts * topics[terms] / topics[terms].sum(axis=1, keepdims=True)).sum(axis=0)
+        spread = masses.std() + 1e-4 * masses.max()
+        shares = topics[terms] * np.exp((masses - masses.mean()) / spread)
+        totals[terms] += counts * shares / shares.sum(axis=1, keepdims=True)
+    return totals
+
+
 def held_out_gain(topics: np.ndarray, texts: list[list[int]], frequencies: np.ndarray) -> float:
     """How much better than term frequencies the topics predict half of a text from the rest."""
     gains = []

@@ -6,6 +6,8 @@ import pytest
 
 from casemill import cli
 from casemill.plans import collection, corpus, imports
+from casemill.plans.search import search_opinions
+from casemill.settings import Search
 from casemill.sources.inputs import SchemaError
 from casemill.sources.outputs import OutputFolder
 from tests.support import at, deliver, latest_part, tuples
@@ -45,6 +47,14 @@ def test_files_of_an_earlier_study_become_a_corpus_and_an_archive(spark, tmp_pat
     assert tuples(cases.select("case_id", "source_id", "opinion_text", "judge")) == expected
 
 
+def test_an_imported_archive_can_be_searched_without_record_types(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("opinion_text\nThe patent is invalid\nThe patent stands\n")
+    out_dir = str(tmp_path / "tables")
+    imports.import_case_archive(spark, str(tmp_path / "a.csv"), out_dir)
+    found = search_opinions(spark, out_dir, Search(term="Patent", prefix="INVAL", record_type=""))
+    assert tuples(found) == [(0, True, False, 1)]
+
+
 def test_rows_are_numbered_in_file_order(spark, tmp_path, as_if_large):
     for name, ids in {"a.csv": range(3), "b.csv": range(3, 400), "c.csv": range(400, 420)}.items():
         lines = ["case_id,response_data", *(f"{number},x" for number in ids)]

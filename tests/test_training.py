@@ -43,9 +43,12 @@ def fit_plainly(bags, spec: ModelSpec, passes: int, earlier=None) -> np.ndarray:
     else:
         prior = spec.beta_value + earlier
         topics = prior / prior.sum(axis=0)
-    for _ in range(passes):
-        steps = training.STEPS_PER_TEXT
-        weights = prior + brute_force.expected_counts(bags, topics, spec.alpha_values, steps)
+    for done in range(passes):
+        if earlier is None and done < passes // 2:
+            weights = prior + brute_force.stretched_counts(bags, topics)
+        else:
+            steps = training.STEPS_PER_TEXT
+            weights = prior + brute_force.expected_counts(bags, topics, spec.alpha_values, steps)
         topics = weights / weights.sum(axis=0)
     return weights
 
