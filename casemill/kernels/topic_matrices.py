@@ -35,13 +35,12 @@ def partial_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def heavy_candidates(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    """From dense rows ``label, term, weights``, each topic's ``n`` heaviest terms with all ties."""
+    """From dense rows ``label, term, weights``, the terms that may be in a topic's top ``n``."""
     for batch in batches:
         for start, end in pairwise(_run_bounds(batch["label"])):
             rows = batch[start:end]
             weights = rows["weights"].flatten().to_numpy().reshape(rows.num_rows, -1)
-            cut = max(rows.num_rows - n, 0)
-            terms, topics = np.nonzero(weights >= np.sort(weights.T.copy())[:, cut])
+            terms, topics = _heavy_cells(weights, pc.sort_indices(rows["term"]).to_numpy(), n)
             yield pa.record_batch(
                 {
                     "label": rows["label"].take(terms),
@@ -52,6 +51,17 @@ def heavy_candidates(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.R
             )
 
 
+def _heavy_cells(weights: np.ndarray, tie_order: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+    """The cells above each column's ``n``-th weight, and the first ``n`` that equal it."""
+    columns = weights.take(tie_order, axis=0).T.copy()
+    cut = np.sort(columns)[:, [max(len(weights) - n, 0)]]
+    topics, places = np.nonzero(columns >= cut)
+    tied = columns[topics, places] == cut[topics, 0]
+    ties_before = np.cumsum(tied) - tied
+    keep = ~tied | (ties_before - ties_before[np.searchsorted(topics, topics)] < n)
+    return tie_order[places[keep]], topics[keep]
+
+
 def _run_bounds(values: pa.Array) -> np.ndarray:
     """Where each run of equal values starts, followed by where the last one ends."""
     return np.pad(pc.run_end_encode(values).run_ends.to_numpy(), (1, 0))

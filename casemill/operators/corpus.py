@@ -21,12 +21,12 @@ def collapse_hits(hits: DataFrame, order: str) -> DataFrame:
     return collapse_by_key(flatten_hits(hits, order), "case_id", order)
 
 
-def merge_cases(texts: DataFrame, metadata: DataFrame) -> DataFrame:
-    """All cases of two collapsed tables. A column that both have gets the suffixes _x and _y."""
-    clashes = (set(texts.columns) & set(metadata.columns)) - {"case_id"}
-    texts = texts.withColumnsRenamed({name: f"{name}_x" for name in clashes})
-    metadata = metadata.withColumnsRenamed({name: f"{name}_y" for name in clashes})
-    return texts.join(metadata, "case_id", "full")
+def merge_cases(left: DataFrame, right: DataFrame, how: str = "full") -> DataFrame:
+    """Join two tables with one row per case. A column in both gets the suffixes _x and _y."""
+    clashes = (set(left.columns) & set(right.columns)) - {"case_id"}
+    left = left.withColumnsRenamed({name: f"{name}_x" for name in clashes})
+    right = right.withColumnsRenamed({name: f"{name}_y" for name in clashes})
+    return left.join(right, "case_id", how)
 
 
 def without_text(cases: DataFrame) -> DataFrame:

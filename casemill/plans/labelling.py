@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casemill.operators import labels
 from casemill.operators.clusters import cluster_members, cluster_topics, describe_clusters
 from casemill.operators.coherence import topic_coherence
-from casemill.operators.corpus import document_numbers
+from casemill.operators.corpus import document_numbers, merge_cases
 from casemill.operators.inference import MixtureModel
 from casemill.operators.labeller import Labeller
 from casemill.operators.topics import select_model, to_term_rows
@@ -153,7 +153,7 @@ def export_related_clusters(out: OutputFolder, related: DataFrame) -> None:
 
 def export_labelled_corpus(out: OutputFolder, cases: DataFrame, labelled: DataFrame) -> None:
     """Write all columns of the cases with their labels as CSV, and report the number of scores."""
-    enriched = cases.join(labelled.drop("ranked"), "case_id", "left")
+    enriched = merge_cases(cases, labelled.drop("ranked"), "left")
     in_parallel(
         out.spark,
         lambda: out.export("labelled_corpus_csv", enriched),

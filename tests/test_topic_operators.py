@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from casemill.operators.clusters import cluster_topics, describe_clusters, topic_cosines
 from casemill.operators.coherence import topic_coherence
 from casemill.operators.labels import LABEL_COLUMNS, label_cases
+from casemill.operators.topics import from_term_rows, heaviest_fitted_terms, heaviest_terms
 from casemill.operators.windows import count_term_windows
 from casemill.plans.terms import preprocess_texts
 from casemill.sources.schemas import INPUT_SCHEMAS
@@ -114,6 +115,15 @@ def test_cosines_do_not_depend_on_where_batches_end(spark, configure, rows_per_b
     assert cosines == pytest.approx((unit @ unit.T).ravel())
 
 
+def test_the_top_terms_of_dense_models_break_ties_by_code_point(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 40)
+    weights = np.random.default_rng(0).integers(1, [2, 4, 50], (90, 3)).astype(float).tolist()
+    terms = [first + str(number) for number in range(30) for first in "𝐚ﬁz"]
+    rows = [(label, *row, [0, 1, 2]) for label in "mn" for row in zip(terms, weights)]
+    models = spark.createDataFrame(rows, ["label", "term", "weights", "topic_ids"]).coalesce(1)
+    assert_same_rows(heaviest_fitted_terms(models, 12), heaviest_terms(from_term_rows(models), 12))
+
+
 def test_labels_of_a_worked_example(spark):
     scores = [[0.25, 0.25, 0.375, 0.125], [0.0, 0.0, 4.0, 4.0], [None, None, 0.0], [], None]
     rows = [(case_id, "m", mixture) for case_id, mixture in enumerate(scores)]
