@@ -53,6 +53,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that the optimizer learns the true size.
+
+    A checkpoint inherits its plan's size estimate. In a loop of self-joins that number gains digits
+    exponentially, until planning takes longer than the work.
+    """
+    path = new_shared_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A typed table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

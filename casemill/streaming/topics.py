@@ -13,7 +13,6 @@ from casemill.runtime import checkpoint, in_parallel, spread
 from casemill.settings import SAVED_MODEL, SIMILARITY_THRESHOLD, TOP_TERMS, ModelSpec
 from casemill.sources.inputs import read_stream, read_table
 from casemill.sources.outputs import OutputFolder
-from casemill.sources.saved import IMPORTED
 from casemill.sources.schemas import INPUT_SCHEMAS
 from casemill.streaming.runner import for_each_batch
 
@@ -83,7 +82,8 @@ def update_topic_model(
         raise ValueError(f"No saved model has the label {label}")
     spec = ModelSpec(saved.num_topics, saved.alpha, saved.beta, name=label)
     weights = out.table("topic_weights", INPUT_SCHEMAS["topic_weights"])
-    weights.replace(select_model(read_table(spark, data_dir, "topic_weights"), label), IMPORTED)
+    if not weights.exists():
+        weights.replace(select_model(read_table(spark, data_dir, "topic_weights"), label))
     preprocessor = load_preprocessor(spark, data_dir)
 
     def train(cases: DataFrame, tag: str) -> None:

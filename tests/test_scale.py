@@ -107,6 +107,13 @@ def test_long_crawls_are_walked_like_short_ones(spark, tmp_path, short_crawl_pag
     assert_same_rows(walk, run_sql(collection_sql.CRAWL_WALKS, data_dir))
 
 
+def test_size_estimates_stay_small_while_a_long_crawl_is_walked(spark, tmp_path):
+    pages = [(number, 1, f"p{number}", f"p{number + 1}", at(0), [{}]) for number in range(3000)]
+    walk = walk_crawls(read_table(spark, deliver(tmp_path, search_pages=pages), "search_pages"))
+    assert tuples(walk.select("page_no", "hits_before")) == [(n, n) for n in range(3000)]
+    assert walk._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**30
+
+
 def test_bags_are_the_same_when_only_common_terms_fit_a_broadcast(spark, sample_dir, configure):
     term_lists = checkpoint(terms.archive_terms(spark, sample_dir))
     dictionary = build_dictionary(term_lists).where("term_id % 50 > 0")
