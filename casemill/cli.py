@@ -9,7 +9,8 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -52,21 +53,28 @@ JOB_MODULES = (
     streaming_corpus,
     streaming_topics,
 )
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and hasattr(member, "is_job")
-}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def find_jobs(modules: Sequence[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """The functions of these modules that are marked as jobs, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and hasattr(member, "is_job")
+    }
+
+
+JOBS = find_jobs(JOB_MODULES)
+
+
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, save its result in ``<out_dir>/results/<job>`` and show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("casemill").setLevel(logging.INFO)
 
-    job = JOBS[options["job"]]
+    job = jobs[options["job"]]
     values = {parameter.name: _value(parameter, options) for parameter in _parameters(job)}
     spark = build_session()
     result = job(spark, **values)
@@ -75,11 +83,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options["show"], truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="casemill", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         parameters = {parameter.name: parameter for parameter in _parameters(job)}

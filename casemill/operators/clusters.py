@@ -154,6 +154,6 @@ def _membership(shares: DataFrame, threshold: float) -> DataFrame:
 
 
 def _mean_shares(shares: DataFrame, membership: DataFrame) -> DataFrame:
-    placed = lookup_join(shares, membership, TOPIC, spread_by="term")
+    placed = lookup_join(shares, membership, TOPIC)
     score = F.sum("weight") / F.max("cluster_size")
     return placed.groupBy(*CLUSTER, "term").agg(score.alias("score"))

@@ -71,7 +71,7 @@ def label_cases(
     return ranked.withColumns(dict(zip(LABEL_COLUMNS, labels, strict=True))).drop("clusters")
 
 
-def top_topics(mixtures: DataFrame, topics: DataFrame, key: str) -> DataFrame:
+def top_topics(mixtures: DataFrame, topics: DataFrame) -> DataFrame:
     """Replace ``scores`` by ``top_topic, top_score, top_terms``, for one model without clusters."""
     top_score = F.array_max("scores")
     top_topic = (F.array_position("scores", top_score) - 1).cast("int")
@@ -79,7 +79,7 @@ def top_topics(mixtures: DataFrame, topics: DataFrame, key: str) -> DataFrame:
     terms = topics.select(
         F.col("topic_id").alias("top_topic"), F.array_join("top_terms", ", ").alias("top_terms")
     )
-    return lookup_join(best, terms, ["top_topic"], key, "left").select(*best.columns, "top_terms")
+    return lookup_join(best, terms, ["top_topic"], "left").select(*best.columns, "top_terms")
 
 
 def count_scores(ranked: DataFrame) -> int:
@@ -92,6 +92,6 @@ def _ranked(mixtures: DataFrame, clusters: DataFrame, tie_decimals: int | None)
     details = clusters.drop("label", "cluster_id").columns
     listed = F.sort_array(F.collect_list(F.struct("cluster_id", *details))).alias("clusters")
     models = clusters.groupBy("label").agg(listed)
-    cases = lookup_join(mixtures, models, ["label"], "case_id", "left", row_bytes=16 * 2**10)
+    cases = lookup_join(mixtures, models, ["label"], "left")
     ranked = best_first(cluster_scores("scores", "clusters"), tie_decimals)
     return evaluate_once(cases, "ranked", ranked).drop("scores")

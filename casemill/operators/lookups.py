@@ -1,7 +1,7 @@
-"""Many-to-one joins that hold at any size and any skew.
+"""Joins to lookup tables that hold at any size and any skew.
 
-Every broadcast in the library passes the size check of ``fetch_if_small``. A table that fails it is
-joined by shuffle, with each key spread over many tasks.
+Every table that the library broadcasts passes ``fits_broadcast``, which measures it on the
+executors. A table that fails is joined by shuffle, where adaptive execution splits hot keys.
 """
 
 from collections.abc import Sequence
@@ -9,13 +9,17 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from casemill.runtime import core_count
+from casemill.runtime import checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.casemill.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 # A generous size for a row of a word or two and some numbers.
 ROW_BYTES = 128
+# What a hash table spends on a row, and a row on each value besides its text.
+_ROW_OVERHEAD = 32
+_SLOT_BYTES = 8
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -23,50 +27,29 @@ def broadcast_budget(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def fetch_if_small(table: DataFrame, row_bytes: int = ROW_BYTES) -> pa.Table | None:
-    """The whole table if it fits the broadcast budget, else None.
+def fits_broadcast(table: DataFrame, unpacked_bytes: int = 0) -> bool:
+    """Whether the table is within the broadcast budget. Only its size leaves the executors.
 
-    No more rows are fetched than the budget holds at ``row_bytes`` each, and their real size is
-    checked as well.
+    ``unpacked_bytes`` is what the caller will add to each row before it broadcasts them.
     """
-    budget = broadcast_budget(table.sparkSession)
-    max_rows = budget // row_bytes
-    fetched = table.limit(max_rows + 1).toArrow()
-    return fetched if fetched.num_rows <= max_rows and fetched.nbytes <= budget else None
+    row_bytes = _ROW_OVERHEAD + unpacked_bytes + _bytes(F.struct("*"), table.schema)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_budget(table.sparkSession)
+
+
+def fetch_if_small(table: DataFrame, unpacked_bytes: int = 0) -> pa.Table | None:
+    """The whole table if it fits the broadcast budget, else None."""
+    return table.toArrow() if fits_broadcast(table, unpacked_bytes) else None
 
 
 def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    spread_by: Column | str,
-    how: str = "inner",
-    row_bytes: int = ROW_BYTES,
-) -> DataFrame:
-    """Join ``table`` onto ``rows``: by broadcast if it is small, else by ``salted_join``."""
-    small = fetch_if_small(table, row_bytes)
-    if small is None:
-        return salted_join(rows, table, on, spread_by, how)
-    local = rows.sparkSession.createDataFrame(small, table.schema)
-    return rows.join(F.broadcast(local), list(on), how)
-
-
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    spread_by: Column | str,
-    how: str = "inner",
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join in which one key may hold most of ``rows``.
 
-    The rows of a key are divided by the hash of ``spread_by``. A row of ``table`` is copied only to
-    the divisions that ask for it, so rare keys cost nothing extra.
+    Each side is computed once. ``table`` is broadcast if it is small.
     """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(core_count(rows.sparkSession)))
-    salted = rows.withColumn("_salt", salt)
-    copies = salted.select(*on, "_salt").distinct().join(table, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    table = checkpoint(table)
+    return rows.join(F.broadcast(table) if fits_broadcast(table) else table, list(on), how)
 
 
 def rows_with_keys(scan: DataFrame, keys: DataFrame) -> DataFrame:
@@ -76,7 +59,25 @@ def rows_with_keys(scan: DataFrame, keys: DataFrame) -> DataFrame:
     """
     file = F.col("_metadata.file_path")
     located = scan.select(*keys.columns, file.alias("file"))
-    holding = lookup_join(located, keys, keys.columns, "file", "left_semi").select("file")
-    if (paths := fetch_if_small(holding.distinct(), row_bytes=8 * 2**10)) is not None:
+    holding = lookup_join(located, keys, keys.columns, "left_semi").select("file")
+    if (paths := fetch_if_small(holding.distinct())) is not None:
         scan = scan.where(file.isin(paths["file"].to_pylist()))
     return scan.join(keys, keys.columns, "left_semi")
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a row."""
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            size = slot + F.octet_length(value)
+        case StructType():
+            size = sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
+        case ArrayType(elementType=inner):
+            size = F.aggregate(value, slot, lambda total, item: total + _bytes(item, inner))
+        case MapType():
+            size = _bytes(F.map_keys(value), ArrayType(kind.keyType))
+            size += _bytes(F.map_values(value), ArrayType(kind.valueType))
+        case _:
+            return slot
+    return F.greatest(size, slot)

@@ -53,7 +53,7 @@ def model_coverage(term_lists: DataFrame, weights: DataFrame) -> DataFrame:
         )
     )
     held = term_lists.select("case_id", F.explode(F.array_distinct("terms")).alias("term"))
-    scorable = lookup_join(held, known, ["term"], spread_by="case_id")
+    scorable = lookup_join(held, known, ["term"])
     scored = scorable.groupBy("label").agg(F.count_distinct("case_id").alias("n_scored"))
     n_cases = term_lists.agg(F.count("*")).scalar()
     coverage = vocabulary.join(scored, "label", "left").fillna(0)

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from casemill.functions.text import tokenize
 from casemill.kernels.word_lists import drop_words, replace_words
-from casemill.operators.lookups import fetch_if_small, salted_join
+from casemill.operators.lookups import fetch_if_small
 from casemill.runtime import in_parallel
 
 MIN_TERM_LENGTH = 3
@@ -126,7 +126,7 @@ def _by_join(table: DataFrame, rewritten: Column) -> TermStep:
     def step(rows: DataFrame) -> DataFrame:
         identity = [name for name in rows.columns if name != "terms"]
         words = rows.select(*identity, F.posexplode_outer("terms").alias("_pos", "term"))
-        joined = salted_join(words, table, ["term"], F.struct(*identity), "left")
+        joined = words.join(table, "term", "left")
         present = F.col("term").isNotNull() & rewritten.isNotNull()
         placed = F.collect_list(F.when(present, F.struct("_pos", rewritten.alias("term"))))
         lists = joined.groupBy(identity).agg(F.sort_array(placed)["term"].alias("terms"))

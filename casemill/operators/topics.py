@@ -50,7 +50,7 @@ def topic_totals(weights: DataFrame) -> DataFrame:
 
 def normalized(weights: DataFrame) -> DataFrame:
     """The positive weights, scaled so that those of each topic sum to 1."""
-    totalled = lookup_join(positive(weights), topic_totals(weights), TOPIC, spread_by="term")
+    totalled = lookup_join(positive(weights), topic_totals(weights), TOPIC)
     share = F.col("weight") / F.col("total_weight")
     return totalled.select(*TOPIC, "term", share.alias("weight"))
 

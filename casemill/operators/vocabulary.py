@@ -72,9 +72,9 @@ def bags_of_words(term_lists: DataFrame, dictionary: DataFrame) -> DataFrame:
     return runs.withColumns(bag).drop("terms", "_starts")
 
 
-def with_terms(rows: DataFrame, dictionary: DataFrame, spread_by: str) -> DataFrame:
+def with_terms(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the ``term`` of each row's ``term_id``."""
-    return lookup_join(rows, dictionary.select("term_id", "term"), ["term_id"], spread_by)
+    return lookup_join(rows, dictionary.select("term_id", "term"), ["term_id"])
 
 
 def _unordered_ids(term_lists: DataFrame, dictionary: DataFrame) -> DataFrame:

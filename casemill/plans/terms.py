@@ -75,7 +75,7 @@ def encode_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Save term lists, dictionary and bags of words, and return the bags as one row per term."""
     saved = encode_archive(OutputFolder(spark, out_dir, ARCHIVE_STUDY), data_dir)
     entries = F.inline(F.arrays_zip("term_ids", "counts")).alias("term_id", "n")
-    rows = with_terms(saved.bags.select("case_id", entries), saved.dictionary, spread_by="case_id")
+    rows = with_terms(saved.bags.select("case_id", entries), saved.dictionary)
     return rows.select("case_id", "term", "term_id", F.col("n").cast("bigint"))
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casemill.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -18,6 +20,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -57,11 +60,12 @@ def written(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that the optimizer learns the true size.
 
     A checkpoint inherits its plan's size estimate. In a loop of self-joins that number gains digits
-    exponentially, until planning takes longer than the work.
+    exponentially, until planning takes longer than the work. The files last until the program ends.
     """
-    path = new_shared_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = files.new_scratch_folder(spark, shared_folder(spark))
+    rows.write.parquet(path, mode="append", compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file system calls that Spark's readers and writers lack, for any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def new_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder of a new name below ``parent``. It is removed when the application ends."""
+    path = f"{parent}/casemill-scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def write_new_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a short note. It is an error if the file exists."""
     file_system, location = _locate(spark, path)

@@ -33,7 +33,7 @@ def stream_ingest_responses(
         bodies = checkpoint(earliest_bodies(attempts))
         # Looking the batch up in the log spares the log, which is far larger, a shuffle.
         ids = log.read().select("case_id", "seq")
-        logged = lookup_join(ids, bodies.select("case_id"), ["case_id"], "seq", "left_semi")
+        logged = lookup_join(ids, bodies.select("case_id"), ["case_id"], "left_semi")
         log.append(not_logged(bodies, logged), tag)
 
     for_each_batch(read_stream(spark, data_dir, "fetch_attempts"), out, "ingest", store_new_cases)

@@ -51,21 +51,28 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_plain_join(skewed, either_size, how):
     rows, table = skewed
-    assert_same_rows(lookup_join(rows, table, ["key"], "id", how), rows.join(table, "key", how))
+    assert_same_rows(lookup_join(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
 def test_a_hot_key_is_joined_in_several_tasks(skewed, as_if_large, configure):
     configure("spark.sql.shuffle.partitions", 32)
-    joined = lookup_join(*skewed, ["key"], "id")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    joined = lookup_join(*skewed, ["key"])
     assert "Broadcast" not in physical_plan(joined)
+    joined = checkpoint(joined)
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000
 
 
-def test_the_broadcast_budget_counts_rows_and_bytes(spark, configure):
+def test_the_broadcast_budget_counts_rows_and_bytes(spark, configure, monkeypatch):
     configure(BROADCAST_BYTES_SETTING, 10 * ROW_BYTES)
     assert fetch_if_small(spark.range(10)).num_rows == 10
-    assert fetch_if_small(spark.range(11)) is None
-    assert fetch_if_small(spark.range(2).select(F.repeat(F.lit("x"), 10 * ROW_BYTES))) is None
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", lambda _: pytest.fail("rows were fetched"))
+    assert fetch_if_small(spark.range(100)) is None
+    assert fetch_if_small(spark.range(10), unpacked_bytes=ROW_BYTES) is None
+    long = F.repeat(F.lit("x"), 10 * ROW_BYTES)
+    for value in (long, F.array(F.struct(long)), F.create_map("id", long)):
+        assert fetch_if_small(spark.range(1).select(value, F.lit(None).cast("string"))) is None
 
 
 def test_rows_are_numbered_and_counted_across_partitions(spark, as_if_large):
