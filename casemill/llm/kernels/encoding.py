@@ -1,6 +1,6 @@
 """Encoding batches of texts with a tokenizer of the ``tokenizers`` library."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -15,21 +15,24 @@ CACHED_WORDS = 2**21
 _BYTES_AT_ONCE = 2**17
 _LETTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 _STOPS = b".,;:!?"
-# A text on which encoding word by word fails for a tokenizer that sees spaces, capitals or context.
-_PROBE = " It's New  York,\tof the\r\nUSA.\x0b\x0cÉté ́x a.b etc., e.g. 3.14 Why?! end...\n\n"
+# The Latin, Greek and Cyrillic letters lie below this code point.
+_ALPHABETS_END = 0x530
+# A text on which encoding word by word fails for a tokenizer that sees spaces or other context.
+_PROBE = " It's New  York,\tof the\r\nUSA.\v\fÉté \u0301x ΟΔΟΣ İß a.b etc., e.g. 3.14 Why?! So...\n\n"
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for each whole text, without special tokens added.
 
-    Some tokenizers drop white space, fold capitals and split at punctuation. Their ids are those of
-    the words in a row, so each distinct word is encoded only once, which is many times faster.
+    Some tokenizers drop white space and split at punctuation. Their ids are those of the words in
+    a row, so each distinct word is encoded only once, which is many times faster.
     """
 
     def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spelling = _letter_spelling(self._tokenizer)
         self._forget()
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = pa.array([_PROBE, *(f"a{token}. {token} {token.upper()}" for token in added)])
@@ -40,18 +43,18 @@ class Encoder:
         return self._encode_words(texts) if self.by_word else self._encode_whole(texts)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode, texts = self._tokenizer.encode_batch_fast, texts.fill_null("")
+        encode = self._tokenizer.encode_batch_fast
         return _flatten(
-            [each.ids for each in encode(texts[piece].to_pylist(), add_special_tokens=False)]
-            for piece in pieces(text_bytes(texts)[1], _BYTES_AT_ONCE)
+            [encoding.ids for encoding in encode(batch, add_special_tokens=False)]
+            for batch in _batches(texts.fill_null(""))
         )
 
     def _encode_letters(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Words of only ASCII letters need no splitting, so they go straight to the model."""
-        tokenize, words = self._tokenizer.model.tokenize, pc.ascii_lower(words)
+        """Words of only plain letters need no splitting, so they go straight to the model."""
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
         return _flatten(
-            [[token.id for token in tokenize(word)] for word in words[piece].to_pylist()]
-            for piece in pieces(text_bytes(words)[1], _BYTES_AT_ONCE)
+            [[token.id for token in tokenize(word.translate(spelling))] for word in batch]
+            for batch in _batches(words)
         )
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,20 +76,38 @@ class Encoder:
         entries = np.full(len(words) + 1, -1)
         asked = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
         entries[asked] = np.arange(len(asked))
-        entries, is_letters = entries[:-1], np.asarray(pc.ascii_is_alpha(words))
+        unknown = np.flatnonzero(entries[:-1] < 0)
+        others = pc.utf8_trim(words.take(unknown), "".join(map(chr, self._spelling)))
+        is_letters = pc.binary_length(others).to_numpy() == 0
         for kind, encode in ((is_letters, self._encode_letters), (~is_letters, self._encode_whole)):
-            new = np.flatnonzero(kind & (entries < 0))
+            new = unknown[kind]
             entries[new] = len(self._words) + np.arange(len(new))
             ids, lengths = encode(words.take(new))
             self._words = pa.concat_arrays([self._words, words.take(new)])
             self._ids, self._lengths = np.append(self._ids, ids), np.append(self._lengths, lengths)
-        return entries
+        return entries[:-1]
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids, self._lengths = _flatten([])
 
 
+def _letter_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each letter reaches the tokenizer's model, if it stays in one piece."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    spelling = {}
+    for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+        if len(parts) == 1:
+            spelling[ord(letter)] = parts[0][0]
+    return spelling
+
+
+def _batches(texts: pa.Array) -> Iterator[list[str]]:
+    return (texts[piece].to_pylist() for piece in pieces(text_bytes(texts)[1], _BYTES_AT_ONCE))
+
+
 def _flatten(batches: Iterable[list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
     """The ids and the lengths of all lists in some batches of lists."""
     ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int32)]
