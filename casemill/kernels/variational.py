@@ -9,6 +9,12 @@ import numpy as np
 CHUNK_ENTRIES = 8192
 # With fewer topics than this, matrix products run faster along the terms than along the topics.
 FEW_TOPICS = 16
+# A text has converged when a step moves its topics' masses by less than this many occurrences on
+# average or, in a very long text, by no more than the share that is single-precision noise.
+TOLERANCE = 1e-3
+ROUNDING = 2e-6
+# Steps only ever raise a text's bound, so this is reached only if rounding makes them go round.
+MAX_STEPS = 10_000
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:
@@ -43,6 +49,24 @@ def _padded_chunks(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]
         start += len(rows)
 
 
+def _group_entries(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids, their bounds among the sorted entries, and that order with a pad entry."""
+    # Sorting each id together with its entry's number is much faster than an argsort.
+    packed = np.sort(ids.astype(np.int64) << 32 | np.arange(len(ids)))
+    starts = np.flatnonzero(np.diff(packed >> 32, prepend=-1))
+    order = np.append(packed.astype(np.int32), np.int32(len(ids)))
+    return packed[starts] >> 32, np.append(starts, len(ids)), order
+
+
+def add_rows(totals: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
+    """Add each row of ``values`` to the row of ``totals`` at its place. Places may repeat."""
+    distinct, bounds, order = _group_entries(places)
+    for rows, grid in _padded_chunks(bounds):
+        gathered = values.take(order.take(grid), axis=0, mode="clip")
+        gathered[grid == len(places)] = 0
+        totals[distinct[rows]] += gathered.sum(axis=1)
+
+
 class TextBlock:
     """A sparse text-by-term matrix of counts, laid out for batched matrix products.
 
@@ -52,14 +76,8 @@ class TextBlock:
 
     def __init__(self, bounds: np.ndarray, term_ids: np.ndarray, counts: np.ndarray):
         self.bounds = bounds
-        # Sorting each id together with its entry's number is much faster than an argsort.
-        packed = np.sort(term_ids.astype(np.int64) << 32 | np.arange(len(term_ids)))
-        starts = np.flatnonzero(np.diff(packed >> 32, prepend=-1))
-        self.term_ids = packed[starts] >> 32
-        self._term_bounds = np.append(starts, len(packed))
-        self._term_order = np.append(packed.astype(np.int32), np.int32(len(packed)))
-
-        rows, counts = np.zeros(len(packed) + 1, np.int32), np.pad(counts, (0, 1))
+        self.term_ids, self._term_bounds, self._term_order = _group_entries(term_ids)
+        rows, counts = np.zeros(len(term_ids) + 1, np.int32), np.pad(counts, (0, 1))
         rows[self._term_order[:-1]] = _owners(self._term_bounds)
         self._by_text = [
             (texts, entries, rows.take(entries), counts.take(entries)[:, None, :])
@@ -99,11 +117,29 @@ class TextBlock:
         ]
 
 
-def settled_pulls(
-    weights: np.ndarray, counts: np.ndarray, alpha: np.ndarray, steps: int
-) -> np.ndarray:
-    """The pulls of variational LDA under the prior ``alpha``."""
-    return exp_digamma(_settle(weights, counts, alpha, steps))
+def settled_pulls(weights: np.ndarray, counts: np.ndarray, alpha: np.ndarray) -> np.ndarray:
+    """The pulls of variational LDA under the prior ``alpha``, with each text run to convergence.
+
+    A text's result is fixed at its own last step, so it does not depend on the texts beside it.
+    """
+    masses = np.ones((len(weights), 1, len(alpha)), weights.dtype)
+    settled, texts = np.empty_like(masses), np.arange(len(weights))
+    limits = np.maximum(TOLERANCE * len(alpha), ROUNDING * counts.sum(axis=(1, 2)))
+    for _ in range(MAX_STEPS):
+        before, masses = masses, _step(weights, counts, alpha, masses)
+        done = np.abs(masses - before).sum(axis=(1, 2)) < limits
+        if not done.any():
+            continue
+        settled[texts[done]], limits[done] = masses[done], 0
+        moving = np.flatnonzero(limits)
+        if not len(moving):
+            break
+        # Finished texts are carried along until dropping them is worth copying the others.
+        if len(moving) <= 0.75 * len(texts):
+            chunk = (weights, counts, masses, limits, texts)
+            weights, counts, masses, limits, texts = (part[moving] for part in chunk)
+    settled[texts[limits > 0]] = masses[limits > 0]
+    return exp_digamma(settled[:, 0])
 
 
 def stretched_pulls(weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -129,9 +165,16 @@ def _gather(topics: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _settle(weights: np.ndarray, counts: np.ndarray, alpha: np.ndarray, steps: int) -> np.ndarray:
-    """Share out each occurrence among the topics by their current pull, ``steps`` times over."""
+    """The masses after a fixed number of steps from an even start."""
     masses = np.ones((len(weights), 1, len(alpha)), weights.dtype)
     for _ in range(steps):
-        pull = exp_digamma(masses)
-        masses = alpha + pull * ((counts / (pull @ weights.mT)) @ weights)
+        masses = _step(weights, counts, alpha, masses)
     return masses[:, 0]
+
+
+def _step(
+    weights: np.ndarray, counts: np.ndarray, alpha: np.ndarray, masses: np.ndarray
+) -> np.ndarray:
+    """Share out each occurrence among the topics by their current pull."""
+    pull = exp_digamma(masses)
+    return alpha + pull * ((counts / (pull @ weights.mT)) @ weights)

@@ -1,6 +1,5 @@
 """Slow and plain versions of what the library computes, straight from the definitions."""
 
-import math
 from collections import Counter
 from random import Random
 
@@ -37,21 +36,27 @@ def c_v(windows: list[set[str]], terms: list[str]) -> float | None:
     return float(np.mean(vectors @ total / np.linalg.norm(vectors, axis=1) / np.linalg.norm(total)))
 
 
-def digamma(x: float) -> float:
+def digamma(x: np.ndarray) -> np.ndarray:
     far = x + 200
-    series = math.log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4)
-    return series - math.fsum(1 / (x + step) for step in range(200))
+    series = np.log(far) - 1 / (2 * far) - 1 / (12 * far**2) + 1 / (120 * far**4)
+    return series - (1 / np.add.outer(x, np.arange(200))).sum(axis=-1)
 
 
-def expected_counts(bags: list[Counter], topics: np.ndarray, alpha: list, steps: int) -> np.ndarray:
-    """One E-step of LDA, a text at a time."""
+def expected_counts(bags: list[Counter], topics: np.ndarray, alpha: list) -> np.ndarray:
+    """One E-step of variational LDA as in Hoffman, Blei and Bach (2010), algorithm 1.
+
+    Each text is repeated, with no limit, until its masses change by less than 0.001 on average.
+    """
     totals = np.zeros_like(topics)
     for bag in filter(None, bags):
-        terms, masses = list(bag), np.ones(len(alpha))
-        for _ in range(steps + 1):
-            shares = topics[terms] * np.exp([digamma(mass) for mass in masses])
+        terms, masses, converged = list(bag), np.ones(len(alpha)), False
+        while True:
+            shares = topics[terms] * np.exp(digamma(masses))
             shares *= np.array([*bag.values()])[:, None] / shares.sum(axis=1, keepdims=True)
-            masses = alpha + shares.sum(axis=0)
+            if converged:
+                break
+            before, masses = masses, alpha + shares.sum(axis=0)
+            converged = np.abs(masses - before).mean() < 0.001
         totals[terms] += shares
     return totals
 

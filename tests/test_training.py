@@ -1,5 +1,6 @@
 """Distributed training against the same algorithm written out for one machine."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -7,10 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from casemill.kernels.training import random_topics
+from casemill.kernels.training import Wave, random_topics
 from casemill.kernels.variational import exp_digamma
 from casemill.operators import training
-from casemill.settings import FULL_GRID, ModelSpec
+from casemill.settings import FULL_GRID, PASSES, ModelSpec
 from tests import brute_force
 from tests.brute_force import THEMES, themed_texts
 from tests.support import tuples
@@ -27,35 +28,40 @@ def bags() -> list[Counter]:
 
 @pytest.fixture(scope="module")
 def corpus(spark, bags) -> training.EncodedCorpus:
+    return encoded(spark, bags, len(VOCABULARY))
+
+
+def encoded(spark, bags: list[dict], *vocabulary_sizes: int) -> training.EncodedCorpus:
     rows = [(case_id, list(bag), list(bag.values())) for case_id, bag in enumerate(bags)]
     table = spark.createDataFrame(rows, "case_id bigint, term_ids array<int>, counts array<int>")
-    return training.EncodedCorpus(table, "case_id", len(VOCABULARY), sum(map(len, bags)))
+    return training.EncodedCorpus(table, "case_id", vocabulary_sizes, sum(map(len, bags)))
 
 
 def fitted_matrix(fitted: pa.Table, spec: ModelSpec) -> np.ndarray:
     return np.array([weights for label, _, weights in tuples(fitted) if label == spec.label])
 
 
-def fit_plainly(bags, spec: ModelSpec, passes: int, earlier=None) -> np.ndarray:
+def fit_plainly(bags, spec: ModelSpec, passes: int, earlier=None, without_alpha=None) -> np.ndarray:
+    """Textbook variational EM from the library's start. One pass may be told to ignore alpha."""
     if earlier is None:
         prior = spec.beta_value
         topics = np.float64(random_topics(np.arange(len(VOCABULARY)), spec.num_topics, spec.seed))
+        for _ in range(training.START_ROUNDS):
+            weights = prior + brute_force.stretched_counts(bags, topics)
+            topics = weights / weights.sum(axis=0)
     else:
         prior = spec.beta_value + earlier
         topics = prior / prior.sum(axis=0)
-    for done in range(passes):
-        if earlier is None and done < passes // 2:
-            weights = prior + brute_force.stretched_counts(bags, topics)
-        else:
-            steps = training.STEPS_PER_TEXT
-            weights = prior + brute_force.expected_counts(bags, topics, spec.alpha_values, steps)
+    for number in range(passes):
+        alpha = np.array(spec.alpha_values) * (0.001 if number == without_alpha else 1)
+        weights = prior + brute_force.expected_counts(bags, topics, alpha)
         topics = weights / weights.sum(axis=0)
     return weights
 
 
 def test_exp_digamma_is_as_precise_as_it_says():
     x = np.geomspace(0.05, 1e6, 300)
-    exact = np.exp([brute_force.digamma(value) for value in x])
+    exact = np.exp(brute_force.digamma(x))
     np.testing.assert_allclose(exp_digamma(x), exact, rtol=5e-12)
     np.testing.assert_allclose(exp_digamma(np.float32(x)), exact, rtol=1e-3)
 
@@ -76,6 +82,44 @@ def test_the_division_of_work_does_not_change_the_models(corpus, bags, monkeypat
         np.testing.assert_allclose(fitted_matrix(fitted, spec), expected, rtol=0.01)
 
 
+def test_all_passes_are_textbook_variational_em_with_the_models_alpha(spark):
+    # On texts without themes the fit is still moving after ten passes, so each leaves its trace.
+    random, spec = np.random.default_rng(1), ModelSpec(4, 0.5, 0.1)
+    bags = [Counter(random.integers(len(VOCABULARY), size=20).tolist()) for _ in range(60)]
+    fitted = training.fit_models(encoded(spark, bags, len(VOCABULARY)), [spec], PASSES).toArrow()
+    weights = fitted_matrix(fitted, spec)
+    np.testing.assert_allclose(weights, fit_plainly(bags, spec, PASSES), rtol=0.02)
+    for number in range(PASSES):
+        assert not np.allclose(weights, fit_plainly(bags, spec, PASSES, None, number), rtol=0.2)
+
+
+def test_collections_that_are_fitted_together_get_the_models_they_would_alone(spark, corpus, bags):
+    others = [Counter(term % 7 for term in list(bag)[:5]) for bag in bags]
+    shifted = [{len(VOCABULARY) + term: count for term, count in bag.items()} for bag in others]
+    together, *alone = (
+        fitted_matrix(training.fit_models(each, SPECS[:1], 1).toArrow(), SPECS[0])
+        for each in (encoded(spark, bags + shifted, 60, 7), corpus, encoded(spark, others, 7))
+    )
+    np.testing.assert_allclose(together, np.concatenate(alone), rtol=0.01)
+
+
+def test_the_memory_of_a_shard_does_not_grow_with_the_blocks():
+    wave = Wave((np.ones(2, np.float32),), (0.1,), (0,), np.array([0, 999]), 1, 1, 1)
+    bag = pa.table({"place": [0], "term_ids": [np.arange(999)], "counts": [[1] * 999]})
+    counts, totals, request = wave.count_block(0, bag, None, stretch=True).to_batches()
+
+    def peak_bytes(n_batches: int) -> int:
+        of_50_blocks = [pa.concat_batches([kind] * 50) for kind in (counts, totals, request)]
+        tracemalloc.start()
+        answers = wave.answer(batch for batch in of_50_blocks for _ in range(n_batches))
+        assert sum(batch.num_rows for batch in answers) == 50 * n_batches
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak
+
+    assert peak_bytes(100) < 1.2 * peak_bytes(2)
+
+
 def test_continued_training_starts_from_the_earlier_counts(spark, corpus, bags):
     earlier = np.random.default_rng(0).integers(0, 9, (len(VOCABULARY), 3)).astype(float)
     earlier[::4] = 0
