@@ -3,20 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.operators.topics import from_term_rows, to_term_rows
+from casemill.operators.topics import from_term_rows, normalized, to_term_rows
 from casemill.operators.training import EncodedCorpus, fit_models
 from casemill.operators.vocabulary import bags_of_words, count_terms, number_terms
 from casemill.runtime import checkpoint
 from casemill.settings import ModelSpec
 
+# The term occurrences that each topic of an imported model is taken to have learnt from.
+TOPIC_STRENGTH = 100_000.0
+
+
+def as_training_state(weights: DataFrame, spec: ModelSpec, strength: float) -> DataFrame:
+    """Turn weights of unknown scale into the prior plus ``strength`` occurrences for each topic."""
+    if not strength > 0:
+        raise ValueError(f"The strength of a topic must be positive, not {strength}")
+    return normalized(weights).withColumn("weight", F.col("weight") * strength + spec.beta_value)
+
 
 def continue_training(
     weights: DataFrame, spec: ModelSpec, term_lists: DataFrame, passes: int
 ) -> DataFrame:
-    """One model's raw ``weights`` with the occurrences of new cases shared out among its topics.
+    """One model's ``weights`` with the occurrences of new cases shared out among its topics.
 
-    The old weights stand for all earlier texts, which are not needed again. The result covers the
-    terms of both, and no weight is below the model's prior.
+    The old weights come from here or from ``as_training_state``, so they are counts plus the prior.
+    They stand for all earlier texts, which are not needed again. The result has the terms of both.
     """
     term_lists = checkpoint(term_lists)
     known = to_term_rows(weights)

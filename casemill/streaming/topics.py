@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemill.operators.continuation import continue_training
+from casemill.operators.continuation import TOPIC_STRENGTH, as_training_state, continue_training
 from casemill.operators.labeller import Labeller
 from casemill.operators.terms import Preprocessor
 from casemill.operators.topics import select_model, term_distributions
@@ -10,15 +10,12 @@ from casemill.operators.vocabulary import DICTIONARY_SCHEMA, count_terms, dictio
 from casemill.plans import job
 from casemill.plans.terms import load_preprocessor
 from casemill.runtime import checkpoint, in_parallel, spread
-from casemill.settings import SAVED_MODEL, SIMILARITY_THRESHOLD, TOP_TERMS, ModelSpec
+from casemill.settings import PASSES, SAVED_MODEL, SIMILARITY_THRESHOLD, TOP_TERMS, ModelSpec
 from casemill.sources.inputs import read_stream, read_table
 from casemill.sources.outputs import OutputFolder
 from casemill.sources.schemas import INPUT_SCHEMAS
 from casemill.streaming.runner import for_each_batch
 
-# A model that starts from learnt topics settles much sooner than one that starts at random.
-UPDATE_PASSES = 3
-
 
 @job
 def stream_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,12 +66,17 @@ def update_topic_model(
     data_dir: str,
     out_dir: str | None = None,
     label: str = SAVED_MODEL.label,
-    passes: int = UPDATE_PASSES,
+    passes: int = PASSES,
+    strength: float = TOPIC_STRENGTH,
 ) -> DataFrame:
     """Train a saved model further on arriving cases, and return its topics as they are now.
 
     Topics keep their ids and new terms join the model. Its raw weights are saved after each batch
     in the form of ``topic_weights``, so every operator for saved models can take them up.
+
+    Whatever the scale of its weights, each saved topic counts as ``strength`` term occurrences. A
+    batch's occurrences are shared out for good, so other cuts into batches give slightly different
+    topics, though always the same total weight for each term.
     """
     out = OutputFolder(spark, out_dir, "continued_model")
     saved = select_model(read_table(spark, data_dir, "saved_models"), label).first()
@@ -83,7 +85,8 @@ def update_topic_model(
     spec = ModelSpec(saved.num_topics, saved.alpha, saved.beta, name=label)
     weights = out.table("topic_weights", INPUT_SCHEMAS["topic_weights"])
     if not weights.exists():
-        weights.replace(select_model(read_table(spark, data_dir, "topic_weights"), label))
+        imported = select_model(read_table(spark, data_dir, "topic_weights"), label)
+        weights.replace(as_training_state(imported, spec, strength))
     preprocessor = load_preprocessor(spark, data_dir)
 
     def train(cases: DataFrame, tag: str) -> None:
