@@ -9,13 +9,12 @@ from casemill.operators import corpus
 from casemill.operators.collapse import collapse_by_key, find_conflicts
 from casemill.operators.extraction import audit_body_ids, extract_texts, profile_fields
 from casemill.plans import job
-from casemill.plans.collection import extend_log, numbered_hits
-from casemill.runtime import checkpoint, in_parallel, spread
+from casemill.plans.collection import new_log_rows, numbered_hits
+from casemill.runtime import empty_table, in_parallel, spread, written
 from casemill.sources.inputs import read_archive, read_checked, read_hits, read_spread, read_table
 from casemill.sources.outputs import OutputFolder
+from casemill.sources.schemas import INPUT_SCHEMAS
 
-# The purpose of an output folder whose stages begin with the saved pages.
-STUDY_FROM_PAGES = "study_from_pages"
 PARSE_NOTES = ["corrupt", "source_field"]
 
 
@@ -148,7 +147,13 @@ def number_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def pages_to_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Go from saved pages and fetch attempts to the corpus. A restart skips finished stages."""
-    return corpus_from_pages(OutputFolder(spark, out_dir, STUDY_FROM_PAGES), data_dir)
+    return corpus_from_pages(study_from_pages(spark, data_dir, out_dir), data_dir)
+
+
+def study_from_pages(spark: SparkSession, data_dir: str, out_dir: str | None) -> OutputFolder:
+    """The output folder for stages that begin with the saved pages and fetch attempts."""
+    out = OutputFolder(spark, out_dir, "study_from_pages")
+    return out.built_from(data_dir, "search_pages", "fetch_attempts")
 
 
 def corpus_from_pages(out: OutputFolder, data_dir: str) -> DataFrame:
@@ -157,8 +162,8 @@ def corpus_from_pages(out: OutputFolder, data_dir: str) -> DataFrame:
     attempts = read_checked(out.spark, data_dir, "fetch_attempts")
 
     hits = out.stage("hits", lambda: numbered_hits(pages)).drop("page_seq", "pos")
-    saved_log = out.table("response_log")
-    log = saved_log.read() if saved_log.exists() else extend_log(out, hits, attempts)
+    no_log = empty_table(out.spark, INPUT_SCHEMAS["response_log"])
+    log = out.stage("response_log", lambda: new_log_rows(no_log, hits, attempts))
     parsed = out.stage("parsed_texts", lambda: extract_texts(log).drop("response_data"))
     return out.stage("corpus", lambda: _clean_cases(out, parsed, hits, "hit_no"))
 
@@ -166,7 +171,7 @@ def corpus_from_pages(out: OutputFolder, data_dir: str) -> DataFrame:
 def _clean_cases(out: OutputFolder, parsed: DataFrame, hits: DataFrame, order: str) -> DataFrame:
     """Collapse and merge both sides, save the cases without text and return the long enough."""
     texts = collapse_by_key(parsed.drop(*PARSE_NOTES), "case_id", "seq")
-    merged = checkpoint(corpus.merge_cases(texts, corpus.collapse_hits(hits, order)))
+    merged = written(corpus.merge_cases(texts, corpus.collapse_hits(hits, order)))
     out.save("cases_without_text", corpus.without_text(merged))
     return corpus.drop_short(merged)
 

@@ -18,15 +18,17 @@ from casemill.sources.stop_words import read_stop_terms
 
 # The purpose of an output folder with the encoded archive and the models fitted to it.
 ARCHIVE_STUDY = "archive_study"
+WORD_LISTS = ("stop_terms", "noun_lexicon", "noun_exceptions")
 TERMS_PER_COURT = 10
 
 
 class Encoding(NamedTuple):
-    """The three saved tables from which topic work can start without the texts."""
+    """The three saved tables from which topic work can start, and the version of their input."""
 
     term_lists: DataFrame
     dictionary: DataFrame
     bags: DataFrame
+    version: str | None
 
     def for_training(self) -> EncodedCorpus:
         """The bags and their sizes. The first column of the term lists is their key."""
@@ -119,17 +121,28 @@ def archive_terms(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
 
 
 def encode_archive(out: OutputFolder, data_dir: str) -> Encoding:
-    """The encoding of the archive, from ``out`` as far as it has been saved there."""
+    """The encoding of the archive, from ``out`` as far as it was saved there for this input."""
+    out = out.built_from(data_dir, "case_archive", *WORD_LISTS)
     return encode(out, out.stage("term_lists", lambda: archive_terms(out.spark, data_dir)))
 
 
+def load_encoding(out: OutputFolder) -> Encoding:
+    """The encoding that was last saved in ``out``. The texts and word lists are not needed."""
+    tables = [out.table(name) for name in ("term_lists", "dictionary", "bags")]
+    rows = [table.read() for table in tables]
+    versions = {table.current_parts()[0].tag for table in tables}
+    if len(versions) > 1:
+        raise ValueError(f"The last encoding in {out.path} was not finished")
+    return Encoding(*rows, versions.pop())
+
+
 def encode(out: OutputFolder, term_lists: DataFrame) -> Encoding:
     """Save the dictionary and bags of saved term lists, unless ``out`` has them already."""
     key = term_lists.columns[0]
     term_lists = spread(term_lists, key)
     dictionary = out.stage("dictionary", lambda: build_dictionary(term_lists))
     bags = out.stage("bags", lambda: bags_of_words(term_lists.select(key, "terms"), dictionary))
-    return Encoding(term_lists, dictionary, bags)
+    return Encoding(term_lists, dictionary, bags, out.version)
 
 
 def _noun_forms(spark: SparkSession, data_dir: str) -> DataFrame:

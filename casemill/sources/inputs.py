@@ -5,7 +5,10 @@ saved as ``<data_dir>/<name>``. ``data_dir`` may list several folders with comma
 first that has the table counts. That is how one job takes up the output of another.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from casemill.runtime import empty_table, spread
@@ -31,6 +34,16 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     return []
 
 
+def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> int:
+    """A number that changes with the path, size or time of any file of these tables.
+
+    It comes from the file listing alone, so it takes no longer than planning a scan.
+    """
+    paths = [path for name in names for path in find_table(spark, data_dir, name)]
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
     """An input table with its declared schema. An ``optional`` one is empty until it exists."""
     if optional and not find_table(spark, data_dir, name):

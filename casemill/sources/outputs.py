@@ -1,5 +1,7 @@
 """The folder in which a job keeps its tables, exports and reports."""
 
+import copy
+import hashlib
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -10,7 +12,8 @@ from pyspark.sql.types import StructType
 from casemill.runtime import new_shared_path
 from casemill.sources import files
 from casemill.sources.formats import write_csv
-from casemill.sources.saved import KeyedTable, PartFolder, SavedTable
+from casemill.sources.inputs import fingerprint
+from casemill.sources.saved import WHOLE, KeyedTable, PartFolder, SavedTable
 
 logger = logging.getLogger("casemill")
 
@@ -22,10 +25,21 @@ class OutputFolder:
         """A job that resumes from the folder names its ``purpose``. A folder serves only one."""
         self.spark = spark
         self.path = str(path).rstrip("/") if path else new_shared_path(spark)
+        self.version: str | None = None
         logger.info("Outputs go to %s", self.path)
         if path and purpose:
             self._claim(purpose)
 
+    def built_from(self, data_dir: str, *tables: str) -> "OutputFolder":
+        """The same folder, for work that also depends on these input tables as they are now.
+
+        Its ``version`` goes into the names of stages and models, so none is reused for other input.
+        """
+        inputs = f"{self.version} {fingerprint(self.spark, data_dir, tables)}"
+        folder = copy.copy(self)
+        folder.version = hashlib.sha256(inputs.encode()).hexdigest()[:16]
+        return folder
+
     def table(
         self, name: str, schema: StructType | str | None = None, file_format: str = "parquet"
     ) -> SavedTable:
@@ -43,12 +57,14 @@ class OutputFolder:
         return table.read()
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The saved result of a step, which is only built if no earlier run finished it."""
+        """The saved result of a step. It is built unless a run on the same input finished it."""
         table = self.table(name)
-        if table.exists():
+        if [part.tag for part in table.current_parts()] == [self.version]:
             logger.info("Stage %s is already finished", name)
             return table.read()
-        return self.save(name, build())
+        rows = build()
+        rows.write.parquet(table.next_path(WHOLE, self.version))
+        return self.table(name, rows.schema).read()
 
     def export(
         self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None] = write_csv
