@@ -24,21 +24,22 @@ class GrowingCorpus:
     """A corpus table, and the distinct cell values from which any of its rows can be rebuilt.
 
     A joined row cannot be taken apart again, and a case that is too short has no row yet. So the
-    values are kept beside the corpus, and a batch rebuilds only the cases that it touches.
+    values are kept beside the corpus, and a batch rebuilds only the cases that it touches, from
+    only the buckets that hold them.
     """
 
     def __init__(self, out: OutputFolder, cell_schema: StructType, columns: Sequence[str]):
         row = StructType([StructField(name, StringType()) for name in ("case_id", *columns)])
         self.columns = columns
         self.cases = out.keyed_table("corpus", row, ["case_id"])
-        self.cells = out.table("corpus_cells", cell_schema)
+        self.cells = out.bucketed_table("corpus_cells", cell_schema, ["case_id"])
 
     def add(self, batch: DataFrame, tag: str | None = None) -> None:
         """Take in a batch of ``corpus_cells``. Adding it again changes nothing."""
-        known = self.cells.read()
+        known = batch.limit(0)
         if self.cells.exists():
             batch = checkpoint(batch)
-            known = rows_with_keys(known, batch.select("case_id").distinct())
+            known = rows_with_keys(self.cells.read_near(batch), batch.select("case_id").distinct())
         cells = checkpoint(mark_new_cells(known, batch))
         rebuilt = join_cells(cells, "case_id", self.columns, F.bool_or("is_new").alias("_changed"))
         # The cells go last. After a stop in between, the same cells are found to be new again.

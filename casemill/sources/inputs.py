@@ -29,8 +29,8 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     for folder in _folders(data_dir):
         if files.exists(spark, f"{folder}/{name}.parquet"):
             return [f"{folder}/{name}.parquet"]
-        if parts := PartFolder(spark, f"{folder}/{name}").current_parts():
-            return [part.path for part in parts]
+        if paths := PartFolder(spark, f"{folder}/{name}").current_paths():
+            return paths
     return []
 
 

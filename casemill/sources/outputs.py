@@ -13,7 +13,7 @@ from casemill.runtime import new_shared_path
 from casemill.sources import files
 from casemill.sources.formats import write_csv
 from casemill.sources.inputs import fingerprint
-from casemill.sources.saved import WHOLE, KeyedTable, PartFolder, SavedTable
+from casemill.sources.saved import WHOLE, BucketedTable, KeyedTable, PartFolder, SavedTable
 
 logger = logging.getLogger("casemill")
 
@@ -46,6 +46,12 @@ class OutputFolder:
         """The table of this name, whether or not it has been written."""
         return SavedTable(self.spark, f"{self.path}/{name}", schema, file_format)
 
+    def bucketed_table(
+        self, name: str, schema: StructType | str, key: Sequence[str]
+    ) -> BucketedTable:
+        """The table of this name, for appends and for lookups by ``key``."""
+        return BucketedTable(self.spark, f"{self.path}/{name}", schema, key)
+
     def keyed_table(self, name: str, schema: StructType | str, key: Sequence[str]) -> KeyedTable:
         """The table of this name, with upserts by ``key``."""
         return KeyedTable(self.spark, f"{self.path}/{name}", schema, key)

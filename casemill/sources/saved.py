@@ -4,27 +4,34 @@ A table is a folder of numbered parts, such as ``000001-all`` and ``000002-add-b
 makes a new part, which counts once Spark has put its ``_SUCCESS`` marker there. The content is the
 newest ``all`` part and the ``add`` parts after it. Nothing is overwritten or removed, so a failed
 write leaves the previous content readable. A table has one writer at a time.
+
+Tables that grow batch by batch divide each part into folders such as ``bucket=3of16`` by the hash
+of a key. A folder ``bucket=3of16-all`` replaces the earlier ones of its bucket.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemill.runtime import empty_table
+from casemill.runtime import checkpoint, empty_table
 from casemill.sources import files
 
 WHOLE = "all"
 ADDED = "add"
 # The tag of a write that copies an input table, which keeps a rerun from copying it again.
 IMPORTED = "imported"
-# After this many upserts the next one rewrites the table, so that reading stays cheap.
-MAX_PENDING_UPSERTS = 16
+# The next write to a bucket with this many folders rewrites it, so that reading stays cheap.
+MAX_BUCKET_FOLDERS = 16
+# The buckets of a new table. An existing table keeps its number.
+BUCKETS_SETTING = "spark.casemill.table.buckets"
+DEFAULT_BUCKETS = 16
 
 _PART_NAME = re.compile(rf"(\d+)-({WHOLE}|{ADDED})(?:-(.+))?")
+_BUCKET_NAME = re.compile(rf"/bucket=(\d+)of(\d+)(-{WHOLE})?$")
 
 
 class UnreadableTableError(OSError):
@@ -66,6 +73,10 @@ class PartFolder:
         start = max((part.number for part in parts if part.kind == WHOLE), default=0)
         return [part for part in parts if part.number >= start]
 
+    def current_paths(self) -> list[str]:
+        """The folders whose files make up the content."""
+        return self._paths(self.current_parts())
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self.finished_parts())
@@ -79,6 +90,19 @@ class PartFolder:
         number = max((part.number for part in self._all_parts()), default=0) + 1
         return f"{self.path}/{number:06d}-{kind}" + (f"-{tag}" if tag else "")
 
+    def _paths(self, parts: Sequence[Part]) -> list[str]:
+        in_buckets = [path for paths in self._bucket_folders(parts).values() for path in paths]
+        return in_buckets or [part.path for part in parts]
+
+    def _bucket_folders(self, parts: Sequence[Part]) -> dict[int, list[str]]:
+        """For each bucket, its folders within these parts that still count, oldest first."""
+        wanted, folders = {part.path for part in parts}, {}
+        for path in files.find(self.spark, f"{self.path}/*/bucket=*") if parts else []:
+            if path.rsplit("/", 1)[0] in wanted:
+                bucket, _, is_whole = _BUCKET_NAME.search(path).groups()
+                folders[int(bucket)] = [path] if is_whole else [*folders.get(int(bucket), []), path]
+        return folders
+
     def _all_parts(self) -> list[Part]:
         if files.is_file(self.spark, self.path):
             raise UnreadableTableError(f"{self.path} is a file, not a saved table")
@@ -101,11 +125,11 @@ class SavedTable(PartFolder):
 
     def read(self) -> DataFrame:
         """The content as of now. Before the first write, a table with a schema is empty."""
-        return self._load(self.current_parts())
+        return self._load(self.current_paths())
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows that were written with this tag."""
-        return self._load([part for part in self.finished_parts() if part.tag == tag])
+        return self._load(self._paths([part for part in self.finished_parts() if part.tag == tag]))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole content, unless a write with this tag has finished."""
@@ -119,17 +143,16 @@ class SavedTable(PartFolder):
         if tag is None or not self.has(tag):
             rows.write.format(self.file_format).save(self.next_path(kind, tag))
 
-    def _load(self, parts: Sequence[Part]) -> DataFrame:
-        if parts:
-            paths = [part.path for part in parts]
+    def _load(self, paths: list[str]) -> DataFrame:
+        if paths:
             return self.spark.read.load(paths, self.file_format, self.schema, mode="FAILFAST")
         if self.schema is None:
             raise FileNotFoundError(f"Nothing has been saved in {self.path}")
         return empty_table(self.spark, self.schema)
 
 
-class KeyedTable(SavedTable):
-    """A table with one row per non-null key. An upsert writes only the rows that changed."""
+class BucketedTable(SavedTable):
+    """A table in hash buckets of ``key``, so that a batch costs only the buckets it touches."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
@@ -138,25 +161,75 @@ class KeyedTable(SavedTable):
         self.key = list(key)
 
     def read(self) -> DataFrame:
-        """The latest row of every key."""
-        parts = self.current_parts()
-        base, upserts = self._load(parts[:1]), parts[1:]
-        if not upserts:
+        """The content as of now."""
+        return self._combine(self._bucket_folders(self.current_parts()).values())
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The content of just those buckets into which any of ``keys`` falls."""
+        folders = self._bucket_folders(self.current_parts())
+        return self._combine([folders[bucket] for bucket in self._touched(keys, folders)])
+
+    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
+        if tag is not None and self.has(tag):
+            return
+        folders = self._bucket_folders(self.current_parts() if kind == ADDED else [])
+        crowded = [bucket for bucket, paths in folders.items() if len(paths) >= MAX_BUCKET_FOLDERS]
+        if crowded:
+            rows = checkpoint(rows)
+            crowded = self._touched(rows, crowded)
+            rows = self._overlay(self._combine([folders[bucket] for bucket in crowded]), rows)
+
+        n_buckets = self._bucket_count()
+        bucket = self._bucket(n_buckets)
+        ending = F.when(bucket.isin(crowded), f"of{n_buckets}-{WHOLE}").otherwise(f"of{n_buckets}")
+        placed = rows.withColumn("bucket", F.concat(bucket.cast("string"), ending))
+        placed = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.key)
+        placed.write.partitionBy("bucket").parquet(self.next_path(kind, tag))
+
+    def _combine(self, buckets: Collection[list[str]]) -> DataFrame:
+        """The content of some buckets, each given by its folders."""
+        return self._load([path for paths in buckets for path in paths])
+
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        return base.unionByName(changes, allowMissingColumns=True)
+
+    def _touched(self, keys: DataFrame, buckets: Collection[int]) -> list[int]:
+        """Those of ``buckets`` into which any of ``keys`` falls."""
+        if not buckets:
+            return []
+        hit = keys.select(self._bucket(self._bucket_count())).distinct().collect()
+        return sorted({bucket for (bucket,) in hit}.intersection(buckets))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets))
+
+    def _bucket_count(self) -> int:
+        for part in reversed(self.current_parts()):
+            if folders := files.find(self.spark, f"{part.path}/bucket=*"):
+                return int(_BUCKET_NAME.search(folders[0])[2])
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+
+class KeyedTable(BucketedTable):
+    """A table with one row per non-null key. An upsert writes only the rows that changed."""
+
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Insert or replace ``rows``, unless a write with this tag has finished."""
+        self.append(rows, tag)
+
+    def _combine(self, buckets: Collection[list[str]]) -> DataFrame:
+        """The latest row of every key in these buckets."""
+        base = self._load([paths[0] for paths in buckets])
+        most_upserts = max((len(paths) - 1 for paths in buckets), default=0)
+        if not most_upserts:
             return base
-        changes = self._load(upserts)
-        if len(upserts) > 1:
-            number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1)
+        changes = self._load([path for paths in buckets for path in paths[1:]])
+        if most_upserts > 1:
+            number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/bucket=[^/]*/[^/]*$", 1)
             latest = F.max_by(F.struct(*base.columns), number.cast("bigint")).alias("latest")
             changes = changes.groupBy(self.key).agg(latest).select("latest.*")
         return self._overlay(base, changes)
 
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Insert or replace ``rows``, unless a write with this tag has finished."""
-        if len(self.current_parts()) > MAX_PENDING_UPSERTS:
-            self.replace(self._overlay(self.read(), rows), tag)
-        else:
-            self.append(rows, tag)
-
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = base.join(changes, self.key, "left_anti").select(base.columns)
         return untouched.unionByName(changes)

@@ -24,15 +24,14 @@ def stream_ingest_responses(
 ) -> DataFrame:
     """Store each newly fetched case once in a copy of the response log. Returns the additions."""
     out = OutputFolder(spark, out_dir, "streamed_log")
-    log = out.table(
-        "response_log", "seq bigint, case_id string, attempt_id bigint, response_data string"
-    )
+    columns = "seq bigint, case_id string, attempt_id bigint, response_data string"
+    log = out.bucketed_table("response_log", columns, ["case_id"])
     log.append(read_table(spark, data_dir, "response_log", optional=True), IMPORTED)
 
     def store_new_cases(attempts: DataFrame, tag: str) -> None:
         bodies = checkpoint(earliest_bodies(attempts))
         # Looking the batch up in the log spares the log, which is far larger, a shuffle.
-        ids = log.read().select("case_id", "seq")
+        ids = log.read_near(bodies).select("case_id")
         logged = lookup_join(ids, bodies.select("case_id"), ["case_id"], "left_semi")
         log.append(not_logged(bodies, logged), tag)
 

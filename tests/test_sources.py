@@ -95,18 +95,33 @@ def test_a_failed_write_leaves_the_previous_content(spark, tmp_path):
     assert tuples(table.read()) == [(5,)]
 
 
-def test_upserts_keep_the_latest_row_through_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(saved, "MAX_PENDING_UPSERTS", 3)
+@pytest.mark.parametrize("n_buckets", [1, 3])
+def test_upserts_keep_the_latest_row_through_a_rewrite(
+    spark, tmp_path, monkeypatch, configure, n_buckets
+):
+    monkeypatch.setattr(saved, "MAX_BUCKET_FOLDERS", 4)
     table, expected = OutputFolder(spark, tmp_path).keyed_table("pairs", PAIRS, ["key"]), {}
     for step in range(7):
+        # Only the setting at the first write counts.
+        configure(saved.BUCKETS_SETTING, n_buckets + step)
         changes = {step: f"new in {step}", step // 2: None if step % 2 else f"changed in {step}"}
         table.upsert(spark.createDataFrame(changes.items(), PAIRS), f"step{step}")
         expected |= changes
         assert tuples(table.read()) == sorted(expected.items())
-    assert len(table.current_parts()) == 3
+    assert len(table.current_paths()) <= 3 * n_buckets
     assert table.has("step0")
 
 
+def test_a_rewritten_bucket_keeps_every_appended_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(saved, "MAX_BUCKET_FOLDERS", 2)
+    table = OutputFolder(spark, tmp_path).bucketed_table("noun_lexicon", "lemma string", ["lemma"])
+    for words in (["a", "b"], [], ["a", None], ["a"], ["a", "b"]):
+        table.append(spark.createDataFrame(zip(words), "lemma string"))
+    expected = [(None,)] + [("a",)] * 4 + [("b",)] * 2
+    assert tuples(table.read()) == expected
+    assert tuples(read_table(spark, str(tmp_path), "noun_lexicon")) == expected
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
