@@ -92,7 +92,7 @@ def close_links(
     n_sets = max_distance + 1
     # A subtrie above this size has at least one free bit for each set, so splitting it ends.
     most = max(subtrie_leaves, 2**n_sets)
-    pending = fingerprints.select("fingerprint", F.lit(_first_sets(n_sets)).alias("sets"))
+    pending = fingerprints.select("fingerprint", _first_sets(n_sets))
     ready, n_leaves = [], 0
     while True:
         leaves = pending.select("fingerprint", F.explode("sets").alias("fixed"))
@@ -116,10 +116,11 @@ def close_links(
     return bundles.applyInArrow(lambda rows: link_subtries(rows, max_distance), "a long, b long")
 
 
-def _first_sets(n_sets: int) -> list[int]:
-    """The 64 bits dealt in turn to ``n_sets`` masks, as signed numbers."""
+def _first_sets(n_sets: int) -> Column:
+    """The 64 bits dealt in turn to ``n_sets`` masks."""
     masks = (sum(1 << bit for bit in range(turn, 64, n_sets)) for turn in range(n_sets))
-    return [mask - 2**64 if mask >= 2**63 else mask for mask in masks]
+    signed = [mask - 2**64 if mask >= 2**63 else mask for mask in masks]
+    return F.lit(signed).cast("array<bigint>").alias("sets")
 
 
 def _further_sets(n_sets: int) -> Column:
