@@ -21,11 +21,13 @@ from casemill.plans import (
     discovery,
     exchange,
     fitting,
+    handoffs,
     imports,
     labelling,
     models,
     refresh,
     search,
+    search_themes,
     terms,
     themes,
 )
@@ -49,6 +51,8 @@ JOB_MODULES = (
     labelling,
     themes,
     discovery,
+    handoffs,
+    search_themes,
     streaming_collection,
     streaming_corpus,
     streaming_topics,

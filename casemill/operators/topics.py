@@ -55,6 +55,14 @@ def normalized(weights: DataFrame) -> DataFrame:
     return totalled.select(*TOPIC, "term", share.alias("weight"))
 
 
+def normalized_term_rows(term_rows: DataFrame) -> DataFrame:
+    """``normalized`` for term rows that list every topic, which stay term rows."""
+    totals = F.sort_array(F.collect_list(F.struct("topic_id", "total_weight")))["total_weight"]
+    models = topic_totals(from_term_rows(term_rows)).groupBy("label").agg(totals.alias("totals"))
+    shares = F.zip_with("weights", "totals", lambda weight, total: weight / total)
+    return lookup_join(term_rows, models, ["label"]).withColumn("weights", shares).drop("totals")
+
+
 def term_distributions(weights: DataFrame) -> DataFrame:
     """Each term's ``probability`` in each topic that gives it weight."""
     return normalized(weights).withColumnRenamed("weight", "probability")

@@ -1,5 +1,7 @@
 """The dictionary of a corpus and its bags of words."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,9 @@ def count_terms(term_lists: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def number_terms(counts: DataFrame, first_id: int = 0) -> DataFrame:
-    """Turn the result of ``count_terms`` into a dictionary, commonest term first."""
-    numbered = number_rows(counts, [F.desc("term_freq"), "term"], "term_id", first_id)
+def number_terms(counts: DataFrame, first_id: int = 0, within: Sequence[Column] = ()) -> DataFrame:
+    """Turn ``count_terms`` into a dictionary, commonest term first ``within`` each group."""
+    numbered = number_rows(counts, [*within, F.desc("term_freq"), "term"], "term_id", first_id)
     return numbered.select("term", F.col("term_id").cast("int"), "term_freq", "doc_freq")
 
 

@@ -1,6 +1,6 @@
 """Turning JSON and CSV files from a fetcher or an earlier study into input tables.
 
-Each job saves its table in ``out_dir``, which then serves other jobs as their ``data_dir``. Rows
+Each import saves its table in ``out_dir``, which then serves other jobs as their ``data_dir``. Rows
 are numbered in the order of the file names and, within a file, in the order in which they stand.
 """
 
@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from casemill.functions.nested import column_named
+from casemill.operators import fetches
 from casemill.operators.ordering import number_rows
 from casemill.plans import job
 from casemill.runtime import checkpoint
-from casemill.sources.formats import read_csv, read_json_arrays
-from casemill.sources.inputs import SchemaError
+from casemill.sources import files
+from casemill.sources.formats import read_csv, read_json_arrays, write_csv
+from casemill.sources.inputs import read_table, require_columns
 from casemill.sources.outputs import OutputFolder
 from casemill.sources.schemas import HIT_FIELDS, INPUT_SCHEMAS
 
 SAVED_PAGE_SCHEMA = f"crawl_id bigint, url string, next string, results array<struct<{HIT_FIELDS}>>"
+# What stands between the name of a log's last own file and the number of one that was added.
+_MORE = ".resumed-"
 
 
 @job
@@ -44,7 +48,7 @@ def import_search_hits(spark: SparkSession, source: str, out_dir: str) -> DataFr
 @job
 def import_response_log(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Make ``response_log`` from headed CSV with ``case_id`` and ``response_data``."""
-    log = _require(read_csv(spark, source), "case_id", "response_data")
+    log = require_columns(read_csv(spark, source), "case_id", "response_data")
     return _save(_in_file_order(log, "seq"), out_dir, "response_log")
 
 
@@ -54,11 +58,44 @@ def import_case_archive(spark: SparkSession, source: str, out_dir: str) -> DataF
 
     ``case_id`` becomes the number of the row. An id that the file has is kept as ``source_id``.
     """
-    cases = _require(read_csv(spark, source), "opinion_text")
+    cases = require_columns(read_csv(spark, source), "opinion_text")
     numbered = _in_file_order(cases.withColumnRenamed("case_id", "source_id"), "case_id")
     return _save(numbered, out_dir, "case_archive")
 
 
+@job
+def resume_csv_log(
+    spark: SparkSession, hits: str, log_dir: str, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Continue a stopped collection in the fetcher's own files. A second run adds nothing.
+
+    ``hits`` are JSON arrays of hits, and ``log_dir`` is a folder of headed CSV files. It gains the
+    first fetched body of each listed case that it lacks, in the order of the hits. Returns the log
+    as it then is, with a ``row_no`` and whether this run added the record.
+    """
+
+    def read_log() -> DataFrame:
+        return require_columns(read_csv(spark, log_dir), "case_id", "response_data")
+
+    log = read_log()
+    logged = checkpoint(log.select("case_id"))
+    numbered = _in_file_order(read_json_arrays(spark, hits, "cluster_id bigint"), "hit_no")
+    pending = fetches.not_logged(fetches.listed_cases(numbered, "hit_no"), logged)
+    bodies = fetches.earliest_bodies(read_table(spark, data_dir, "fetch_attempts"))
+    pending = checkpoint(pending.join(bodies.drop("attempt_id"), "case_id", "left"))
+
+    found = pending.where(F.col("response_data").isNotNull())
+    if not found.isEmpty():
+        records = found.orderBy("first_hit").drop("first_hit")
+        blanks = dict.fromkeys(log.drop(*records.columns).columns, F.lit(None).cast("string"))
+        _extend_csv(log_dir, records.withColumns(blanks).select(*map(column_named, log.columns)))
+    without_body = pending.where(F.col("response_data").isNull()).drop("response_data")
+    OutputFolder(spark, out_dir).save("cases_without_body", without_body)
+
+    is_new = (F.col("row_no") >= logged.count()).alias("is_new")
+    return _in_file_order(read_log(), "row_no").select("row_no", "case_id", "response_data", is_new)
+
+
 def _read_all_fields(spark: SparkSession, source: str, declared: str) -> DataFrame:
     found = read_json_arrays(spark, source).schema
     return read_json_arrays(spark, source, _widened(StructType.fromDDL(declared), found))
@@ -75,10 +112,19 @@ def _widened(declared: DataType, found: DataType | None) -> DataType:
     return declared
 
 
-def _require(rows: DataFrame, *names: str) -> DataFrame:
-    if missing := [name for name in names if name not in rows.columns]:
-        raise SchemaError(f"The files lack {', '.join(missing)}")
-    return rows
+def _extend_csv(folder: str, rows: DataFrame) -> None:
+    """Add ordered rows as files whose names sort after those in the folder.
+
+    Finished files move in one at a time and in order, so a stop leaves a shorter but sound log.
+    """
+    spark = rows.sparkSession
+    staging = f"{files.new_scratch_folder(spark, folder, hidden=True)}/records"
+    write_csv(rows, staging)
+    present = files.find(spark, f"{folder}/[!._]*")
+    stem, _, number = present[-1].removesuffix(".csv").partition(_MORE)
+    stem = stem if number else present[-1]
+    for count, file in enumerate(files.find(spark, f"{staging}/part-*"), int(number or 0) + 1):
+        files.rename(spark, file, f"{stem}{_MORE}{count:09d}.csv")
 
 
 def _in_file_order(rows: DataFrame, name: str) -> DataFrame:

@@ -120,18 +120,27 @@ def label_with_best_saved_model(
         lambda: checkpoint(archive_terms(spark, data_dir)),
         lambda: saved_topics(spark, data_dir),
     )
-    best = report_best(out, rank_saved_models(topic_coherence(term_lists, topics), data_dir))
+    ranking = rank_saved_models(topic_coherence(term_lists, topics), data_dir)
+    labeller = best_labeller(out, ranking, data_dir, threshold, top_terms)
     no_labels = empty_table(spark, TOP_LABEL_SCHEMA)
-    if best is None:
+    if labeller is None:
         return no_labels
-
-    spec = ModelSpec(best.num_topics, best.alpha, best.beta, name=best.label)
-    labeller = Labeller(spec, read_table(spark, data_dir, "topic_weights"), threshold, top_terms)
     labelled = checkpoint(labeller.label_cases(term_lists))
     export_labelled_corpus(out, read_archive(spark, data_dir), labelled)
     return labelled.select(no_labels.columns)
 
 
+def best_labeller(
+    out: OutputFolder, ranking: DataFrame, model_dir: str, threshold: float, top_terms: int
+) -> Labeller | None:
+    """Report the winner among the saved models of ``model_dir``, if any, and load it."""
+    best = report_best(out, ranking)
+    if best is None:
+        return None
+    spec = ModelSpec(best.num_topics, best.alpha, best.beta, name=best.label)
+    return Labeller(spec, read_table(out.spark, model_dir, "topic_weights"), threshold, top_terms)
+
+
 def ranked_mixtures(spark: SparkSession, data_dir: str, threshold: float) -> DataFrame:
     """The supplied topic scores as each case's ranked clusters."""
     weights = read_table(spark, data_dir, "topic_weights")

@@ -35,9 +35,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
-def new_scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder of a new name below ``parent``. It is removed when the application ends."""
-    path = f"{parent}/casemill-scratch-{uuid.uuid4().hex}"
+def new_scratch_folder(spark: SparkSession, parent: str, hidden: bool = False) -> str:
+    """Make a folder of a new name below ``parent``. It is removed when the application ends.
+
+    Those who read ``parent`` as a table pass over a ``hidden`` one.
+    """
+    path = f"{parent}/{'_' if hidden else ''}casemill-scratch-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

@@ -1,5 +1,7 @@
 """CSV and JSON files for exchange with other tools. Jobs pass Parquet to each other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -20,9 +22,15 @@ _CSV_DIALECT = {
 _AFTER_ALL_RECORDS = 2**62
 
 
-def write_csv(rows: DataFrame, path: str, null_marker: str = "NA") -> None:
-    """Write headed CSV files whose cells may hold whole texts. File names follow the row order."""
-    rows.write.options(**_CSV_DIALECT).csv(path, nullValue=null_marker, lineSep="\n")
+def write_csv(
+    rows: DataFrame, path: str, null_marker: str = "NA", folders: Sequence[str] = ()
+) -> None:
+    """Write headed CSV files whose cells may hold whole texts. File names follow the row order.
+
+    The columns ``folders`` are not written, but divide the files into a folder for each value.
+    """
+    writer = rows.write.partitionBy(*folders) if folders else rows.write
+    writer.options(**_CSV_DIALECT).csv(path, nullValue=null_marker, lineSep="\n")
 
 
 def read_csv(

@@ -68,6 +68,13 @@ def read_checked(
     return table
 
 
+def require_columns(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows of some files, provided they have these columns."""
+    if missing := [name for name in names if name not in rows.columns]:
+        raise SchemaError(f"The files lack {', '.join(missing)}")
+    return rows
+
+
 def read_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit list with any metadata that it happens to have."""
     return read_checked(spark, data_dir, "search_hits", "hit_seq bigint, cluster_id bigint")
