@@ -18,7 +18,9 @@ _STOPS = b".,;:!?"
 # The Latin, Greek and Cyrillic letters lie below this code point.
 _ALPHABETS_END = 0x530
 # A text on which encoding word by word fails for a tokenizer that sees spaces or other context.
-_PROBE = " It's New  York,\tof the\r\nUSA.\v\fÉté \u0301x ΟΔΟΣ İß a.b etc., e.g. 3.14 Why?! So...\n\n"
+_PROBE = (
+    " It's New  York,\tof the\r\nUSA.\v\fÉté \u0301x ΟΔΟΣ İß a.b etc., e.g. 3.14 Why?! So...\n\n"
+)
 
 
 class Encoder:

@@ -22,12 +22,12 @@ def prose(seed: int, n_words: int) -> str:
     random = Random(seed)
     syllables = ["ka", "lo", "mi", "ren", "tu", "sä", "bor", "é", "wix", "da", "fen", "ul"]
     words = ["".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(n_words)]
-    ends = (".\n" if place % 40 == 39 else ", " if place % 9 == 8 else " " for place in range(n_words))
+    ends = (".\n" if n % 40 == 39 else ", " if n % 9 == 8 else " " for n in range(n_words))
     return "".join(word + end for word, end in zip(words, ends)).capitalize()
 
 
 def odd_rows() -> list[Row]:
-    """``doc_id, text, source`` with nulls, blanks, repeats, shared passages and a very long text."""
+    """``doc_id, text, source`` with nulls, blanks, repeats, shared passages and a long text."""
     passage, near = prose(100, 70), prose(101, 900)
     rows: list[Row] = [(10 + n, prose(n, 60 + 15 * n), "abc"[n % 3]) for n in range(24)]
     rows += [(40 + n, f"{prose(200 + n, 30)}{passage}{prose(300 + n, 25)}", "a") for n in range(4)]

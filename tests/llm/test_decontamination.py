@@ -53,7 +53,8 @@ def test_no_window_is_missed_among_many_ties(spark, window, gram):
 
     def text(n_words):
         # The two long words differ only in the middle, so that their hashes collide.
-        return " ".join(random.choices(["a", "a", "12345678x12345678", "12345678y12345678"], k=n_words))
+        choices = ["a", "a", "12345678x12345678", "12345678y12345678"]
+        return " ".join(random.choices(choices, k=n_words))
 
     rows = [(number, text(random.randrange(80)), "a") for number in range(80)]
     items = [(number, text(random.randrange(5, 30))) for number in range(25)]

@@ -37,9 +37,11 @@ class BruteForceModel:
         for event in self.events(text):
             found, context_class = [1 / (self.n_words + 1)], 0
             for gram in event:
-                count, seen = (self.counts[k] - own[k] for k in (("gram", *gram), ("context", *gram[:-1])))
+                keys = ("gram", *gram), ("context", *gram[:-1])
+                count, seen = (self.counts[key] - own[key] for key in keys)
                 found.append(count / seen if seen else 0)
-                context_class = len(gram) * COUNT_CLASSES + seen.bit_length() if seen else context_class
+                if seen:
+                    context_class = len(gram) * COUNT_CLASSES + seen.bit_length()
             yield context_class, found
 
     def score(self, text, weights, deleted=False):
@@ -47,7 +49,8 @@ class BruteForceModel:
         return np.log10((weights[list(classes)] * found).sum(axis=1)).sum()
 
     def base(self, text):
-        counts, total = [self.counts["gram", *event[0]] for event in self.events(text)], self.counts["context",]
+        counts = [self.counts["gram", *event[0]] for event in self.events(text)]
+        total = self.counts["context",]
         score = sum(math.log10((count + 1) / (total + self.n_words + 1)) for count in counts)
         return len(counts), sum(map(bool, counts)), total, score
 
@@ -114,4 +117,5 @@ def test_weights_are_those_of_exact_em_and_predict_held_out_text(spark, learned)
 def test_nothing_to_score_or_to_learn_from(spark):
     assert score_documents(numbered(spark), F.lit(False)).isEmpty()
     scores = score_documents(numbered(spark, "a b", None), F.lit(True))
-    assert sorted(bag(scores, "n_tokens", "n_known", "base_score", "score")) == [(1, 0, 0, 0), (3, 0, 0, 0)]
+    found = bag(scores, "n_tokens", "n_known", "base_score", "score")
+    assert sorted(found) == [(1, 0, 0, 0), (3, 0, 0, 0)]

@@ -14,10 +14,10 @@ BSD = """/* Copyright (c) 1999 Example Corp.
  * 2. Redistributions in binary
  *    form must reproduce the above copyright notice.
 """
-ADVERT = " * 3. All advertising materials mentioning features or use of this software must say so.\n"
+ADVERT = " * 3. All advertising materials mentioning features or use of this software name us.\n"
 ENDORSE = " * Our name may not be used to endorse or promote products derived from this software.\n"
 MIT_GRANT = "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy. "
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
+MIT_NOTICE = "The copyright notice and this permission notice shall be included in all copies. "
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GNU = """This program is free software; you can redistribute it and/or modify it under the terms of
 the GNU {}General Public License as published by the Free Software Foundation; either version {} of
@@ -37,14 +37,14 @@ NOTICES = {
     "Distributed under GPLv2+": (("GPL-2.0-or-later",), "copyleft"),
     "Released under the GPL.": (("GPL",), "copyleft"),
     "Licensed under the Apache License, Version 2.0.": (("Apache-2.0",), "permissive"),
-    "© 2020 Example. All Rights Reserved. Licensed under Apache v2": (("Apache-2.0",), "permissive"),
+    "© 2020 Ex. All Rights Reserved. Licensed under Apache v2": (("Apache-2.0",), "permissive"),
     "RELEASED UNDER THE MIT LICENCE!": (("MIT",), "permissive"),
     "// SPDX-License-Identifier: BSD-3-Clause": (("BSD-3-Clause",), "permissive"),
     "Licensed under Apache 2.0 or MIT, as you wish.": (("Apache-2.0", "MIT"), "permissive"),
     "It is subject to the terms of the Mozilla Public License, v. 2.0.": (("MPL-2.0",), "copyleft"),
     "Licensed under CC BY-NC 4.0.": (("CC-BY-NC-4.0",), "restricted"),
     "License: CC BY 3.0": (("CC-BY-3.0",), "permissive"),
-    "Available under a Creative Commons Attribution-ShareAlike licence": (("CC-BY-SA",), "copyleft"),
+    "Available under Creative Commons Attribution-ShareAlike terms": (("CC-BY-SA",), "copyleft"),
     "Released under CC0. Images licensed under CC-BY-NC-ND-2.0.": (
         ("CC0-1.0", "CC-BY-NC-ND-2.0"),
         "restricted",

@@ -51,7 +51,8 @@ def test_odd_documents_get_their_targets_and_copies(spark, either_size):
     planned = plan_mix(docs, cyclic_weights(docs, [5, 2, 1]))
     plan = planned.collect()
     assert {row.source: row.source_size for row in plan} == dict(sizes)
-    assert {row.source: row.target for row in plan} == pytest.approx(reshared_targets(sizes, weights))
+    targets = reshared_targets(sizes, weights)
+    assert {row.source: row.target for row in plan} == pytest.approx(targets)
     assert sum(row.n_rows for row in plan) == len(rows)
     assert all(0 <= row.copies <= 3 * bool(row.size) for row in plan)
 
@@ -74,7 +75,7 @@ def test_rates_solve_the_balancing_problem_and_round_to_the_targets(uneven, monk
     # At the optimum, a band's multiplier is proportional to what the band lacks.
     before = totals(plan, lambda row: row.size.bit_length(), lambda row: 1)
     after = totals(plan, lambda row: row.size.bit_length(), lambda row: row.rate)
-    tilts = {band: (words - after[band]) / (BAND_SOFTNESS * words + 1) for band, words in before.items()}
+    tilts = {band: (n - after[band]) / (BAND_SOFTNESS * n + 1) for band, n in before.items()}
     assert max(tilts.values()) - min(tilts.values()) > 1
     for source in ("long", "middling", "short"):
         free = [row for row in plan if row.source == source and row.rate < 3]

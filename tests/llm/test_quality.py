@@ -39,7 +39,8 @@ def base_measures(text):
     lines = [line for line in (text or "").split("\n") if line.strip(" \t\v\f\r")]
     triples = list(zip(words, words[1:], words[2:]))
     counts = Counter(triples)
-    repeated = {n + step for n, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)}
+    starts = [place for place, triple in enumerate(triples) if counts[triple] > 1]
+    repeated = {start + step for start in starts for step in range(3)}
     n_symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -74,7 +75,8 @@ def test_ablations_equal_judging_again_without_the_rule(ledger):
         kept = [row for row in rows if not row.failure_bits & policy.mask]
         for rule in policy.rules:
             without = policy.mask & ~(1 << rule.bit)
-            back = [row.n_words for row in rows if not row.failure_bits & without and row not in kept]
+            passing = (row for row in rows if not row.failure_bits & without)
+            back = [row.n_words for row in passing if row not in kept]
             n_failed = sum(row.failure_bits >> rule.bit & 1 for row in rows)
             expected[policy.version, rule.name, len(kept), n_failed, len(back), sum(back)] += 1
     assert bag(ablations(ledger), "*") == expected

@@ -51,7 +51,8 @@ def test_odd_documents_however_they_are_cut(spark, block_bytes, hot_suffixes):
 def test_texts_spliced_from_each_other(spark, width, hot_suffixes):
     random, texts = Random(width), ["ab" * 80, "a" * 150]
     for _ in range(80):
-        parts = [text[random.randrange(60) :][: random.randrange(200)] for text in random.sample(texts, 2)]
+        donors = random.sample(texts, 2)
+        parts = [text[random.randrange(60) :][: random.randrange(200)] for text in donors]
         texts.append("".join(random.choices("abé", k=random.randrange(40))).join(parts))
     rows = list(zip(random.sample(range(500), len(texts)), texts, texts))
     found = remove_repeats(documents(spark, rows), width, 1500, hot_suffixes)
@@ -79,5 +80,5 @@ def test_unique_text_is_settled_by_the_first_digit():
 def test_a_line_in_every_document_is_spread_over_all_buckets():
     texts = [f"{prose(seed, 30)}{prose(0, 12)}{prose(seed + 1000, 30)}" for seed in range(1, 400)]
     sent = sent_by_first_block([texts[:200], texts[200:]], hot_suffixes=500)
-    load = np.bincount(sent["bucket"].to_numpy(), [sum(counts) for counts in sent["counts"].to_pylist()])
+    load = np.bincount(sent["bucket"].to_numpy(), list(map(sum, sent["counts"].to_pylist())))
     assert load.max() < 2 * load.mean()

@@ -19,8 +19,8 @@ def signed(value):
 def fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[n : n + 4]) for n in range(max(len(words) - 3, bool(words)))]
-    hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
-    bits = (bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
+    bits = (bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
     return signed(sum(1 << bit for bit in bits))
 
 
@@ -56,7 +56,8 @@ def test_the_trie_join_connects_what_all_close_pairs_connect(seed, free_bits):
     same = [0] * len(values)
     links = link_subtries(pa.table({"fixed": same, "path": same, "fingerprint": values}), seed)
     assert links.num_rows < len(values)
-    assert groups(values, zip(*links.to_pydict().values())) == groups(values, all_close_pairs(values, seed))
+    found = zip(*links.to_pydict().values())
+    assert groups(values, found) == groups(values, all_close_pairs(values, seed))
 
 
 @pytest.mark.parametrize("distance, subtrie_leaves", [(4, 8192), (4, 32), (2, 8), (0, 8192)])
