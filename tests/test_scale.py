@@ -19,6 +19,7 @@ from casemill.operators.ordering import count_earlier, number_rows
 from casemill.operators.pages import walk_crawls
 from casemill.operators.vocabulary import bags_of_words, build_dictionary
 from casemill.plans import (
+    coherence,
     collection,
     collection_sql,
     corpus,
@@ -132,6 +133,7 @@ def test_bags_are_the_same_when_only_common_terms_fit_a_broadcast(spark, sample_
 @pytest.mark.parametrize(
     "job",
     [
+        coherence.coherence_by_parameter,
         corpus.case_merge_audit,
         corpus.response_field_profile,
         labelling.infer_topic_mixtures,
@@ -146,7 +148,7 @@ def test_bags_are_the_same_when_only_common_terms_fit_a_broadcast(spark, sample_
         themes.search_matches_by_cluster,
     ],
 )
-def test_plans_do_costly_work_once_and_never_row_by_row(spark, sample_dir, job):
+def test_plans_do_costly_work_once_and_never_row_by_row(spark, sample_dir, either_size, job):
     plan = physical_plan(job(spark, sample_dir))
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", plan)
     assert plan.count("regexp_extract_all(collate") <= 1
@@ -154,6 +156,10 @@ def test_plans_do_costly_work_once_and_never_row_by_row(spark, sample_dir, job):
     assert plan.count("ArrowEvalPython") <= 1
 
 
+def test_the_page_audit_scans_the_pages_at_most_three_times(spark, sample_dir, as_if_large):
+    assert physical_plan(collection.page_audit(spark, sample_dir)).count("FileScan") <= 3
+
+
 def test_texts_are_preprocessed_and_labelled_without_a_shuffle(spark, sample_dir):
     cases = read_table(spark, sample_dir, "case_archive")
     term_lists = load_preprocessor(spark, sample_dir).term_lists(cases, "opinion_text", "case_id")
