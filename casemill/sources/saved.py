@@ -11,6 +11,7 @@ of a key. A folder ``bucket=3of16-all`` replaces the earlier ones of its bucket.
 
 import re
 from collections.abc import Collection, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -187,8 +188,8 @@ class BucketedTable(SavedTable):
         placed.write.partitionBy("bucket").parquet(self.next_path(kind, tag))
 
     def _combine(self, buckets: Collection[list[str]]) -> DataFrame:
-        """The content of some buckets, each given by its folders."""
-        return self._load([path for paths in buckets for path in paths])
+        """A file scan of some buckets, each given by its folders, even if there are none."""
+        return self.spark.read.schema(self.schema).parquet(*chain.from_iterable(buckets))
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return base.unionByName(changes, allowMissingColumns=True)
