@@ -1,6 +1,6 @@
 """Exact reports on the words of a corpus, to tune word lists and to judge saved models."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemill.functions.text import tokenize
@@ -31,12 +31,14 @@ def stop_word_counts(cases: DataFrame, forms: DataFrame, stop_terms: DataFrame)
 
 def commonest_terms(term_lists: DataFrame, group: str, n: int) -> DataFrame:
     """Each group's ``n`` commonest terms, and the share of its rows that hold them."""
-    counts = count_terms(term_lists, group)
-    top = top_per_group(counts, [group], [F.desc("term_freq"), "term"], n, "term_rank")
-    sizes = term_lists.groupBy(F.col(group).alias("sized")).count()
-    share = (F.col("doc_freq") / F.col("count")).alias("case_share")
-    sized = top.join(sizes, F.col(group).eqNullSafe(F.col("sized")))
-    return sized.select(group, "term_rank", "term", "term_freq", share)
+    # Every row holds the null term, so the same scan also counts the rows. It is ranked first.
+    is_size = F.col("term").isNull()
+    marked = term_lists.withColumn("terms", F.array_append("terms", F.lit(None).cast("string")))
+    order = [is_size.desc(), F.desc("term_freq"), "term"]
+    top = top_per_group(count_terms(marked, group), [group], order, n + 1, "place")
+    share = F.col("doc_freq") / F.max("doc_freq").over(Window.partitionBy(group))
+    rank = (F.col("place") - 1).alias("term_rank")
+    return top.select(group, rank, "term", "term_freq", share.alias("case_share")).where(~is_size)
 
 
 def model_coverage(term_lists: DataFrame, weights: DataFrame) -> DataFrame:
