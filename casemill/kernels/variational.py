@@ -6,7 +6,7 @@ from functools import cached_property
 import numpy as np
 
 # Entries that are worked on together, chosen so that their topic weights stay in the CPU cache.
-CHUNK_ENTRIES = 8192
+CHUNK_ENTRIES = 32768
 # With fewer topics than this, matrix products run faster along the terms than along the topics.
 FEW_TOPICS = 16
 # A text has converged when a step moves its topics' masses by less than this many occurrences on
