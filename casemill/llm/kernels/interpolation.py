@@ -22,16 +22,15 @@ EM_ITERATIONS = 10_000
 
 def held_out_patterns(block: pa.Table, answers: pa.Table, corpus: Corpus) -> pa.Table:
     """Count training tokens by context class and by their estimates without their own document."""
-    counts, training = corpus_counts(block, answers, corpus)[1], is_training(block)
-    estimates, classes = _estimates(counts, corpus)
-    levels = _levels(corpus.order)
-    estimates /= estimates.max(axis=0)
-    keys = classes
-    for ratios in estimates:
-        halvings = -np.log2(np.maximum(ratios, 2.0**-_HALVINGS).astype(np.float32))
-        keys = keys * levels + np.rint(halvings * ((levels - 1) / _HALVINGS)).astype(np.int64)
-    keys, n_tokens = np.unique(keys[training], return_counts=True)
-    classes, patterns = np.divmod(keys, levels ** len(estimates))
+    levels, shown = _levels(corpus.order), []
+    for _, _, deleted in corpus_counts(block, answers, corpus):
+        estimates, keys = _estimates(deleted, corpus)
+        ratios = np.maximum(estimates / estimates.max(axis=0), 2.0**-_HALVINGS)
+        for steps in np.rint(np.log2(np.float32(ratios)) * ((1 - levels) / _HALVINGS)):
+            keys = keys * levels + steps.astype(np.int64)
+        shown.append(keys)
+    keys, n_tokens = np.unique(np.concatenate(shown)[is_training(block)], return_counts=True)
+    classes, patterns = np.divmod(keys, levels ** (corpus.order + 1))
     return pa.table({"context_class": classes, "pattern": patterns, "n_tokens": n_tokens})
 
 
@@ -63,27 +62,30 @@ def score_block(
     block: pa.Table, answers: pa.Table, corpus: Corpus, weights: np.ndarray
 ) -> pa.Table:
     """Each document of the block with its counts and log10 probabilities."""
-    whole, deleted = corpus_counts(block, answers, corpus)
-    lengths = records(block, "lengths").to_numpy()
+    doc_ids, held_out, lengths = (records(block, n) for n in ("doc_ids", "held_out", "lengths"))
 
-    def score(counts: Counts) -> np.ndarray:
+    def probabilities(counts: Counts) -> np.ndarray:
         estimates, classes = _estimates(counts, corpus)
-        mixed = sum(weight[classes] * estimate for weight, estimate in zip(weights.T, estimates))
-        return sums(np.log10(mixed), lengths)
-
-    add_one = (whole.grams[0] + 1) / (corpus.n_tokens + corpus.n_words + 1)
-    return pa.table(
-        {
-            "doc_id": records(block, "doc_ids"),
-            "held_out": records(block, "held_out"),
-            "n_tokens": lengths,
-            "n_known": sums(whole.grams[0] > 0, lengths),
-            "train_tokens": np.full(len(lengths), corpus.n_tokens),
-            "base_score": sums(np.log10(add_one), lengths),
-            "score": score(whole),
-            "deleted_score": score(deleted),
-        }
-    )
+        return (weights.T.take(classes, axis=1) * estimates).sum(axis=0)
+
+    def scores(docs: slice, whole: Counts, deleted: Counts) -> pa.RecordBatch:
+        n_tokens = lengths[docs].to_numpy()
+        add_one = (whole.grams[0] + 1) / (corpus.n_tokens + corpus.n_words + 1)
+        return pa.record_batch(
+            {
+                "doc_id": doc_ids[docs],
+                "held_out": held_out[docs],
+                "n_tokens": n_tokens,
+                "n_known": sums(whole.grams[0] > 0, n_tokens),
+                "train_tokens": np.full(len(n_tokens), corpus.n_tokens),
+                "base_score": sums(np.log10(add_one), n_tokens),
+                "score": sums(np.log10(probabilities(whole)), n_tokens),
+                "deleted_score": sums(np.log10(probabilities(deleted)), n_tokens),
+            }
+        )
+
+    batches = [scores(*piece) for piece in corpus_counts(block, answers, corpus)]
+    return pa.table(pa.concat_batches(batches))
 
 
 def _levels(order: int) -> int:
@@ -92,10 +94,9 @@ def _levels(order: int) -> int:
 
 def _estimates(counts: Counts, corpus: Corpus) -> tuple[np.ndarray, np.ndarray]:
     """Each token's estimates, which are 0 where the context is unseen, and its context class."""
-    seen = counts.contexts > 0
-    estimates = np.zeros((corpus.order + 1, seen.shape[1]))
+    estimates = np.empty((corpus.order + 1, counts.grams.shape[1]))
     estimates[0] = 1 / (corpus.n_words + 1)
-    np.divide(counts.grams, counts.contexts, out=estimates[1:], where=seen)
-    longest = seen.sum(axis=0)
-    frequency = np.take_along_axis(counts.contexts, np.maximum(longest - 1, 0)[None], axis=0)[0]
-    return estimates, longest * COUNT_CLASSES + np.frexp(frequency)[1]
+    np.divide(counts.grams, np.maximum(counts.contexts, 1), out=estimates[1:])
+    lengths = np.arange(1, corpus.order + 1)[:, None]
+    classes = (lengths * COUNT_CLASSES + np.frexp(counts.contexts)[1]) * (counts.contexts > 0)
+    return estimates, classes.max(axis=0)

@@ -1,28 +1,33 @@
 """Counting the n-grams of a block of documents, and reading their corpus counts back."""
 
+from collections.abc import Iterator
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 import zstandard
 
 from casemill.llm.kernels.arrays import (
     GOLDEN,
+    as_binary,
     as_lists,
     bounds_of,
     group_ids,
     list_lengths,
     owners,
-    pair_ids,
+    pieces,
+    run_heads,
     scramble,
+    text_bytes,
 )
 from casemill.llm.kernels.parcels import buckets_of, pack, records
-from casemill.llm.kernels.words import split_words
+from casemill.llm.kernels.words import hash_words, split_words
 
 _TEXT_START = 1
+_SPACE = ord(" ")
+_TOKENS_AT_ONCE = 2**14
 
 
 class Corpus(NamedTuple):
@@ -35,12 +40,21 @@ class Corpus(NamedTuple):
     n_words: int
 
 
-class Grams(NamedTuple):
-    """The distinct n-grams of a block with their hashes, and which of them ends at each token."""
+class Tokens(NamedTuple):
+    """A block's distinct words with their hashes, each token's word, and each text's length."""
 
-    distinct: pa.Array
+    words: pa.Array
     hashes: np.ndarray
     ids: np.ndarray
+    lengths: np.ndarray
+
+
+class Groups(NamedTuple):
+    """A stable ``order`` that sorts some hashes, where each run in it begins, and the distinct."""
+
+    order: np.ndarray
+    heads: np.ndarray
+    distinct: np.ndarray
 
 
 class Counts(NamedTuple):
@@ -61,7 +75,8 @@ def pack_tokens(docs: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(pc.ascii_lower(docs["text"]))
     ids, distinct = group_ids(words.strings())
     ids = np.insert(ids, bounds_of(words.counts)[1:], len(distinct)).astype("<i4")
-    spelled = b" ".join([*distinct.view(pa.binary()).to_pylist(), b""])
+    letters, sizes = text_bytes(distinct)
+    spelled = np.insert(letters, bounds_of(sizes)[1:], _SPACE)
     whole = np.array([docs.num_rows])
     return pa.record_batch(
         {
@@ -76,15 +91,18 @@ def pack_tokens(docs: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def send_counts(block: pa.Table, n: int, n_buckets: int) -> pa.Table:
-    """For the buckets: each n-gram of the block, with its count in the block's training texts."""
-    grams = _grams(_unigrams(block), records(block, "lengths").to_numpy(), n)
-    counts = np.bincount(grams.ids[is_training(block)], minlength=len(grams.hashes))
+    """For the buckets: each n-gram of the block, with its count in the block's training texts.
+
+    Words go by their bytes, and longer n-grams by a 64-bit hash.
+    """
+    tokens = _unpack(block)
+    order, heads, hashes = _group_grams(tokens, n)
     return pack(
         "bucket",
-        buckets_of(grams.hashes, n_buckets),
+        buckets_of(hashes, n_buckets),
         block_id=block["block_id"][0].as_py(),
-        grams=grams.distinct,
-        counts=counts.astype(np.int32),
+        grams=tokens.words if n == 1 else hashes.view(np.int64),
+        counts=_run_totals(is_training(block)[order], heads).astype(np.int32),
     )
 
 
@@ -93,15 +111,17 @@ def total_counts(parcels: pa.Table, n: int) -> pa.Table:
 
     ``n_distinct`` adds up over all rows to the number of n-grams that training texts have.
     """
-    ids, distinct = group_ids(records(parcels, "grams"))
-    totals = np.zeros(len(distinct), np.int64)
-    np.add.at(totals, ids, records(parcels, "counts").to_numpy().astype(np.int64))
+    grams, counts = records(parcels, "grams"), records(parcels, "counts").to_numpy()
+    keys = group_ids(grams)[0].astype(np.int64) << 32 if n == 1 else grams.to_numpy()
+    order, heads, _ = _group(keys.view(np.uint64))
+    totals, answers = _run_totals(counts[order], heads), np.empty(len(counts), np.int64)
+    answers[order] = np.repeat(totals, _run_lengths(heads))
     return pa.table(
         {
             "block_id": parcels["block_id"],
             "n": np.full(parcels.num_rows, n),
             "bucket": parcels["bucket"],
-            "totals": as_lists(totals[ids], list_lengths(parcels["counts"])),
+            "totals": as_lists(answers, list_lengths(parcels["counts"])),
             "n_distinct": np.count_nonzero(totals) * (np.arange(parcels.num_rows) == 0),
         }
     )
@@ -112,47 +132,85 @@ def is_training(block: pa.Table) -> np.ndarray:
     return np.repeat(~np.asarray(records(block, "held_out")), records(block, "lengths").to_numpy())
 
 
-def corpus_counts(block: pa.Table, answers: pa.Table, corpus: Corpus) -> tuple[Counts, Counts]:
-    """Each token's counts in all training texts, and with its own document deleted from them."""
-    order, n_buckets, n_docs, n_tokens, _ = corpus
-    lengths, training = records(block, "lengths").to_numpy(), is_training(block)
-    docs, firsts, unigrams = owners(lengths), bounds_of(lengths)[:-1], _unigrams(block)
-    whole, deleted = np.empty((2, order, len(docs)), np.float64)
-    for n in range(1, order + 1):
-        grams = _grams(unigrams, lengths, n)
+def corpus_counts(
+    block: pa.Table, answers: pa.Table, corpus: Corpus
+) -> Iterator[tuple[slice, Counts, Counts]]:
+    """Each token's counts in all training texts, and with its own document deleted from them.
+
+    They come for a slice of the block's documents at a time.
+    """
+    tokens, training = _unpack(block), is_training(block)
+    docs, bounds = owners(tokens.lengths).astype(np.int32), bounds_of(tokens.lengths)
+    whole, own = (np.empty((corpus.order, len(docs)), kind) for kind in (np.int64, np.int32))
+    for n in range(1, corpus.order + 1):
+        order, heads, hashes = _group_grams(tokens, n)
         answered = records(answers.filter(pc.equal(answers["n"], n)).sort_by("bucket"), "totals")
-        totals = np.empty(len(answered), np.float64)
-        totals[np.argsort(buckets_of(grams.hashes, n_buckets), kind="stable")] = answered
-        in_document = pair_ids(docs, grams.ids)
-        whole[n - 1] = totals[grams.ids]
-        deleted[n - 1] = whole[n - 1] - training * np.bincount(in_document)[in_document]
-
-    def with_contexts(counts: np.ndarray, own: np.ndarray | int) -> Counts:
-        """A context is the n-gram one shorter that ends a token earlier, or a text's start."""
-        contexts = np.roll(counts, (1, 1), (0, 1))
-        contexts[:, firsts] = n_docs - np.broadcast_to(own, len(docs))[firsts]
-        contexts[0] = n_tokens - own * lengths[docs]
-        return Counts(counts, contexts)
-
-    return with_contexts(whole, 0), with_contexts(deleted, training)
-
-
-def _unigrams(block: pa.Table) -> Grams:
-    words = zstandard.decompress(block["words"][0].as_buffer()).split(b" ")
-    planes = np.frombuffer(zstandard.decompress(block["tokens"][0].as_buffer()), np.uint8)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        totals = np.empty(len(hashes), np.int64)
+        totals[np.argsort(buckets_of(hashes, corpus.n_buckets), kind="stable")] = answered
+        whole[n - 1][order] = np.repeat(totals, _run_lengths(heads))
+        in_document = _run_lengths(heads | run_heads(docs[order]))
+        own[n - 1][order] = np.repeat(in_document, in_document)
+
+    for piece in pieces(tokens.lengths, _TOKENS_AT_ONCE):
+        span, lengths = slice(bounds[piece.start], bounds[piece.stop]), tokens.lengths[piece]
+        trains = training[bounds[piece]]
+        counts = _with_contexts(whole[:, span], lengths, corpus.n_docs, corpus.n_tokens)
+        others = whole[:, span] - own[:, span] * training[span]
+        n_others = np.repeat(corpus.n_tokens - lengths * trains, lengths)
+        yield piece, counts, _with_contexts(others, lengths, corpus.n_docs - trains, n_others)
+
+
+def _with_contexts(
+    counts: np.ndarray, lengths: np.ndarray, n_docs: np.ndarray | int, n_tokens: np.ndarray | int
+) -> Counts:
+    """A context is the n-gram one shorter that ends a token earlier, or else a text's start."""
+    contexts = np.empty_like(counts)
+    contexts[1:, 1:] = counts[:-1, :-1]
+    contexts[1:, bounds_of(lengths)[:-1]] = n_docs
+    contexts[0] = n_tokens
+    return Counts(counts, contexts)
+
+
+def _unpack(block: pa.Table) -> Tokens:
+    spelled, planes = (
+        np.frombuffer(zstandard.decompress(block[name][0].as_buffer()), np.uint8)
+        for name in ("words", "tokens")
+    )
+    sizes = np.diff(np.flatnonzero(spelled == _SPACE), prepend=-1, append=len(spelled)) - 1
+    letters = spelled[spelled != _SPACE]
     ids = planes.reshape(4, -1).T.copy().view("<i4").ravel()
-    return Grams(pa.array(words, pa.binary()), hashes, ids)
+    lengths = records(block, "lengths").to_numpy()
+    return Tokens(as_binary(letters, sizes), hash_words(letters, sizes), ids, lengths)
 
 
-def _grams(unigrams: Grams, lengths: np.ndarray, n: int) -> Grams:
-    """Words go by their bytes, and longer n-grams by a 64-bit hash."""
+def _group_grams(tokens: Tokens, n: int) -> Groups:
+    """The tokens, grouped by the n-gram that ends at each, with the hashes of those n-grams."""
     if n == 1:
-        return unigrams
-    hashes = tokens = unigrams.hashes[unigrams.ids]
+        return _group(tokens.ids.astype(np.uint64) << 32)._replace(distinct=tokens.hashes)
+    hashes = words = tokens.hashes.take(tokens.ids)
     for _ in range(n - 1):
         contexts = np.roll(hashes, 1)
-        contexts[bounds_of(lengths)[:-1]] = _TEXT_START
-        hashes = scramble(contexts * GOLDEN + tokens)
-    ids, distinct = group_ids(hashes.view(np.int64))
-    return Grams(distinct, distinct.to_numpy(), ids)
+        contexts[bounds_of(tokens.lengths)[:-1]] = _TEXT_START
+        hashes = scramble(contexts * GOLDEN + words)
+    return _group(hashes)
+
+
+def _group(hashes: np.ndarray) -> Groups:
+    """Sorting upper halves together with places is fast, and leaves an argsort little to do."""
+    order = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order = (order & (2**32 - 1)).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    heads = run_heads(ordered)
+    return Groups(order, heads, ordered[heads])
+
+
+def _run_lengths(heads: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(heads), append=len(heads))
+
+
+def _run_totals(values: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    return np.diff(bounds_of(values)[np.append(heads, True)])

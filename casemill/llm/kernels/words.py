@@ -8,7 +8,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from casemill.llm.kernels.arrays import as_binary, bounds_of, text_bytes
+from casemill.llm.kernels.arrays import (
+    GOLDEN,
+    as_binary,
+    bounds_of,
+    eight_byte_view,
+    ranges,
+    scramble,
+    text_bytes,
+)
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -47,3 +55,13 @@ def split_words(
     starts = np.flatnonzero(inside & ~continues[:-1])
     lasts = np.flatnonzero(inside & ~continues[1:])
     return Words(data[inside], lasts - starts + 1, np.diff(np.searchsorted(starts, text_bounds)))
+
+
+def hash_words(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word: a sum over its pieces of eight bytes, mixed with their place."""
+    n_pieces = (lengths + 7) // 8
+    starts = 8 * ranges(0, n_pieces) + np.repeat(bounds_of(lengths)[:-1], n_pieces)
+    left = (np.repeat(bounds_of(lengths)[1:], n_pieces) - starts).astype(np.uint64)
+    values = eight_byte_view(data)[starts] >> 8 * (8 - np.minimum(left, 8))
+    running = np.pad(np.cumsum(scramble(scramble(values) + left * GOLDEN)), (1, 0))
+    return np.diff(running[bounds_of(n_pieces)])
