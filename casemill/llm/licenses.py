@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemill.functions.nested import with_value
 from casemill.llm.documents import doc_id
 from casemill.llm.license_rules import CUES, LEGAL_WORDING, RULES, SENTENCES, TERMS, LicenseRule
 from casemill.runtime import evaluate_once
@@ -88,8 +89,8 @@ def _identify(sentence: Column, known: Mapping[str, str]) -> Column:
 
     matches = F.filter(F.array(*(found(*entry) for entry in known.items())), F.isnotnull)
     unknown = F.when(sentence.rlike(LEGAL_WORDING), F.array(F.lit(UNKNOWN))).otherwise(F.array())
-    choices = F.array(F.sort_array(matches)["id"], unknown)
-    return F.coalesce(F.get(F.filter(choices, lambda ids: F.size(ids) > 0), 0), F.array())
+    in_order = F.sort_array(matches)["id"]
+    return with_value(in_order, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(unknown))
 
 
 def _apply_rules(sentence_ids: Column, rules: Sequence[LicenseRule]) -> Column:
