@@ -83,7 +83,7 @@ def test_quality_ledger_agrees_with_the_labels(results, sample, sample_dir):
     judged = results["quality_ledger"].join(labels, "doc_id", join_type="inner").to_pandas()
     assert not judged.query("base_failed").kept.any()
     assert judged.query("quality == 1 and toxic == 0 and not base_failed").kept.mean() > 0.99
-    assert judged.query("quality == 0").kept.mean() < 0.3
+    assert judged.query("quality == 0").kept.mean() < 0.05
 
 
 def test_source_mix(results, sample):
