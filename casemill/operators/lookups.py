@@ -1,13 +1,13 @@
 """Joins to lookup tables that hold at any size and any skew.
 
-Every table that the library broadcasts passes ``fits_broadcast``, which measures it on the
-executors. A table that fails is joined by shuffle, where adaptive execution splits hot keys.
+Every table that the library broadcasts is first checked by ``save_and_measure``. One that is too
+large is joined by shuffle, where adaptive execution splits hot keys.
 """
 
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -27,18 +27,22 @@ def broadcast_budget(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def fits_broadcast(table: DataFrame, unpacked_bytes: int = 0) -> bool:
-    """Whether the table is within the broadcast budget. Only its size leaves the executors.
+def save_and_measure(table: DataFrame, unpacked_bytes: int = 0) -> tuple[DataFrame, bool]:
+    """A checkpoint of the table, and whether it is within the broadcast budget.
 
+    The bytes are added up while it is saved, and only their sum leaves the executors.
     ``unpacked_bytes`` is what the caller will add to each row before it broadcasts them.
     """
     row_bytes = _ROW_OVERHEAD + unpacked_bytes + _bytes(F.struct("*"), table.schema)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_budget(table.sparkSession)
+    size = Observation()
+    saved = checkpoint(table.observe(size, F.sum(row_bytes).alias("bytes")))
+    return saved, (size.get["bytes"] or 0) <= broadcast_budget(table.sparkSession)
 
 
 def fetch_if_small(table: DataFrame, unpacked_bytes: int = 0) -> pa.Table | None:
     """The whole table if it fits the broadcast budget, else None."""
-    return table.toArrow() if fits_broadcast(table, unpacked_bytes) else None
+    saved, is_small = save_and_measure(table, unpacked_bytes)
+    return saved.toArrow() if is_small else None
 
 
 def lookup_join(
@@ -48,8 +52,8 @@ def lookup_join(
 
     Each side is computed once. ``table`` is broadcast if it is small.
     """
-    table = checkpoint(table)
-    return rows.join(F.broadcast(table) if fits_broadcast(table) else table, list(on), how)
+    saved, is_small = save_and_measure(table)
+    return rows.join(F.broadcast(saved) if is_small else saved, list(on), how)
 
 
 def rows_with_keys(scan: DataFrame, keys: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ class Encoding(NamedTuple):
     term_lists: DataFrame
     dictionary: DataFrame
     bags: DataFrame
-    version: str | None
+    version: str
 
     def for_training(self) -> EncodedCorpus:
         """The bags and their sizes. The first column of the term lists is their key."""

@@ -25,7 +25,8 @@ class OutputFolder:
         """A job that resumes from the folder names its ``purpose``. A folder serves only one."""
         self.spark = spark
         self.path = str(path).rstrip("/") if path else new_shared_path(spark)
-        self.version: str | None = None
+        self.version = "unchecked"
+        self._is_named = bool(path)
         logger.info("Outputs go to %s", self.path)
         if path and purpose:
             self._claim(purpose)
@@ -34,7 +35,10 @@ class OutputFolder:
         """The same folder, for work that also depends on these input tables as they are now.
 
         Its ``version`` goes into the names of stages and models, so none is reused for other input.
+        A folder that nobody named is not meant to be resumed, and needs none.
         """
+        if not self._is_named:
+            return self
         inputs = f"{self.version} {fingerprint(self.spark, data_dir, tables)}"
         folder = copy.copy(self)
         folder.version = hashlib.sha256(inputs.encode()).hexdigest()[:16]
