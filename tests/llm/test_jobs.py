@@ -130,6 +130,19 @@ def test_token_output(results, sample):
     assert tuples(results["token_output"]) == list(expected)
 
 
+def test_results_survive_the_loss_of_all_shuffle_files(spark, tmp_path):
+    documents(spark, odd_rows()).write.parquet(str(tmp_path / "documents.parquet"))
+    data_dir = deliver(tmp_path, benchmark=pa.table({"item_id": [1], "text": [prose(3, 12)]}))
+    names = "benchmark_overlap language_model_scores near_duplicates repeated_passages source_mix"
+    frames = in_parallel(spark, *(partial(JOBS[job], spark, data_dir) for job in names.split()))
+    before = [Counter(frame.collect()) for frame in frames]
+    assert {rows.total() for rows in before} == {len(odd_rows())}
+    # This is what Spark itself does when it loses an executor.
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert [Counter(frame.collect()) for frame in frames] == before
+
+
 def test_the_command_line_offers_every_job():
     options = cli.build_parser(JOBS).parse_args("source_mix --data-dir in --weights 3 1".split())
     assert (len(JOBS), options.weights) == (10, [3.0, 1.0])
