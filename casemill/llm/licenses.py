@@ -101,6 +101,6 @@ def _apply_rules(sentence_ids: Column, rules: Sequence[LicenseRule]) -> Column:
             f"(?:{step[:-1]} )?" if step.endswith("?") else f"{step} "
             for step in rule.sentences.replace("#", r"([\d.]+)").split()
         )
-        verdict = f"{rule.license.replace('#', '$1')}={rule.terms} "
-        sequence = F.regexp_replace(sequence, "(?<= )" + "".join(steps), verdict)
+        matched = f"{rule.license.replace('#', '$1')}={rule.terms} "
+        sequence = F.regexp_replace(sequence, "(?<= )" + "".join(steps), matched)
     return sequence
