@@ -7,65 +7,91 @@ memory of a task follows the size of a block and not that of the corpus.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.llm.kernels.arrays import rebatch
-from casemill.runtime import written
+from casemill.llm.kernels.arrays import bounds_of, rebatch
+from casemill.runtime import place_in_partition, written
 
 BLOCK_BYTES = 4 * 2**20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTING = Lock()
 
 
-def save_blocks(
-    docs: DataFrame, pack: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, block_bytes: int
-) -> DataFrame:
-    """Pack whole documents into rows of about ``block_bytes`` of text, each with a ``block_id``.
+class Blocks:
+    """Whole documents, packed into ``rows`` of about ``block_bytes`` of text each.
 
     The blocks are saved in the shared folder, so a retry cannot cut or number them differently.
+    Their ``block_id`` runs from 0 without gaps, as the buckets do. Both are dealt to tasks in turn,
+    because hashing so few large keys would leave some tasks with twice their share.
     """
 
-    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(pack, rebatch(batches, "text", block_bytes))
-
-    blocks = docs.mapInArrow(pack_all, schema)
-    return written(blocks.withColumn("block_id", F.monotonically_increasing_id()))
-
-
-def per_block(blocks: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """The rows that ``step`` makes of each block, which it gets as a table of one row."""
-
-    def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place in range(batch.num_rows):
-                yield from step(pa.table(batch.slice(place, 1))).to_batches()
-
-    return blocks.mapInArrow(over_blocks, schema)
-
-
-def per_block_with(
-    blocks: DataFrame,
-    answers: DataFrame,
-    step: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Like ``per_block``, but ``step`` also gets the ``answers`` with the block's id, if any."""
-    left, right = (side.toDF(*side.columns).groupBy("block_id") for side in (blocks, answers))
-    return left.cogroup(right).applyInArrow(lambda block, rows: step(block, rows), schema)
-
-
-def per_bucket(parcels: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """The answers that ``step`` makes of all that was sent to one ``bucket``.
-
-    They are much smaller than what was sent. So they are saved in the shared folder, and the
-    shuffle files behind them are released at once instead of at some later garbage collection.
-    """
-    settings = parcels.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return written(parcels.groupBy("bucket").applyInArrow(lambda rows: step(rows), schema))
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    def __init__(
+        self,
+        docs: DataFrame,
+        pack: Callable[[pa.RecordBatch], pa.RecordBatch],
+        schema: str,
+        block_bytes: int = BLOCK_BYTES,
+    ):
+        def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(pack, rebatch(batches, "text", block_bytes))
+
+        position = {"part": F.spark_partition_id(), "place": place_in_partition()}
+        saved = written(docs.mapInArrow(pack_all, schema).withColumns(position))
+        sizes = saved.groupBy("part").count().toArrow()
+        earlier = bounds_of(np.bincount(sizes["part"], sizes["count"]).astype(np.int64))
+        block_id = F.lit(earlier)[F.col("part")] + F.col("place")
+        self.rows = saved.withColumn("block_id", block_id).drop(*position)
+        self.n_buckets = max(int(earlier[-1]), 1)
+        self._spark = docs.sparkSession
+
+    def map(self, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """The rows that ``step`` makes of each block, which it gets as a table of one row."""
+
+        def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for place in range(batch.num_rows):
+                    yield from step(pa.table(batch.slice(place, 1))).to_batches()
+
+        return self.rows.mapInArrow(over_blocks, schema)
+
+    def map_with(
+        self, answers: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Like ``map``, but ``step`` also gets the ``answers`` with the block's id, if any."""
+        both = self._deal(self.rows, "block_id").cogroup(self._deal(answers, "block_id"))
+        return both.applyInArrow(lambda block, rows: step(block, rows), schema)
+
+    def answer(
+        self, parcels: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """The answers that ``step`` makes of all that was sent to one ``bucket``.
+
+        They are much smaller than what was sent. So they are saved in the shared folder, and the
+        shuffle files behind them are released at once instead of at some later garbage collection.
+        """
+        answers = self._deal(parcels, "bucket").applyInArrow(lambda rows: step(rows), schema)
+        with _releasing_shuffles(self._spark):
+            return written(answers)
+
+    def _deal(self, rows: DataFrame, number: str) -> GroupedData:
+        n_tasks = min(self.n_buckets, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        numbered = rows.toDF(*rows.columns).withColumn("turn", F.col(number).cast("int"))
+        return numbered.repartitionById(n_tasks, "turn").groupBy("turn")
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each finished action, and then restore the setting."""
+    with _CHANGING_SETTING:
+        before = spark.conf.get(_RELEASE_SHUFFLES)
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.blocks import BLOCK_BYTES, per_block, per_block_with, per_bucket, save_blocks
+from casemill.llm.blocks import BLOCK_BYTES, Blocks
 from casemill.llm.documents import doc_id
 from casemill.llm.kernels.interpolation import (
     even_weights,
@@ -61,38 +61,38 @@ def score_documents(
         raise ValueError(f"The order is between 1 and {MAX_ORDER}, not {order}")
     fold = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = docs.select(doc_id(), fold, F.col("text").cast("string"))
-    blocks = save_blocks(texts, pack_tokens, _BLOCKS, block_bytes)
-    n_buckets = max(blocks.count(), 1)
+    blocks = Blocks(texts, pack_tokens, _BLOCKS, block_bytes)
 
     # The longest n-grams shuffle most, so they go while nothing else takes up room.
-    totals = [_corpus_totals(blocks, n, n_buckets) for n in range(order, 0, -1)]
-    training = blocks.select(F.inline(F.arrays_zip("held_out", "lengths"))).where("NOT held_out")
-    n_docs, n_tokens = training.agg(F.count("*"), F.sum("lengths")).first()
+    totals = [_corpus_totals(blocks, n) for n in range(order, 0, -1)]
+    sizes = blocks.rows.select(F.inline(F.arrays_zip("held_out", "lengths")))
+    n_docs, n_tokens = sizes.where(~F.col("held_out")).agg(F.count("*"), F.sum("lengths")).first()
     n_words = totals[-1].agg(F.sum("n_distinct")).first()[0]
-    corpus = Corpus(order, n_buckets, n_docs, n_tokens or 0, n_words or 0)
+    corpus = Corpus(order, blocks.n_buckets, n_docs, n_tokens or 0, n_words or 0)
 
     answers = reduce(DataFrame.unionByName, totals)
     score = partial(score_block, corpus=corpus, weights=_learn_weights(blocks, answers, corpus))
-    scores = per_block_with(blocks, answers, score, _SCORES)
+    scores = blocks.map_with(answers, score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10, -F.col("deleted_score") / F.col("n_tokens")))
 
 
-def _corpus_totals(blocks: DataFrame, n: int, n_buckets: int) -> DataFrame:
+def _corpus_totals(blocks: Blocks, n: int) -> DataFrame:
     grams = "array<binary>" if n == 1 else "array<bigint>"
     schema = f"bucket bigint, block_id bigint, grams {grams}, counts array<int>"
-    counts = per_block(blocks, partial(send_counts, n=n, n_buckets=n_buckets), schema)
-    return per_bucket(counts, partial(total_counts, n=n), _TOTALS)
+    counts = blocks.map(partial(send_counts, n=n, n_buckets=blocks.n_buckets), schema)
+    return blocks.answer(counts, partial(total_counts, n=n), _TOTALS)
 
 
-def _learn_weights(blocks: DataFrame, answers: DataFrame, corpus: Corpus) -> np.ndarray:
+def _learn_weights(blocks: Blocks, answers: DataFrame, corpus: Corpus) -> np.ndarray:
     """One row of weights per context class. EM needs only how many tokens show each pattern."""
     patterns = (
-        per_block_with(blocks, answers, partial(held_out_patterns, corpus=corpus), _PATTERNS)
+        blocks.map_with(answers, partial(held_out_patterns, corpus=corpus), _PATTERNS)
         .groupBy("context_class", "pattern")
         .agg(F.sum("n_tokens").alias("n_tokens"))
         .withColumn("bucket", F.col("context_class"))
     )
+    fitted = blocks.answer(patterns, partial(fit_weights, order=corpus.order), _WEIGHTS)
     weights = even_weights(corpus.order)
-    for row in per_bucket(patterns, partial(fit_weights, order=corpus.order), _WEIGHTS).collect():
+    for row in fitted.collect():
         weights[row.context_class] = row.weights
     return weights

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.blocks import BLOCK_BYTES, per_block, per_block_with, per_bucket, save_blocks
+from casemill.llm.blocks import BLOCK_BYTES, Blocks
 from casemill.llm.documents import doc_id
 from casemill.llm.kernels.repeats import (
     count_first_digits,
@@ -62,11 +62,11 @@ def remove_repeats(
     if width < 1:
         raise ValueError("A window needs at least one byte")
     texts = docs.select(doc_id(), F.col("text").cast("string"))
-    blocks = save_blocks(texts, pack_texts, _BLOCKS, block_bytes)
-    layout = {"width": width, "n_buckets": max(blocks.count(), 1)}
+    blocks = Blocks(texts, pack_texts, _BLOCKS, block_bytes)
+    layout = {"width": width, "n_buckets": blocks.n_buckets}
 
-    digits = per_block(blocks, partial(count_first_digits, **layout), _DIGITS)
-    shared = per_bucket(digits, partial(find_shared_digits, hot_suffixes=hot_suffixes), _SHARED)
-    tied = per_block_with(blocks, shared, partial(send_tied_suffixes, **layout), _TIED)
-    later = per_bucket(tied, partial(find_later_windows, width=width), _LATER)
-    return per_block_with(blocks, later, partial(remove_windows, width=width), _RESULT)
+    digits = blocks.map(partial(count_first_digits, **layout), _DIGITS)
+    shared = blocks.answer(digits, partial(find_shared_digits, hot_suffixes=hot_suffixes), _SHARED)
+    tied = blocks.map_with(shared, partial(send_tied_suffixes, **layout), _TIED)
+    later = blocks.answer(tied, partial(find_later_windows, width=width), _LATER)
+    return blocks.map_with(later, partial(remove_windows, width=width), _RESULT)
