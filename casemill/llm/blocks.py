@@ -1,9 +1,14 @@
 """Blocks of documents, for operators that exchange a record for every word or few bytes.
 
 A Spark row per record would shuffle many times the corpus. Instead a block first merges its equal
-records and sends each hash bucket one row of lists; the buckets answer in the same way. A key, hot
-or not, thus reaches its bucket at most once per block. There are as many buckets as blocks, so the
-memory of a task follows the size of a block and not that of the corpus.
+records and sends each hash bucket one row of lists; the buckets answer in the same way. There are
+about as many buckets as blocks.
+
+If millions of blocks wrote to every bucket, the rows would thin out to one record each, and a hot
+key would meet itself millions of times. So nobody has more than ``MAX_PARTNERS`` partners. Where
+the blocks are more, buckets merge what they got and pass it on as if they were blocks, as in a
+butterfly all-reduce (Zhao and Canny, 2014). Two such hops serve petabytes, and the memory of a task
+follows the size of a block and not that of the corpus.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,9 +21,12 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.llm.kernels.arrays import bounds_of, rebatch
+from casemill.llm.kernels.parcels import Hop, Onward, plan_hops
 from casemill.runtime import place_in_partition, written
 
 BLOCK_BYTES = 4 * 2**20
+# With this many partners, a row still carries some twenty of a block's n-grams.
+MAX_PARTNERS = 2**15
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CHANGING_SETTING = Lock()
 
@@ -28,7 +36,8 @@ class Blocks:
 
     The blocks are saved in the shared folder, so a retry cannot cut or number them differently.
     Their ``block_id`` runs from 0 without gaps, as the buckets do. Both are dealt to tasks in turn,
-    because hashing so few large keys would leave some tasks with twice their share.
+    because hashing so few large keys would leave some tasks with twice their share. Blocks send
+    their records by ``first_hop``.
     """
 
     def __init__(
@@ -47,7 +56,8 @@ class Blocks:
         earlier = bounds_of(np.bincount(sizes["part"], sizes["count"]).astype(np.int64))
         block_id = F.lit(earlier)[F.col("part")] + F.col("place")
         self.rows = saved.withColumn("block_id", block_id).drop(*position)
-        self.n_buckets = max(int(earlier[-1]), 1)
+        self.first_hop, *self._later_hops = plan_hops(max(int(earlier[-1]), 1), MAX_PARTNERS)
+        self._n_buckets = self.first_hop.n_partners ** (1 + len(self._later_hops))
         self._spark = docs.sparkSession
 
     def map(self, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -67,20 +77,39 @@ class Blocks:
         both = self._deal(self.rows, "block_id").cogroup(self._deal(answers, "block_id"))
         return both.applyInArrow(lambda block, rows: step(block, rows), schema)
 
-    def answer(
-        self, parcels: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str
+    def exchange(
+        self,
+        parcels: DataFrame,
+        merge: Callable[[pa.Table, Hop], pa.Table],
+        merged_schema: str,
+        answer: Callable[[pa.Table, Onward | None], pa.Table],
+        schema: str,
     ) -> DataFrame:
-        """The answers that ``step`` makes of all that was sent to one ``bucket``.
+        """What ``answer`` makes of all ``parcels`` that were sent to one ``bucket``.
 
-        They are much smaller than what was sent. So they are saved in the shared folder, and the
+        A bucket before the last hop first passes on what ``merge`` makes of them, and its
+        ``answer`` also gets what came back.
+
+        Answers are much smaller than what was sent. So they are saved in the shared folder, and the
         shuffle files behind them are released at once instead of at some later garbage collection.
         """
-        answers = self._deal(parcels, "bucket").applyInArrow(lambda rows: step(rows), schema)
+
+        def answers_to(sent: DataFrame, hops: list[Hop]) -> DataFrame:
+            buckets = self._deal(sent, "bucket")
+            if not hops:
+                return buckets.applyInArrow(lambda rows: answer(rows, None), schema)
+            hop, *later = hops
+            merged = buckets.applyInArrow(lambda rows: merge(rows, hop), merged_schema)
+            returned = self._deal(answers_to(merged, later), "block_id")
+            both = self._deal(sent, "bucket").cogroup(returned)
+            return both.applyInArrow(lambda rows, back: answer(rows, Onward(hop, back)), schema)
+
+        answers = answers_to(parcels, self._later_hops)
         with _releasing_shuffles(self._spark):
             return written(answers)
 
     def _deal(self, rows: DataFrame, number: str) -> GroupedData:
-        n_tasks = min(self.n_buckets, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        n_tasks = min(self._n_buckets, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
         numbered = rows.toDF(*rows.columns).withColumn("turn", F.col(number).cast("int"))
         return numbered.repartitionById(n_tasks, "turn").groupBy("turn")
 

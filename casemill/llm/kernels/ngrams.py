@@ -1,6 +1,5 @@
 """Counting the n-grams of a block of documents, and reading their corpus counts back."""
 
-from collections.abc import Iterator
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,7 +21,7 @@ from casemill.llm.kernels.arrays import (
     scramble,
     text_bytes,
 )
-from casemill.llm.kernels.parcels import buckets_of, pack, records
+from casemill.llm.kernels.parcels import Hop, Onward, records
 from casemill.llm.kernels.words import hash_words, split_words
 
 _TEXT_START = 1
@@ -31,10 +30,10 @@ _TOKENS_AT_ONCE = 2**14
 
 
 class Corpus(NamedTuple):
-    """The model's order, the buckets of its counts, and the totals of its training texts."""
+    """The model's order, how blocks sent their counts, and the totals of its training texts."""
 
     order: int
-    n_buckets: int
+    hop: Hop
     n_docs: int
     n_tokens: int
     n_words: int
@@ -90,31 +89,38 @@ def pack_tokens(docs: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def send_counts(block: pa.Table, n: int, n_buckets: int) -> pa.Table:
+def send_counts(block: pa.Table, n: int, hop: Hop) -> pa.Table:
     """For the buckets: each n-gram of the block, with its count in the block's training texts.
 
     Words go by their bytes, and longer n-grams by a 64-bit hash.
     """
     tokens = _unpack(block)
     order, heads, hashes = _group_grams(tokens, n)
-    return pack(
-        "bucket",
-        buckets_of(hashes, n_buckets),
-        block_id=block["block_id"][0].as_py(),
+    return hop.send(
+        block["block_id"][0].as_py(),
+        hashes,
         grams=tokens.words if n == 1 else hashes.view(np.int64),
         counts=_run_totals(is_training(block)[order], heads).astype(np.int32),
     )
 
 
-def total_counts(parcels: pa.Table, n: int) -> pa.Table:
-    """For the blocks: the corpus count of each n-gram that they sent, in the same order.
+def merge_counts(parcels: pa.Table, hop: Hop, n: int) -> pa.Table:
+    """For the next buckets: each n-gram that this one got, with the sum of its counts."""
+    _, grams, totals = _merge(parcels, n)
+    return hop.send(parcels["bucket"][0].as_py(), _hashes(grams, n), grams=grams, counts=totals)
+
+
+def total_counts(parcels: pa.Table, onward: Onward | None, n: int) -> pa.Table:
+    """For the senders: the corpus count of each n-gram that they sent, in the same order.
 
     ``n_distinct`` adds up over all rows to the number of n-grams that training texts have.
     """
-    grams, counts = records(parcels, "grams"), records(parcels, "counts").to_numpy()
-    keys = group_ids(grams)[0].astype(np.int64) << 32 if n == 1 else grams.to_numpy()
-    order, heads, _ = _group(keys.view(np.uint64))
-    totals, answers = _run_totals(counts[order], heads), np.empty(len(counts), np.int64)
+    (order, heads, _), grams, totals = _merge(parcels, n)
+    n_distinct = np.count_nonzero(totals)
+    if onward is not None:
+        totals = _answered_totals(_hashes(grams, n), *onward)
+        n_distinct = onward.answers["n_distinct"].to_numpy().sum()
+    answers = np.empty(len(order), np.int64)
     answers[order] = np.repeat(totals, _run_lengths(heads))
     return pa.table(
         {
@@ -122,7 +128,7 @@ def total_counts(parcels: pa.Table, n: int) -> pa.Table:
             "n": np.full(parcels.num_rows, n),
             "bucket": parcels["bucket"],
             "totals": as_lists(answers, list_lengths(parcels["counts"])),
-            "n_distinct": np.count_nonzero(totals) * (np.arange(parcels.num_rows) == 0),
+            "n_distinct": n_distinct * (np.arange(parcels.num_rows) == 0),
         }
     )
 
@@ -144,9 +150,7 @@ def corpus_counts(
     whole, own = (np.empty((corpus.order, len(docs)), kind) for kind in (np.int64, np.int32))
     for n in range(1, corpus.order + 1):
         order, heads, hashes = _group_grams(tokens, n)
-        answered = records(answers.filter(pc.equal(answers["n"], n)).sort_by("bucket"), "totals")
-        totals = np.empty(len(hashes), np.int64)
-        totals[np.argsort(buckets_of(hashes, corpus.n_buckets), kind="stable")] = answered
+        totals = _answered_totals(hashes, corpus.hop, answers.filter(pc.equal(answers["n"], n)))
         whole[n - 1][order] = np.repeat(totals, _run_lengths(heads))
         in_document = _run_lengths(heads | run_heads(docs[order]))
         own[n - 1][order] = np.repeat(in_document, in_document)
@@ -160,6 +164,25 @@ def corpus_counts(
         yield piece, counts, _with_contexts(others, lengths, corpus.n_docs - trains, n_others)
 
 
+def _merge(parcels: pa.Table, n: int) -> tuple[Groups, pa.Array, np.ndarray]:
+    """A bucket's records grouped by n-gram, the distinct n-grams and their summed counts."""
+    grams, counts = records(parcels, "grams"), records(parcels, "counts").to_numpy()
+    keys = group_ids(grams)[0].astype(np.int64) << 32 if n == 1 else grams.to_numpy()
+    order, heads, _ = groups = _group(keys.view(np.uint64))
+    return groups, grams.take(order[heads]), _run_totals(counts[order], heads)
+
+
+def _hashes(grams: pa.Array, n: int) -> np.ndarray:
+    return hash_words(*text_bytes(grams)) if n == 1 else grams.to_numpy()
+
+
+def _answered_totals(hashes: np.ndarray, hop: Hop, answers: pa.Table) -> np.ndarray:
+    """The totals in ``answers``, in the order of the ``hashes`` that were sent by ``hop``."""
+    totals, answered = np.empty(len(hashes), np.int64), records(answers.sort_by("bucket"), "totals")
+    totals[np.argsort(hop.partners(hashes), kind="stable")] = answered
+    return totals
+
+
 def _with_contexts(
     counts: np.ndarray, lengths: np.ndarray, n_docs: np.ndarray | int, n_tokens: np.ndarray | int
 ) -> Counts:

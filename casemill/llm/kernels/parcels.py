@@ -1,5 +1,9 @@
 """Grouping tiny records by their shuffle key, so that they share one row of list columns."""
 
+from bisect import bisect_left
+from itertools import count
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,9 +11,40 @@ import pyarrow.compute as pc
 from casemill.llm.kernels.arrays import as_lists, list_lengths, run_heads
 
 
-def buckets_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """The bucket of each 64-bit hash, in the narrowest type, which sorts fastest."""
-    return (hashes.view(np.uint64) % n_buckets).astype(np.min_scalar_type(n_buckets))
+class Hop(NamedTuple):
+    """One shuffle on the way to the bucket where all records with the same hash meet.
+
+    Blocks and buckets are numbered in base ``n_partners``. A record goes to its sender's number,
+    with the digit worth ``stride`` taken from its hash instead.
+    """
+
+    n_partners: int
+    stride: int
+
+    def partners(self, hashes: np.ndarray) -> np.ndarray:
+        """That digit of each 64-bit hash, in the narrowest type, which sorts fastest."""
+        digits = hashes.view(np.uint64) // self.stride % self.n_partners
+        return digits.astype(np.min_scalar_type(self.n_partners))
+
+    def send(self, sender: int, hashes: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
+        """The records as one row for each ``bucket``, with the sender as ``block_id``."""
+        parcels = pack("bucket", self.partners(hashes), block_id=sender, **columns)
+        first = sender - sender // self.stride % self.n_partners * self.stride
+        return parcels.set_column(0, "bucket", [first + parcels["bucket"].to_numpy() * self.stride])
+
+
+class Onward(NamedTuple):
+    """The hop by which a bucket passed its records on, and the answers that it got."""
+
+    hop: Hop
+    answers: pa.Table
+
+
+def plan_hops(n_blocks: int, max_partners: int) -> list[Hop]:
+    """The fewest hops, with the fewest partners, that bring together the records of all blocks."""
+    n_hops = next(n for n in count(1) if max_partners**n >= n_blocks)
+    n_partners = bisect_left(range(max_partners), n_blocks, key=lambda base: base**n_hops)
+    return [Hop(n_partners, n_partners**place) for place in range(n_hops)]
 
 
 def pack(key: str, targets: np.ndarray, **columns: np.ndarray | pa.Array | int) -> pa.Table:

@@ -20,7 +20,7 @@ from casemill.llm.kernels.arrays import (
     sums,
     text_bytes,
 )
-from casemill.llm.kernels.parcels import buckets_of, pack, per_record, records
+from casemill.llm.kernels.parcels import Hop, Onward, pack, per_record, records
 from casemill.llm.kernels.radix import (
     first_digit_runs,
     first_occurrences,
@@ -40,30 +40,34 @@ def pack_texts(docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(block | {"texts": [zstandard.compress(data)]})
 
 
-def count_first_digits(block: pa.Table, width: int, n_buckets: int) -> pa.Table:
+def count_first_digits(block: pa.Table, width: int, hop: Hop) -> pa.Table:
     """For the buckets: each first digit in the block, with the number of its suffixes."""
     runs = first_digit_runs(*_unpack(block), width)
     ids, digits = group_ids(runs.digits)
-    return pack(
-        "bucket",
-        buckets_of(digits.to_numpy(), n_buckets),
-        block_id=block["block_id"][0].as_py(),
-        digits=digits,
-        counts=np.bincount(ids, runs.counts).astype(np.int32),
-    )
+    counts = np.bincount(ids, runs.counts).astype(np.int32)
+    return hop.send(block["block_id"][0].as_py(), digits.to_numpy(), digits=digits, counts=counts)
+
 
+def merge_first_digits(parcels: pa.Table, hop: Hop) -> pa.Table:
+    """For the next buckets: each first digit that this one got, with the sum of its counts."""
+    ids, digits = group_ids(records(parcels, "digits"))
+    counts = np.bincount(ids, records(parcels, "counts").to_numpy()).astype(np.int64)
+    return hop.send(parcels["bucket"][0].as_py(), digits.to_numpy(), digits=digits, counts=counts)
 
-def find_shared_digits(parcels: pa.Table, hot_suffixes: int) -> pa.Table:
-    """For the blocks: their first digits that another block has too, and which of them are hot."""
-    digits = records(parcels, "digits")
-    ids = group_ids(digits)[0]
-    shared = np.flatnonzero(np.bincount(ids)[ids] > 1)
+
+def find_shared_digits(parcels: pa.Table, onward: Onward | None, hot_suffixes: int) -> pa.Table:
+    """For the senders: their first digits that occur elsewhere too, and which of them are hot."""
+    ids, digits = group_ids(records(parcels, "digits"))
+    is_shared = np.bincount(ids) > 1
     is_hot = np.bincount(ids, records(parcels, "counts").to_numpy()) > hot_suffixes
-    blocks = per_record(parcels, "block_id", "digits")[shared]
-    return pack("block_id", blocks, digits=digits.take(shared), is_hot=is_hot[ids[shared]])
+    if onward is not None:
+        is_elsewhere, is_hot_in_all = _look_up(digits, onward.answers)
+        is_shared, is_hot = is_shared | is_elsewhere, is_hot | is_hot_in_all
+    senders, shared = per_record(parcels, "block_id", "digits")[is_shared[ids]], ids[is_shared[ids]]
+    return pack("block_id", senders, digits=digits.take(shared), is_hot=is_hot[shared])
 
 
-def send_tied_suffixes(block: pa.Table, shared: pa.Table, width: int, n_buckets: int) -> pa.Table:
+def send_tied_suffixes(block: pa.Table, shared: pa.Table, width: int, hop: Hop) -> pa.Table:
     """For the buckets: the runs that the first digit leaves tied, each as one segment of text.
 
     Runs that repeat an earlier one of the block are settled, and travel without a segment. The
@@ -73,9 +77,8 @@ def send_tied_suffixes(block: pa.Table, shared: pa.Table, width: int, n_buckets:
     data, lengths = _unpack(block)
     text, block_id = data.tobytes(), block["block_id"][0].as_py()
     runs = first_digit_runs(data, lengths, width)
-    ids, elsewhere = group_ids(runs.digits)[0], records(shared, "digits")
-    is_tied = (np.bincount(ids)[ids] > 1) | runs.periodic | _among(runs.digits, elsewhere)
-    is_hot = _among(runs.digits, elsewhere.filter(records(shared, "is_hot")))
+    ids, (is_elsewhere, is_hot) = group_ids(runs.digits)[0], _look_up(runs.digits, shared)
+    is_tied = (np.bincount(ids)[ids] > 1) | runs.periodic | is_elsewhere
 
     def segments(starts: np.ndarray, counts: np.ndarray) -> pa.Array:
         spans = zip(starts.tolist(), (starts + counts + width - 1).tolist())
@@ -87,10 +90,9 @@ def send_tied_suffixes(block: pa.Table, shared: pa.Table, width: int, n_buckets:
         else:
             content = segments(starts, counts)
         docs = np.searchsorted(bounds_of(lengths), starts, side="right") - 1
-        return pack(
-            "bucket",
-            buckets_of(digits, n_buckets),
-            block_id=block_id,
+        return hop.send(
+            block_id,
+            digits,
             digits=digits,
             doc_ids=records(block, "doc_ids").fill_null(_NO_ID).take(docs),
             starts=starts.astype(np.int32),
@@ -112,16 +114,27 @@ def send_tied_suffixes(block: pa.Table, shared: pa.Table, width: int, n_buckets:
     return pa.concat_tables(sent)
 
 
-def find_later_windows(parcels: pa.Table, width: int) -> pa.Table:
-    """For the blocks: the ranges of suffixes whose window also starts somewhere earlier."""
-    names = ("digits", "doc_ids", "starts", "counts")
-    digits, doc_ids, starts, counts = (records(parcels, name).to_numpy() for name in names)
-    blocks, segments = per_record(parcels, "block_id", "starts"), records(parcels, "segments")
-    is_settled = np.asarray(segments.is_null())
-    order = np.lexsort((starts, blocks, doc_ids))
-    order = order[~is_settled[order]]
+def merge_tied_suffixes(parcels: pa.Table, hop: Hop) -> pa.Table:
+    """For the next buckets: the earliest of equal runs, with their suffixes numbered in order."""
+    runs, names = _earliest_runs(parcels), ("digits", "doc_ids", "starts", "counts", "segments")
+    sent = {name: records(parcels, name).take(runs) for name in names}
+    sent["starts"] = bounds_of(sent["counts"].to_numpy())[:-1].astype(np.int32)
+    return hop.send(parcels["bucket"][0].as_py(), sent["digits"].to_numpy(), **sent)
+
 
-    is_later = later_windows(segments.take(order), digits[order], width)
+def find_later_windows(parcels: pa.Table, onward: Onward | None, width: int) -> pa.Table:
+    """For the senders: the ranges of suffixes whose window also starts somewhere earlier."""
+    names = ("digits", "starts", "counts")
+    digits, starts, counts = (records(parcels, name).to_numpy() for name in names)
+    if onward is None:
+        order = _open_runs(parcels)
+        is_later = later_windows(records(parcels, "segments").take(order), digits[order], width)
+    else:
+        order = _earliest_runs(parcels)
+        is_later = _covered(onward.answers, counts[order].sum(), width=1)
+
+    blocks, is_settled = per_record(parcels, "block_id", "starts"), np.ones(len(starts), bool)
+    is_settled[order] = False
     run, offsets, sizes = _marked_spans(is_later, counts[order])
     places = starts[order[run]] + offsets
     return pack(
@@ -135,12 +148,7 @@ def find_later_windows(parcels: pa.Table, width: int) -> pa.Table:
 def remove_windows(block: pa.Table, later: pa.Table, width: int) -> pa.Table:
     """Each document of the block, with the spans that ``later`` windows cover and the rest."""
     data, lengths = _unpack(block)
-    starts, counts = (records(later, name).to_numpy() for name in ("starts", "counts"))
-    changes = np.zeros(len(data) + 1, np.int32)
-    np.add.at(changes, starts, 1)
-    np.add.at(changes, starts + counts + (width - 1), -1)
-    removed = np.cumsum(changes[:-1], dtype=np.int32) > 0
-
+    removed = _covered(later, len(data), width)
     docs, offsets, sizes = _marked_spans(removed, lengths)
     n_spans = np.bincount(docs, minlength=len(lengths))
     spans = pa.record_batch({"start": offsets, "end": offsets + sizes})
@@ -159,8 +167,33 @@ def _unpack(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8), records(block, "lengths").to_numpy()
 
 
-def _among(values: np.ndarray, wanted: pa.Array) -> np.ndarray:
-    return np.asarray(pc.is_in(values, wanted))
+def _look_up(digits: np.ndarray | pa.Array, shared: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each digit is among the ``shared`` ones, and whether it is among the hot ones."""
+    listed = records(shared, "digits")
+    hot = listed.filter(records(shared, "is_hot"))
+    return np.asarray(pc.is_in(digits, listed)), np.asarray(pc.is_in(digits, hot))
+
+
+def _open_runs(parcels: pa.Table) -> np.ndarray:
+    """Which of a bucket's runs are not settled yet, earliest first."""
+    doc_ids, starts = (records(parcels, name).to_numpy() for name in ("doc_ids", "starts"))
+    order = np.lexsort((starts, per_record(parcels, "block_id", "starts"), doc_ids))
+    return order[np.asarray(records(parcels, "segments").is_valid())[order]]
+
+
+def _earliest_runs(parcels: pa.Table) -> np.ndarray:
+    """The ``_open_runs`` that repeat no earlier one."""
+    order = _open_runs(parcels)
+    return order[first_occurrences(records(parcels, "segments").take(order))]
+
+
+def _covered(later: pa.Table, n_places: int, width: int) -> np.ndarray:
+    """Whether each place lies in a window of ``width`` that starts within the ``later`` ranges."""
+    starts, counts = (records(later, name).to_numpy() for name in ("starts", "counts"))
+    changes = np.zeros(n_places + 1, np.int32)
+    np.add.at(changes, starts, 1)
+    np.add.at(changes, starts + counts + (width - 1), -1)
+    return np.cumsum(changes[:-1], dtype=np.int32) > 0
 
 
 def _join_ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

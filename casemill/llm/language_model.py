@@ -23,7 +23,7 @@ from casemill.llm.kernels.interpolation import (
     held_out_patterns,
     score_block,
 )
-from casemill.llm.kernels.ngrams import Corpus, pack_tokens, send_counts, total_counts
+from casemill.llm.kernels.ngrams import Corpus, merge_counts, pack_tokens, send_counts, total_counts
 
 ORDER = 3
 MAX_ORDER = 5
@@ -68,7 +68,7 @@ def score_documents(
     sizes = blocks.rows.select(F.inline(F.arrays_zip("held_out", "lengths")))
     n_docs, n_tokens = sizes.where(~F.col("held_out")).agg(F.count("*"), F.sum("lengths")).first()
     n_words = totals[-1].agg(F.sum("n_distinct")).first()[0]
-    corpus = Corpus(order, blocks.n_buckets, n_docs, n_tokens or 0, n_words or 0)
+    corpus = Corpus(order, blocks.first_hop, n_docs, n_tokens or 0, n_words or 0)
 
     answers = reduce(DataFrame.unionByName, totals)
     score = partial(score_block, corpus=corpus, weights=_learn_weights(blocks, answers, corpus))
@@ -78,9 +78,10 @@ def score_documents(
 
 def _corpus_totals(blocks: Blocks, n: int) -> DataFrame:
     grams = "array<binary>" if n == 1 else "array<bigint>"
-    schema = f"bucket bigint, block_id bigint, grams {grams}, counts array<int>"
-    counts = blocks.map(partial(send_counts, n=n, n_buckets=blocks.n_buckets), schema)
-    return blocks.answer(counts, partial(total_counts, n=n), _TOTALS)
+    keys = f"bucket bigint, block_id bigint, grams {grams}"
+    sent = blocks.map(partial(send_counts, n=n, hop=blocks.first_hop), f"{keys}, counts array<int>")
+    merge, total = partial(merge_counts, n=n), partial(total_counts, n=n)
+    return blocks.exchange(sent, merge, f"{keys}, counts array<bigint>", total, _TOTALS)
 
 
 def _learn_weights(blocks: Blocks, answers: DataFrame, corpus: Corpus) -> np.ndarray:
@@ -89,9 +90,9 @@ def _learn_weights(blocks: Blocks, answers: DataFrame, corpus: Corpus) -> np.nda
         blocks.map_with(answers, partial(held_out_patterns, corpus=corpus), _PATTERNS)
         .groupBy("context_class", "pattern")
         .agg(F.sum("n_tokens").alias("n_tokens"))
-        .withColumn("bucket", F.col("context_class"))
+        .groupBy("context_class")
     )
-    fitted = blocks.answer(patterns, partial(fit_weights, order=corpus.order), _WEIGHTS)
+    fitted = patterns.applyInArrow(lambda rows: fit_weights(rows, corpus.order), _WEIGHTS)
     weights = even_weights(corpus.order)
     for row in fitted.collect():
         weights[row.context_class] = row.weights

@@ -20,6 +20,8 @@ from casemill.llm.kernels.repeats import (
     count_first_digits,
     find_later_windows,
     find_shared_digits,
+    merge_first_digits,
+    merge_tied_suffixes,
     pack_texts,
     remove_windows,
     send_tied_suffixes,
@@ -31,6 +33,7 @@ HOT_SUFFIXES = 2**20
 
 _BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, texts binary"
 _DIGITS = "bucket bigint, block_id bigint, digits array<bigint>, counts array<int>"
+_MERGED_DIGITS = "bucket bigint, block_id bigint, digits array<bigint>, counts array<bigint>"
 _SHARED = "block_id bigint, digits array<bigint>, is_hot array<boolean>"
 _TIED = """
     bucket bigint, block_id bigint, digits array<bigint>, doc_ids array<bigint>,
@@ -63,10 +66,13 @@ def remove_repeats(
         raise ValueError("A window needs at least one byte")
     texts = docs.select(doc_id(), F.col("text").cast("string"))
     blocks = Blocks(texts, pack_texts, _BLOCKS, block_bytes)
-    layout = {"width": width, "n_buckets": blocks.n_buckets}
+    layout = {"width": width, "hop": blocks.first_hop}
 
     digits = blocks.map(partial(count_first_digits, **layout), _DIGITS)
-    shared = blocks.answer(digits, partial(find_shared_digits, hot_suffixes=hot_suffixes), _SHARED)
+    find_shared = partial(find_shared_digits, hot_suffixes=hot_suffixes)
+    shared = blocks.exchange(digits, merge_first_digits, _MERGED_DIGITS, find_shared, _SHARED)
+
     tied = blocks.map_with(shared, partial(send_tied_suffixes, **layout), _TIED)
-    later = blocks.answer(tied, partial(find_later_windows, width=width), _LATER)
+    find_later = partial(find_later_windows, width=width)
+    later = blocks.exchange(tied, merge_tied_suffixes, _TIED, find_later, _LATER)
     return blocks.map_with(later, partial(remove_windows, width=width), _RESULT)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from casemill.llm import language_model
+from casemill.llm import blocks, language_model
 from casemill.llm.kernels.interpolation import COUNT_CLASSES, even_weights
 from casemill.llm.language_model import score_documents
 from tests.llm.corpora import bag, documents, numbered, odd_rows
@@ -77,8 +77,14 @@ def learned(monkeypatch):
     return found
 
 
-@pytest.mark.parametrize("order, block_bytes", [(3, 4000), (1, 2**22)])
-def test_odd_documents_score_as_by_brute_force(spark, learned, order, block_bytes):
+@pytest.mark.parametrize(
+    "order, block_bytes, max_partners",
+    [(3, 4000, blocks.MAX_PARTNERS), (1, 2**22, blocks.MAX_PARTNERS), (2, 4000, 3)],
+)
+def test_odd_documents_score_as_by_brute_force(
+    spark, learned, monkeypatch, order, block_bytes, max_partners
+):
+    monkeypatch.setattr(blocks, "MAX_PARTNERS", max_partners)
     rows = odd_rows()
     scores = score_documents(documents(spark, rows), F.col("source") == "b", order, block_bytes)
     model = BruteForceModel([text for _, text, source in rows if source != "b"], order)

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from casemill.llm.kernels.parcels import records
+from casemill.llm.kernels.parcels import Hop, records
 from casemill.llm.kernels.repeats import (
     count_first_digits,
     find_shared_digits,
@@ -47,18 +47,31 @@ def test_odd_documents_however_they_are_cut(spark, block_bytes, hot_suffixes):
     assert bag(found, "*") == Counter(by_brute_force(rows, 100))
 
 
-@pytest.mark.parametrize("width, hot_suffixes", [(1, 10**6), (13, 50), (29, 10**6), (100, 300)])
-def test_texts_spliced_from_each_other(spark, width, hot_suffixes):
-    random, texts = Random(width), ["ab" * 80, "a" * 150]
+def spliced_rows(seed):
+    random, texts = Random(seed), ["ab" * 80, "a" * 150]
     for _ in range(80):
         donors = random.sample(texts, 2)
         parts = [text[random.randrange(60) :][: random.randrange(200)] for text in donors]
         texts.append("".join(random.choices("abé", k=random.randrange(40))).join(parts))
-    rows = list(zip(random.sample(range(500), len(texts)), texts, texts))
+    return list(zip(random.sample(range(500), len(texts)), texts, texts))
+
+
+@pytest.mark.parametrize("width, hot_suffixes", [(1, 10**6), (13, 50), (29, 10**6), (100, 300)])
+def test_texts_spliced_from_each_other(spark, width, hot_suffixes):
+    rows = spliced_rows(width)
     found = remove_repeats(documents(spark, rows), width, 1500, hot_suffixes)
     assert bag(found, "*") == Counter(by_brute_force(rows, width))
 
 
+@pytest.mark.parametrize("width, hot_suffixes, max_partners", [(29, 10**6, 8), (100, 300, 3)])
+def test_several_hops_find_the_same_repeats(spark, monkeypatch, width, hot_suffixes, max_partners):
+    monkeypatch.setattr("casemill.llm.blocks.MAX_PARTNERS", max_partners)
+    rows = spliced_rows(width)
+    rows += [rows[5], (None, rows[9][1], None), (900, None, None), (901, prose(1, 300), None)]
+    found = remove_repeats(documents(spark, rows), width, 1000, hot_suffixes)
+    assert bag(found, "*") == Counter(by_brute_force(rows, width))
+
+
 def test_no_documents_and_no_windows(spark):
     assert remove_repeats(numbered(spark)).isEmpty()
     assert bag(remove_repeats(numbered(spark, None)), "*") == {(0, 0, (), b""): 1}
@@ -69,8 +82,9 @@ def sent_by_first_block(texts_of_blocks, hot_suffixes):
     for number, texts in enumerate(texts_of_blocks):
         docs = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
         blocks.append(pa.table(pack_texts(docs)).append_column("block_id", [[number]]))
-    digits = pa.concat_tables(count_first_digits(block, 100, 1) for block in blocks)
-    return send_tied_suffixes(blocks[0], find_shared_digits(digits, hot_suffixes)[:1], 100, 16)
+    digits = pa.concat_tables(count_first_digits(block, 100, Hop(1, 1)) for block in blocks)
+    shared = find_shared_digits(digits, None, hot_suffixes)
+    return send_tied_suffixes(blocks[0], shared[:1], 100, Hop(16, 1))
 
 
 def test_unique_text_is_settled_by_the_first_digit():
