@@ -52,10 +52,20 @@ SENTENCES = {
     "MPL": _granted("mpl|mozilla public license"),
     "EPL": _granted("epl|eclipse public license"),
     "GFDL": _granted("gfdl|free documentation license"),
+    "CDDL": _granted("cddl|common development and distribution license(?: cddl)?"),
+    "EUPL": _granted("eupl|european union public license(?: eupl)?"),
+    "ODBL": _granted("odbl|open database license(?: odbl)?"),
+    "OFL": _granted("ofl|open font license"),
+    "ARTISTIC": _granted(r"artistic(?= license| \d)"),
+    "SSPL": _granted("sspl|server side public license"),
+    "BUSL": _granted("busl|business source license"),
+    "BOOST": _granted(r"boost software license|bsl 1\.0", ""),
+    "ZLIB": _granted("zlib", ""),
     "MIT": _granted("mit", ""),
     "ISC": _granted("isc", ""),
     "BSD2": _granted("bsd 2 clause|2 clause bsd|simplified bsd", ""),
     "BSD3": _granted("bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd", ""),
+    "BSD": _granted(r"(?<!clause |simplified |new |modified |revised )bsd(?! [23] clause)", ""),
     "CC0": _granted("cc0|creative commons zero", ""),
     "CC_BY": _creative_commons(),
     "CC_BY_SA": _creative_commons("sa"),
@@ -69,7 +79,7 @@ SENTENCES = {
     "PUBLIC_DOMAIN": (
         r"(?<!not )\b(?:is|are|placed|released|dedicated) (?:in|into|to) the public domain\b"
     ),
-    "UNLICENSE": r"\bthis is free and unencumbered software\b",
+    "UNLICENSE": _granted("unlicense", "") + r"|\bthis is free and unencumbered software\b",
     "MIT_GRANT": r"\bpermission is hereby granted free of charge to any person obtaining a copy\b",
     "MIT_NOTICE": r"\bthis permission notice (?:\w+ ){0,4}shall be included in all copies\b",
     "ISC_GRANT": r"\bpermission to use copy modify and (?:or )?distribute this software for any",
@@ -79,6 +89,12 @@ SENTENCES = {
     "BSD_BINARY": r"\bredistributions in binary form must reproduce\b",
     "BSD_ADVERT": r"\ball advertising materials mentioning features or use of this software\b",
     "BSD_ENDORSE": r"\bbe used to endorse or promote products derived from this software\b",
+    "BOOST_GRANT": r"\bpermission is hereby granted free of charge to any person or organization\b",
+    "BOOST_NOTICE": r"\bthe copyright notices in the software and this entire statement\b",
+    "ZLIB_GRANT": r"\bpermission is granted to anyone to use this software for any purpose\b",
+    "ZLIB_ORIGIN": r"\bthe origin of this software must not be misrepresented\b",
+    "ZLIB_ALTERED": r"\bmust be plainly marked as such and must not be misrepresented\b",
+    "ZLIB_NOTICE": r"\bthis notice may not be removed or altered from any source distribution\b",
     "NO_WARRANTY": r"\b(?:provided|distributed)\b.{0,80}\bas is\b|\bwithout any warranty\b",
     "NO_LIABILITY": r"\bin no event shall\b.{0,100}\bbe liable\b",
     "SEE_LICENSE": (
@@ -99,6 +115,8 @@ def _gnu(name: str) -> tuple[LicenseRule, ...]:
     )
 
 
+# These sentences may open any licence. The rights that they reserve are those it then grants.
+PREAMBLE = "COPYRIGHT ALL_RIGHTS"
 _BSD = "ALL_RIGHTS? BSD_GRANT BSD_SOURCE BSD_BINARY"
 
 # In order of precedence: a rule uses up its sentences, so longer licences precede those they hold.
@@ -110,6 +128,8 @@ RULES = (
     LicenseRule("MIT-0", "permissive", "MIT_GRANT NO_WARRANTY"),
     LicenseRule("ISC", "permissive", "ALL_RIGHTS? ISC_GRANT ISC_NOTICE"),
     LicenseRule("0BSD", "permissive", "ISC_GRANT NO_WARRANTY"),
+    LicenseRule("BSL-1.0", "permissive", "BOOST_GRANT BOOST_NOTICE"),
+    LicenseRule("Zlib", "permissive", "ZLIB_GRANT ZLIB_ORIGIN ZLIB_ALTERED ZLIB_NOTICE"),
     LicenseRule("Unlicense", "public-domain", "UNLICENSE PUBLIC_DOMAIN?"),
     *_gnu("AGPL"),
     *_gnu("LGPL"),
@@ -117,13 +137,21 @@ RULES = (
     *_gnu("GFDL"),
     *_versioned("MPL", "copyleft", "MPL"),
     *_versioned("EPL", "copyleft", "EPL"),
-    *_versioned("Apache", "permissive", "COPYRIGHT ALL_RIGHTS APACHE"),
+    *_versioned("CDDL", "copyleft", "CDDL"),
+    *_versioned("EUPL", "copyleft", "EUPL"),
+    *_versioned("ODbL", "copyleft", "ODBL"),
+    *_versioned("OFL", "copyleft", "OFL"),
+    *_versioned("Artistic", "copyleft", "ARTISTIC"),
+    *_versioned("SSPL", "restricted", "SSPL"),
+    *_versioned("BUSL", "restricted", "BUSL"),
     *_versioned("Apache", "permissive", "APACHE"),
-    LicenseRule("MIT", "permissive", "COPYRIGHT ALL_RIGHTS MIT"),
+    LicenseRule("BSL-1.0", "permissive", "BOOST"),
+    LicenseRule("Zlib", "permissive", "ZLIB"),
     LicenseRule("MIT", "permissive", "MIT"),
     LicenseRule("ISC", "permissive", "ISC"),
     LicenseRule("BSD-2-Clause", "permissive", "BSD2"),
     LicenseRule("BSD-3-Clause", "permissive", "BSD3"),
+    LicenseRule("BSD", "permissive", "BSD"),
     *_versioned("CC-BY", "permissive", "CC_BY"),
     *_versioned("CC-BY-SA", "copyleft", "CC_BY_SA"),
     *_versioned("CC-BY-ND", "restricted", "CC_BY_ND"),
@@ -146,6 +174,7 @@ CUES = (
     "later",
     "liable",
     "licen",
+    "misrepresented",
     "permission",
     "provided",
     "reserved",

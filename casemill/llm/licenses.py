@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from casemill.functions.nested import with_value
 from casemill.llm.documents import doc_id
-from casemill.llm.license_rules import CUES, LEGAL_WORDING, RULES, SENTENCES, TERMS, LicenseRule
+from casemill.llm.license_rules import (
+    CUES,
+    LEGAL_WORDING,
+    PREAMBLE,
+    RULES,
+    SENTENCES,
+    TERMS,
+    LicenseRule,
+)
 from casemill.runtime import evaluate_once
 
 UNKNOWN = "UNKNOWN"
@@ -102,5 +110,5 @@ def _apply_rules(sentence_ids: Column, rules: Sequence[LicenseRule]) -> Column:
             for step in rule.sentences.replace("#", r"([\d.]+)").split()
         )
         matched = f"{rule.license.replace('#', '$1')}={rule.terms} "
-        sequence = F.regexp_replace(sequence, "(?<= )" + "".join(steps), matched)
+        sequence = F.regexp_replace(sequence, f"(?<= )(?:{PREAMBLE} )*" + "".join(steps), matched)
     return sequence

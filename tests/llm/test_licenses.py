@@ -22,6 +22,14 @@ AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GNU = """This program is free software; you can redistribute it and/or modify it under the terms of
 the GNU {}General Public License as published by the Free Software Foundation; either version {} of
 the License, or (at your option) any later version."""
+ZLIB = """Permission is granted to anyone to use this software for any purpose, subject to these:
+1. The origin of this software must not be misrepresented.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented.
+"""
+ZLIB_NOTICE = "3. This notice may not be removed or altered from any source distribution."
+BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a
+copy. The copyright notices in the Software and this entire statement must be included."""
+RESERVED = "Copyright 2009 The Example Authors. All rights reserved.\n"
 
 NOTICES = {
     BSD: (("BSD-2-Clause",), "permissive"),
@@ -49,6 +57,25 @@ NOTICES = {
         ("CC0-1.0", "CC-BY-NC-ND-2.0"),
         "restricted",
     ),
+    ZLIB + ZLIB_NOTICE: (("Zlib",), "permissive"),
+    ZLIB: ((), "unknown"),
+    BOOST: (("BSL-1.0",), "permissive"),
+    "Distributed under the Boost Software License, Version 1.0.": (("BSL-1.0",), "permissive"),
+    "SPDX-License-Identifier: CDDL-1.1": (("CDDL-1.1",), "copyleft"),
+    "Licensed under the European Union Public Licence (EUPL) v1.2.": (("EUPL-1.2",), "copyleft"),
+    "This data is made available under the Open Database License.": (("ODbL",), "copyleft"),
+    "It is licensed under the SIL Open Font License, Version 1.1.": (("OFL-1.1",), "copyleft"),
+    "Released under the Artistic License 2.0.": (("Artistic-2.0",), "copyleft"),
+    "Released under the artistic direction of a friend.": ((), "none"),
+    "Licensed under the Server Side Public License, version 1.": (("SSPL-1.0",), "restricted"),
+    "Its use is governed by the Business Source License 1.1.": (("BUSL-1.1",), "restricted"),
+    "Released under the Unlicense.": (("Unlicense",), "public-domain"),
+    RESERVED + "Its use is governed by a BSD-style license.": (("BSD",), "permissive"),
+    RESERVED * 2 + GNU.format("", "3"): (("GPL-3.0-or-later",), "copyleft"),
+    f"Code licensed under the new BSD license. Images: {RESERVED}": (
+        ("BSD-3-Clause", "LicenseRef-All-Rights-Reserved"),
+        "proprietary",
+    ),
     "All rights reserved.": (("LicenseRef-All-Rights-Reserved",), "proprietary"),
     "This text is in the public domain.": (("LicenseRef-Public-Domain",), "public-domain"),
     "This file is not licensed under the MIT License.": ((), "unknown"),
