@@ -6,10 +6,13 @@ column that they came with, whatever its name. Texts of any length are processed
 that gets no rows returns none.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.llm import decontamination, jobs, mixing, quality, simhash
 from casemill.runtime import written
+from casemill.sources.outputs import OutputFolder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +64,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the table ``documents``, handing Parquet from one to the next.
 
-    The shards go below ``out_dir``, or else below a new folder in the cluster's shared folder.
+    With an ``out_dir``, the shards and what each stage kept are saved there, and a stopped run goes
+    on after its last finished stage unless the input files have changed. Without one, the stages
+    hand over scratch tables, and the shards go to a new folder in the cluster's shared folder.
     """
+    out = OutputFolder(spark, out_dir, "token_corpus").built_from(sf_dir, "documents", "benchmark")
     docs = jobs.read_documents(spark, sf_dir)
     *selecting, (_, write) = STAGES
-    for _, stage in selecting:
-        docs = written(stage(spark, docs, sf_dir))
-    return write(spark, docs, sf_dir, out_dir)
+    for name, stage in selecting:
+        select = partial(stage, spark, docs, sf_dir)
+        docs = out.stage(name, select) if out_dir else written(select())
+    return write(spark, docs, sf_dir, out.path)

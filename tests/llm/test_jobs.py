@@ -174,3 +174,30 @@ def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"))
     assert result.isEmpty() and result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
     assert list(tmp_path.glob("out/tokens/*/catalogue/_SUCCESS"))
+
+
+def test_a_stopped_pipeline_repeats_only_what_it_must(spark, tmp_path, monkeypatch, stop_at):
+    ran = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, data_dir):
+            ran.append(doc_id)
+            return docs.where(f"doc_id != {doc_id}")
+
+        return f"without_{doc_id}", stage
+
+    def deliver_ids(*ids):
+        deliver(tmp_path, documents=pa.table({"doc_id": ids, "text": ["a text"] * len(ids)}))
+
+    def run():
+        return sorted(bag(corpus_pipeline.run(spark, data_dir, str(tmp_path / "out")), "doc_id"))
+
+    stages = [dropping(1), dropping(2), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    data_dir = deliver(tmp_path, benchmark=pa.table({"item_id": [1], "text": ["item"]}))
+    deliver_ids(1, 2, 3)
+    with stop_at("without_2"):
+        run()
+    assert (run(), ran) == ([(3,)], [1, 2, 2])
+    deliver_ids(4)
+    assert (run(), ran) == ([(3,), (4,)], [1, 2, 2, 1, 2])
