@@ -93,6 +93,29 @@ def test_all_passes_are_textbook_variational_em_with_the_models_alpha(spark):
         assert not np.allclose(weights, fit_plainly(bags, spec, PASSES, None, number), rtol=0.2)
 
 
+def test_all_waves_and_passes_share_one_layout_of_the_texts(spark, corpus, bags, monkeypatch):
+    for name, limit in {"BLOCK_ENTRIES": 40, "TASK_TOPICS": 12, "PASSES_PER_CHECKPOINT": 3}.items():
+        monkeypatch.setattr(training, name, limit)
+    n_read, waves = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    def save(fitted):
+        waves.append(fitted.toArrow())
+        # This marks a shuffle that the planner had to add.
+        assert "ENSURE_REQUIREMENTS" not in fitted._jdf.queryExecution().executedPlan().toString()
+
+    watched = corpus._replace(bags=corpus.bags.mapInArrow(counted, corpus.bags.schema))
+    training.fit_in_waves(watched, SPECS, 1, save)
+    assert (len(waves), n_read.value) == (2, len(bags))
+    for spec in SPECS:
+        weights = fitted_matrix(pa.concat_tables(waves), spec)
+        np.testing.assert_allclose(weights, fit_plainly(bags, spec, 1), rtol=0.01)
+
+
 def test_collections_that_are_fitted_together_get_the_models_they_would_alone(spark, corpus, bags):
     others = [Counter(term % 7 for term in list(bag)[:5]) for bag in bags]
     shifted = [{len(VOCABULARY) + term: count for term, count in bag.items()} for bag in others]
