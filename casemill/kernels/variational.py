@@ -8,12 +8,14 @@ import numpy as np
 # Entries that are worked on together, chosen so that their topic weights stay in the CPU cache.
 CHUNK_ENTRIES = 32768
 # With fewer topics than this, matrix products run faster along the terms than along the topics.
-FEW_TOPICS = 16
+FEW_TOPICS = 32
 # A text has converged when a step moves its topics' masses by less than this many occurrences on
 # average or, in a very long text, by no more than the share that is single-precision noise.
 TOLERANCE = 1e-3
 ROUNDING = 2e-6
-# Steps only ever raise a text's bound, so this is reached only if rounding makes them go round.
+# Steps only ever raise a text's bound. So one that gets no further in a lap of steps than in the
+# last of them has converged too, and only rounding sends it round. The limit is a last resort.
+LAP_STEPS = 12
 MAX_STEPS = 10_000
 
 
@@ -122,12 +124,16 @@ def settled_pulls(weights: np.ndarray, counts: np.ndarray, alpha: np.ndarray) ->
 
     A text's result is fixed at its own last step, so it does not depend on the texts beside it.
     """
-    masses = np.ones((len(weights), 1, len(alpha)), weights.dtype)
+    masses = lap_start = np.ones((len(weights), 1, len(alpha)), weights.dtype)
     settled, texts = np.empty_like(masses), np.arange(len(weights))
     limits = np.maximum(TOLERANCE * len(alpha), ROUNDING * counts.sum(axis=(1, 2)))
-    for _ in range(MAX_STEPS):
+    for step in range(1, MAX_STEPS + 1):
         before, masses = masses, _step(weights, counts, alpha, masses)
-        done = np.abs(masses - before).sum(axis=(1, 2)) < limits
+        moves = np.abs(masses - before).sum(axis=(1, 2))
+        done = moves < limits
+        if step % LAP_STEPS == 0:
+            done |= (limits > 0) & (np.abs(masses - lap_start).sum(axis=(1, 2)) <= moves)
+            lap_start = masses
         if not done.any():
             continue
         settled[texts[done]], limits[done] = masses[done], 0
@@ -136,8 +142,8 @@ def settled_pulls(weights: np.ndarray, counts: np.ndarray, alpha: np.ndarray) ->
             break
         # Finished texts are carried along until dropping them is worth copying the others.
         if len(moving) <= 0.75 * len(texts):
-            chunk = (weights, counts, masses, limits, texts)
-            weights, counts, masses, limits, texts = (part[moving] for part in chunk)
+            chunk = (weights, counts, masses, lap_start, limits, texts)
+            weights, counts, masses, lap_start, limits, texts = (part[moving] for part in chunk)
     settled[texts[limits > 0]] = masses[limits > 0]
     return exp_digamma(settled[:, 0])
 

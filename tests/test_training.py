@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from casemill.kernels import variational
 from casemill.kernels.training import Wave, random_topics
 from casemill.kernels.variational import exp_digamma
 from casemill.operators import training
@@ -66,6 +67,18 @@ def test_exp_digamma_is_as_precise_as_it_says():
     np.testing.assert_allclose(exp_digamma(np.float32(x)), exact, rtol=1e-3)
 
 
+def test_a_long_text_stops_when_rounding_only_sends_it_round(monkeypatch):
+    # Long texts on one topic add up nearly equal numbers, whose rounding errors do not cancel.
+    random, steps, step = np.random.default_rng(0), [], variational._step
+    weights = np.float32(random.uniform(1e-7, 1e-6, (40, 2000, 20)))
+    weights[:, :, 0] = 1e-3
+    counts = np.float32(random.integers(1, 9, (40, 1, 1)) + (random.random((40, 1, 2000)) < 0.1))
+    monkeypatch.setattr(variational, "_step", lambda *state: steps.append(1) or step(*state))
+    pulls = variational.settled_pulls(weights, counts, np.full(20, 0.01, np.float32))
+    np.testing.assert_allclose(pulls[:, 0], counts.sum(axis=(1, 2)), rtol=1e-3)
+    assert len(steps) < 200
+
+
 @pytest.mark.parametrize(
     "limits",
     [
