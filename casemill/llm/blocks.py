@@ -12,12 +12,11 @@ follows the size of a block and not that of the corpus.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from threading import Lock
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from casemill.llm.kernels.arrays import bounds_of, rebatch
@@ -77,6 +76,13 @@ class Blocks:
         both = self._deal(self.rows, "block_id").cogroup(self._deal(answers, "block_id"))
         return both.applyInArrow(lambda block, rows: step(block, rows), schema)
 
+    def per_bucket(
+        self, rows: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """What ``step`` makes of the ``rows`` of each ``bucket``, which must be bounded."""
+        buckets = self._deal(rows, "bucket")
+        return _saved_without_shuffles(buckets.applyInArrow(lambda bucket: step(bucket), schema))
+
     def exchange(
         self,
         parcels: DataFrame,
@@ -89,9 +95,6 @@ class Blocks:
 
         A bucket before the last hop first passes on what ``merge`` makes of them, and its
         ``answer`` also gets what came back.
-
-        Answers are much smaller than what was sent. So they are saved in the shared folder, and the
-        shuffle files behind them are released at once instead of at some later garbage collection.
         """
 
         def answers_to(sent: DataFrame, hops: list[Hop]) -> DataFrame:
@@ -104,9 +107,7 @@ class Blocks:
             both = self._deal(sent, "bucket").cogroup(returned)
             return both.applyInArrow(lambda rows, back: answer(rows, Onward(hop, back)), schema)
 
-        answers = answers_to(parcels, self._later_hops)
-        with _releasing_shuffles(self._spark):
-            return written(answers)
+        return _saved_without_shuffles(answers_to(parcels, self._later_hops))
 
     def _deal(self, rows: DataFrame, number: str) -> GroupedData:
         n_tasks = min(self._n_buckets, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
@@ -114,13 +115,16 @@ class Blocks:
         return numbered.repartitionById(n_tasks, "turn").groupBy("turn")
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each finished action, and then restore the setting."""
+def _saved_without_shuffles(answers: DataFrame) -> DataFrame:
+    """Save answers, which are much smaller than what was sent, in the shared folder.
+
+    The shuffle files behind them are released at once instead of at some later garbage collection.
+    """
+    settings = answers.sparkSession.conf
     with _CHANGING_SETTING:
-        before = spark.conf.get(_RELEASE_SHUFFLES)
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        before = settings.get(_RELEASE_SHUFFLES)
+        settings.set(_RELEASE_SHUFFLES, "true")
         try:
-            yield
+            return written(answers)
         finally:
-            spark.conf.set(_RELEASE_SHUFFLES, before)
+            settings.set(_RELEASE_SHUFFLES, before)

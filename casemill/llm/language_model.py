@@ -90,9 +90,9 @@ def _learn_weights(blocks: Blocks, answers: DataFrame, corpus: Corpus) -> np.nda
         blocks.map_with(answers, partial(held_out_patterns, corpus=corpus), _PATTERNS)
         .groupBy("context_class", "pattern")
         .agg(F.sum("n_tokens").alias("n_tokens"))
-        .groupBy("context_class")
+        .withColumn("bucket", F.col("context_class"))
     )
-    fitted = patterns.applyInArrow(lambda rows: fit_weights(rows, corpus.order), _WEIGHTS)
+    fitted = blocks.per_bucket(patterns, partial(fit_weights, order=corpus.order), _WEIGHTS)
     weights = even_weights(corpus.order)
     for row in fitted.collect():
         weights[row.context_class] = row.weights
