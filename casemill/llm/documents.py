@@ -16,6 +16,9 @@ from casemill.llm.kernels.arrays import pieces, text_bytes
 
 # The text that a kernel sees at once. Its working arrays then stay near the processor's cache.
 PIECE_BYTES = 2**20
+# Keys have this type from the start, as they do when read from Parquet. Otherwise a join with saved
+# keys would cast them, and shuffle rows again that already lie by key.
+_KEY_TYPE = "struct<doc_id bigint, content bigint>"
 
 
 def doc_id() -> Column:
@@ -26,7 +29,7 @@ def doc_id() -> Column:
 def doc_key(*more: str) -> Column:
     """A join key that is never null: the id, and a hash of the text and ``more`` columns."""
     content = F.xxhash64(*(F.xxhash64(name) for name in ("text", *more)))
-    return F.struct(doc_id(), content.alias("content")).alias("doc_key")
+    return F.struct(doc_id(), content.alias("content")).cast(_KEY_TYPE).alias("doc_key")
 
 
 def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:

@@ -47,18 +47,8 @@ def near_duplicate_groups(
     by the hash of the text, and repeats of that row are all marked. Texts without words form one
     group. Texts of any length count whole.
     """
-    hashed = written(docs.select(doc_key(), simhash(shingle_words).alias("fingerprint")))
-    rank = F.struct(F.col("doc_key.doc_id").isNull().alias("no_id"), "doc_key")
-    # Equal fingerprints enter the search once, however many documents have them.
-    distinct = written(hashed.groupBy("fingerprint").agg(F.min(rank).alias("first")))
-
-    components = connected_components(close_links(distinct, max_distance))
-    members = written(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
-    firsts = members.groupBy("component").agg(F.min("first").alias("first_linked"))
-    linked = members.join(firsts, "component").select("fingerprint", "first_linked")
-
-    leader = F.coalesce("first_linked", "first")["doc_key"].alias("leader")
-    leaders = written(distinct.join(linked, "fingerprint", "left").select("fingerprint", leader))
+    hashed = written(_fingerprints(docs, shingle_words))
+    leaders = written(_leaders(hashed, max_distance).select("fingerprint", "leader"))
     return hashed.join(leaders, "fingerprint").select(
         "doc_key",
         "doc_key.doc_id",
@@ -72,12 +62,12 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, its first, with all columns."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where("is_first").select("doc_key").distinct()
+    leaders = _leaders(_fingerprints(docs, shingle_words), max_distance)
+    firsts = leaders.where(F.col("leader") == F.col("doc_key")).select("doc_key")
     # Rows that agree in id and text may differ elsewhere; a hash of the rest picks one.
     rest = F.xxhash64(F.col("row").dropFields("text").cast("string"))
     once = top_per_group(keyed_rows(docs), ["doc_key"], [rest], 1, "repeat")
-    return once.join(firsts, "doc_key", "left_semi").select("row.*")
+    return once.join(firsts, "doc_key").select("row.*")
 
 
 def close_links(
@@ -116,6 +106,26 @@ def close_links(
     return bundles.applyInArrow(lambda rows: link_subtries(rows, max_distance), "a long, b long")
 
 
+def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return docs.select(doc_key(), simhash(shingle_words).alias("fingerprint"))
+
+
+def _leaders(hashed: DataFrame, max_distance: int) -> DataFrame:
+    """Per ``fingerprint``, its first ``doc_key`` and the ``leader``, the first of its group."""
+    rank = F.struct(F.col("doc_key.doc_id").isNull().alias("no_id"), "doc_key")
+    # Equal fingerprints enter the search once, however many documents have them.
+    distinct = written(hashed.groupBy("fingerprint").agg(F.min(rank).alias("first")))
+
+    components = connected_components(close_links(distinct, max_distance))
+    members = written(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
+    firsts = members.groupBy("component").agg(F.min("first").alias("first_linked"))
+    linked = members.join(firsts, "component").select("fingerprint", "first_linked")
+
+    leader = F.coalesce("first_linked", "first")["doc_key"].alias("leader")
+    grouped = distinct.join(linked, "fingerprint", "left")
+    return grouped.select("fingerprint", "first.doc_key", leader)
+
+
 def _first_sets(n_sets: int) -> Column:
     """The 64 bits dealt in turn to ``n_sets`` masks."""
     masks = (sum(1 << bit for bit in range(turn, 64, n_sets)) for turn in range(n_sets))

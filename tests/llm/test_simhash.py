@@ -98,5 +98,13 @@ def test_odd_documents_are_grouped_and_one_of_each_stays(spark, either_size):
     assert bag(kept, "doc_id", "text", "source") == Counter(firsts)
 
 
+def test_ranking_and_joining_share_one_shuffle_of_the_texts(spark, as_if_large):
+    kept = drop_near_duplicates(numbered(spark, prose(1, 60), prose(1, 60), prose(2, 60)))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # One carries the texts, and the other the keys of those that stay.
+    assert sum("doc_key" in line or "doc_id" in line for line in shuffles) == 2
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(numbered(spark)).isEmpty()
