@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 from casemill.llm.kernels.arrays import bounds_of, group_ids, pieces, ranges, sums, text_bytes
 from casemill.llm.kernels.words import is_one_of, split_words
 
-CACHED_WORDS = 2**21
+# The cache keeps the words that came first, which are mostly the common ones.
+CACHED_WORDS = 2**19
 _BYTES_AT_ONCE = 2**17
 _LETTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 _STOPS = b".,;:!?"
@@ -35,7 +36,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._spelling = _letter_spelling(self._tokenizer)
-        self._forget()
+        self._words, (self._ids, self._lengths) = pa.array([], pa.string()), _flatten([])
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = pa.array([_PROBE, *(f"a{token}. {token} {token.upper()}" for token in added)])
         self.by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
@@ -73,8 +74,8 @@ class Encoder:
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """The place of each distinct word in the cache, to which new ones are added."""
-        if len(self._words) > CACHED_WORDS:
-            self._forget()
+        self._words, self._lengths = self._words[:CACHED_WORDS], self._lengths[:CACHED_WORDS]
+        self._ids = self._ids[: self._lengths.sum()]
         entries = np.full(len(words) + 1, -1)
         asked = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
         entries[asked] = np.arange(len(asked))
@@ -89,10 +90,6 @@ class Encoder:
             self._ids, self._lengths = np.append(self._ids, ids), np.append(self._lengths, lengths)
         return entries[:-1]
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._lengths = _flatten([])
-
 
 def _letter_spelling(tokenizer: Tokenizer) -> dict[int, str]:
     """How each letter reaches the tokenizer's model, if it stays in one piece."""

@@ -66,6 +66,8 @@ def write_shards(
         for batch in rebatch(batches, "text", shard_bytes):
             encoder = encoder or Encoder(definition.value)
             ids, lengths = encoder.encode(batch["text"])
+            # Arrow would keep its free memory, which NumPy cannot use for the grammar.
+            pa.default_memory_pool().release_unused()
             ids = np.insert(ids, bounds_of(lengths)[1:], end_id)
             place = (batch["part"][0].as_py(), before)
             content = build_shard(batch["doc_id"], ids, lengths + 1, place)
