@@ -1,10 +1,11 @@
 """Each training-data operator applied to a whole input table, with a report row per document.
 
-The tables are ``documents`` (``doc_id, text, source``), ``benchmark`` (``item_id, text``) and
-``pages`` (``page_id, url, html``). Long outputs, such as texts and ids, are reported by a digest.
+The tables are ``documents`` (``doc_id, text, source``), ``benchmark`` (``item_id, text``),
+``pages`` (``page_id, url, html``) and ``embeddings`` (``vec_id, embedding``). Long outputs, such as
+texts and ids, are reported by a digest.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.llm import (
@@ -13,21 +14,35 @@ from casemill.llm import (
     licenses,
     mixing,
     quality,
+    ranked_search,
     repeats,
     simhash,
     token_counts,
     token_shards,
+    url_filter,
     warc,
+    whitening,
 )
+from casemill.llm.url_filter import ALLOW, BLOCK, UrlRule
 from casemill.plans import job
 from casemill.runtime import spread, written
-from casemill.sources.inputs import read_checked, read_spread
+from casemill.sources.inputs import find_table, read_checked, read_spread
 from casemill.sources.outputs import OutputFolder
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 # A document is held out if the CRC-32 of its id, as text, leaves this remainder.
 FOLDS = 7
 HELD_OUT_FOLD = 2
+# Embeddings are whitened in fixed point: steps of 1/1024, shifted to be positive.
+FIXED_POINT_SCALE = 1024
+FIXED_POINT_OFFSET = 100_000
+URL_RULES = (
+    UrlRule(ALLOW, "com", "/"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +56,13 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_checked(spark, data_dir, "benchmark", "text string")
 
 
+def read_url_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``url_rules``, or else ``URL_RULES``."""
+    if not find_table(spark, data_dir, "url_rules"):
+        return url_filter.rule_table(spark, URL_RULES)
+    return read_checked(spark, data_dir, "url_rules", "verdict string, host string, path string")
+
+
 @job
 def benchmark_overlap(
     spark: SparkSession, data_dir: str, window: int = decontamination.WINDOW_WORDS
@@ -190,6 +212,55 @@ def token_output(
     return export_tokens(read_documents(spark, data_dir), out_dir, tokenizer_file, end_id)
 
 
+@job
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, n_components: int = whitening.COMPONENTS
+) -> DataFrame:
+    """Whiten the embeddings, with a row for each sound vector and leading component.
+
+    ``deviation`` is n² times the vector's squared distance from the mean: exact, or null beyond 64
+    bits. ``identity_error`` is measured on the whitened vectors themselves.
+    """
+    table = spread(read_checked(spark, data_dir, "embeddings", "vec_id bigint"), "vec_id")
+    vectors = written(table.select("vec_id", F.transform("embedding", _fixed_point).alias("x")))
+    model = whitening.fit_whitening(vectors, F.col("x"), n_components)
+
+    x, n = F.col("x"), F.lit(model.n).cast("bigint")
+    deviation = _deviation(x, n, F.lit(model.sums).try_cast("array<bigint>")).alias("deviation")
+    sound = vectors.where(model.accepts(x))
+    whitened = written(sound.select("vec_id", deviation, model.whiten(x).alias("white")))
+    return whitened.select("*", F.posexplode("white").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained)[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(whitened, F.col("white"))).alias("identity_error"),
+    )
+
+
+@job
+def benchmark_search(
+    spark: SparkSession, data_dir: str, top: int = ranked_search.TOP_DOCUMENTS
+) -> DataFrame:
+    """Rank the documents for each benchmark item by BM25, to find even reworded leaks."""
+    docs, items = read_documents(spark, data_dir), read_benchmark(spark, data_dir)
+    return ranked_search.search_documents(docs, items, top)
+
+
+@job
+def url_verdicts(
+    spark: SparkSession, data_dir: str, min_distrust: float = url_filter.MIN_DISTRUST
+) -> DataFrame:
+    """Allow or block each page by its address, or else by its host's place in the link graph.
+
+    The rules are the table ``url_rules`` (``verdict, host, path``) if there is one.
+    """
+    pages = read_spread(spark, data_dir, "pages")
+    return url_filter.judge_urls(pages, read_url_rules(spark, data_dir), min_distrust)
+
+
 def export_tokens(
     docs: DataFrame,
     out_dir: str | None = None,
@@ -204,3 +275,17 @@ def export_tokens(
     )
     decoded = token_shards.read_documents(docs.sparkSession, path)
     return decoded.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _fixed_point(entry: Column) -> Column:
+    """Null if the entry is not finite, or too large for doubles to count its steps."""
+    steps = entry.cast("double") * FIXED_POINT_SCALE
+    return F.when(F.abs(steps) < 2.0**53, F.floor(steps) + FIXED_POINT_OFFSET)
+
+
+def _deviation(vector: Column, n: Column, sums: Column) -> Column:
+    def add_square(total: Column, gap: Column) -> Column:
+        return F.try_add(total, F.try_multiply(gap, gap))
+
+    gaps = F.zip_with(vector, sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    return F.aggregate(gaps, F.lit(0).cast("bigint"), add_square)

@@ -14,16 +14,17 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from casemill import cli
-from casemill.llm import jobs
+from casemill.llm import jobs, jobs_sql
 from casemill.llm.token_shards import TOKENIZER_FILE
 from casemill.llm.vocabularies import read_vocabulary
 from casemill.runtime import in_parallel, written
-from tests.llm import test_decontamination, test_repeats
+from tests.llm import test_decontamination, test_repeats, test_whitening
 from tests.llm.corpora import bag, documents, numbered, odd_rows, prose
 from tests.llm.test_language_model import BruteForceModel
 from tests.llm.test_quality import base_measures
 from tests.llm.test_simhash import all_close_pairs, fingerprint, groups
-from tests.support import deliver, tuples
+from tests.llm.test_url_filter import by_rules
+from tests.support import assert_same_rows, deliver, run_sql, tuples
 
 JOBS = cli.find_jobs([jobs])
 
@@ -130,6 +131,23 @@ def test_token_output(results, sample):
     assert tuples(results["token_output"]) == list(expected)
 
 
+def test_whitened_embeddings(results, sample_dir):
+    rows = tuples(pq.read_table(f"{sample_dir}/embeddings.parquet"))
+    expected = test_whitening.by_brute_force(rows)
+    test_whitening.assert_whitened(results["whitened_embeddings"], expected)
+
+
+def test_benchmark_search(results, sample_dir):
+    expected = run_sql(jobs_sql.BEST_DOCUMENTS_PER_ITEM, sample_dir)
+    assert_same_rows(results["benchmark_search"], expected)
+
+
+def test_url_verdicts(results, sample_dir):
+    pages = tuples(pq.read_table(f"{sample_dir}/pages.parquet"))
+    found = [(*row[:4], row[3] and row[4]) for row in tuples(results["url_verdicts"])]
+    assert found == [(page_id, *by_rules(url)) for page_id, url, _ in pages]
+
+
 def test_results_survive_the_loss_of_all_shuffle_files(spark, tmp_path):
     documents(spark, odd_rows()).write.parquet(str(tmp_path / "documents.parquet"))
     data_dir = deliver(tmp_path, benchmark=pa.table({"item_id": [1], "text": [prose(3, 12)]}))
@@ -145,7 +163,7 @@ def test_results_survive_the_loss_of_all_shuffle_files(spark, tmp_path):
 
 def test_the_command_line_offers_every_job():
     options = cli.build_parser(JOBS).parse_args("source_mix --data-dir in --weights 3 1".split())
-    assert (len(JOBS), options.weights) == (10, [3.0, 1.0])
+    assert (len(JOBS), options.weights) == (13, [3.0, 1.0])
 
 
 def test_each_stage_of_the_pipeline_takes_effect_on_odd_documents(spark, tmp_path):
