@@ -1,6 +1,6 @@
 """Telling what a new batch of bodies and hits changes in a corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.nested import column_named
@@ -28,13 +28,21 @@ def mark_new_cells(known: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def row_digests(rows: DataFrame) -> DataFrame:
+    """``case_id`` and a ``digest`` of the whole row."""
+    return rows.select("case_id", _digest(rows).alias("digest"))
+
+
 def with_change_kind(rows: DataFrame, before: DataFrame) -> DataFrame:
-    """Mark each case as ``inserted``, ``updated`` or ``unchanged``. Only digests are compared."""
-    digest = F.sha2(F.to_json(F.struct(*map(column_named, rows.columns))), 256)
+    """Mark each case as ``inserted``, ``updated`` or ``unchanged`` since some ``row_digests``."""
     kind = (
         F.when(F.col("old_digest").isNull(), "inserted")
-        .when(F.col("old_digest") == digest, "unchanged")
+        .when(F.col("old_digest") == _digest(rows), "unchanged")
         .otherwise("updated")
     )
-    compared = rows.join(before.select("case_id", digest.alias("old_digest")), "case_id", "left")
+    compared = rows.join(before.withColumnRenamed("digest", "old_digest"), "case_id", "left")
     return compared.withColumn("change_kind", kind).drop("old_digest")
+
+
+def _digest(rows: DataFrame) -> Column:
+    return F.sha2(F.to_json(F.struct(*map(column_named, rows.columns))), 256)

@@ -5,13 +5,14 @@ large is joined by shuffle, where adaptive execution splits hot keys.
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from casemill.runtime import checkpoint
+from casemill.runtime import checkpoint, setting
 
 BROADCAST_BYTES_SETTING = "spark.casemill.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -21,6 +22,11 @@ ROW_BYTES = 128
 _ROW_OVERHEAD = 32
 _SLOT_BYTES = 8
 
+# Up to this many keys are handed to Parquet, in lists that it tests key by key.
+MAX_PUSHED_KEYS = 8192
+_LIST_KEYS = 128
+_LIST_KEYS_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+
 
 def broadcast_budget(spark: SparkSession) -> int:
     """The most bytes that one broadcast may hold."""
@@ -57,16 +63,34 @@ def lookup_join(
 
 
 def rows_with_keys(scan: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a file scan that have one of the ``keys``, without reading all wide columns.
+    """The rows of a Parquet scan that have one of the ``keys``, a table of one string column.
 
-    The key columns alone show which files hold such rows, and only those files are read in full.
+    Few keys are pushed into the scan, which then skips all other pages of a sorted table. Many are
+    joined with the key column. Other columns are read only from files and for keys that were found.
     """
-    file = F.col("_metadata.file_path")
-    located = scan.select(*keys.columns, file.alias("file"))
-    holding = lookup_join(located, keys, keys.columns, "left_semi").select("file")
-    if (paths := fetch_if_small(holding.distinct())) is not None:
-        scan = scan.where(file.isin(paths["file"].to_pylist()))
-    return scan.join(keys, keys.columns, "left_semi")
+    if scan.columns != keys.columns:
+        file = F.col("_metadata.file_path")
+        found = checkpoint(_matching(scan.select(*keys.columns, file.alias("file")), keys))
+        if (paths := fetch_if_small(found.select("file").distinct())) is not None:
+            scan = scan.where(file.isin(paths["file"].to_pylist()))
+        keys = found.drop("file")
+    return _matching(scan, keys)
+
+
+def _matching(scan: DataFrame, keys: DataFrame) -> DataFrame:
+    [key] = keys.columns
+    saved, is_small = save_and_measure(keys.dropna().distinct())
+    if not is_small:
+        return scan.join(saved, key, "left_semi")
+    listed = saved.select(F.hex(key)).take(MAX_PUSHED_KEYS + 1)
+    if len(listed) > MAX_PUSHED_KEYS:
+        return scan.join(F.broadcast(saved), key, "left_semi")
+
+    # One SQL text is built far faster than a column object for each key.
+    lists = batched((f"string(X'{digits}')" for (digits,) in sorted(listed)), _LIST_KEYS)
+    is_wanted = " OR ".join(f"`{key}` IN ({', '.join(values)})" for values in lists)
+    with setting(scan.sparkSession, _LIST_KEYS_SETTING, str(_LIST_KEYS)):
+        return checkpoint(scan.where(is_wanted or "false"))
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

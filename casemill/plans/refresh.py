@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from casemill.operators.changes import corpus_cells, mark_new_cells, with_change_kind
+from casemill.operators.changes import corpus_cells, mark_new_cells, row_digests, with_change_kind
 from casemill.operators.collapse import join_cells
 from casemill.operators.corpus import drop_short
 from casemill.operators.fetches import successful_attempts
@@ -24,22 +24,24 @@ class GrowingCorpus:
     """A corpus table, and the distinct cell values from which any of its rows can be rebuilt.
 
     A joined row cannot be taken apart again, and a case that is too short has no row yet. So the
-    values are kept beside the corpus, and a batch rebuilds only the cases that it touches, from
-    only the buckets that hold them.
+    values are kept beside the corpus, sorted by case. A batch reads the values of only the cases
+    that it touches, and writes only their rows.
     """
 
+    _CELLS_PER_PAGE = 32
+
     def __init__(self, out: OutputFolder, cell_schema: StructType, columns: Sequence[str]):
         row = StructType([StructField(name, StringType()) for name in ("case_id", *columns)])
         self.columns = columns
         self.cases = out.keyed_table("corpus", row, ["case_id"])
-        self.cells = out.bucketed_table("corpus_cells", cell_schema, ["case_id"])
+        self.cells = out.sorted_table("corpus_cells", cell_schema, "case_id", self._CELLS_PER_PAGE)
 
     def add(self, batch: DataFrame, tag: str | None = None) -> None:
         """Take in a batch of ``corpus_cells``. Adding it again changes nothing."""
         known = batch.limit(0)
         if self.cells.exists():
             batch = checkpoint(batch)
-            known = rows_with_keys(self.cells.read_near(batch), batch.select("case_id").distinct())
+            known = rows_with_keys(self.cells.read(), batch.select("case_id"))
         cells = checkpoint(mark_new_cells(known, batch))
         rebuilt = join_cells(cells, "case_id", self.columns, F.bool_or("is_new").alias("_changed"))
         # The cells go last. After a stop in between, the same cells are found to be new again.
@@ -62,11 +64,14 @@ def refresh_corpus_upsert(
         _placed(page_hits(read_table(spark, data_dir, "search_pages")), 1, "page_seq", "pos"),
     )
 
-    corpus = GrowingCorpus(OutputFolder(spark, out_dir, "refreshed_corpus"), old.schema, columns)
-    if not corpus.cells.has(START):
+    out = OutputFolder(spark, out_dir, "refreshed_corpus")
+    corpus = GrowingCorpus(out, old.schema, columns)
+    at_start = out.table("starting_digests", "case_id string, digest string")
+    if not at_start.exists():
         corpus.add(old, START)
+        at_start.replace(row_digests(corpus.cases.read()))
     corpus.add(new)
-    refreshed = with_change_kind(corpus.cases.read(), corpus.cases.read_tagged(START))
+    refreshed = with_change_kind(corpus.cases.read(), at_start.read())
     return refreshed.select("case_id", "change_kind", *columns)
 
 

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHANGING_SETTINGS: dict[str, RLock] = {}
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The jobs run on any other session too."""
@@ -33,6 +37,21 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the actions within. Threads that need the same setting take turns."""
+    with _CHANGING_SETTINGS.setdefault(name, RLock()):
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may leave it unset."""
     context = spark.sparkContext

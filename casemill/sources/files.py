@@ -1,6 +1,7 @@
 """The few file system calls that Spark's readers and writers lack, for any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file another name."""
     file_system, location = _locate(spark, path)
@@ -35,6 +42,23 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def concatenate(spark: SparkSession, parts: list[str], path: str) -> None:
+    """Make a new file of the caller's own ``parts`` in the same folder, which may be used up."""
+    file_system, location = _locate(spark, path)
+    first, *others = sources = [_locate(spark, part)[1] for part in parts]
+    if others and file_system.getScheme() in ("hdfs", "webhdfs"):
+        path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        appended = spark.sparkContext._gateway.new_array(path_class, len(others))
+        appended[:] = others
+        file_system.concat(first, appended)
+        rename(spark, parts[0], path)
+        return
+    with closing(file_system.create(location, False)) as target:
+        for source in sources:
+            with closing(file_system.open(source)) as stream:
+                stream.transferTo(target)
+
+
 def new_scratch_folder(spark: SparkSession, parent: str, hidden: bool = False) -> str:
     """Make a folder of a new name below ``parent``. It is removed when the application ends.
 
@@ -47,11 +71,21 @@ def new_scratch_folder(spark: SparkSession, parent: str, hidden: bool = False) -
     return path
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself in this run, and never any other."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a short note."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def write_new_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a short note. It is an error if the file exists."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()

@@ -1,38 +1,41 @@
-"""Tables that survive a stop at any moment.
+"""Tables that survive a stop at any moment, and stay cheap over any number of batches.
 
 A table is a folder of numbered parts, such as ``000001-all`` and ``000002-add-batch7``. Every write
-makes a new part, which counts once Spark has put its ``_SUCCESS`` marker there. The content is the
-newest ``all`` part and the ``add`` parts after it. Nothing is overwritten or removed, so a failed
-write leaves the previous content readable. A table has one writer at a time.
-
-Tables that grow batch by batch divide each part into folders such as ``bucket=3of16`` by the hash
-of a key. A folder ``bucket=3of16-all`` replaces the earlier ones of its bucket.
+makes a new part, which counts once Spark has put its ``_SUCCESS`` marker there. Nothing is
+overwritten, so a failed write leaves the previous content readable. An ``all`` part replaces those
+before it, and ``000017-from10`` holds the rows of the small parts 10 to 17 and replaces them. The
+content is the parts that are not replaced. A table has one writer at a time.
 """
 
+import json
+import math
 import re
-from collections.abc import Collection, Sequence
-from itertools import chain
+import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemill.runtime import checkpoint, empty_table
+from casemill.runtime import empty_table
 from casemill.sources import files
 
 WHOLE = "all"
 ADDED = "add"
 # The tag of a write that copies an input table, which keeps a rerun from copying it again.
 IMPORTED = "imported"
-# The next write to a bucket with this many folders rewrites it, so that reading stays cheap.
-MAX_BUCKET_FOLDERS = 16
-# The buckets of a new table. An existing table keeps its number.
-BUCKETS_SETTING = "spark.casemill.table.buckets"
-DEFAULT_BUCKETS = 16
 
-_PART_NAME = re.compile(rf"(\d+)-({WHOLE}|{ADDED})(?:-(.+))?")
-_BUCKET_NAME = re.compile(rf"/bucket=(\d+)of(\d+)(-{WHOLE})?$")
+# At least this many neighbouring parts are merged, and only if the result is so many times larger
+# than each. So a row is rewritten once for each quadrupling of its part, not for each few batches.
+MERGED_PARTS = 8
+MERGE_GROWTH = 4
+FILE_BYTES = 128 * 2**20
+
+_PART_NAME = re.compile(rf"(\d+)-({WHOLE}|{ADDED}|from(\d+)_\w+)(?:-(.+))?")
+_BATCH_TAG = re.compile(r"batch(0|[1-9]\d*)")
+# The note in which a part keeps the tags of those that it replaces.
+_EARLIER_TAGS = "_earlier_tags.json"
 
 
 class UnreadableTableError(OSError):
@@ -40,19 +43,20 @@ class UnreadableTableError(OSError):
 
 
 class Part(NamedTuple):
-    """One write to a table. ``tag`` names its cause, so that a repeated write can be recognized."""
+    """A folder that stands for the writes ``first`` to ``number``.
+
+    ``tag`` names its cause, so that a repeated write can be recognized.
+    """
 
     number: int
-    kind: str
+    first: int
     tag: str | None
     path: str
 
 
-def _as_part(path: str) -> Part:
-    name = _PART_NAME.fullmatch(path.rsplit("/", 1)[-1])
-    if name is None:
-        raise UnreadableTableError(f"{path} is not a part of a saved table")
-    return Part(int(name[1]), name[2], name[3], path)
+def batch_tag(number: int) -> str:
+    """The tag of a stream's batch. Batches come in order, so it also vouches for those before."""
+    return f"batch{number}"
 
 
 class PartFolder:
@@ -61,57 +65,62 @@ class PartFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-
-    def finished_parts(self) -> list[Part]:
-        """The parts that were written to the end, oldest first."""
-        parts = self._all_parts()
-        markers = set(files.find(self.spark, f"{self.path}/*/_SUCCESS")) if parts else set()
-        return [part for part in parts if f"{part.path}/_SUCCESS" in markers]
+        self._finished: set[Part] = set()
 
     def current_parts(self) -> list[Part]:
-        """The finished parts that make up the content."""
-        parts = self.finished_parts()
-        start = max((part.number for part in parts if part.kind == WHOLE), default=0)
-        return [part for part in parts if part.number >= start]
+        """The finished parts that make up the content, oldest first."""
+        current = []
+        for part in sorted(self._all_parts(), key=lambda part: (-part.number, part.first)):
+            if (not current or part.number < current[-1].first) and self._is_finished(part):
+                current.append(part)
+        return current[::-1]
 
     def current_paths(self) -> list[str]:
         """The folders whose files make up the content."""
-        return self._paths(self.current_parts())
+        return [part.path for part in self.current_parts()]
+
+    def unused_paths(self) -> list[str]:
+        """The replaced and unfinished parts. They may be deleted while no job uses the table."""
+        return sorted({part.path for part in self._all_parts()} - set(self.current_paths()))
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.finished_parts())
-
-    def has(self, tag: str) -> bool:
-        """Whether a write with this tag has finished."""
-        return any(part.tag == tag for part in self.finished_parts())
+        return bool(self.current_parts())
 
     def next_path(self, kind: str = WHOLE, tag: str | None = None) -> str:
         """Where the next part goes."""
         number = max((part.number for part in self._all_parts()), default=0) + 1
         return f"{self.path}/{number:06d}-{kind}" + (f"-{tag}" if tag else "")
 
-    def _paths(self, parts: Sequence[Part]) -> list[str]:
-        in_buckets = [path for paths in self._bucket_folders(parts).values() for path in paths]
-        return in_buckets or [part.path for part in parts]
-
-    def _bucket_folders(self, parts: Sequence[Part]) -> dict[int, list[str]]:
-        """For each bucket, its folders within these parts that still count, oldest first."""
-        wanted, folders = {part.path for part in parts}, {}
-        for path in files.find(self.spark, f"{self.path}/*/bucket=*") if parts else []:
-            if path.rsplit("/", 1)[0] in wanted:
-                bucket, _, is_whole = _BUCKET_NAME.search(path).groups()
-                folders[int(bucket)] = [path] if is_whole else [*folders.get(int(bucket), []), path]
-        return folders
+    def _is_finished(self, part: Part) -> bool:
+        if part not in self._finished and files.exists(self.spark, f"{part.path}/_SUCCESS"):
+            self._finished.add(part)
+        return part in self._finished
 
     def _all_parts(self) -> list[Part]:
         if files.is_file(self.spark, self.path):
             raise UnreadableTableError(f"{self.path} is a file, not a saved table")
-        return sorted(map(_as_part, files.find(self.spark, f"{self.path}/[!._]*")))
+        found = files.find(self.spark, f"{self.path}/[!._]*")
+        return [self._as_part(path.rsplit("/", 1)[1]) for path in found]
+
+    def _as_part(self, name: str) -> Part:
+        if (match := _PART_NAME.fullmatch(name)) is None:
+            raise UnreadableTableError(f"{self.path}/{name} is not a part of a saved table")
+        number, kind, first, tag = match.groups()
+        first = 0 if kind == WHOLE else int(first or number)
+        return Part(int(number), first, tag, f"{self.path}/{name}")
 
 
 class SavedTable(PartFolder):
-    """A table that can be replaced or appended to."""
+    """A table that can be replaced or appended to.
+
+    An append first merges small parts of like size. Once a part that this very object wrote has
+    been replaced, the write after that removes it, so rows from ``read`` outlast one write. Parts
+    of earlier runs are never removed; ``unused_paths`` lists those that may go.
+    """
+
+    # Parts of this size are few enough, and are left as they are.
+    settled_bytes = 64 * 2**30
 
     def __init__(
         self,
@@ -123,114 +132,159 @@ class SavedTable(PartFolder):
         super().__init__(spark, path)
         self.schema = schema
         self.file_format = file_format
+        self._own_paths: set[str] = set()
+        self._sizes: dict[Part, int] = {}
 
     def read(self) -> DataFrame:
         """The content as of now. Before the first write, a table with a schema is empty."""
-        return self._load(self.current_paths())
+        return self._combine(self.current_parts())
 
     def read_tagged(self, tag: str) -> DataFrame:
-        """The rows that were written with this tag."""
-        return self._load(self._paths([part for part in self.finished_parts() if part.tag == tag]))
+        """The rows that were written with this tag. They can be told apart until the next write."""
+        return self._load([part for part in self.current_parts() if part.tag == tag])
+
+    def has(self, tag: str) -> bool:
+        """Whether a write with this tag has finished, even if its part has since been replaced."""
+        tags = self._tags(self.current_parts())
+        return _without_earlier_batches(tags | {tag}) == tags
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole content, unless a write with this tag has finished."""
-        self._write(rows, WHOLE, tag)
+        if tag is None or not self.has(tag):
+            parts = self._tidied_parts()
+            self._write(rows, self.next_path(WHOLE, tag), parts)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows``, unless a write with this tag has finished."""
-        self._write(rows, ADDED, tag)
-
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
         if tag is None or not self.has(tag):
-            rows.write.format(self.file_format).save(self.next_path(kind, tag))
-
-    def _load(self, paths: list[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.load(paths, self.file_format, self.schema, mode="FAILFAST")
+            if small := self._parts_to_merge(self._tidied_parts()):
+                self._merge(small)
+            self._write(rows, self.next_path(ADDED, tag), [])
+
+    def _write(self, rows: DataFrame, path: str, replaced: Sequence[Part]) -> None:
+        if tags := self._tags(replaced):
+            files.write_new_file(self.spark, f"{path}/{_EARLIER_TAGS}", json.dumps(sorted(tags)))
+        self._writer(rows).save(path, self.file_format, "append" if tags else "errorifexists")
+        self._own_paths.add(path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _tidied_parts(self) -> list[Part]:
+        """The current parts, after removing the replaced ones that this object wrote itself."""
+        parts = self.current_parts()
+        for path in self._own_paths - {part.path for part in parts}:
+            files.remove_own_folder(self.spark, path)
+            self._own_paths.remove(path)
+        self._finished.intersection_update(parts)
+        return parts
+
+    def _parts_to_merge(self, parts: list[Part]) -> list[Part]:
+        """The longest run of neighbours that are many enough and of like size, if there is one."""
+        if len(parts) < MERGED_PARTS:
+            return []
+        self._sizes = {
+            part: self._sizes.get(part) or files.total_bytes(self.spark, part.path)
+            for part in parts
+        }
+        sizes, longest = list(self._sizes.values()), []
+        for start in range(len(parts)):
+            total = largest = 0
+            for count, size in enumerate(sizes[start:], start=1):
+                if size >= self.settled_bytes:
+                    break
+                total, largest = total + size, max(largest, size)
+                if count >= max(MERGED_PARTS, len(longest)) and total >= MERGE_GROWTH * largest:
+                    longest = parts[start : start + count]
+        return longest
+
+    def _merge(self, parts: list[Part]) -> None:
+        n_files = math.ceil(max(sum(map(self._sizes.get, parts)), 1) / FILE_BYTES)
+        # The random ending gives a retry another folder than the attempt that failed.
+        name = f"{parts[-1].number:06d}-from{parts[0].first}_{uuid.uuid4().hex[:8]}"
+        self._write(self._combine(parts).coalesce(n_files), f"{self.path}/{name}", parts)
+
+    def _tags(self, parts: Sequence[Part]) -> set[str]:
+        tags = set()
+        for part in parts:
+            note = f"{part.path}/{_EARLIER_TAGS}"
+            if part.first < part.number and files.exists(self.spark, note):
+                tags.update(json.loads(files.read_file(self.spark, note)))
+            if part.tag:
+                tags.add(part.tag)
+        return _without_earlier_batches(tags)
+
+    def _combine(self, parts: Sequence[Part]) -> DataFrame:
+        return self._load(parts)
+
+    def _load(self, parts: Sequence[Part]) -> DataFrame:
+        if parts:
+            reader = self.spark.read.options(mode="FAILFAST", mergeSchema=len(parts) > 1)
+            return reader.load([part.path for part in parts], self.file_format, self.schema)
         if self.schema is None:
             raise FileNotFoundError(f"Nothing has been saved in {self.path}")
         return empty_table(self.spark, self.schema)
 
 
-class BucketedTable(SavedTable):
-    """A table in hash buckets of ``key``, so that a batch costs only the buckets it touches."""
+class SortedTable(SavedTable):
+    """A table whose parts are sorted by ``key``, in Parquet pages of only ``page_rows`` rows.
+
+    Parquet knows the least and greatest key of each row group and page. So ``rows_with_keys`` reads
+    about a page of each part for a key, however large the table has grown.
+    """
+
+    # The bounds of this many pages are fetched in one read.
+    _PAGES_PER_ROW_GROUP = 2048
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
+        self, spark: SparkSession, path: str, schema: StructType | str, key: str, page_rows: int
     ):
         super().__init__(spark, path, schema)
-        self.key = list(key)
-
-    def read(self) -> DataFrame:
-        """The content as of now."""
-        return self._combine(self._bucket_folders(self.current_parts()).values())
-
-    def read_near(self, keys: DataFrame) -> DataFrame:
-        """The content of just those buckets into which any of ``keys`` falls."""
-        folders = self._bucket_folders(self.current_parts())
-        return self._combine([folders[bucket] for bucket in self._touched(keys, folders)])
-
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
-        if tag is not None and self.has(tag):
-            return
-        folders = self._bucket_folders(self.current_parts() if kind == ADDED else [])
-        crowded = [bucket for bucket, paths in folders.items() if len(paths) >= MAX_BUCKET_FOLDERS]
-        if crowded:
-            rows = checkpoint(rows)
-            crowded = self._touched(rows, crowded)
-            rows = self._overlay(self._combine([folders[bucket] for bucket in crowded]), rows)
-
-        n_buckets = self._bucket_count()
-        bucket = self._bucket(n_buckets)
-        ending = F.when(bucket.isin(crowded), f"of{n_buckets}-{WHOLE}").otherwise(f"of{n_buckets}")
-        placed = rows.withColumn("bucket", F.concat(bucket.cast("string"), ending))
-        placed = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.key)
-        placed.write.partitionBy("bucket").parquet(self.next_path(kind, tag))
-
-    def _combine(self, buckets: Collection[list[str]]) -> DataFrame:
-        """A file scan of some buckets, each given by its folders, even if there are none."""
-        return self.spark.read.schema(self.schema).parquet(*chain.from_iterable(buckets))
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return base.unionByName(changes, allowMissingColumns=True)
-
-    def _touched(self, keys: DataFrame, buckets: Collection[int]) -> list[int]:
-        """Those of ``buckets`` into which any of ``keys`` falls."""
-        if not buckets:
-            return []
-        hit = keys.select(self._bucket(self._bucket_count())).distinct().collect()
-        return sorted({bucket for (bucket,) in hit}.intersection(buckets))
-
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets))
-
-    def _bucket_count(self) -> int:
-        for part in reversed(self.current_parts()):
-            if folders := files.find(self.spark, f"{part.path}/bucket=*"):
-                return int(_BUCKET_NAME.search(folders[0])[2])
-        return int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self.key = key
+        self.page_rows = page_rows
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        layout = {
+            "parquet.page.row.count.limit": self.page_rows,
+            "parquet.page.size.row.check.min": self.page_rows,
+            "parquet.block.row.count.limit": self.page_rows * self._PAGES_PER_ROW_GROUP,
+            # Sorted keys shrink to their differences, and need no dictionary to be read first.
+            "parquet.writer.version": "v2",
+            "parquet.enable.dictionary": False,
+        }
+        # The hash lets the rows of a hot key span several ranges.
+        return rows.orderBy(self.key, F.xxhash64(*rows.columns)).write.options(**layout)
+
+
+class KeyedTable(SavedTable):
+    """A table with one row per non-null key. An upsert writes only the rows that changed."""
 
+    # Even large parts are merged in the end, as that drops their outdated rows.
+    settled_bytes = math.inf
 
-class KeyedTable(BucketedTable):
-    """A table with one row per non-null key. An upsert writes only the rows that changed."""
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
+    ):
+        super().__init__(spark, path, schema)
+        self.key = list(key)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert or replace ``rows``, unless a write with this tag has finished."""
         self.append(rows, tag)
 
-    def _combine(self, buckets: Collection[list[str]]) -> DataFrame:
-        """The latest row of every key in these buckets."""
-        base = self._load([paths[0] for paths in buckets])
-        most_upserts = max((len(paths) - 1 for paths in buckets), default=0)
-        if not most_upserts:
-            return base
-        changes = self._load([path for paths in buckets for path in paths[1:]])
-        if most_upserts > 1:
-            number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/bucket=[^/]*/[^/]*$", 1)
+    def _combine(self, parts: Sequence[Part]) -> DataFrame:
+        """The latest row of every key. The oldest part, mostly the largest, is only filtered."""
+        if len(parts) < 2:
+            return self._load(parts)
+        base, changes = self._load(parts[:1]), self._load(parts[1:])
+        if len(parts) > 2:
+            number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1)
             latest = F.max_by(F.struct(*base.columns), number.cast("bigint")).alias("latest")
             changes = changes.groupBy(self.key).agg(latest).select("latest.*")
-        return self._overlay(base, changes)
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = base.join(changes, self.key, "left_anti").select(base.columns)
         return untouched.unionByName(changes)
+
+
+def _without_earlier_batches(tags: set[str]) -> set[str]:
+    numbers = sorted(int(match[1]) for match in map(_BATCH_TAG.fullmatch, tags) if match)
+    return tags - set(map(batch_tag, numbers[:-1]))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.responses import record_url
 from casemill.operators.fetches import attempt_outcomes, earliest_bodies, not_logged
-from casemill.operators.lookups import lookup_join
+from casemill.operators.lookups import rows_with_keys
 from casemill.operators.pages import page_hits
 from casemill.plans import job
 from casemill.runtime import checkpoint
@@ -18,25 +18,46 @@ from casemill.streaming.runner import for_each_batch
 SECONDS_PER_HOUR = 3600
 
 
+class GrowingLog:
+    """A response log that takes each case once, at a cost that follows the batch and not the log.
+
+    Bodies are only appended. Whether a case is known is asked of a sorted table of just the ids.
+    Unlike stream state, that table need not be loaded again when a job restarts.
+    """
+
+    _COLUMNS = "seq bigint, case_id string, attempt_id bigint, response_data string"
+    _IDS_PER_PAGE = 128
+
+    def __init__(self, out: OutputFolder):
+        self.responses = out.table("response_log", self._COLUMNS)
+        self.ids = out.sorted_table("logged_ids", "case_id string", "case_id", self._IDS_PER_PAGE)
+
+    def start_from(self, log: DataFrame) -> None:
+        """Copy an earlier log as it is, unless that has been done."""
+        self._store(log, IMPORTED)
+
+    def add(self, attempts: DataFrame, tag: str) -> None:
+        """Store the earliest body of each case that the log lacks."""
+        bodies = checkpoint(earliest_bodies(attempts))
+        known = rows_with_keys(self.ids.read(), bodies.select("case_id"))
+        self._store(not_logged(bodies, known), tag)
+
+    def _store(self, rows: DataFrame, tag: str) -> None:
+        # The ids come from the saved rows, so the two agree even after a stop in between.
+        self.responses.append(rows, tag)
+        self.ids.append(self.responses.read_tagged(tag).select("case_id").distinct(), tag)
+
+
 @job
 def stream_ingest_responses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store each newly fetched case once in a copy of the response log. Returns the additions."""
     out = OutputFolder(spark, out_dir, "streamed_log")
-    columns = "seq bigint, case_id string, attempt_id bigint, response_data string"
-    log = out.bucketed_table("response_log", columns, ["case_id"])
-    log.append(read_table(spark, data_dir, "response_log", optional=True), IMPORTED)
-
-    def store_new_cases(attempts: DataFrame, tag: str) -> None:
-        bodies = checkpoint(earliest_bodies(attempts))
-        # Looking the batch up in the log spares the log, which is far larger, a shuffle.
-        ids = log.read_near(bodies).select("case_id")
-        logged = lookup_join(ids, bodies.select("case_id"), ["case_id"], "left_semi")
-        log.append(not_logged(bodies, logged), tag)
-
-    for_each_batch(read_stream(spark, data_dir, "fetch_attempts"), out, "ingest", store_new_cases)
-    return log.read().where(F.col("attempt_id").isNotNull()).drop("seq")
+    log = GrowingLog(out)
+    log.start_from(read_table(spark, data_dir, "response_log", optional=True))
+    for_each_batch(read_stream(spark, data_dir, "fetch_attempts"), out, "ingest", log.add)
+    return log.responses.read().where(F.col("attempt_id").isNotNull()).drop("seq")
 
 
 @job

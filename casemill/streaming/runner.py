@@ -5,13 +5,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from casemill.runtime import setting
 from casemill.sources.outputs import OutputFolder
+from casemill.sources.saved import batch_tag
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def catch_up(writer: DataStreamWriter, out: OutputFolder, name: str) -> None:
-    """Process everything that is available, and keep the progress in ``out`` under ``name``."""
+    """Process everything that is available, and keep the progress in ``out`` under ``name``.
+
+    State grows with the cases or terms, so it stays off the heap unless the session names a store.
+    """
     writer = writer.option("checkpointLocation", f"{out.path}/progress/{name}")
-    query = writer.trigger(availableNow=True).start()
+    store = out.spark.conf.get(_STATE_STORE_SETTING, None) or _STATE_ON_DISK
+    with setting(out.spark, _STATE_STORE_SETTING, store):
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -31,4 +41,4 @@ def for_each_batch(
     second write with one tag, so each batch takes effect exactly once.
     """
     writer = stream.writeStream.outputMode(output_mode)
-    catch_up(writer.foreachBatch(lambda rows, number: handle(rows, f"batch{number}")), out, name)
+    catch_up(writer.foreachBatch(lambda rows, number: handle(rows, batch_tag(number))), out, name)

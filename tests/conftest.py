@@ -69,6 +69,14 @@ def as_if_large(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def splitting_skew(as_if_large, configure):
+    """Plan as for large data, where a partition of a few thousand rows counts as skewed."""
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request):
     """Run a test with the plans for small data and again with those for large data."""

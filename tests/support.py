@@ -4,16 +4,20 @@ import csv
 import json
 import math
 import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from casemill.runtime import checkpoint, setting
 from casemill.sources.schemas import INPUT_SCHEMAS
 
 csv.field_size_limit(2**30)
@@ -75,6 +79,25 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(got) == len(wanted)
 
 
+def bytes_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many bytes an action reads from and writes to all file systems."""
+
+    def totals() -> np.ndarray:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return np.sum([(each.getBytesRead(), each.getBytesWritten()) for each in counters], axis=0)
+
+    before = totals()
+    # Vectored reads would go uncounted.
+    with setting(spark, "parquet.hadoop.vectored.io.enabled", "false"):
+        action()
+    return tuple((totals() - before).tolist())
+
+
+def most_rows_in_a_task(rows: DataFrame) -> int:
+    counts = checkpoint(rows).groupBy(F.spark_partition_id()).count()
+    return counts.agg(F.max("count")).first()[0]
+
+
 def latest_part(out_dir: Path, name: str) -> Path:
     return max(path for path in (out_dir / name).iterdir() if path.is_dir())
 

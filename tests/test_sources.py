@@ -1,12 +1,14 @@
 """File formats, input tables and saved tables."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.runtime import shared_folder
@@ -14,7 +16,7 @@ from casemill.sources import saved
 from casemill.sources.formats import read_csv, write_json_arrays
 from casemill.sources.inputs import SchemaError, read_checked, read_table
 from casemill.sources.outputs import OutputFolder
-from tests.support import deliver, exported_csv, tuples
+from tests.support import deliver, exported_csv, part_count, tuples
 
 CELLS = st.none() | st.text('a ,"\'\\\n\r\t\f#\x00﻿ é🙂NA', max_size=8)
 PAIRS = "key int, value string"
@@ -95,31 +97,65 @@ def test_a_failed_write_leaves_the_previous_content(spark, tmp_path):
     assert tuples(table.read()) == [(5,)]
 
 
-@pytest.mark.parametrize("n_buckets", [1, 3])
-def test_upserts_keep_the_latest_row_through_a_rewrite(
-    spark, tmp_path, monkeypatch, configure, n_buckets
-):
-    monkeypatch.setattr(saved, "MAX_BUCKET_FOLDERS", 4)
+def test_upserts_keep_the_latest_row_through_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(saved, "MERGED_PARTS", 3)
+    monkeypatch.setattr(saved, "MERGE_GROWTH", 2)
     table, expected = OutputFolder(spark, tmp_path).keyed_table("pairs", PAIRS, ["key"]), {}
     for step in range(7):
-        # Only the setting at the first write counts.
-        configure(saved.BUCKETS_SETTING, n_buckets + step)
         changes = {step: f"new in {step}", step // 2: None if step % 2 else f"changed in {step}"}
-        table.upsert(spark.createDataFrame(changes.items(), PAIRS), f"step{step}")
+        table.upsert(spark.createDataFrame(changes.items(), PAIRS).coalesce(1), f"step{step}")
         expected |= changes
         assert tuples(table.read()) == sorted(expected.items())
-    assert len(table.current_paths()) <= 3 * n_buckets
-    assert table.has("step0")
-
-
-def test_a_rewritten_bucket_keeps_every_appended_row(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(saved, "MAX_BUCKET_FOLDERS", 2)
-    table = OutputFolder(spark, tmp_path).bucketed_table("noun_lexicon", "lemma string", ["lemma"])
-    for words in (["a", "b"], [], ["a", None], ["a"], ["a", "b"]):
+    assert len(table.current_paths()) <= 3
+    assert table.has("step0") and not table.has("step7")
+
+
+def test_merges_keep_every_row_and_remove_only_what_the_run_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(saved, "MERGED_PARTS", 2)
+    monkeypatch.setattr(saved, "MERGE_GROWTH", 1)
+    earlier, table = (OutputFolder(spark, tmp_path).table("noun_lexicon") for _ in range(2))
+    earlier.append(spark.createDataFrame([("a",), ("b",)], "lemma string"))
+    # What a merge leaves when it is stopped.
+    (tmp_path / "noun_lexicon" / "000002-from1_stopped").mkdir()
+    for words in ([], ["a", None], ["a"], ["a", "b"], []):
+        before = table.read()
         table.append(spark.createDataFrame(zip(words), "lemma string"))
+        assert before.count() + len(words) == table.read().count()
     expected = [(None,)] + [("a",)] * 4 + [("b",)] * 2
-    assert tuples(table.read()) == expected
     assert tuples(read_table(spark, str(tmp_path), "noun_lexicon")) == expected
+    unused = [Path(path).name for path in table.unused_paths()]
+    assert unused[:2] == ["000001-add", "000002-from1_stopped"] and len(unused) == 4
+
+
+def test_disk_and_listings_stay_flat_over_200_batches(spark, tmp_path):
+    out = OutputFolder(spark, tmp_path)
+    log, model = out.table("log", "id bigint, body string"), out.table("model", "id bigint")
+
+    def rows(first: int, end: int) -> DataFrame:
+        return spark.range(first, end, numPartitions=1).withColumn("body", F.sha2(F.hex("id"), 512))
+
+    def size(*folders: Path | str) -> int:
+        return sum(file.stat().st_size for each in folders for file in Path(each).rglob("part-*"))
+
+    log.append(rows(-50_000, 0), saved.IMPORTED)
+    imported, n_listed, sizes = log.current_paths(), [], {}
+    for number in range(200):
+        log.append(rows(50 * number, 50 * number + 50), saved.batch_tag(number))
+        n_listed.append(len(list((tmp_path / "log").iterdir())))
+        sizes |= {path: size(path) for path in log.current_paths()[1:] if path not in sizes}
+    assert max(n_listed) <= 3 * saved.MERGED_PARTS
+    assert size(log.path) < 1.2 * size(*log.current_paths())
+    assert log.current_paths()[:1] == imported
+    assert sum(sizes.values()) < 5 * size(*log.current_paths()[1:])
+
+    restarted = out.table("log", log.schema)
+    for tag in (saved.IMPORTED, "batch3", "batch199"):
+        restarted.append(rows(0, 1), tag)
+    assert tuples(restarted.read().agg(F.count("*"), F.count_distinct("id"))) == [(60_000, 60_000)]
+
+    for number in range(5):
+        model.replace(spark.range(number), saved.batch_tag(number))
+    assert part_count(tmp_path, "model") == 2 and model.has("batch0")
 
 
 def test_a_cluster_must_name_its_shared_folder():
