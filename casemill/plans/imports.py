@@ -6,7 +6,7 @@ are numbered in the order of the file names and, within a file, in the order in
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from casemill.functions.nested import column_named
 from casemill.operators import fetches
@@ -14,7 +14,7 @@ from casemill.operators.ordering import number_rows
 from casemill.plans import job
 from casemill.runtime import checkpoint
 from casemill.sources import files
-from casemill.sources.formats import read_csv, read_json_arrays, write_csv
+from casemill.sources.formats import read_csv, read_json_arrays, read_short_json, write_csv
 from casemill.sources.inputs import read_table, require_columns
 from casemill.sources.outputs import OutputFolder
 from casemill.sources.schemas import HIT_FIELDS, INPUT_SCHEMAS
@@ -27,7 +27,7 @@ _MORE = ".resumed-"
 @job
 def import_search_pages(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Make ``search_pages`` from JSON pages with ``results``, ``next`` and their own ``url``."""
-    pages = _read_all_fields(spark, source, SAVED_PAGE_SCHEMA).withColumns(
+    pages = read_short_json(spark, source, SAVED_PAGE_SCHEMA, more_fields=True).withColumns(
         {
             "crawl_id": F.coalesce("crawl_id", F.lit(0)),
             "url": F.coalesce("url", "_metadata.file_path"),
@@ -41,15 +41,13 @@ def import_search_pages(spark: SparkSession, source: str, out_dir: str) -> DataF
 @job
 def import_search_hits(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Make ``search_hits`` from JSON arrays of hits, with all their fields."""
-    hits = _in_file_order(_read_all_fields(spark, source, HIT_FIELDS), "hit_seq")
-    return _save(hits, out_dir, "search_hits")
+    return _save(read_hit_files(spark, source), out_dir, "search_hits")
 
 
 @job
 def import_response_log(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Make ``response_log`` from headed CSV with ``case_id`` and ``response_data``."""
-    log = require_columns(read_csv(spark, source), "case_id", "response_data")
-    return _save(_in_file_order(log, "seq"), out_dir, "response_log")
+    return _save(read_log_files(spark, source), out_dir, "response_log")
 
 
 @job
@@ -58,8 +56,8 @@ def import_case_archive(spark: SparkSession, source: str, out_dir: str) -> DataF
 
     ``case_id`` becomes the number of the row. An id that the file has is kept as ``source_id``.
     """
-    cases = require_columns(read_csv(spark, source), "opinion_text")
-    numbered = _in_file_order(cases.withColumnRenamed("case_id", "source_id"), "case_id")
+    cases = require_columns(read_csv(spark, source, numbered="_number"), "opinion_text")
+    numbered = cases.withColumnsRenamed({"case_id": "source_id", "_number": "case_id"})
     return _save(numbered, out_dir, "case_archive")
 
 
@@ -73,13 +71,9 @@ def resume_csv_log(
     first fetched body of each listed case that it lacks, in the order of the hits. Returns the log
     as it then is, with a ``row_no`` and whether this run added the record.
     """
-
-    def read_log() -> DataFrame:
-        return require_columns(read_csv(spark, log_dir), "case_id", "response_data")
-
-    log = read_log()
+    log = read_log_files(spark, log_dir, numbered=None)
     logged = checkpoint(log.select("case_id"))
-    numbered = _in_file_order(read_json_arrays(spark, hits, "cluster_id bigint"), "hit_no")
+    numbered = read_json_arrays(spark, hits, "cluster_id bigint", "hit_no")
     pending = fetches.not_logged(fetches.listed_cases(numbered, "hit_no"), logged)
     bodies = fetches.earliest_bodies(read_table(spark, data_dir, "fetch_attempts"))
     pending = checkpoint(pending.join(bodies.drop("attempt_id"), "case_id", "left"))
@@ -93,23 +87,18 @@ def resume_csv_log(
     OutputFolder(spark, out_dir).save("cases_without_body", without_body)
 
     is_new = (F.col("row_no") >= logged.count()).alias("is_new")
-    return _in_file_order(read_log(), "row_no").select("row_no", "case_id", "response_data", is_new)
+    extended = read_log_files(spark, log_dir, "row_no")
+    return extended.select("row_no", "case_id", "response_data", is_new)
 
 
-def _read_all_fields(spark: SparkSession, source: str, declared: str) -> DataFrame:
-    found = read_json_arrays(spark, source).schema
-    return read_json_arrays(spark, source, _widened(StructType.fromDDL(declared), found))
+def read_hit_files(spark: SparkSession, source: str) -> DataFrame:
+    """JSON arrays of hits with all their fields, numbered as ``hit_seq``."""
+    return read_json_arrays(spark, source, HIT_FIELDS, "hit_seq", more_fields=True)
 
 
-def _widened(declared: DataType, found: DataType | None) -> DataType:
-    """The declared type, with the fields that only the files have added at every depth."""
-    if isinstance(declared, ArrayType) and isinstance(found, ArrayType):
-        return ArrayType(_widened(declared.elementType, found.elementType))
-    if isinstance(declared, StructType) and isinstance(found, StructType):
-        others = {field.name: field.dataType for field in found}
-        known = {f.name: _widened(f.dataType, others.pop(f.name, None)) for f in declared}
-        return StructType([StructField(name, kind) for name, kind in (known | others).items()])
-    return declared
+def read_log_files(spark: SparkSession, source: str, numbered: str | None = "seq") -> DataFrame:
+    """A response log in headed CSV with all its columns."""
+    return require_columns(read_csv(spark, source, numbered=numbered), "case_id", "response_data")
 
 
 def _extend_csv(folder: str, rows: DataFrame) -> None:
@@ -128,7 +117,7 @@ def _extend_csv(folder: str, rows: DataFrame) -> None:
 
 
 def _in_file_order(rows: DataFrame, name: str) -> DataFrame:
-    """Number rows from multi-line files. Such a file is read by one task, from start to end."""
+    """Number the rows of a scan that reads each file in one task, from start to end."""
     place = {"_file": F.col("_metadata.file_path"), "_row": F.monotonically_increasing_id()}
     return number_rows(checkpoint(rows.withColumns(place)), list(place), name).drop(*place)
 

@@ -1,24 +1,32 @@
 """CSV and JSON files for exchange with other tools. Jobs pass Parquet to each other."""
 
+import csv
+import io
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from casemill.functions.nested import column_named
 from casemill.functions.text import empty_to_null
-from casemill.runtime import place_in_partition
+from casemill.kernels.record_bounds import CSV, JSON
+from casemill.runtime import evaluate_once, place_in_partition
+from casemill.sources.records import has_long_file, split_records
+from casemill.sources.single_file import write_single_file
 
 # Quotes are doubled rather than escaped, and white space and carriage returns are content.
 _CSV_DIALECT = {
-    "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Spark's from_csv ends a record at U+FFFF, so that character passes through it under an alias.
+_CSV_ALIASES = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1"}
+_STRICT = {"mode": "FAILFAST"}
+_WITH_NULLS = {"ignoreNullFields": "false"}
 _AFTER_ALL_RECORDS = 2**62
 
 
@@ -30,20 +38,43 @@ def write_csv(
     The columns ``folders`` are not written, but divide the files into a folder for each value.
     """
     writer = rows.write.partitionBy(*folders) if folders else rows.write
-    writer.options(**_CSV_DIALECT).csv(path, nullValue=null_marker, lineSep="\n")
+    writer.options(**_CSV_DIALECT).csv(path, header=True, nullValue=null_marker, lineSep="\n")
+
+
+def write_csv_file(rows: DataFrame, path: str, null_marker: str = "NA") -> None:
+    """Like ``write_csv``, but as one file with one header. All tasks share the work."""
+
+    def write_parts(folder: str) -> None:
+        rows.write.options(**_CSV_DIALECT).csv(folder, nullValue=null_marker, lineSep="\n")
+
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    write_single_file(rows.sparkSession, path, header.getvalue(), write_parts)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, null_marker: str = "NA"
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    null_marker: str = "NA",
+    numbered: str | None = None,
 ) -> DataFrame:
     """Read headed CSV with line breaks in its cells. Empty cells and the marker become null.
 
-    Without a schema every column is a string, so long ids are never mistaken for doubles.
+    Several tasks share a long file. Without a schema every column is a string, so long ids are
+    never mistaken for doubles. ``numbered`` names one more column, which counts the records from 0
+    through the files in the order of their names.
     """
-    reader = spark.read.options(**_CSV_DIALECT, enforceSchema="false", mode="FAILFAST")
-    rows = reader.csv(path, schema=schema, multiLine=True, nullValue=null_marker)
-    strings = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: empty_to_null(column_named(name)) for name in strings})
+    options = _CSV_DIALECT | _STRICT | {"nullValue": null_marker}
+    reader = spark.read.options(**options, header=True, enforceSchema=False)
+    rows = reader.csv(path, schema=schema, multiLine=True)
+    strings = {f.name: column_named(f.name) for f in rows.schema if f.dataType == StringType()}
+    if numbered or has_long_file(spark, path):
+        records = split_records(spark, path, CSV, n_headers=1).withColumn("text", _csv_line("text"))
+        records = records.where(_is_data_or_right_header(rows.columns))
+        rows = _unpacked(records, F.from_csv("text", F.lit(rows.schema.json()), options), numbered)
+        strings = {name: _without_aliases(cell) for name, cell in strings.items()}
+    return rows.withColumns({name: empty_to_null(cell) for name, cell in strings.items()})
 
 
 def write_json_arrays(rows: DataFrame, path: str) -> None:
@@ -53,7 +84,7 @@ def write_json_arrays(rows: DataFrame, path: str) -> None:
     """
     records = rows.select(
         place_in_partition().alias("place"),
-        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"),
+        F.to_json(F.struct("*"), _WITH_NULLS).alias("record"),
     )
     opening = F.create_map(
         F.lit(-1), F.lit("["), "place", "record", F.lit(_AFTER_ALL_RECORDS), F.lit("]")
@@ -68,17 +99,113 @@ def write_json_arrays(rows: DataFrame, path: str) -> None:
     no_records.union(ordered).write.option("maxRecordsPerFile", 0).text(path)
 
 
+def write_json_file(rows: DataFrame, path: str, order: str) -> None:
+    """Write one file with one indented array, sorted by the unique ``order``, which is left out."""
+    record = F.struct(*map(column_named, rows.drop(order).columns))
+    is_first = F.col(order) == F.lit(rows.agg(F.min(order)).first()[0])
+    text = F.to_json(record, _WITH_NULLS | {"pretty": "true"})
+    lines = rows.orderBy(order).select(F.when(is_first, text).otherwise(F.concat(F.lit(","), text)))
+    write_single_file(rows.sparkSession, path, "[\n", lines.write.text, "]\n")
+
+
 def write_json_summary(rows: DataFrame, path: str) -> None:
     """Write a short report, such as one row per topic, as a single sorted JSON array."""
     records = F.sort_array(F.collect_list(F.struct("*")))
-    rows.agg(F.to_json(records, {"ignoreNullFields": "false", "pretty": "true"})).write.text(path)
+    rows.agg(F.to_json(records, _WITH_NULLS | {"pretty": "true"})).write.text(path)
 
 
 def read_json_arrays(
-    spark: SparkSession, path: str, schema: StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    numbered: str | None = None,
+    more_fields: bool = False,
 ) -> DataFrame:
-    """Read files that each hold one JSON array of records, or one record such as a saved page.
+    """Read files that each hold one JSON array of records. Several tasks share a long file.
 
-    An inferred schema sorts fields by name, so pass one where their order matters.
+    ``numbered`` is as in ``read_csv``. With ``more_fields``, all else that records hold is added
+    to ``schema``. Inferred fields are sorted by name, so declare those whose order matters.
     """
-    return spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")
+    if not (numbered or has_long_file(spark, path)):
+        return read_short_json(spark, path, schema, more_fields)
+    records = split_records(spark, path, JSON)
+    if more_fields or schema is None:
+        schema = _widened(schema, _inferred_schema(records.select("text")))
+    text = F.when(_is_well_followed(), F.col("text")).otherwise(_error(" is cut off or malformed"))
+    return _unpacked(records, F.from_json(text, schema, _STRICT), numbered)
+
+
+def read_short_json(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    more_fields: bool = False,
+) -> DataFrame:
+    """A plain file scan of arrays or single records, such as saved pages, a task to each file."""
+    reader = spark.read.options(**_STRICT, multiLine=True)
+    if more_fields or schema is None:
+        schema = _widened(schema, reader.json(path).schema)
+    return reader.json(path, schema)
+
+
+def _unpacked(records: DataFrame, parsed: Column, numbered: str | None) -> DataFrame:
+    rows = evaluate_once(records, "parsed", parsed)
+    if numbered:
+        rows = rows.withColumn("parsed", F.col("parsed").withField(numbered, F.col("number")))
+    return rows.select("parsed.*")
+
+
+def _error(complaint: str) -> Column:
+    return F.raise_error(F.concat("file", F.lit(complaint)))
+
+
+def _csv_line(record: str) -> Column:
+    """A record without the line ends around it, and with the ``_CSV_ALIASES``."""
+    text = F.substr(record, F.lit(2))
+    has_end = F.col(record).endswith("\r") | F.col(record).endswith("\n")
+    line = F.when(has_end, F.rtrim(text, F.lit("\r\n"))).otherwise(text)
+    for character, alias in _CSV_ALIASES.items():
+        line = F.replace(line, F.lit(character), F.lit(alias))
+    return line
+
+
+def _without_aliases(cell: Column) -> Column:
+    for character, alias in reversed(_CSV_ALIASES.items()):
+        cell = F.replace(cell, F.lit(alias), F.lit(character))
+    return cell
+
+
+def _is_data_or_right_header(names: list[str]) -> Column:
+    """True for a data record, false for a header with these names, and an error for any other."""
+    cells = F.from_csv("text", ", ".join(f"c{n} string" for n in range(len(names))), _CSV_DIALECT)
+    found = F.array(*(F.coalesce(cells[f"c{n}"], F.lit(name)) for n, name in enumerate(names)))
+    is_right = F.transform(found, F.lower) == F.transform(F.lit(names), F.lower)
+    header = F.when(is_right, False).otherwise(_error(f" lacks the header {','.join(names)}"))
+    return F.when(F.col("number").isNotNull(), True).otherwise(header)
+
+
+def _is_well_followed() -> Column:
+    """Whether a JSON record is followed by just the comma or bracket that its place calls for."""
+    gap = F.btrim(F.substring_index("text", "}", -1), F.lit(" \t\r\n"))
+    in_array = F.when(F.col("is_last"), "]").otherwise(",")
+    return gap == F.when(F.col("opening") == "[", in_array).otherwise("")
+
+
+def _inferred_schema(texts: DataFrame) -> StructType:
+    """Spark's own inference over a column of JSON records, which only its Java API offers."""
+    spark = texts.sparkSession
+    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(spark._jsparkSession.read().options(_STRICT).json(strings), spark).schema
+
+
+def _widened(declared: DataType | str | None, found: DataType | None) -> DataType:
+    """The declared type, with the fields that only the files have added at every depth."""
+    if isinstance(declared, str):
+        declared = StructType.fromDDL(declared)
+    if isinstance(declared, ArrayType) and isinstance(found, ArrayType):
+        return ArrayType(_widened(declared.elementType, found.elementType))
+    if isinstance(declared, StructType) and isinstance(found, StructType):
+        others = {field.name: field.dataType for field in found}
+        known = {f.name: _widened(f.dataType, others.pop(f.name, None)) for f in declared}
+        return StructType([StructField(name, kind) for name, kind in (known | others).items()])
+    return found if declared is None else declared

@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from casemill.runtime import new_shared_path
 from casemill.sources import files
-from casemill.sources.formats import write_csv
+from casemill.sources.formats import write_csv, write_csv_file
 from casemill.sources.inputs import fingerprint
-from casemill.sources.saved import WHOLE, BucketedTable, KeyedTable, PartFolder, SavedTable
+from casemill.sources.saved import WHOLE, KeyedTable, PartFolder, SavedTable, SortedTable
 
 logger = logging.getLogger("casemill")
 
@@ -50,11 +50,11 @@ class OutputFolder:
         """The table of this name, whether or not it has been written."""
         return SavedTable(self.spark, f"{self.path}/{name}", schema, file_format)
 
-    def bucketed_table(
-        self, name: str, schema: StructType | str, key: Sequence[str]
-    ) -> BucketedTable:
+    def sorted_table(
+        self, name: str, schema: StructType | str, key: str, page_rows: int
+    ) -> SortedTable:
         """The table of this name, for appends and for lookups by ``key``."""
-        return BucketedTable(self.spark, f"{self.path}/{name}", schema, key)
+        return SortedTable(self.spark, f"{self.path}/{name}", schema, key, page_rows)
 
     def keyed_table(self, name: str, schema: StructType | str, key: Sequence[str]) -> KeyedTable:
         """The table of this name, with upserts by ``key``."""
@@ -84,6 +84,15 @@ class OutputFolder:
         write(rows, path)
         return path
 
+    def export_file(
+        self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None] = write_csv_file
+    ) -> str:
+        """Write a single file such as ``corpus.csv``, in a new part of ``corpus_csv``."""
+        folder = self._next_path(name.replace(".", "_"))
+        write(rows, f"{folder}/{name}")
+        files.write_new_file(self.spark, f"{folder}/_SUCCESS", "")
+        return f"{folder}/{name}"
+
     def report(self, name: str, **figures: object) -> None:
         """Log a few figures and keep them as a JSON note."""
         note = json.dumps(figures)
