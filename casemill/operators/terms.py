@@ -7,6 +7,7 @@ every word of the corpus. So a word list that passes the size check is applied t
 
 import json
 from collections.abc import Callable
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -73,7 +74,7 @@ def term_replacer(table: DataFrame, default: int | None = None) -> TermStep:
     small = fetch_if_small(table)
     if small is None:
         unlisted = F.col("term") if default is None else F.lit(default)
-        return _by_join(table, F.coalesce("replacement", unlisted))
+        return _ByJoin(table, F.coalesce("replacement", unlisted))
 
     shared = table.sparkSession.sparkContext.broadcast(small.combine_chunks())
 
@@ -91,7 +92,7 @@ def term_filter(stop_terms: DataFrame, min_length: int = MIN_TERM_LENGTH) -> Ter
     if small is None:
         kept = F.col("stopped").isNull() & (F.length("term") >= min_length)
         flagged = stop_words.distinct().withColumn("stopped", F.lit(True))
-        return _by_join(flagged, F.when(kept, F.col("term")))
+        return _ByJoin(flagged, F.when(kept, F.col("term")))
 
     shared = stop_terms.sparkSession.sparkContext.broadcast(small["term"].combine_chunks())
 
@@ -112,6 +113,11 @@ class Preprocessor:
             builders.insert(0, lambda: term_replacer(forms))
         self._steps = in_parallel(stop_terms.sparkSession, *builders)
 
+    @property
+    def stays_in_rows(self) -> bool:
+        """Whether no word list is joined, so that a stream can be preprocessed as it runs."""
+        return not any(isinstance(step, _ByJoin) for step in self._steps)
+
     def term_lists(self, rows: DataFrame, text: str, *keep: str) -> DataFrame:
         """The columns ``keep``, which must tell the rows apart, and the ``terms`` of ``text``."""
         lists = rows.select(*keep, tokenize(text).alias("terms"))
@@ -120,10 +126,14 @@ class Preprocessor:
         return lists
 
 
-def _by_join(table: DataFrame, rewritten: Column) -> TermStep:
+class _ByJoin(NamedTuple):
     """Join every ``term`` to ``table`` and put ``rewritten`` in its place, or drop it if null."""
 
-    def step(rows: DataFrame) -> DataFrame:
+    table: DataFrame
+    rewritten: Column
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        table, rewritten = self
         identity = [name for name in rows.columns if name != "terms"]
         words = rows.select(*identity, F.posexplode_outer("terms").alias("_pos", "term"))
         joined = words.join(table, "term", "left")
@@ -131,5 +141,3 @@ def _by_join(table: DataFrame, rewritten: Column) -> TermStep:
         placed = F.collect_list(F.when(present, F.struct("_pos", rewritten.alias("term"))))
         lists = joined.groupBy(identity).agg(F.sort_array(placed)["term"].alias("terms"))
         return lists.select(rows.columns)
-
-    return step

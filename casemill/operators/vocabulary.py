@@ -10,7 +10,6 @@ from casemill.operators.ordering import number_rows
 from casemill.operators.terms import term_filter, term_replacer
 from casemill.runtime import evaluate_once, in_parallel
 
-DICTIONARY_SCHEMA = "term string, term_id int, term_freq bigint, doc_freq bigint"
 UNKNOWN_TERM = -1
 
 
@@ -20,13 +19,7 @@ def count_terms(term_lists: DataFrame, *by: str) -> DataFrame:
     A row's distinct terms are found within the row, so both are plain sums and only partial
     totals are shuffled.
     """
-    both = F.concat("terms", F.array_distinct("terms"))
-    sized = term_lists.select(*by, "terms", F.size("terms").alias("_length"))
-    entries = sized.select(*by, "_length", F.posexplode(both).alias("_place", "term"))
-    is_occurrence = F.col("_place") < F.col("_length")
-    return entries.groupBy(*by, "term").agg(
-        F.count_if(is_occurrence).alias("term_freq"), F.count_if(~is_occurrence).alias("doc_freq")
-    )
+    return _entries(term_lists, *by).groupBy(*by, "term").agg(*_frequencies())
 
 
 def number_terms(counts: DataFrame, first_id: int = 0, within: Sequence[Column] = ()) -> DataFrame:
@@ -40,16 +33,26 @@ def build_dictionary(term_lists: DataFrame) -> DataFrame:
     return number_terms(count_terms(term_lists))
 
 
-def dictionary_changes(dictionary: DataFrame, counts: DataFrame) -> DataFrame:
-    """The rows to upsert so that ``dictionary`` also covers ``counts``. Given ids stay."""
-    known = dictionary.join(counts.toDF("term", "more_terms", "more_docs"), "term").select(
+def running_totals(arriving: DataFrame) -> DataFrame:
+    """``count_terms`` over a stream so far, and whether the latest batch ``is_first`` to have it.
+
+    The totals are Spark's state for each term, so a batch touches only the terms that it holds.
+    """
+    # All rows of a batch get the same time, also when it is replayed.
+    stamped = arriving.withColumn("batch_time", F.current_timestamp())
+    is_first = (F.min("batch_time") == F.max("batch_time")).alias("is_first")
+    return _entries(stamped, "batch_time").groupBy("term").agg(*_frequencies(), is_first)
+
+
+def add_totals(counts: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``running_totals`` for one batch of ``count_terms``, from the ``earlier`` totals."""
+    both = counts.join(earlier.toDF("term", "old_terms", "old_docs"), "term", "left")
+    return both.select(
         "term",
-        "term_id",
-        (F.col("term_freq") + F.col("more_terms")).alias("term_freq"),
-        (F.col("doc_freq") + F.col("more_docs")).alias("doc_freq"),
+        (F.col("term_freq") + F.zeroifnull("old_terms")).alias("term_freq"),
+        (F.col("doc_freq") + F.zeroifnull("old_docs")).alias("doc_freq"),
+        F.col("old_terms").isNull().alias("is_first"),
     )
-    unseen = counts.join(dictionary, "term", "left_anti")
-    return known.unionByName(number_terms(unseen, first_id=dictionary.count()))
 
 
 def bags_of_words(term_lists: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -79,6 +82,18 @@ def with_terms(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     return lookup_join(rows, dictionary.select("term_id", "term"), ["term_id"])
 
 
+def _entries(term_lists: DataFrame, *kept: str) -> DataFrame:
+    """A row for each occurrence of a ``term`` and, past ``_length``, for each distinct one."""
+    both = F.concat("terms", F.array_distinct("terms"))
+    sized = term_lists.select(*kept, "terms", F.size("terms").alias("_length"))
+    return sized.select(*kept, "_length", F.posexplode(both).alias("_place", "term"))
+
+
+def _frequencies() -> list[Column]:
+    occurs = F.col("_place") < F.col("_length")
+    return [F.count_if(occurs).alias("term_freq"), F.count_if(~occurs).alias("doc_freq")]
+
+
 def _unordered_ids(term_lists: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Turn ``terms`` into their ids and some ``UNKNOWN_TERM``, in any order.
 

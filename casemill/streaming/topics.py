@@ -1,12 +1,13 @@
 """Topic work on cases as they arrive: the dictionary, labels and continued training."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemill.operators.continuation import TOPIC_STRENGTH, as_training_state, continue_training
 from casemill.operators.labeller import Labeller
 from casemill.operators.terms import Preprocessor
 from casemill.operators.topics import select_model, term_distributions
-from casemill.operators.vocabulary import DICTIONARY_SCHEMA, count_terms, dictionary_changes
+from casemill.operators.vocabulary import add_totals, count_terms, number_terms, running_totals
 from casemill.plans import job
 from casemill.plans.terms import load_preprocessor
 from casemill.runtime import checkpoint, in_parallel, spread
@@ -17,18 +18,53 @@ from casemill.sources.schemas import INPUT_SCHEMAS
 from casemill.streaming.runner import for_each_batch
 
 
+class GrowingDictionary:
+    """A dictionary that a batch extends without reading it.
+
+    Ids are only ever appended, counts are upserted, and the next free id is a table of one row.
+    """
+
+    def __init__(self, out: OutputFolder):
+        self.ids = out.table("term_ids", "term string, term_id int")
+        self.next_id = out.table("next_term_id", "term_id bigint")
+        self.counts = out.keyed_table(
+            "term_counts", "term string, term_freq bigint, doc_freq bigint", ["term"]
+        )
+
+    def read(self) -> DataFrame:
+        """``term, term_id, term_freq, doc_freq`` as of the last finished batch."""
+        return self.ids.read().join(self.counts.read(), "term")
+
+    def update(self, totals: DataFrame, tag: str) -> None:
+        """Save a batch's ``running_totals``, and number the terms that it is the first to have."""
+        totals = checkpoint(totals)
+        if not self.next_id.has(tag):
+            new_terms, [first_id] = totals.where("is_first"), self.next_id.read().first() or [0]
+            self.ids.append(number_terms(new_terms, first_id).select("term", "term_id"), tag)
+            self.next_id.replace(new_terms.agg((F.count("*") + first_id).alias("term_id")), tag)
+        self.counts.upsert(totals.drop("is_first"), tag)
+
+
 @job
 def stream_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Grow the dictionary as cases arrive. Ids never change, so earlier bags stay valid."""
-    out = OutputFolder(spark, out_dir, "streamed_dictionary")
-    dictionary = out.keyed_table("dictionary", DICTIONARY_SCHEMA, ["term"])
-    preprocessor = load_preprocessor(spark, data_dir)
+    """Grow the dictionary as cases arrive. Ids never change, so earlier bags stay valid.
 
-    def add_terms(cases: DataFrame, tag: str) -> None:
-        counts = checkpoint(count_terms(_term_lists(preprocessor, cases)))
-        dictionary.upsert(dictionary_changes(dictionary.read(), counts), tag)
-
-    for_each_batch(read_stream(spark, data_dir, "case_archive"), out, "vocabulary", add_terms)
+    Each term's totals are stream state. Only with word lists beyond the broadcast budget, which a
+    running stream cannot apply, does each batch look its totals up in the saved counts instead.
+    """
+    out = OutputFolder(spark, out_dir, "streamed_dictionary")
+    dictionary, preprocessor = GrowingDictionary(out), load_preprocessor(spark, data_dir)
+    arriving = read_stream(spark, data_dir, "case_archive")
+
+    def count_and_update(cases: DataFrame, tag: str) -> None:
+        counts = count_terms(_term_lists(preprocessor, cases))
+        dictionary.update(add_totals(counts, dictionary.counts.read()), tag)
+
+    if preprocessor.stays_in_rows:
+        totals = running_totals(preprocessor.term_lists(arriving, "opinion_text"))
+        for_each_batch(totals, out, "vocabulary", dictionary.update, "update")
+    else:
+        for_each_batch(arriving, out, "vocabulary", count_and_update)
     return dictionary.read()
 
 
