@@ -97,14 +97,7 @@ def merge_texts_and_metadata(
     """Build the corpus from the response log and the hit list, and set aside what is unusable."""
     out = OutputFolder(spark, out_dir, "merged_corpus")
     log, hits = read_table(spark, data_dir, "response_log"), read_hits(spark, data_dir)
-    parsed = extract_texts(spread(log, "seq"))
-    cases, *_ = in_parallel(
-        spark,
-        lambda: _clean_cases(out, parsed, hits, "hit_seq"),
-        lambda: out.save("invalid_responses", log.where(~is_filled("case_id"))),
-        lambda: out.save("invalid_hits", hits.where(F.col("cluster_id").isNull())),
-        lambda: out.export("duplicate_keys_csv", corpus.report_duplicates(log, hits)),
-    )
+    cases = merge_and_report(out, log, hits)
     saved, _ = in_parallel(
         spark, lambda: out.save("corpus", cases), lambda: out.export("corpus_csv", cases)
     )
@@ -168,10 +161,31 @@ def corpus_from_pages(out: OutputFolder, data_dir: str) -> DataFrame:
     return out.stage("corpus", lambda: _clean_cases(out, parsed, hits, "hit_no"))
 
 
-def _clean_cases(out: OutputFolder, parsed: DataFrame, hits: DataFrame, order: str) -> DataFrame:
+def merge_and_report(out: OutputFolder, log: DataFrame, hits: DataFrame) -> DataFrame:
+    """The corpus of a log and a hit list. What is unusable or repeated is reported in ``out``."""
+    cases, *_ = in_parallel(
+        out.spark,
+        lambda: _clean_cases(out, spread(log, "seq"), hits, "hit_seq"),
+        lambda: out.save("invalid_responses", log.where(~is_filled("case_id"))),
+        lambda: out.save("invalid_hits", hits.where(F.col("cluster_id").isNull())),
+        lambda: out.export("duplicate_keys_csv", corpus.report_duplicates(log, hits)),
+    )
+    return cases
+
+
+def with_texts(log: DataFrame) -> DataFrame:
+    """The log with the ``opinion_text`` of each body, unless it has that already."""
+    return log if "opinion_text" in log.columns else extract_texts(log).drop(*PARSE_NOTES)
+
+
+def _clean_cases(out: OutputFolder, log: DataFrame, hits: DataFrame, order: str) -> DataFrame:
     """Collapse and merge both sides, save the cases without text and return the long enough."""
-    texts = collapse_by_key(parsed.drop(*PARSE_NOTES), "case_id", "seq")
-    merged = written(corpus.merge_cases(texts, corpus.collapse_hits(hits, order)))
+    texts, metadata = in_parallel(
+        out.spark,
+        lambda: collapse_by_key(log.drop(*PARSE_NOTES), "case_id", "seq", with_texts),
+        lambda: corpus.collapse_hits(hits, order),
+    )
+    merged = written(corpus.merge_cases(texts, metadata))
     out.save("cases_without_text", corpus.without_text(merged))
     return corpus.drop_short(merged)
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemill.operators import collapse, lookups
 from casemill.operators.labeller import Labeller
 from casemill.operators.lookups import (
     BROADCAST_BYTES_SETTING,
@@ -16,7 +17,7 @@ from casemill.operators.lookups import (
     rows_with_keys,
 )
 from casemill.operators.ordering import count_earlier, number_rows
-from casemill.operators.pages import walk_crawls
+from casemill.operators.pages import audit_pages, walk_crawls
 from casemill.operators.vocabulary import bags_of_words, build_dictionary
 from casemill.plans import (
     coherence,
@@ -33,8 +34,9 @@ from casemill.plans.terms import load_preprocessor
 from casemill.runtime import checkpoint
 from casemill.settings import SAVED_MODEL
 from casemill.sources.inputs import read_table
+from casemill.sources.outputs import OutputFolder
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, at, deliver, run_sql, tuples
+from tests.support import assert_same_rows, at, deliver, most_rows_in_a_task, run_sql, tuples
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -55,14 +57,48 @@ def test_a_lookup_equals_a_plain_join(skewed, either_size, how):
     assert_same_rows(lookup_join(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
-def test_a_hot_key_is_joined_in_several_tasks(skewed, as_if_large, configure):
-    configure("spark.sql.shuffle.partitions", 32)
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+def test_a_hot_key_is_joined_in_several_tasks(skewed, splitting_skew):
     joined = lookup_join(*skewed, ["key"])
     assert "Broadcast" not in physical_plan(joined)
-    joined = checkpoint(joined)
-    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000
+    assert most_rows_in_a_task(joined) < 3000
+
+
+def test_a_hot_next_address_is_audited_in_several_tasks(spark, splitting_skew):
+    pages = spark.range(9000).selectExpr(
+        "id AS page_seq",
+        "1L AS crawl_id",
+        "string(id) AS url",
+        "string(if(id % 2 = 0, 7, id + 1)) AS next_url",
+        "array(id) AS results",
+    )
+    audit = audit_pages(pages)
+    assert audit.where("next_saved").count() == 8999
+    assert most_rows_in_a_task(audit) < 3000
+
+
+def test_bodies_cross_one_shuffle_and_are_no_part_of_its_key(spark, sample_dir, either_size):
+    log = read_table(spark, sample_dir, "response_log")
+    plan = physical_plan(collapse.collapse_by_key(log, "case_id", "seq", corpus.with_texts))
+    assert re.findall(r"\bExchange (\w+\(\w+)#\d+, \d+\)|\bExchange", plan) == [
+        "hashpartitioning(case_id"
+    ]
+    assert plan.count("from_json(") == 1
+
+
+def test_a_heavy_key_sheds_its_repeats_before_the_shuffle(spark, either_size, monkeypatch):
+    rows = spark.range(9000).selectExpr(
+        "nullif(9000 - id, 4500) AS seq",
+        "string(if(id % 3 = 0, 0, id % 500)) AS key",
+        "repeat(string(nullif(id % 7, 6)), 100) AS body",
+        "if(id % 1000 = 0, string(id), '') AS note",
+    )
+    expected, shuffled = collapse.collapse_by_key(rows, "key", "seq").toArrow(), []
+    monkeypatch.setattr(collapse, "HEAVY_KEY_BYTES", 50_000)
+    thinned = collapse.collapse_by_key(rows, "key", "seq", lambda r: shuffled.append(r) or r)
+    assert_same_rows(thinned, expected)
+    assert shuffled[0].where("key = '0'").agg(F.count("body"), F.count("note")).first() == (6, 10)
+    if "Broadcast" in physical_plan(thinned.select("*")):
+        assert len(re.findall(r"\bExchange", physical_plan(thinned.select("*")))) == 1
 
 
 def test_the_broadcast_budget_counts_rows_and_bytes(spark, configure, monkeypatch):
@@ -91,13 +127,24 @@ def test_a_streak_may_span_all_partitions(spark, tmp_path, as_if_large):
     assert tuples(streaks) == [("7", 1999, at(-1999), at(0), 2000, True, True)]
 
 
-def test_only_files_with_a_wanted_key_are_read_in_full(spark, tmp_path):
-    path = str(tmp_path / "a table")
-    spark.range(0, 80, numPartitions=8).withColumn("wide", F.lit("text")).write.parquet(path)
-    found = rows_with_keys(spark.read.parquet(path), spark.range(9, 11))
+def test_only_files_with_one_of_many_keys_are_read_in_full(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_PUSHED_KEYS", 1)
+    path, key = str(tmp_path / "a table"), "string(id) AS key"
+    spark.range(0, 80, numPartitions=8).selectExpr(key, "'text' AS wide").write.parquet(path)
+    found = rows_with_keys(spark.read.parquet(path), spark.range(9, 11).selectExpr(key))
     for unneeded in sorted((tmp_path / "a table").glob("part-*"))[2:]:
         unneeded.write_text("made unreadable by the test")
-    assert tuples(found) == [(9, "text"), (10, "text")]
+    assert tuples(found) == [("10", "text"), ("9", "text")]
+
+
+def test_a_lookup_in_sorted_pages_equals_a_plain_join(spark, tmp_path, either_size):
+    key = "concat('it''s \\\\ é😀', if(id % 3 = 0, 0, nullif(id % 2999, 5))) AS key"
+    rows = spark.range(9000).selectExpr(key, "id AS value")
+    table = OutputFolder(spark, tmp_path).sorted_table("cells", rows.schema, "key", page_rows=4)
+    for half in ("value < 4000", "value >= 4000"):
+        table.append(rows.where(half))
+    keys = spark.range(0, 4000, 10).selectExpr(key).union(spark.sql("VALUES (''), (NULL), ('z')"))
+    assert_same_rows(rows_with_keys(table.read(), keys), rows.join(keys, "key", "left_semi"))
 
 
 @pytest.mark.parametrize("short_crawl_pages", [0, 40])
