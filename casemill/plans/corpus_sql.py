@@ -31,7 +31,8 @@ def _body_fields(log: str) -> str:
     """
 
 
-def _parsed(log: str) -> str:
+def parsed(log: str) -> str:
+    """A log with the text of each body."""
     return f"""
         SELECT seq, case_id, response_data, corrupt,
                min_by(field, priority) FILTER (content <> '') AS source_field,
@@ -62,11 +63,16 @@ def _case_metadata(hits: str) -> str:
 
 def merged(log: str, hits: str) -> str:
     """The corpus of a log ordered by ``seq`` and of hits ordered by ``hit_seq``."""
+    return merged_texts(f"({parsed(log)})", hits)
+
+
+def merged_texts(parsed_log: str, hits: str) -> str:
+    """``merged`` for a log that has its ``opinion_text`` already."""
     return f"""
         SELECT * FROM (
             SELECT case_id, {_collapsed("response_data", "seq")},
                    {_collapsed("opinion_text", "seq")}
-            FROM ({_parsed(log)}) WHERE case_id <> '' GROUP BY case_id
+            FROM {parsed_log} WHERE case_id <> '' GROUP BY case_id
         ) LEFT JOIN ({_case_metadata(hits)}) USING (case_id)
         WHERE len({words("opinion_text")}) >= 10
     """
@@ -77,7 +83,7 @@ TEXT_FIELDS = """
                  ('html_anon_2020', 5), ('xml_harvard', 6)) fields(field, priority)
 """
 
-PARSED_TEXTS = f"SELECT * EXCLUDE (response_data) FROM ({_parsed('response_log')})"
+PARSED_TEXTS = f"SELECT * EXCLUDE (response_data) FROM ({parsed('response_log')})"
 
 FIELD_PROFILE = f"""
     SELECT field, priority, count(content) AS n_present,

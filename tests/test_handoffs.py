@@ -61,6 +61,36 @@ def test_a_corpus_goes_through_csv_and_gets_the_labels_of_an_archive(spark, tmp_
     assert {row["case_id"]: row["opinion_text"] for row in exported} == dict(zip(ids, texts))
 
 
+def test_a_studys_two_files_become_one_corpus_file(spark, tmp_path, as_if_large, configure):
+    configure("spark.sql.files.maxPartitionBytes", 150)
+    words, odd = "one two three four five", 'six "seven",\r\n[eight] {nine} ten'
+    hits = [(12, "B", "x"), (12, "A", None), (3, "NA", "}"), (12, "B", "y"), (99, "no body", "")]
+    hits = [dict(zip(["cluster_id", "case_name", "judge"], hit)) for hit in hits]
+    (tmp_path / "hits.json").write_text(json.dumps(hits, indent=2))
+    ten = f"{words} {words}"
+    texts = [("3", ten), ("12", odd), (" 12", ten), ("NA", ten), ("5", "NA"), ("12", words)]
+    with (tmp_path / "log.csv").open("w", newline="") as file:
+        bodies = [(case_id, json.dumps({"html": text})) for case_id, text in texts]
+        csv.writer(file).writerows([("case_id", "response_data"), *bodies])
+
+    sources = (str(tmp_path / name) for name in ("hits.json", "log.csv"))
+    cases = handoffs.merge_study_files(spark, *sources, tmp_path)
+    assert tuples(cases.select("doc_id", "case_id", "opinion_text", "case_name", "judge")) == [
+        (0, " 12", ten, None, None),
+        (1, "12", f"{odd}; {words}", "B; A", "x; y"),
+        (2, "3", ten, None, "}"),
+    ]
+    with (latest_part(tmp_path, "parsed_log_csv") / "parsed_log.csv").open(newline="") as file:
+        assert [(row["case_id"], row["opinion_text"]) for row in csv.DictReader(file)] == texts
+    assert [path.name for path in latest_part(tmp_path, "corpus_csv").glob("[!._]*")] == [
+        "corpus.csv"
+    ]
+    missing = spark.read.parquet(str(latest_part(tmp_path, "cases_without_text")))
+    assert tuples(missing.select("case_id")) == [("5",), ("99",)]
+    repeats = exported_csv(tmp_path, "duplicate_keys_csv")
+    assert sorted(row["n_duplicate"] for row in repeats) == ["1", "2"]
+
+
 def test_a_csv_corpus_that_no_model_fits_gets_no_labels(spark, tmp_path):
     (tmp_path / "a.csv").write_text("case_id,opinion_text\n1,unknown words\n")
     data_dir = deliver(tmp_path / "data", **THEME_MODEL)
