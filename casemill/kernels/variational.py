@@ -14,9 +14,9 @@ FEW_TOPICS = 32
 TOLERANCE = 1e-3
 ROUNDING = 2e-6
 # Steps only ever raise a text's bound. So one that gets no further in a lap of steps than in the
-# last of them has converged too, and only rounding sends it round. The limit is a last resort.
+# last of them has converged too, and only rounding sends it round. Reaching the limit is an error.
 LAP_STEPS = 12
-MAX_STEPS = 10_000
+MAX_STEPS = 10_000_000
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:
@@ -28,13 +28,22 @@ def exp_digamma(x: np.ndarray) -> np.ndarray:
     if x.dtype == np.float32:
         y = x + 1.5
         return (y + (1 / 24) / y) * np.exp(np.maximum(-1 / x - 1 / (x + 1), -25))
-    steps_back = np.reciprocal(np.add.outer(np.arange(10.0), x)).sum(axis=0)
+    steps_back = sum(1 / (x + step) for step in range(10))
     y = x + 9.5
     z = 1 / (y * y)
     series = 1 + z * (1 / 24 - z * (37 / 5760 - z * (10313 / 2903040 - z * (5509121 / 1393459200))))
     return y * series * np.exp(-np.minimum(steps_back, 600))
 
 
+def expected_topics(weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """exp(E[log probability]) under Dirichlet ``weights``, up to a factor for each term.
+
+    That factor cancels when an occurrence is shared out, and keeps rare terms from underflowing.
+    """
+    topics = exp_digamma(np.float64(weights)) / exp_digamma(totals)
+    return np.float32(np.maximum(topics / topics.max(axis=1, keepdims=True), 1e-20))
+
+
 def _padded_chunks(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Group non-empty sparse rows of similar length: their numbers, and a grid of their entries.
 
@@ -139,13 +148,12 @@ def settled_pulls(weights: np.ndarray, counts: np.ndarray, alpha: np.ndarray) ->
         settled[texts[done]], limits[done] = masses[done], 0
         moving = np.flatnonzero(limits)
         if not len(moving):
-            break
+            return exp_digamma(settled[:, 0])
         # Finished texts are carried along until dropping them is worth copying the others.
         if len(moving) <= 0.75 * len(texts):
             chunk = (weights, counts, masses, lap_start, limits, texts)
             weights, counts, masses, lap_start, limits, texts = (part[moving] for part in chunk)
-    settled[texts[limits > 0]] = masses[limits > 0]
-    return exp_digamma(settled[:, 0])
+    raise ArithmeticError(f"A text has not converged after {MAX_STEPS} steps")
 
 
 def stretched_pulls(weights: np.ndarray, counts: np.ndarray) -> np.ndarray:

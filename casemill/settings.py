@@ -2,7 +2,7 @@
 
 import itertools
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 RECORD_BASE_URL = "https://records.example/opinions/"
 
@@ -14,6 +14,9 @@ TOP_TERMS = 10
 SYMMETRIC = "symmetric"
 ASYMMETRIC = "asymmetric"
 
+BATCH = "batch"
+ONLINE = "online"
+
 
 @dataclass(frozen=True)
 class Search:
@@ -76,6 +79,37 @@ class ModelSpec:
         return 1 / self.num_topics if self.beta == SYMMETRIC else float(self.beta)
 
 
+@dataclass(frozen=True)
+class Learning:
+    """How a fit learns from its texts: once in each pass, or ``online`` after each mini-batch.
+
+    Update ``t``, from 0, moves the model ``(offset + t) ** -decay`` of the way to what its
+    mini-batch of about ``batch_texts`` texts suggests (Hoffman, Blei and Bach, 2010). Since an
+    update costs the whole model, a large corpus gets ``max_batches`` larger ones instead.
+    """
+
+    method: str = BATCH
+    batch_texts: int = 2000
+    max_batches: int = 20
+    decay: float = 0.5
+    offset: float = 1.0
+
+    def __post_init__(self) -> None:
+        if self.method not in (BATCH, ONLINE):
+            raise ValueError(f"The method is {BATCH} or {ONLINE}, not {self.method}")
+        if min(self.batch_texts, self.max_batches, self.offset) < 1 or not 0 <= self.decay <= 1:
+            raise ValueError("Sizes and the offset are at least 1, and the decay is from 0 to 1")
+
+    @property
+    def label(self) -> str:
+        """The settings that make a difference, for the name of what was fitted with them."""
+        return "_".join(map(str, astuple(self))) if self.method == ONLINE else BATCH
+
+    def step(self, update: int) -> float:
+        """The weight of an online update."""
+        return (self.offset + update) ** -self.decay
+
+
 @dataclass(frozen=True)
 class Grid:
     """The sizes and priors of the models to try."""
@@ -94,6 +128,8 @@ class Grid:
 
 COPYRIGHT_SEARCH = Search()
 FULL_GRID = Grid()
+BATCH_LEARNING = Learning()
+ONLINE_LEARNING = Learning(ONLINE)
 QUICK_MODEL = ModelSpec(10, "0.1", "0.1")
 DETAILED_MODEL = ModelSpec(40, "0.5", SYMMETRIC)
 SAVED_MODEL = ModelSpec(30, "0.5", "0.01")

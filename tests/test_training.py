@@ -12,7 +12,8 @@ from casemill.kernels import variational
 from casemill.kernels.training import Wave, random_topics
 from casemill.kernels.variational import exp_digamma
 from casemill.operators import training
-from casemill.settings import FULL_GRID, PASSES, ModelSpec
+from casemill.runtime import checkpoint
+from casemill.settings import FULL_GRID, ONLINE, PASSES, Learning, ModelSpec
 from tests import brute_force
 from tests.brute_force import THEMES, themed_texts
 from tests.support import tuples
@@ -60,6 +61,22 @@ def fit_plainly(bags, spec: ModelSpec, passes: int, earlier=None, without_alpha=
     return weights
 
 
+def fit_online_plainly(batches: list[list], spec: ModelSpec, passes: int, learning: Learning):
+    """Algorithm 2 of Hoffman, Blei and Bach (2010), from the library's start."""
+    n_texts, beta = sum(map(len, batches)), spec.beta_value
+    topics = np.float64(random_topics(np.arange(len(VOCABULARY)), spec.num_topics, spec.seed))
+    for _ in range(training.START_ROUNDS):
+        counts = brute_force.stretched_counts(batches[0], topics)
+        topics = (beta + counts) / (beta + counts).sum(axis=0)
+    weights = beta + n_texts / len(batches[0]) * counts
+    for update, batch in enumerate(batches * passes):
+        topics = np.exp(brute_force.digamma(weights) - brute_force.digamma(weights.sum(axis=0)))
+        counts = brute_force.expected_counts(batch, topics, np.array(spec.alpha_values))
+        step = (learning.offset + update) ** -learning.decay
+        weights = (1 - step) * weights + step * (beta + n_texts / len(batch) * counts)
+    return weights
+
+
 def test_exp_digamma_is_as_precise_as_it_says():
     x = np.geomspace(0.05, 1e6, 300)
     exact = np.exp(brute_force.digamma(x))
@@ -79,6 +96,13 @@ def test_a_long_text_stops_when_rounding_only_sends_it_round(monkeypatch):
     assert len(steps) < 200
 
 
+def test_a_text_that_does_not_converge_is_an_error(monkeypatch):
+    monkeypatch.setattr(variational, "MAX_STEPS", 2)
+    weights = np.float32(np.random.default_rng(0).random((1, 30, 5)))
+    with pytest.raises(ArithmeticError, match="not converged"):
+        variational.settled_pulls(weights, np.ones((1, 1, 30), "f4"), np.full(5, 0.1, "f4"))
+
+
 @pytest.mark.parametrize(
     "limits",
     [
@@ -95,6 +119,51 @@ def test_the_division_of_work_does_not_change_the_models(corpus, bags, monkeypat
         np.testing.assert_allclose(fitted_matrix(fitted, spec), expected, rtol=0.01)
 
 
+def test_relays_bound_the_senders_and_leave_the_models_unchanged(corpus, monkeypatch):
+    monkeypatch.setattr(training, "START_ROUNDS", 1)
+    direct = training.fit_models(corpus, SPECS, 1).toArrow()
+    reduce, n_senders = training._reduce, []
+
+    def watched(messages, *arguments):
+        messages = checkpoint(messages)
+        heard = messages.groupBy("slot", "is_request").agg(F.count_distinct("task").alias("n"))
+        n_senders.append(heard.agg(F.max("n")).first()[0])
+        return reduce(messages, *arguments)
+
+    limits = {"BLOCK_ENTRIES": 70, "SHARD_TERMS": 31, "TASK_TOPICS": 12, "MAX_SENDERS": 2}
+    for name, value in (limits | {"_reduce": watched}).items():
+        monkeypatch.setattr(training, name, value)
+    relayed = training.fit_models(corpus, SPECS, 1).toArrow()
+    assert corpus.bag_entries > 4 * 70 and max(n_senders) == 2
+    for spec in SPECS:
+        expected = fitted_matrix(direct, spec)
+        np.testing.assert_allclose(fitted_matrix(relayed, spec), expected, rtol=0.002)
+
+
+@pytest.mark.parametrize(
+    ("learning", "passes", "limits"),
+    [
+        (Learning(ONLINE, batch_texts=6), 2, {}),
+        (Learning(ONLINE, 1, 2, decay=0.7, offset=4), 1, {"BLOCK_ENTRIES": 70, "MAX_SENDERS": 2}),
+    ],
+)
+def test_online_learning_is_the_textbook_algorithm_on_every_text(
+    corpus, bags, monkeypatch, learning, passes, limits
+):
+    for name, limit in limits.items():
+        monkeypatch.setattr(training, name, limit)
+    waves, n_batches = [], min(3, learning.max_batches)
+    training.fit_in_waves(corpus, SPECS, passes, lambda fit: waves.append(fit.toArrow()), learning)
+
+    dealt = tuples(corpus.bags.select("case_id", training.mini_batch("case_id", n_batches)))
+    batches = [[bags[n] for n, own in dealt if own == b and bags[n]] for b in range(n_batches)]
+    assert all(batches)
+    for spec in SPECS:
+        expected = fit_online_plainly(batches, spec, passes, learning)
+        weights = fitted_matrix(pa.concat_tables(waves), spec)
+        np.testing.assert_allclose(weights, expected, rtol=0.02)
+
+
 def test_all_passes_are_textbook_variational_em_with_the_models_alpha(spark):
     # On texts without themes the fit is still moving after ten passes, so each leaves its trace.
     random, spec = np.random.default_rng(1), ModelSpec(4, 0.5, 0.1)
@@ -142,7 +211,8 @@ def test_collections_that_are_fitted_together_get_the_models_they_would_alone(sp
 def test_the_memory_of_a_shard_does_not_grow_with_the_blocks():
     wave = Wave((np.ones(2, np.float32),), (0.1,), (0,), np.array([0, 999]), 1, 1, 1)
     bag = pa.table({"place": [0], "term_ids": [np.arange(999)], "counts": [[1] * 999]})
-    counts, totals, request = wave.count_block(0, bag, None, stretch=True).to_batches()
+    counts, totals = wave.count_block(0, bag, None, stretch=True).to_batches()
+    [request] = wave.request_terms(0, bag).to_batches()
 
     def peak_bytes(n_batches: int) -> int:
         of_50_blocks = [pa.concat_batches([kind] * 50) for kind in (counts, totals, request)]
