@@ -15,30 +15,34 @@ _DIGAMMA = f"""
 """
 
 
-def _mixtures(model: str) -> str:
+def mixtures(models: str, terms: str = TERMS) -> str:
+    """Every case's mixture under each row of the table ``models``, from the query ``terms``."""
     return f"""
         WITH RECURSIVE weights AS MATERIALIZED (
-            SELECT topic_id, term, probability AS w, ({ALPHA_VALUES})[topic_id + 1] AS smoothing
-            FROM ({DISTRIBUTIONS}) JOIN {model} USING (label)
-        ), topics AS MATERIALIZED (SELECT DISTINCT topic_id, smoothing FROM weights),
+            SELECT label, topic_id, term, probability AS w,
+                   ({ALPHA_VALUES})[topic_id + 1] AS smoothing
+            FROM ({DISTRIBUTIONS}) JOIN {models} USING (label)
+        ), topics AS MATERIALIZED (SELECT DISTINCT label, topic_id, smoothing FROM weights),
         entries AS MATERIALIZED (
-            SELECT case_id, term, topic_id, w, count(*) AS n
-            FROM ({TERMS}) JOIN weights USING (term) GROUP BY ALL
-        ), masses(step, case_id, topic_id, smoothing, g) AS (
-            SELECT 0, case_id, topic_id, smoothing, 1::DOUBLE
-            FROM (SELECT DISTINCT case_id FROM entries), topics
+            SELECT label, case_id, term, topic_id, w, count(*) AS n
+            FROM ({terms}) JOIN weights USING (term) GROUP BY ALL
+        ), masses(step, label, case_id, topic_id, smoothing, g) AS (
+            SELECT 0, label, case_id, topic_id, smoothing, 1::DOUBLE
+            FROM (SELECT DISTINCT label, case_id FROM entries) JOIN topics USING (label)
             UNION ALL
-            SELECT step + 1, case_id, topic_id, smoothing, smoothing + coalesce(explained, 0)
+            SELECT step + 1, label, case_id, topic_id, smoothing, smoothing + coalesce(explained, 0)
             FROM masses LEFT JOIN (
-                SELECT case_id, topic_id, sum(part) AS explained FROM (
-                    SELECT *, n * w * e / sum(w * e) OVER (PARTITION BY case_id, term) AS part
+                SELECT label, case_id, topic_id, sum(part) AS explained FROM (
+                    SELECT *,
+                           n * w * e / sum(w * e) OVER (PARTITION BY label, case_id, term) AS part
                     FROM entries JOIN (
-                        SELECT case_id, topic_id, exp({_DIGAMMA}) AS e FROM masses
-                    ) USING (case_id, topic_id)
+                        SELECT label, case_id, topic_id, exp({_DIGAMMA}) AS e FROM masses
+                    ) USING (label, case_id, topic_id)
                 ) GROUP BY ALL
-            ) USING (case_id, topic_id) WHERE step < 50
+            ) USING (label, case_id, topic_id) WHERE step < 50
         )
-        SELECT case_id, topic_id, g / sum(g) OVER (PARTITION BY case_id) AS probability
+        SELECT label, case_id, topic_id,
+               g / sum(g) OVER (PARTITION BY label, case_id) AS probability
         FROM masses WHERE step = 50
     """
 
@@ -48,8 +52,8 @@ def inferred_labels(model: str) -> str:
     return f"""
         WITH model AS MATERIALIZED ({model}), best AS (
             SELECT case_id, label, cluster_id, sum(probability) AS top_score
-            FROM ({_mixtures("model")}) JOIN ({CLUSTERS}) USING (topic_id)
-            WHERE label IN (SELECT label FROM model) GROUP BY case_id, label, cluster_id
+            FROM ({mixtures("model")}) JOIN ({CLUSTERS}) USING (label, topic_id)
+            GROUP BY case_id, label, cluster_id
             QUALIFY row_number() OVER (
                 PARTITION BY case_id ORDER BY round(top_score, 9) DESC, cluster_id
             ) = 1
@@ -62,7 +66,7 @@ def inferred_labels(model: str) -> str:
     """
 
 
-INFERRED_MIXTURES = _mixtures(f"({SAVED_MODEL})")
+INFERRED_MIXTURES = f"SELECT * EXCLUDE (label) FROM ({mixtures(f'({SAVED_MODEL})')})"
 
 BEST_MODEL_LABELS = inferred_labels(f"SELECT * FROM ({MODEL_RANKING}) WHERE is_best")
 
