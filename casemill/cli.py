@@ -25,7 +25,9 @@ from casemill.plans import (
     imports,
     labelling,
     models,
+    prediction,
     refresh,
+    related,
     search,
     search_themes,
     terms,
@@ -48,8 +50,10 @@ JOB_MODULES = (
     fitting,
     models,
     coherence,
+    prediction,
     labelling,
     themes,
+    related,
     discovery,
     handoffs,
     search_themes,
