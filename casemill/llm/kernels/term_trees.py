@@ -23,7 +23,7 @@ from casemill.llm.kernels.arrays import (
     run_heads,
     sums,
 )
-from casemill.llm.kernels.words import NOT_ALPHANUMERIC, split_words
+from casemill.llm.kernels.words import NOT_ALPHANUMERIC, overlapping_words, split_words
 
 # Items share their trees in groups with about this many terms, repeats included.
 GROUP_TERMS = 2**13
@@ -70,12 +70,18 @@ def term_lists(texts: pa.Array) -> pa.Array:
 
 def restricted_vectors(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:
     """Each text's ``length`` in terms, and its ``terms`` of the vocabulary with ``counts``."""
-    words = split_words(pc.ascii_lower(texts), NOT_ALPHANUMERIC)
-    terms = pc.index_in(words.strings(), vocabulary).fill_null(-1).to_numpy()
-    cells, counts = np.unique((owners(words.counts) << 32 | terms)[terms >= 0], return_counts=True)
+    lengths, cells = np.zeros(len(texts), np.int64), []
+    for owner, _, words in overlapping_words(texts, NOT_ALPHANUMERIC, 0):
+        lengths[owner] += words.counts
+        terms = pc.index_in(words.strings(), vocabulary).fill_null(-1).to_numpy()
+        held = ((owners(words.counts) + owner.start) << 32 | terms)[terms >= 0]
+        cells.append(np.unique(held, return_counts=True))
+    in_slices, counts = np.hstack(cells)
+    cells, places = np.unique(in_slices, return_inverse=True)
+    counts = np.bincount(places, counts)
     n_held = np.bincount(cells >> 32, minlength=len(texts))
     vectors = {
-        "length": words.counts,
+        "length": lengths,
         "terms": as_lists(cells.astype(np.int32), n_held),
         "counts": as_lists(counts.astype(np.int32), n_held),
     }

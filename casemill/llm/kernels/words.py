@@ -3,10 +3,13 @@
 All separators are ASCII, so the work is done on UTF-8 bytes and never splits a character.
 """
 
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from casemill.llm.kernels.arrays import (
     GOLDEN,
@@ -20,6 +23,8 @@ from casemill.llm.kernels.arrays import (
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
+# Kernels need many times the memory of their text, so they take a longer one in slices.
+SLICE_BYTES = 5 * 2**20
 
 
 class Words(NamedTuple):
@@ -57,6 +62,55 @@ def split_words(
     return Words(data[inside], lasts - starts + 1, np.diff(np.searchsorted(starts, text_bounds)))
 
 
+def word_slices(
+    texts: pa.Array, separators: bytes = WHITE_SPACE
+) -> Iterator[tuple[slice, pa.Array]]:
+    """The texts in slices that are cut only between words, each with the texts that it is from.
+
+    A text's words are those of its parts in a row. Nothing is copied.
+    """
+    data, sizes = text_bytes(texts)
+    bounds, separator = bounds_of(sizes), re.compile(b"[%s]" % re.escape(separators))
+    first = start = 0
+    while first < len(texts):
+        last = int(np.searchsorted(bounds[1:-1], start + SLICE_BYTES))
+        cut = separator.search(data, start + SLICE_BYTES, bounds[last + 1])
+        end = cut.start() if cut else bounds[last + 1]
+        lengths = np.diff(bounds[first : last + 2].clip(start, end))
+        yield slice(first, last + 1), as_binary(data[start:end], lengths).view(pa.string())
+        first, start = last if cut else last + 1, end
+
+
+def count_words(texts: pa.Array) -> pa.Array:
+    """The number of words between white space in each text."""
+    counts = np.zeros(len(texts), np.int64)
+    for owner, parts in word_slices(texts):
+        counts[owner] += split_words(parts).counts
+    return pa.array(counts)
+
+
+def overlapping_words(
+    texts: pa.Array, separators: bytes, overlap: int
+) -> Iterator[tuple[slice, int, Words]]:
+    """The words of ``word_slices``, with A-Z in lower case.
+
+    Where a text goes on, its last ``overlap`` words come again. So each window of one more word is
+    in exactly one slice. With each comes how many words of its first text precede it.
+    """
+    last_text, n_before, tail = -1, 0, None
+    for owner, parts in word_slices(texts, separators):
+        words = split_words(pc.ascii_lower(parts), separators)
+        if owner.start == last_text:
+            words = Words(*map(np.append, tail, words[:2]), words.counts)
+            words.counts[0] += len(tail[1])
+        else:
+            n_before = 0
+        yield owner, n_before, words
+        lengths = words.lengths[len(words.lengths) - min(overlap, words.counts[-1]) :]
+        last_text, tail = owner.stop - 1, (words.data[len(words.data) - lengths.sum() :], lengths)
+        n_before = n_before * (len(parts) == 1) + int(words.counts[-1]) - len(lengths)
+
+
 def hash_words(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word: a sum over its pieces of eight bytes, mixed with their place."""
     n_pieces = (lengths + 7) // 8

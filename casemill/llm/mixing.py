@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from casemill.llm.documents import doc_key, keyed_rows, per_text
 from casemill.llm.kernels.arrays import as_lists
 from casemill.llm.kernels.balancing import dual_terms, round_copies, tilted_rates
-from casemill.llm.kernels.words import split_words
+from casemill.llm.kernels.words import count_words
 from casemill.operators.lookups import lookup_join
 from casemill.operators.ordering import number_rows
 from casemill.runtime import written
@@ -61,7 +61,8 @@ def plan_mix(
     The mix has ``budget`` times the corpus's words, which are runs between ASCII white space. No
     source supplies more than ``max_copies`` times its size; the excess is shared again by weight.
     A null source is a source like any other. One without a positive weight supplies nothing, and
-    repeated weights add up. Null and empty texts have size 0 and get no copies.
+    repeated weights add up. Null and empty texts have size 0 and get no copies. A text of any
+    length counts whole, and is taken whole or not at all.
 
     Returns ``doc_key, source, size, n_rows, source_size, target, rate, copies``. Rows equal in id,
     text and source are planned together as ``n_rows`` rows, each taken ``copies`` times. The plan
@@ -69,7 +70,7 @@ def plan_mix(
     """
     if budget < 0 or max_copies < 1:
         raise ValueError("The budget must not be negative, and one copy must be allowed")
-    size = per_text(lambda texts: pa.array(split_words(texts).counts), "bigint")
+    size = per_text(count_words, "bigint")
     sized = docs.select(doc_key("source"), _source_key(), size.alias("size"))
     units = written(sized.groupBy(sized.columns).agg(F.count("*").alias("n_rows")))
     units = units.withColumn("band", F.length(F.bin("size")) - 1)

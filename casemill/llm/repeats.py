@@ -60,7 +60,7 @@ def remove_repeats(
     Returns for each row of ``docs``: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte
     offsets ``start, end``, and the ``kept`` bytes, which may end within a character at a span. Null
     texts are empty, and texts of any length count whole. Null ids come last. Rows with the same id
-    count in their stored order, so of repeated rows one keeps its text.
+    count in their stored order, so of repeated rows one keeps its text. An empty table gives none.
     """
     if width < 1:
         raise ValueError("A window needs at least one byte")
