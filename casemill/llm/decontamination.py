@@ -2,10 +2,16 @@
 
 Every window of words keeps the least hash among its grams (Schleimer, Wilkerson and Aiken, 2003).
 Two texts that share a window therefore share a fingerprint inside it. The fingerprints of documents
-and benchmark items are joined, and each hit is extended word by word in both directions. No shared
-window is missed, and a hash collision cannot make a false one.
+and benchmark items are joined, and each hit is extended in both directions to the whole windows
+that the benchmark has too. No shared window is missed, and no hash collision can make a false one.
+
+Both joins are with distinct values. So a line that thousands of items share costs a document no
+more than one that a single item has.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +31,24 @@ WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
 _WINNOWED = """struct<n_words bigint, fingerprints array<struct<
-    fingerprint bigint, window bigint, place bigint, gram string,
-    before array<string>, after array<string>
+    fingerprint bigint, window bigint, place bigint, context array<string>
 >>>"""
 
 
+class Matches(NamedTuple):
+    """Each document's ``n_words``, its ``hits`` on windows, and which items have each window."""
+
+    documents: DataFrame
+    hits: DataFrame
+    holders: DataFrame
+
+
 def find_benchmark_spans(
-    docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS
+    docs: DataFrame,
+    items: DataFrame,
+    window: int = WINDOW_WORDS,
+    gram: int = GRAM_WORDS,
+    describe: Callable[[Column], Column] = lambda item_ids: item_ids,
 ) -> DataFrame:
     """Where each document shares ``window`` words in a row with an item ``item_id, text``.
 
@@ -41,38 +58,60 @@ def find_benchmark_spans(
     Returns for each row of ``docs``: ``doc_key``, ``doc_id``, ``n_words``, ``n_hit``, the maximal
     ``spans`` of hit words as ``start, end`` from 0 with the end excluded, and the sorted distinct
     ``item_ids``. Null and empty texts have no words and match nothing, and neither does an empty
-    benchmark. An item without an id makes hits but is not listed. Texts of any length count whole.
-    """
-    if min(window, gram) < 1:
-        raise ValueError("Windows and grams need at least one word")
-    shape = Shape(window, min(gram, window))
-    of_items = per_text(lambda texts: item_fingerprints(texts, shape), _WINNOWED)
-    index = items.select("item_id", F.inline(of_items["fingerprints"])).drop("place")
-    index = written(index.distinct())
-
-    shapes = shapes_for([row.window for row in index.select("window").distinct().collect()], shape)
-    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(index))
-    of_docs = per_text(lambda texts: document_fingerprints(texts, shapes, sieve.value), _WINNOWED)
-    winnowed = written(docs.select(doc_key(), of_docs.alias("found")).select("doc_key", "found.*"))
+    benchmark. An item without an id makes hits but is not listed. Texts of any length count whole,
+    and an empty table gives no rows.
 
-    hits = _extend_hits(winnowed.select("doc_key", F.inline("fingerprints")), index)
-    return winnowed.join(_merge_hits(hits), "doc_key", "left").select(
+    The ids are gathered once for each distinct set of windows. ``describe`` may replace them there
+    by something shorter, such as a digest.
+    """
+    documents, hits, holders = match_windows(docs, items, window, gram)
+    merged = written(_merge_hits(hits))
+    sets = merged.select("set_key", F.explode("window_ids").alias("window_id")).distinct()
+    item_ids = F.sort_array(F.collect_set("item_id"))
+    listed = sets.join(holders, "window_id").groupBy("set_key").agg(item_ids.alias("item_ids"))
+    no_items = describe(F.array().cast(listed.schema["item_ids"].dataType))
+    listed = written(listed.withColumn("item_ids", describe(F.col("item_ids"))))
+    merged = written(merged.join(listed, "set_key").drop("set_key", "window_ids"))
+    return documents.join(merged, "doc_key", "left").select(
         "doc_key",
         "doc_key.doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
         F.coalesce("spans", F.array()).alias("spans"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.coalesce("item_ids", no_items).alias("item_ids"),
     )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` in which ``find_benchmark_spans`` finds nothing, with all columns."""
-    found = find_benchmark_spans(docs, items, window)
-    contaminated = found.where(F.col("n_hit") > 0).select("doc_key").distinct()
+    contaminated = match_windows(docs, items, window).hits.select("doc_key").distinct()
     return lookup_join(keyed_rows(docs), contaminated, ["doc_key"], "left_anti").select("row.*")
 
 
+def match_windows(
+    docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS
+) -> Matches:
+    """Winnow both sides, join their fingerprints and extend the hits, whichever item has them."""
+    if min(window, gram) < 1:
+        raise ValueError("Windows and grams need at least one word")
+    shape = Shape(window, min(gram, window))
+    of_items = per_text(lambda texts: item_fingerprints(texts, shape), _WINNOWED)
+    index = written(items.select("item_id", F.inline(of_items["fingerprints"])))
+
+    shapes = shapes_for([row.window for row in index.select("window").distinct().collect()], shape)
+    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(index))
+    of_docs = per_text(lambda texts: document_fingerprints(texts, shapes, sieve.value), _WINNOWED)
+    winnowed = written(docs.select(doc_key(), of_docs.alias("found")).select("doc_key", "found.*"))
+
+    fingerprints = winnowed.select("doc_key", F.inline("fingerprints"))
+    joined = lookup_join(fingerprints, index.select("fingerprint").distinct(), ["fingerprint"])
+    held = _extended(index).select("words", "item_id").distinct()
+    windows = held.select("words").distinct()
+    windows = written(windows.withColumn("window_id", F.monotonically_increasing_id()))
+    hits = lookup_join(_extended(joined), windows, ["words"])
+    return Matches(winnowed.drop("fingerprints"), hits, held.join(windows, "words"))
+
+
 def _sieve(index: DataFrame) -> np.ndarray:
     """A bitmap of fixed size, 16 MB, with one bit set for each fingerprint of the benchmark.
 
@@ -87,29 +126,23 @@ def _sieve(index: DataFrame) -> np.ndarray:
     return sieve
 
 
-def _extend_hits(fingerprints: DataFrame, index: DataFrame) -> DataFrame:
-    """The stretches ``first`` to ``last`` around equal grams that fill a window of their item."""
-    index = index.withColumnsRenamed({"before": "item_before", "after": "item_after"})
-    hits = lookup_join(fingerprints, index, ["fingerprint", "window", "gram"])
-    gram_end = F.col("place") + F.size(F.split("gram", " "))
-    stretch = {
-        "first": F.col("place") - _shared_start("before", "item_before"),
-        "last": gram_end - 1 + _shared_start("after", "item_after"),
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """Each window around a fingerprint's gram: its ``words``, from ``first`` to ``last``."""
+    width, step = F.col("window").cast("int"), F.col("step")
+    steps = F.explode(F.sequence(F.lit(0), F.size("context") - width))
+    window = {
+        "words": F.array_join(F.slice("context", step + 1, width), " "),
+        "first": F.col("place") + step,
+        "last": F.col("place") + step + width - 1,
     }
-    return hits.withColumns(stretch).where(F.col("last") - F.col("first") + 1 >= F.col("window"))
-
-
-def _shared_start(ours: str, theirs: str) -> Column:
-    """How many leading words two lists have in common."""
-    agree = F.zip_with(ours, theirs, lambda a, b: a.eqNullSafe(b))
-    return F.array_position(F.array_append(agree, False), False) - 1
+    return fingerprints.withColumn("step", steps).withColumns(window)
 
 
 def _merge_hits(hits: DataFrame) -> DataFrame:
-    """One row per hit document. Its size is bounded by the document's and the number of items."""
+    """One row per hit document, whose size is bounded by the document's."""
     gathered = hits.groupBy("doc_key").agg(
         F.collect_set(F.struct("first", "last")).alias("stretches"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.collect_set("window_id")).alias("window_ids"),
     )
     places = F.flatten(F.transform("stretches", lambda hit: F.sequence(hit["first"], hit["last"])))
     gathered = evaluate_once(gathered, "places", F.sort_array(F.array_distinct(places)))
@@ -121,4 +154,5 @@ def _merge_hits(hits: DataFrame) -> DataFrame:
         return F.struct(first.alias("start"), (last + 1).alias("end"))
 
     spans = F.zip_with(edges(-1), edges(1), span).alias("spans")
-    return gathered.select("doc_key", F.size("places").alias("n_hit"), spans, "item_ids")
+    set_key = F.sha2(F.col("window_ids").cast("string"), 256).alias("set_key")
+    return gathered.select("doc_key", F.size("places").alias("n_hit"), spans, "window_ids", set_key)

@@ -17,7 +17,7 @@ from casemill.llm.kernels.arrays import (
     window_minima,
     window_starts,
 )
-from casemill.llm.kernels.words import NOT_ALPHANUMERIC, Words, split_words
+from casemill.llm.kernels.words import NOT_ALPHANUMERIC, Words, overlapping_words, split_words
 
 SIEVE_BITS = 2**27
 
@@ -39,20 +39,24 @@ def item_fingerprints(texts: pa.Array, shape: Shape) -> pa.Array:
         places, values = _winnow(hashes, words.counts, each)
         wanted = own_window[places] == each.window
         found.append((each, places[wanted], values[wanted]))
-    return _with_context(words, found)
+    return _per_text(words.counts, _with_context(words, found))
 
 
 def document_fingerprints(texts: pa.Array, shapes: list[Shape], sieve: np.ndarray) -> pa.Array:
     """``n_words`` and those ``fingerprints`` of any shape whose bit is set in ``sieve``."""
-    words = split_words(pc.ascii_lower(texts), NOT_ALPHANUMERIC)
-    hashes = _word_hashes(words)
-    found = []
-    for shape in shapes:
-        places, values = _winnow(hashes, words.counts, shape)
-        bits = values % SIEVE_BITS
-        wanted = (sieve[bits >> 6] >> (bits & 63)) & 1 == 1
-        found.append((shape, places[wanted], values[wanted]))
-    return _with_context(words, found)
+    n_words, slices = np.zeros(len(texts), np.int64), []
+    overlap = max(shape.window for shape in shapes) - 1
+    for owner, n_before, words in overlapping_words(texts, NOT_ALPHANUMERIC, overlap):
+        hashes, found = _word_hashes(words), []
+        for shape in shapes:
+            places, values = _winnow(hashes, words.counts, shape)
+            bits = values % SIEVE_BITS
+            wanted = (sieve[bits >> 6] >> (bits & 63)) & 1 == 1
+            found.append((shape, places[wanted], values[wanted]))
+        n_words[owner] = words.counts
+        n_words[owner.start] += n_before
+        slices.append(_with_context(words, found, owner.start, n_before))
+    return _per_text(n_words, pa.concat_batches(slices))
 
 
 def shapes_for(item_lengths: list[int], shape: Shape) -> list[Shape]:
@@ -81,8 +85,13 @@ def _winnow(hashes: np.ndarray, counts: np.ndarray, shape: Shape) -> tuple[np.nd
     return places, grams[places]
 
 
-def _with_context(words: Words, found: list[tuple[Shape, np.ndarray, np.ndarray]]) -> pa.Array:
-    """Give each fingerprint its gram, and the words on both sides as far as a window reaches."""
+def _with_context(
+    words: Words,
+    found: list[tuple[Shape, np.ndarray, np.ndarray]],
+    first_text: int = 0,
+    words_before: int = 0,
+) -> pa.RecordBatch:
+    """Give each fingerprint the words of all windows that hold its gram, and their ``place``."""
     shapes, places, values = zip(*found)
     order = np.argsort(np.concatenate(places), kind="stable")
     window, gram = np.repeat(shapes, [len(each) for each in places], axis=0)[order].T
@@ -90,17 +99,19 @@ def _with_context(words: Words, found: list[tuple[Shape, np.ndarray, np.ndarray]
 
     bounds, strings = bounds_of(words.counts), words.strings()
     texts = np.searchsorted(bounds, places, side="right") - 1
-    n_before = np.minimum(window - gram, places - bounds[texts])
-    n_after = np.minimum(window - gram, bounds[texts + 1] - places - gram)
+    starts = np.maximum(places + gram - window, bounds[texts])
+    sizes = np.minimum(places + window, bounds[texts + 1]) - starts
     fields = {
+        "text": texts + first_text,
         "fingerprint": values.view(np.int64),
         "window": window,
-        "place": places - bounds[texts],
-        "gram": pc.binary_join(as_lists(strings.take(ranges(places, gram)), gram), " "),
-        # Both sides begin with the word next to the gram.
-        "before": as_lists(strings.take(-ranges(1 - places, n_before)), n_before),
-        "after": as_lists(strings.take(ranges(places + gram, n_after)), n_after),
+        "place": starts - bounds[texts] + words_before * (texts == 0),
+        "context": as_lists(strings.take(ranges(starts, sizes)), sizes),
     }
-    per_text = np.bincount(texts, minlength=len(words.counts))
-    lists = as_lists(pa.record_batch(fields).to_struct_array(), per_text)
-    return pa.record_batch({"n_words": words.counts, "fingerprints": lists}).to_struct_array()
+    return pa.record_batch(fields)
+
+
+def _per_text(n_words: np.ndarray, fingerprints: pa.RecordBatch) -> pa.Array:
+    sizes = np.bincount(fingerprints["text"], minlength=len(n_words))
+    lists = as_lists(fingerprints.drop_columns("text").to_struct_array(), sizes)
+    return pa.record_batch({"n_words": n_words, "fingerprints": lists}).to_struct_array()

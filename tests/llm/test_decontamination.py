@@ -5,7 +5,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from casemill.llm.decontamination import drop_contaminated, find_benchmark_spans
+from casemill.llm.decontamination import drop_contaminated, find_benchmark_spans, match_windows
 from casemill.llm.kernels.winnowing import Shape, item_fingerprints
 from tests.llm.corpora import bag, documents, numbered, odd_rows, prose, spans_of
 
@@ -75,6 +75,17 @@ def test_odd_documents_and_items(spark, either_size):
     assert bag(clean, "doc_id", "text", "source") == Counter(untouched)
 
 
+def test_a_line_that_all_items_share_does_not_multiply_the_hits(spark):
+    line = "Read the following passage with care and then answer the question below it"
+    rows = [(n, f"{prose(n, 9)} {line} {prose(n % 20, 5)}", "a") for n in range(60)]
+    items = [(n, f"{line} {prose(n if n < 10 else -n - 99, 20)}") for n in range(2000)]
+    docs = documents(spark, rows)
+    few, many = (match_windows(docs, benchmark(spark, items[:n])).hits.count() for n in (10, 2000))
+    assert many < 1.2 * few
+    found = find_benchmark_spans(docs, benchmark(spark, items))
+    assert bag(found, *COLUMNS) == Counter(by_brute_force(rows, items))
+
+
 def test_empty_tables(spark):
     assert find_benchmark_spans(numbered(spark), benchmark(spark, [(1, "a")])).isEmpty()
     found = find_benchmark_spans(numbered(spark, "a b", None), benchmark(spark, []))
