@@ -1,18 +1,24 @@
 """SimHash fingerprints of a batch of texts, and the self-join of binary tries of fingerprints."""
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from casemill.llm.kernels.arrays import bounds_of, ranges, run_heads, sums
-from casemill.llm.kernels.words import split_words
+from casemill.llm.kernels.words import WHITE_SPACE, Words, overlapping_words
 
 SEED = 42
 # The node pairs expanded at once. The stack holds at most about 130 times as many.
 _PAIRS_AT_ONCE = 2**15
+# Node pairs descend into subtries of at most this many leaves, and into so many leaves at once.
+TRIE_LEAVES = 2**13
+_LEAVES_AT_ONCE = 2**14
+
+# Leaves in the order of their subtries, and whether each is the first of its own.
+Subtries = tuple[np.ndarray, np.ndarray]
 
 
 class Tries(NamedTuple):
@@ -30,22 +36,16 @@ class Tries(NamedTuple):
 
 def simhashes(texts: pa.Array, shingle_words: int) -> pa.Array:
     """For each text, the bits that are set in over half of its shingles' XXH64 hashes."""
-    words = split_words(pc.ascii_lower(texts))
-    spaced = np.insert(words.data, bounds_of(words.lengths)[1:], ord(" ")).tobytes()
-    word_starts = bounds_of(words.lengths + 1)
-
-    width = np.minimum(words.counts, shingle_words)
-    n_shingles = np.where(words.counts > 0, words.counts - width + 1, 0)
-    first = ranges(bounds_of(words.counts)[:-1], n_shingles)
-    starts, ends = word_starts[first], word_starts[first + np.repeat(width, n_shingles)] - 1
-    digest, spans = xxhash.xxh64_intdigest, zip(memoryview(starts), memoryview(ends))
-    hashes = np.fromiter((digest(spaced[a:b], SEED) for a, b in spans), np.uint64, len(first))
-
-    signed, fingerprints = hashes.view(np.int64), np.zeros(len(texts), np.int64)
-    for bit in range(64):
-        is_set = 2 * sums((signed >> bit) & 1, n_shingles) > n_shingles
-        fingerprints |= is_set.astype(np.int64) << bit
-    return pa.array(fingerprints)
+    # Per text: for each bit the shingles that have it, and then all of them.
+    votes = np.zeros((65, len(texts)), np.int64)
+    for owner, n_before, words in overlapping_words(texts, WHITE_SPACE, shingle_words - 1):
+        cast = np.array(_votes(words, shingle_words))
+        if n_before:
+            # The last few words of a longer text are no shingle of their own.
+            cast[:, 0] = votes[:, owner.start] + cast[:, 0] * (words.counts[0] >= shingle_words)
+        votes[:, owner] = cast
+    is_set = np.int64(2 * votes[:64] > votes[64])
+    return pa.array(np.bitwise_or.reduce(is_set << np.arange(64)[:, None]))
 
 
 def link_subtries(rows: pa.Table, max_distance: int) -> pa.Table:
@@ -57,12 +57,84 @@ def link_subtries(rows: pa.Table, max_distance: int) -> pa.Table:
         rows[name].to_numpy().view(np.uint64) for name in ("fixed", "path", "fingerprint")
     )
     order = np.lexsort((leaves, path, fixed))
-    leaves = leaves[order]
-    roots = _self_join(_build_tries(leaves, run_heads(fixed[order], path[order])), max_distance)
+    leaves, places = np.unique(leaves, return_inverse=True)
+    subtries = places[order], run_heads(fixed[order], path[order])
+    roots = _connect(leaves, np.arange(len(leaves)), [subtries], max_distance)
     linked = np.flatnonzero(roots != np.arange(len(leaves)))
     return pa.table({"a": leaves[linked].view(np.int64), "b": leaves[roots[linked]].view(np.int64)})
 
 
+def _votes(words: Words, shingle_words: int) -> list[np.ndarray]:
+    spaced = np.insert(words.data, bounds_of(words.lengths)[1:], ord(" ")).tobytes()
+    word_starts = bounds_of(words.lengths + 1)
+
+    width = np.minimum(words.counts, shingle_words)
+    n_shingles = np.where(words.counts > 0, words.counts - width + 1, 0)
+    first = ranges(bounds_of(words.counts)[:-1], n_shingles)
+    starts, ends = word_starts[first], word_starts[first + np.repeat(width, n_shingles)] - 1
+    digest, spans = xxhash.xxh64_intdigest, zip(memoryview(starts), memoryview(ends))
+    hashes = np.fromiter((digest(spaced[a:b], SEED) for a, b in spans), np.uint64, len(first))
+    signed = hashes.view(np.int64)
+    return [*(sums((signed >> bit) & 1, n_shingles) for bit in range(64)), n_shingles]
+
+
+def _connect(
+    leaves: np.ndarray, roots: np.ndarray, tries: Iterable[Subtries], max_distance: int
+) -> np.ndarray:
+    """Add to the sets ``roots`` all close pairs of sorted leaves that share a subtrie.
+
+    The small subtries go first. What they connect need not be searched again, and that often
+    settles a dense large one. The others are split further, by just the bits that vary in them.
+    """
+    postponed, most = [], max(TRIE_LEAVES, 2 ** (max_distance + 1))
+    for members, begins in tries:
+        starts = np.flatnonzero(begins)
+        sizes = np.diff(starts, append=len(members))
+        is_open = sums(roots[members] != np.repeat(roots[members[starts]], sizes), sizes) > 0
+        small, large = (np.flatnonzero(is_open & side) for side in (sizes <= most, sizes > most))
+        postponed.append([members[starts[n] : starts[n] + sizes[n]] for n in large])
+
+        found, lots = [], bounds_of(sizes[small])[:-1] // _LEAVES_AT_ONCE
+        for lot in np.split(small, np.flatnonzero(run_heads(lots)))[1:]:
+            places = ranges(starts[lot], sizes[lot])
+            own, built = members[places], _build_tries(leaves[members[places]], begins[places])
+            found.append((own, own[_self_join(built, _local(roots[own]), max_distance)]))
+        roots = _unite_all(roots, found)
+
+    for subtries in postponed:
+        found = []
+        for own in (own for own in subtries if np.ptp(roots[own])):
+            further = _split_by_varying_bits(leaves[own], max_distance + 1)
+            within = _connect(leaves[own], _local(roots[own]), further, max_distance)
+            found.append((own, own[within]))
+        roots = _unite_all(roots, found)
+    return roots
+
+
+def _split_by_varying_bits(leaves: np.ndarray, n_sets: int) -> Iterator[Subtries]:
+    """Deal the bits to sets so that each parts the leaves about equally well, and split by each."""
+    ones = np.array([np.count_nonzero(leaves & 1 << bit) for bit in range(64)]) / len(leaves)
+    agreement = ones**2 + (1 - ones) ** 2
+    masks, collisions = np.zeros(n_sets, np.uint64), np.ones(n_sets)
+    for bit in np.argsort(agreement, kind="stable").tolist():
+        weakest = collisions.argmax()
+        masks[weakest] |= 1 << bit
+        collisions[weakest] *= agreement[bit]
+    for mask in masks:
+        order = np.argsort(leaves & mask, kind="stable")
+        yield order, run_heads(leaves[order] & mask)
+
+
+def _local(roots: np.ndarray) -> np.ndarray:
+    """The same sets among just these elements, each pointing at the first of its set."""
+    _, firsts, sets = np.unique(roots, return_index=True, return_inverse=True)
+    return firsts[sets]
+
+
+def _unite_all(roots: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    return _unite(roots, *np.hstack(pairs)) if pairs else roots
+
+
 def _build_tries(leaves: np.ndarray, begins_trie: np.ndarray) -> Tries:
     """Neighbouring leaves part at their highest differing bit, so merge them from bit 0 up."""
     n_leaves = len(leaves)
@@ -85,15 +157,14 @@ def _build_tries(leaves: np.ndarray, begins_trie: np.ndarray) -> Tries:
     return Tries(children, first, last, height, ones, zeros)
 
 
-def _self_join(tries: Tries, max_distance: int) -> np.ndarray:
-    """For each leaf, the first leaf that it reaches through close pairs.
+def _self_join(tries: Tries, roots: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each leaf, the first leaf that it reaches through close pairs and the sets ``roots``.
 
     Pairs of nodes descend together, depth first. A pair is dropped once its differing bits exceed
     the budget, or when all its leaves are connected already, which keeps dense groups cheap.
     """
     children, first, last, height, ones, zeros = tries
-    roots = np.flatnonzero(height == 0)
-    stretch = roots.copy()
+    stretch = np.cumsum(run_heads(roots))
     stack = [tuple(children[:, len(roots) :])]
     while stack:
         a, b = stack.pop()

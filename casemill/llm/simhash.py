@@ -2,8 +2,9 @@
 
 Two fingerprints within ``d`` bits agree on at least one of any ``d + 1`` disjoint sets of bits. So
 the one large trie is replaced by ``d + 1`` tries that each branch on one set first, and no error is
-allowed there. Their subtries are then independent, and Spark deals them out to tasks. A subtrie
-that is too large for a task is split again in the same way, so no close pair is ever lost.
+allowed there. Their subtries are then independent, and Spark deals them out to tasks. A task splits
+a large subtrie again in the same way, but skips what it has connected already. Spark does so only
+for one of millions of leaves. No close pair is ever lost.
 """
 
 import math
@@ -20,7 +21,8 @@ from casemill.runtime import core_count, written
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-SUBTRIE_LEAVES = 2**13
+# A task needs about 200 bytes for each leaf.
+SUBTRIE_LEAVES = 2**21
 # Small subtries are joined together, about this many leaves at once.
 _BUNDLE_LEAVES = 2**15
 _SUBTRIE = ["fixed", "path"]
@@ -45,7 +47,7 @@ def near_duplicate_groups(
     A group holds all that is reachable in steps of at most ``max_distance`` bits. ``component_id``
     is its smallest id, or null if it has none. ``is_first`` marks the row with that id; a tie goes
     by the hash of the text, and repeats of that row are all marked. Texts without words form one
-    group. Texts of any length count whole.
+    group. Texts of any length count whole, and an empty table gives no rows.
     """
     hashed = written(_fingerprints(docs, shingle_words))
     leaders = written(_leaders(hashed, max_distance).select("fingerprint", "leader"))
@@ -80,7 +82,7 @@ def close_links(
     if not 0 <= max_distance <= 12:
         raise ValueError(f"A distance of {max_distance} bits is outside 0 to 12")
     n_sets = max_distance + 1
-    # A subtrie above this size has at least one free bit for each set, so splitting it ends.
+    # A subtrie above this size has at least one varying bit for each set, so splitting it ends.
     most = max(subtrie_leaves, 2**n_sets)
     pending = fingerprints.select("fingerprint", _first_sets(n_sets))
     ready, n_leaves = [], 0
@@ -90,7 +92,8 @@ def close_links(
         if ready:
             # Two subtries may split into the same one.
             leaves = written(leaves.distinct())
-        sizes = written(leaves.groupBy(_SUBTRIE).count())
+        varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+        sizes = written(leaves.groupBy(_SUBTRIE).agg(F.count("*").alias("count"), varying))
         total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
         n_leaves += total or 0
         if (largest or 0) <= most:
@@ -106,6 +109,12 @@ def close_links(
     return bundles.applyInArrow(lambda rows: link_subtries(rows, max_distance), "a long, b long")
 
 
+def with_first_linked(members: DataFrame) -> DataFrame:
+    """Give each member the least ``first`` of its ``component``, even if one holds most of them."""
+    firsts = members.groupBy("component").agg(F.min("first").alias("first_linked"))
+    return members.join(written(firsts), "component")
+
+
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select(doc_key(), simhash(shingle_words).alias("fingerprint"))
 
@@ -118,8 +127,7 @@ def _leaders(hashed: DataFrame, max_distance: int) -> DataFrame:
 
     components = connected_components(close_links(distinct, max_distance))
     members = written(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
-    firsts = members.groupBy("component").agg(F.min("first").alias("first_linked"))
-    linked = members.join(firsts, "component").select("fingerprint", "first_linked")
+    linked = with_first_linked(members).select("fingerprint", "first_linked")
 
     leader = F.coalesce("first_linked", "first")["doc_key"].alias("leader")
     grouped = distinct.join(linked, "fingerprint", "left")
@@ -134,9 +142,9 @@ def _first_sets(n_sets: int) -> Column:
 
 
 def _further_sets(n_sets: int) -> Column:
-    """The bits outside ``fixed`` dealt in turn to ``n_sets`` masks, each added to ``fixed``."""
+    """The ``varying`` bits dealt in turn to ``n_sets`` masks, each added to ``fixed``."""
     bits = F.expr("transform(sequence(0, 63), bit -> shiftleft(1L, bit))")
-    free = F.filter(bits, lambda bit: bit.bitwiseAND(F.col("fixed")) == 0)
+    free = F.filter(bits, lambda bit: bit.bitwiseAND(F.col("varying")) != 0)
 
     def widened(turn: int) -> Column:
         dealt = F.filter(free, lambda _, place: place % n_sets == turn)

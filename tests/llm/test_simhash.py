@@ -7,9 +7,17 @@ import pytest
 import xxhash
 
 from casemill.llm.components import connected_components
+from casemill.llm.kernels import simhash as kernel
 from casemill.llm.kernels.simhash import link_subtries
-from casemill.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
+from casemill.llm.simhash import (
+    close_links,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    with_first_linked,
+)
+from casemill.runtime import written
 from tests.llm.corpora import bag, documents, numbered, odd_rows, prose
+from tests.support import most_rows_in_a_task
 
 
 def signed(value):
@@ -51,7 +59,9 @@ def clustered_values(seed, n_values, free_bits):
 
 @pytest.mark.parametrize("seed", range(6))
 @pytest.mark.parametrize("free_bits", [range(64), range(0, 64, 3)])
-def test_the_trie_join_connects_what_all_close_pairs_connect(seed, free_bits):
+@pytest.mark.parametrize("most", [8192, 40])
+def test_the_trie_join_connects_what_all_close_pairs_connect(seed, free_bits, most, monkeypatch):
+    monkeypatch.setattr(kernel, "TRIE_LEAVES", most)
     values = clustered_values(seed, 700, free_bits)
     same = [0] * len(values)
     links = link_subtries(pa.table({"fixed": same, "path": same, "fingerprint": values}), seed)
@@ -68,6 +78,21 @@ def test_splitting_large_subtries_loses_no_link(spark, distance, subtrie_leaves)
     assert groups(values, links) == groups(values, all_close_pairs(values, distance))
 
 
+def test_templated_pages_are_shuffled_once_for_each_set_of_bits(spark):
+    random = np.random.default_rng(0)
+    votes = random.standard_normal((200_000, 64)) + 3 * random.standard_normal(64)
+    values = np.unique(np.packbits(votes > 0, axis=1).view(np.int64))
+    assert np.unique_counts(values & 0x1084210842108421).counts.max() > kernel.TRIE_LEAVES
+    links = close_links(written(spark.createDataFrame(pa.table({"fingerprint": values}))))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate") == plan.count("Exchange") == plan.count("Scan") == 1
+
+
+def test_one_giant_component_is_joined_in_several_tasks(spark, splitting_skew):
+    members = spark.range(9000).selectExpr("id AS first", "if(id % 2 = 0, 0, id % 99) AS component")
+    assert most_rows_in_a_task(with_first_linked(members)) < 3000
+
+
 def test_components_of_a_chain_a_star_and_pairs(spark):
     links = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 200)]
     links += [(n, n + 1) for n in range(1000, 1040, 2)] * 2
