@@ -13,14 +13,17 @@ from casemill.sources import files
 _RENAMING_THREADS = 16
 
 
-def write_files(contents: DataFrame, path: str, suffix: str, ending: bytes) -> None:
-    """Write each row's ``content``, followed by ``ending``, as one file of the new folder ``path``.
+def write_files(
+    contents: DataFrame, path: str, suffix: str, ending: bytes, rows_per_file: int
+) -> None:
+    """Write each row's ``content``, followed by ``ending``, to files of the new folder ``path``.
 
     The text writer copies bytes unchanged but always adds a line separator. ``ending`` takes that
-    place, so it must be ASCII and a valid end of the format.
+    place, so it must be ASCII and mean nothing in the format.
     """
-    lines = contents.select(F.col("content").cast("string"))
-    lines.write.options(maxRecordsPerFile=1, compression="none").text(path, lineSep=ending.decode())
+    writer = contents.select(F.col("content").cast("string")).write
+    writer = writer.options(maxRecordsPerFile=rows_per_file, compression="none")
+    writer.text(path, lineSep=ending.decode())
 
     def give_suffix(file: str) -> None:
         files.rename(contents.sparkSession, file, file.removesuffix(".txt") + suffix)
@@ -29,7 +32,23 @@ def write_files(contents: DataFrame, path: str, suffix: str, ending: bytes) -> N
         list(pool.map(give_suffix, files.find(contents.sparkSession, f"{path}/part-*.txt")))
 
 
-def read_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """``file``, the name, and ``content`` of each file that is not empty. Each is under 2 GB."""
-    found = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
-    return found.select(F.substring_index("path", "/", -1).alias("file"), "content")
+def read_pieces(spark: SparkSession, path: str, suffix: str, separator: bytes) -> DataFrame:
+    """The files that end in ``suffix``, as rows ``file, file_bytes, piece`` between separators.
+
+    One task streams each file from start to end. A codec that passes bytes through keeps the text
+    reader from splitting the file, and from decompressing it on account of its name.
+    """
+    options = {
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        "io.compress.passthrough.extension": suffix,
+        # Hadoop's shaded client, which Spark ships with, knows that option by this name.
+        "org.apache.hadoop.shaded.io.compress.passthrough.extension": suffix,
+        "encoding": "ISO-8859-1",
+        "lineSep": separator.decode("latin-1"),
+        "pathGlobFilter": f"*{suffix}",
+    }
+    return spark.read.load(path, "text", **options).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+        F.col("value").cast("binary").alias("piece"),
+    )

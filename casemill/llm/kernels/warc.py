@@ -4,10 +4,12 @@ import base64
 import hashlib
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import Any
 from urllib.parse import quote
 
+import pyarrow as pa
 import zstandard
 
 # Magic numbers: a data frame, the skippable frame with the dictionary, and any skippable frame.
@@ -15,6 +17,8 @@ FRAME_MAGIC = b"\x28\xb5\x2f\xfd"
 DICTIONARY_MAGIC = b"\x5d\x2a\x4d\x18"
 SKIPPABLE_MAGICS = tuple(bytes([first]) + b"\x2a\x4d\x18" for first in range(0x50, 0x60))
 EMPTY_SKIPPABLE_FRAME = SKIPPABLE_MAGICS[0] + bytes(4)
+# Archives arrive in pieces between these bytes, which begin each frame and recur within long ones.
+PIECE_SEPARATOR = FRAME_MAGIC[:2]
 
 VERSIONS = ("WARC/1.0", "WARC/1.1")
 REQUIRED_FIELDS = ("WARC-Record-ID", "WARC-Type", "WARC-Date", "Content-Length")
@@ -24,7 +28,6 @@ BLANK_LINE = b"\r\n\r\n"
 DICTIONARY_BYTES = 2**16
 # The dictionary is trained on the start of at most this many evenly spaced records.
 DICTIONARY_SAMPLES = 512
-# A frame that would expand beyond this is reported and not decoded.
 MAX_RECORD_BYTES = 2**30
 
 
@@ -32,43 +35,102 @@ class ArchiveError(ValueError):
     """A frame or record breaks the format."""
 
 
-def build_archive(pages: list[dict[str, Any]], date: str) -> bytes:
-    """The archive of some pages, with a dictionary trained on them if they are enough for one."""
-    records = [_page_record(page, date) for page in pages]
-    about = b"software: casemill\r\nformat: WARC File Format 1.1\r\n"
-    name = hashlib.sha256(b"".join(record[:128] for record in records)).hexdigest()
-    fields = {"Content-Type": "application/warc-fields"}
-    records.insert(0, _record("warcinfo", _record_id(name), date, fields, about))
-
-    dictionary = _train_dictionary(records)
-    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
-    frames = [compressor.compress(record) for record in records]
-    if dictionary is not None:
-        stored = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes())
-        frames.insert(0, DICTIONARY_MAGIC + struct.pack("<I", len(stored)) + stored)
-    return b"".join(frames)
-
-
-def read_archive(archive: bytes) -> Iterator[dict[str, Any]]:
+class ArchiveWriter:
+    """Makes an archive in chunks. Its dictionary is trained on the first, if that is enough."""
+
+    def __init__(self, date: str, max_record_bytes: int):
+        self._date, self._max_record_bytes, self._compressor = date, max_record_bytes, None
+
+    def chunk(self, pages: list[dict[str, Any]]) -> bytes:
+        """The frames of these pages, after the archive's opening if they are its first."""
+        records, opening = [_page_record(page, self._date) for page in pages], b""
+        for page, record in zip(pages, records, strict=True):
+            if len(record) > self._max_record_bytes:
+                limit = f"more than {self._max_record_bytes} bytes"
+                raise ArchiveError(f"The record of page {page['page_id']} has {limit}")
+        if self._compressor is None:
+            records.insert(0, _about(records, self._date))
+            dictionary = _train_dictionary(records)
+            self._compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
+            if dictionary is not None:
+                plain = zstandard.ZstdCompressor(write_checksum=True)
+                stored = plain.compress(dictionary.as_bytes())
+                opening = DICTIONARY_MAGIC + struct.pack("<I", len(stored)) + stored
+        return b"".join([opening, *map(self._compressor.compress, records)])
+
+
+class _Window:
+    """The next bytes of a stream. Only what has been asked for and not yet dropped is held."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self.offset = 0
+        self._chunks, self._held = iter(chunks), bytearray()
+
+    def peek(self, start: int, end: int) -> bytes:
+        """The bytes between these distances from the offset, or fewer at the end of the stream."""
+        while len(self._held) < end and (chunk := next(self._chunks, None)) is not None:
+            self._held += chunk
+        return bytes(self._held[start:end])
+
+    def drop(self, n_bytes: int) -> None:
+        """Move the offset on."""
+        self.offset += min(n_bytes, len(self._held))
+        del self._held[:n_bytes]
+
+    def drop_until(self, marker: bytes) -> None:
+        """Move on, by at least a byte, to the next marker or else to the end."""
+        self.drop(1)
+        while (place := self._held.find(marker)) < 0:
+            self.drop(max(len(self._held) - len(marker), 0))
+            if not self.peek(len(self._held), len(self._held) + 1):
+                place = len(self._held)
+                break
+        self.drop(place)
+
+
+def read_archive(
+    chunks: Iterable[bytes], max_record_bytes: int = MAX_RECORD_BYTES
+) -> Iterator[dict[str, Any]]:
     """Each record with its ``offset`` and ``frame_bytes``, or else those and an ``error``.
 
-    After a damaged frame, reading goes on at the next frame's magic number.
+    One frame is held at a time. After a damaged one, reading goes on at the next magic number.
     """
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
-    while offset < len(archive):
+    window, decompressor = _Window(chunks), zstandard.ZstdDecompressor()
+    while magic := window.peek(0, 4):
+        offset, found = window.offset, None
         try:
-            end = _frame_end(archive, offset)
-            found = None
-            if offset == 0 and archive.startswith(DICTIONARY_MAGIC):
-                decompressor = _decompressor_for(archive[8:end])
-            elif not archive.startswith(SKIPPABLE_MAGICS, offset):
-                found = _checked_record(_decode(decompressor, archive[offset:end]))
+            frame = _next_frame(window, max_record_bytes)
+            if offset == 0 and magic == DICTIONARY_MAGIC:
+                decompressor = _decompressor_for(frame[8:])
+            elif magic not in SKIPPABLE_MAGICS:
+                found = _checked_record(_decode(decompressor, frame, max_record_bytes))
+            window.drop(len(frame))
         except (ArchiveError, zstandard.ZstdError) as error:
-            end = archive.find(FRAME_MAGIC, offset + 1)
-            end, found = end if end > 0 else len(archive), {"error": str(error)}
+            window.drop_until(FRAME_MAGIC)
+            found = {"error": str(error)}
         if found:
-            yield {"offset": offset, "frame_bytes": end - offset} | found
-        offset = end
+            yield {"offset": offset, "frame_bytes": window.offset - offset} | found
+
+
+def streamed_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """Each file of the rows ``file, file_bytes, piece`` with its bytes, separators restored."""
+
+    def chunks(rows: Iterator[dict]) -> Iterator[bytes]:
+        size = 0
+        for row in rows:
+            yield (row["piece"] + PIECE_SEPARATOR)[: row["file_bytes"] - size]
+            size += len(row["piece"]) + len(PIECE_SEPARATOR)
+
+    lots = (batch[start : start + 64] for batch in batches for start in range(0, len(batch), 64))
+    rows = (row for lot in lots for row in lot.to_pylist())
+    return ((file, chunks(own)) for file, own in groupby(rows, lambda row: row["file"]))
+
+
+def _about(records: list[bytes], date: str) -> bytes:
+    about = b"software: casemill\r\nformat: WARC File Format 1.1\r\n"
+    name = hashlib.sha256(b"".join(record[:128] for record in records)).hexdigest()
+    fields = {"Content-Type": "application/warc-fields"}
+    return _record("warcinfo", _record_id(name), date, fields, about)
 
 
 def _digest(content: bytes) -> str:
@@ -114,35 +176,38 @@ def _train_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | N
         return None
 
 
-def _frame_end(archive: bytes, offset: int) -> int:
-    """Where the frame at ``offset`` ends, found from its block headers without decoding it."""
-    if archive.startswith(SKIPPABLE_MAGICS, offset):
-        end = offset + 8 + int.from_bytes(archive[offset + 4 : offset + 8], "little")
-    elif archive.startswith(FRAME_MAGIC, offset):
-        head = archive[offset : offset + 18]
-        end, is_last = offset + zstandard.frame_header_size(head), False
-        while not is_last and end <= len(archive):
-            header = int.from_bytes(archive[end : end + 3], "little")
+def _next_frame(window: _Window, max_record_bytes: int) -> bytes:
+    """The frame at the window's offset. Its end is found from block headers, without decoding."""
+    # Content that does not compress grows by a few bytes for each block.
+    head, most = window.peek(0, 18), max_record_bytes * 1.01 + 2**20
+    if head.startswith(SKIPPABLE_MAGICS):
+        end = 8 + int.from_bytes(head[4:8], "little")
+    elif head.startswith(FRAME_MAGIC):
+        end, is_last = zstandard.frame_header_size(head), False
+        while not is_last and end <= most:
+            header = int.from_bytes(window.peek(end, end + 3) or b"\x01", "little")
             is_last, is_one_byte_repeated = header & 1, header >> 1 & 3 == 1
             end += 3 + (1 if is_one_byte_repeated else header >> 3)
         end += 4 * zstandard.get_frame_parameters(head).has_checksum
     else:
         raise ArchiveError("not a Zstandard frame")
-    if end > len(archive):
+    if end > most:
+        raise ArchiveError(f"the frame has more than {max_record_bytes} bytes")
+    if len(frame := window.peek(0, end)) < end:
         raise ArchiveError("the frame is cut off")
-    return end
+    return frame
 
 
-def _decode(decompressor: zstandard.ZstdDecompressor, frame: bytes) -> bytes:
-    if zstandard.frame_content_size(frame) > MAX_RECORD_BYTES:
-        raise ArchiveError(f"the frame expands to more than {MAX_RECORD_BYTES} bytes")
-    return decompressor.decompress(frame, max_output_size=MAX_RECORD_BYTES)
+def _decode(decompressor: zstandard.ZstdDecompressor, frame: bytes, most: int) -> bytes:
+    if zstandard.frame_content_size(frame) > most:
+        raise ArchiveError(f"the frame expands to more than {most} bytes")
+    return decompressor.decompress(frame, max_output_size=most)
 
 
 def _decompressor_for(stored: bytes) -> zstandard.ZstdDecompressor:
     """The dictionary is stored either as it is or as a frame of its own."""
     if stored.startswith(FRAME_MAGIC):
-        stored = _decode(zstandard.ZstdDecompressor(), stored)
+        stored = _decode(zstandard.ZstdDecompressor(), stored, MAX_RECORD_BYTES)
     dictionary = zstandard.ZstdCompressionDict(stored, zstandard.DICT_TYPE_FULLDICT)
     return zstandard.ZstdDecompressor(dictionary)
 

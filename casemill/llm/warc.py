@@ -4,6 +4,7 @@ An archive starts with a skippable frame that holds its compression dictionary.
 a frame of its own, so that any record can be decoded from its offset and damage stays local.
 """
 
+import math
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -13,12 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from casemill.llm.binary_files import read_files, write_files
+from casemill.llm.binary_files import read_pieces, write_files
 from casemill.llm.kernels.arrays import rebatch
-from casemill.llm.kernels.warc import EMPTY_SKIPPABLE_FRAME, build_archive, read_archive
+from casemill.llm.kernels.warc import (
+    EMPTY_SKIPPABLE_FRAME,
+    MAX_RECORD_BYTES,
+    PIECE_SEPARATOR,
+    ArchiveWriter,
+    read_archive,
+    streamed_files,
+)
 from casemill.operators.lookups import lookup_join
+from casemill.runtime import written
 
-ARCHIVE_BYTES = 32 * 2**20
+ARCHIVE_BYTES = 4 * 2**30
+_CHUNK_BYTES = 16 * 2**20
 _BATCH_BYTES = 4 * 2**20
 _HEADER_BYTES = 2**10
 _RECORDS = """
@@ -33,14 +43,16 @@ def write_archives(
     min_revisit_bytes: int = 0,
     archive_bytes: int = ARCHIVE_BYTES,
     captured_at: datetime | None = None,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> None:
     """Write a record for each row ``page_id, url, html`` to archives in the new folder ``path``.
 
     Of pages with the same payload of at least ``min_revisit_bytes``, that with the smallest id is
     a response, and the others are revisits of it. Repeats of that row are responses too, and so are
     pages whose payload has no id at all. A null ``html`` is an empty payload, a null ``url`` is
-    ``about:blank``, and other columns are ignored. An archive is closed after ``archive_bytes`` of
-    payloads, but a page is never split. No pages give no archives.
+    ``about:blank``, and other columns are ignored. A task begins another archive after
+    ``archive_bytes`` of payloads, but never splits a page. No pages give no archives. A record of
+    more than ``max_record_bytes``, which the reader would not decode, is an error.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
@@ -58,17 +70,24 @@ def write_archives(
         .drop("n_pages")
     )
 
+    chunks_per_archive = math.ceil(archive_bytes / _CHUNK_BYTES)
+
     def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches, "payload", archive_bytes):
-            yield pa.record_batch({"content": [build_archive(batch.to_pylist(), date)]})
+        chunks = rebatch(batches, "payload", archive_bytes // chunks_per_archive)
+        for number, batch in enumerate(chunks):
+            if number % chunks_per_archive == 0:
+                writer = ArchiveWriter(date, max_record_bytes)
+            yield pa.record_batch({"content": [writer.chunk(batch.to_pylist())]})
 
     planned = lookup_join(keyed, originals, ["payload_key"], "left")
     contents = planned.mapInArrow(archives, "content binary")
-    write_files(contents, path, ".warc.zst", EMPTY_SKIPPABLE_FRAME)
+    write_files(contents, path, ".warc.zst", EMPTY_SKIPPABLE_FRAME, chunks_per_archive)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the archives at ``path``. A task reads one archive at a time.
+def read_archives(
+    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """Every record of the ``.zst`` files at ``path``. A task streams an archive of any size.
 
     Returns ``file, offset, frame_bytes, record_type``, the ``headers`` by lower-case name, the
     ``payload`` without its HTTP head, its ``payload_digest`` (SHA-1 in base 32), ``payload_bytes``,
@@ -76,14 +95,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Frame checksums, the version, required headers, the length, the closing blank line and the
     digest are checked. What fails is a row with an ``error`` and no payload, and reading goes on.
+    So is a record of more than ``max_record_bytes``: a record is one row, and this limit keeps a
+    small frame from expanding beyond a task's memory. Spark's own limit for a value is 2 GB.
     """
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for file, content in (row for batch in batches for row in zip(*batch.columns)):
-            for record in read_archive(content.as_py()):
-                held.append({"file": file.as_py()} | record)
+        for file, chunks in streamed_files(batches):
+            for record in read_archive(chunks, max_record_bytes):
+                held.append({"file": file} | record)
                 size += len(record.get("payload") or b"") + _HEADER_BYTES
                 if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(held, schema)
@@ -97,7 +118,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         "url": headers["warc-target-uri"],
         "page_id": headers["page-id"].try_cast("bigint"),
     }
-    return read_files(spark, path).mapInArrow(records, _RECORDS).withColumns(derived)
+    pieces = read_pieces(spark, path, ".zst", PIECE_SEPARATOR)
+    return pieces.mapInArrow(records, _RECORDS).withColumns(derived)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -108,13 +130,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     copied = [name for name in ("payload", "payload_bytes") if name in records.columns]
     is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits = records.where(is_revisit).drop(*copied)
+    revisits = revisits.withColumn("response_id", F.col("headers")["warc-refers-to"])
     responses = (
         records.where(F.col("record_type") == "response")
-        .groupBy(F.col("record_id").alias("response_id"), "payload_digest")
+        .withColumnRenamed("record_id", "response_id")
+        .join(written(revisits.select("response_id").distinct()), "response_id", "left_semi")
+        .groupBy("response_id", "payload_digest")
         .agg(F.min("page_id").alias("refers_to"), *(F.first(name).alias(name) for name in copied))
     )
-    revisits = records.where(is_revisit).drop(*copied)
-    revisits = revisits.withColumn("response_id", F.col("headers")["warc-refers-to"])
-    resolved = revisits.join(responses, ["response_id", "payload_digest"], "left")
+    # Adaptive execution splits the revisits of one payload only if the other side is saved.
+    resolved = revisits.join(written(responses), ["response_id", "payload_digest"], "left")
     others = records.where(~is_revisit)
     return others.unionByName(resolved.drop("response_id"), allowMissingColumns=True)
