@@ -1,6 +1,8 @@
 """Joining the spans of tokens to the spans of sections, for a batch of documents."""
 
 import base64
+import re
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,14 @@ from casemill.llm.kernels.arrays import (
     text_bytes,
 )
 
+# The split pattern of the 50k byte-level vocabulary.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# What that pattern takes as one piece of a very long run of Unicode's white space. Such a run would
+# overflow the stack of the tokenizer's regex engine.
+_SPACE = r"[^\S\x1c-\x1f]"
+_LONG_RUN_CHARS = 100_000
+_LONG_RUN = rf"(?<!{_SPACE})({_SPACE}{{{_LONG_RUN_CHARS},}})(?={_SPACE}|\Z)"
+
 # Who gets a token that overlaps several sections. Each rule gives the keys to sort them by.
 BOUNDARY_RULES = {
     "first": lambda sections, overlaps: (sections,),
@@ -28,17 +38,32 @@ class ByteTokenizer:
 
     def __init__(self, rank_file: bytes, pattern: str):
         entries = map(bytes.split, rank_file.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        self._encoding = tiktoken.Encoding(
-            "sections", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
-        )
+        self._ranks = ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        self._splitting, self._cuts_runs = self._encoding(pattern), pattern == SPLIT_PATTERN
         self._sizes = np.zeros(max(ranks.values()) + 1, np.int32)
         self._sizes[list(ranks.values())] = [len(token) for token in ranks]
 
     def token_sizes(self, text: bytes) -> np.ndarray:
         """The bytes of each token. A byte that is not valid UTF-8 is read as a question mark."""
         valid = text.decode(errors="surrogateescape").encode(errors="replace").decode()
-        return self._sizes[self._encoding.encode_to_numpy(valid, disallowed_special=())]
+        if len(valid) < _LONG_RUN_CHARS or not self._cuts_runs:
+            return self._sizes_in(valid, self._splitting)
+        # The long runs are at the odd places.
+        parts = enumerate(re.split(_LONG_RUN, valid))
+        sizes = [self._sizes_in(t, self._unsplit if n % 2 else self._splitting) for n, t in parts]
+        return np.concatenate(sizes)
+
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        return self._encoding(r"(?s).+")
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "sections", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+        )
+
+    def _sizes_in(self, text: str, encoding: tiktoken.Encoding) -> np.ndarray:
+        return self._sizes[encoding.encode_to_numpy(text, disallowed_special=())]
 
 
 def count_section_tokens(

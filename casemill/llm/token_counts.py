@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from casemill.llm.documents import PIECE_BYTES, doc_id
 from casemill.llm.kernels.arrays import list_lengths, pieces, sums, text_bytes
-from casemill.llm.kernels.attribution import BOUNDARY_RULES, ByteTokenizer, count_section_tokens
+from casemill.llm.kernels.attribution import (
+    BOUNDARY_RULES,
+    SPLIT_PATTERN,
+    ByteTokenizer,
+    count_section_tokens,
+)
 from casemill.llm.vocabularies import read_vocabulary
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# The split pattern of the rank file. White space is taken in runs of up to half a million
-# characters, since the regex engine's stack overflows on an unlimited one.
-SPLIT_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,500000}(?!\S)|\s+"
-)
 
 _SECTIONS = "array<struct<name string, text string>>"
 _COUNTS = """
@@ -65,7 +65,8 @@ def attribute_tokens(
     ``char_start`` and ``char_end`` in code points, its ``n_tokens``, the ``n_crossing`` tokens that
     it shares with others, and ``doc_tokens``, the sum of ``n_tokens``. Null texts are empty, and an
     empty section gets no token. A document without sections has one that is empty and unnamed.
-    Rows are encoded whole and each on its own, with no shuffle, so null ids and repeats stay.
+    Rows are encoded whole and each on its own, with no shuffle, so null ids and repeats stay, and
+    an empty table gives no rows.
     """
     if rule not in BOUNDARY_RULES:
         raise ValueError(f"The rule is one of {', '.join(BOUNDARY_RULES)}, not {rule}")

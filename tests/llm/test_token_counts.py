@@ -84,3 +84,12 @@ def test_tokens_tile_broken_bytes_and_huge_runs_of_space():
     tokenizer = ByteTokenizer(read_vocabulary(RANK_FILE), SPLIT_PATTERN)
     for text in (b"broken on purpose \xff\xc3 \xe6\xbc", b" " * 1_200_000 + b"end"):
         assert tokenizer.token_sizes(text).sum() == len(text)
+
+
+@pytest.mark.parametrize("space", ["\n", " ", "\u2003\n"])
+def test_huge_runs_of_space_get_the_tokens_of_the_whole_text(other_library, space):
+    tokenizer = ByteTokenizer(read_vocabulary(RANK_FILE), SPLIT_PATTERN)
+    run = space * (600_001 // len(space.encode()))
+    text = f"x {run}y{run[:100_002]}\x1c {run[:100_003]}"
+    expected = [len(token) for token in other_library.encode(text).tokens]
+    assert tokenizer.token_sizes(text.encode()).tolist() == expected
