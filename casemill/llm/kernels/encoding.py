@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from casemill.llm.kernels.arrays import bounds_of, group_ids, pieces, ranges, sums, text_bytes
-from casemill.llm.kernels.words import is_one_of, split_words
+from casemill.llm.kernels.words import is_one_of, split_words, word_slices
 
 # The cache keeps the words that came first, which are mostly the common ones.
 CACHED_WORDS = 2**19
@@ -43,7 +43,14 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has. A null has none."""
-        return self._encode_words(texts) if self.by_word else self._encode_whole(texts)
+        if not self.by_word:
+            return self._encode_whole(texts)
+        ids, lengths = [], np.zeros(len(texts), np.int64)
+        for owner, parts in word_slices(texts):
+            part_ids, part_lengths = self._encode_words(parts)
+            ids.append(part_ids)
+            lengths[owner] += part_lengths
+        return np.concatenate(ids), lengths
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast

@@ -2,23 +2,20 @@
 
 The commonest pairs of neighbouring symbols are replaced by new symbols, again and again. Each round
 replaces many pairs at once, the commoner first where two overlap, so that it is a few array passes.
+Rounds go on until no pair pays for a rule. They soon become cheap, because a rare pair can never
+later be the joint of a common one, and is not looked at again.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from casemill.llm.kernels.arrays import GOLDEN, bounds_of, run_heads
+from casemill.llm.kernels.arrays import bounds_of, owners, ranges, run_heads, scramble
 
 # A rule costs the room of up to four symbols, so it must save more than that.
 MIN_USES = 5
 # The grammar notes the token position of one symbol in this many.
 MARK_SPACING = 256
-_FIRST_ROUND_PAIRS = 2048
-_WIDE_RULES = 2**16
-# Rounds end once one shortens the sequence by less than this share.
-_MIN_GAIN = 0.01
-_SLOT_BITS = 18
 
 
 class Grammar(NamedTuple):
@@ -33,23 +30,35 @@ class Grammar(NamedTuple):
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """A grammar for ``ids``. Symbols have 16 bits if that leaves room for rules, and else 32."""
+    """A grammar for ``ids`` in which no pair of neighbours is left ``MIN_USES`` times."""
     first_rule = int(ids.max(initial=0)) + 1
-    is_narrow = first_rule <= 2**16 - _FIRST_ROUND_PAIRS
-    symbols = ids.astype("<u2" if is_narrow else "<u4")
-    room = 2**16 - first_rule if is_narrow else _WIDE_RULES
-    rules, rule_lengths = np.zeros((0, 2), symbols.dtype), np.zeros(0, np.uint32)
-
-    while len(rules) < room:
-        n_before = len(symbols)
-        quota = min(max(_FIRST_ROUND_PAIRS, 2 * len(rules)), room - len(rules))
-        symbols, pairs = _replace_pairs(symbols, quota, first_rule + len(rules))
-        lengths = _lengths(pairs, first_rule, rule_lengths).sum(axis=1, dtype=np.uint32)
-        rules, rule_lengths = np.concatenate([rules, pairs]), np.append(rule_lengths, lengths)
-        if n_before - len(symbols) <= _MIN_GAIN * n_before:
-            break
-    marks = bounds_of(_lengths(symbols, first_rule, rule_lengths))[:-1:MARK_SPACING]
-    return Grammar(np.int64(first_rule), rules, rule_lengths, symbols, marks.astype(np.uint32))
+    symbols, stays = ids.astype("<u4"), np.ones(len(ids), bool)
+    rules, rule_lengths = [np.zeros((0, 2), "<u4")], np.zeros(0, np.uint32)
+    # The places of the pairs that may still pay. A new symbol takes the place of its left half.
+    lefts = np.arange(len(ids) - 1, dtype=np.int32)
+    rights = lefts + 1
+
+    while len(lefts):
+        next_symbol = first_rule + len(rule_lengths)
+        common, ranks, is_usable = _common_pairs(symbols, lefts, rights, next_symbol)
+        lefts, rights = lefts[common], rights[common]
+        overlaps = rights[:-1] == lefts[1:]
+        chosen, numbers = _choose(ranks, is_usable, overlaps)
+
+        examples = np.zeros(numbers.max(initial=-1) + 1, np.int64)
+        examples[numbers] = chosen
+        rules.append(np.stack([symbols[lefts[examples]], symbols[rights[examples]]], axis=1))
+        lengths = _lengths(rules[-1], first_rule, rule_lengths).sum(axis=1, dtype=np.uint32)
+        rule_lengths = np.append(rule_lengths, lengths)
+
+        symbols[lefts[chosen]], stays[rights[chosen]] = next_symbol + numbers, False
+        followed = chosen[np.append(overlaps, False)[chosen]]
+        lefts[followed + 1] = lefts[followed]
+        lefts, rights = np.delete(lefts, chosen), np.delete(rights, chosen)
+
+    symbols = symbols[stays]
+    marks = np.uint32(bounds_of(_lengths(symbols, first_rule, rule_lengths))[:-1:MARK_SPACING])
+    return Grammar(np.int64(first_rule), np.concatenate(rules), rule_lengths, symbols, marks)
 
 
 def expand(grammar: Grammar, start: int, end: int) -> np.ndarray:
@@ -81,50 +90,59 @@ def _lengths(symbols: np.ndarray, first_rule: int, rule_lengths: np.ndarray) ->
     return np.insert(rule_lengths, 0, 1).take(np.maximum(symbols, last_token) - last_token)
 
 
-def _replace_pairs(symbols: np.ndarray, quota: int, next_symbol: int) -> tuple[np.ndarray, ...]:
-    """Replace up to ``quota`` of the commonest pairs. Returns the new sequence and those pairs."""
-    # Two neighbouring symbols, read as one number of twice the width.
-    pair_type = np.dtype(f"<u{2 * symbols.itemsize}")
-    keys = np.ndarray(max(len(symbols) - 1, 0), pair_type, symbols, strides=symbols.strides).copy()
-    chosen = _commonest(keys, quota)
-    ranks = _ranks(keys, chosen)
+def _common_pairs(
+    symbols: np.ndarray, lefts: np.ndarray, rights: np.ndarray, n_symbols: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of the pairs occur often enough, their ranks by frequency, and which are usable.
 
-    padded = np.pad(ranks, 1, constant_values=len(chosen))
-    places = np.flatnonzero((ranks < len(chosen)) & (ranks <= padded[:-2]) & (ranks <= padded[2:]))
-    # Neighbours can only both be left within a run of one symbol, where every second pair counts.
-    crowded = np.flatnonzero(np.diff(places) == 1) + 1
-    run_starts = np.maximum.accumulate(crowded * run_heads(crowded - np.arange(len(crowded))))
-    places = np.delete(places, crowded[(crowded - run_starts) % 2 == 0])
-
-    ranks = ranks.take(places).astype(np.intp)
-    pays = np.bincount(ranks, minlength=len(chosen)) >= MIN_USES
-    places, ranks = places[pays[ranks]], ranks[pays[ranks]]
-    symbols[places] = (next_symbol + np.cumsum(pays) - 1).astype(symbols.dtype).take(ranks)
-    stays = np.ones(len(symbols), bool)
-    stays[places + 1] = False
-    return symbols.take(np.flatnonzero(stays)), chosen[pays].view(symbols.dtype).reshape(-1, 2)
-
-
-def _commonest(keys: np.ndarray, quota: int) -> np.ndarray:
-    """Up to ``quota`` of the keys that occur often enough for a rule, the commonest first."""
-    ordered = np.sort(keys)
-    heads = np.flatnonzero(run_heads(ordered))
-    counts = np.diff(heads, append=len(keys))
-    frequent = np.flatnonzero(counts >= MIN_USES)
-    return ordered[heads[frequent[np.argsort(-counts[frequent], kind="stable")[:quota]]]]
-
-
-def _ranks(keys: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Each key's place in ``chosen``, or else its length.
-
-    The table has one entry per slot. A pair that loses its slot to a commoner one waits a round.
+    Within a run of one symbol only every second pair is usable, and only those count.
     """
-
-    def slots(values: np.ndarray) -> np.ndarray:
-        return (values * GOLDEN.astype(values.dtype)) >> (8 * values.itemsize - _SLOT_BITS)
-
-    table = np.full(2**_SLOT_BITS, len(chosen), np.min_scalar_type(len(chosen)))
-    np.minimum.at(table, slots(chosen), np.arange(len(chosen), dtype=table.dtype))
-    ranks = table.take(slots(keys))
-    is_other = np.pad(chosen, (0, 1)).take(ranks) != keys
-    return np.maximum(ranks, is_other * table.dtype.type(len(chosen)))
+    firsts, seconds = symbols[lefts], symbols[rights]
+    is_usable, doubles = np.ones(len(lefts), bool), np.flatnonzero(firsts == seconds)
+    in_run = doubles[1:][rights[doubles[:-1]] == lefts[doubles[1:]]]
+    run_starts = np.maximum.accumulate(in_run * run_heads(in_run - np.arange(len(in_run))))
+    is_usable[in_run[(in_run - run_starts) % 2 == 0]] = False
+
+    keys = np.left_shift(firsts, n_symbols.bit_length(), dtype=np.uint64)
+    keys |= seconds
+    unusable, order = np.sort(keys[~is_usable]), _sort_in_place(keys, 2 * n_symbols.bit_length())
+    # Only the runs of equal keys that are long enough are measured.
+    is_long = np.pad(keys[MIN_USES - 1 :] == keys[: 1 - MIN_USES], 1)
+    heads, ends = np.flatnonzero(is_long[1:] != is_long[:-1]).reshape(-1, 2).T
+    sizes, frequent = ends - heads + MIN_USES - 1, keys[heads]
+    uses = sizes - (unusable.searchsorted(frequent, "right") - unusable.searchsorted(frequent))
+    # Ties go by a hash, so that a repeated passage shrinks all along and not from one end.
+    paying = np.lexsort((scramble(frequent), -uses))[: np.count_nonzero(uses >= MIN_USES)]
+
+    ranks = np.full(len(keys), -1, np.int32)
+    ranks[order[ranges(heads[paying], sizes[paying])]] = owners(sizes[paying])
+    common = np.flatnonzero(ranks >= 0)
+    return common, ranks[common], is_usable[common]
+
+
+def _sort_in_place(keys: np.ndarray, key_bits: int) -> np.ndarray:
+    """Sort the keys and tell where they were. That is fastest if both fit into one number."""
+    place_bits = len(keys).bit_length()
+    if key_bits + place_bits > 64:
+        order = np.argsort(keys)
+        keys.sort()
+        return order
+    keys <<= place_bits
+    keys |= np.arange(len(keys), dtype=np.uint32)
+    keys.sort()
+    order = keys.astype(np.int32) & 2**place_bits - 1
+    keys >>= place_bits
+    return order
+
+
+def _choose(
+    ranks: np.ndarray, is_usable: np.ndarray, overlaps: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that no commoner one overlaps and that still pay, and the number of each rule."""
+    wins = is_usable.copy()
+    wins[1:] &= ~overlaps | ~is_usable[:-1] | (ranks[1:] < ranks[:-1])
+    wins[:-1] &= ~overlaps | ~is_usable[1:] | (ranks[:-1] < ranks[1:])
+    chosen = np.flatnonzero(wins)
+    ranks = ranks[chosen]
+    pays = np.bincount(ranks) >= MIN_USES
+    return chosen[pays[ranks]], (np.cumsum(pays) - 1)[ranks[pays[ranks]]]

@@ -1,10 +1,15 @@
-"""One shard file: an uncompressed NumPy ``.npz`` archive with a grammar and its documents.
+"""One shard: an uncompressed NumPy ``.npz`` archive with a grammar and its documents.
 
-Besides the arrays of ``Grammar`` it has ``doc_ids``, ``has_id``, ``doc_lengths`` in tokens, and
-``place``: the number of the part that it belongs to, and the tokens before it within that part.
+It has ``doc_ids``, ``has_id``, ``doc_lengths`` in tokens, and the arrays of ``Grammar`` under names
+such as ``0/rules``. Only a very long document makes it need grammars after number 0. Symbols take
+just the bits that they need: ``symbols`` and ``rules`` hold the lowest 16, and ``high_symbols`` and
+``high_rules`` a packed row for each further bit.
 """
 
 import io
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,67 +17,85 @@ import pyarrow as pa
 from casemill.llm.kernels.arrays import as_binary, bounds_of, pieces
 from casemill.llm.kernels.grammar import Grammar, compress, expand
 
-# The last byte of a file. It is the comment of the zip archive that an .npz file is.
-ENDING = b"\n"
+# The tokens of one grammar, which bound the memory for making and expanding it.
+GRAMMAR_TOKENS = 2**22
+_NARROWED = ("symbols", "rules")
 _DECODED_BYTES_AT_ONCE = 2**20
 
 
-def build_shard(
-    doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, place: tuple[int, int]
-) -> bytes:
-    """The file for documents with these token ``ids`` in a row, without its ``ENDING``."""
-    file = io.BytesIO()
+def build_shard(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> dict[str, int | bytes]:
+    """The ``content`` for documents with these token ``ids`` in a row, and its sizes."""
+    arrays, file, n_rules = {}, io.BytesIO(), 0
+    bounds = np.append(np.arange(0, len(ids), GRAMMAR_TOKENS), len(ids))
+    for number, (start, end) in enumerate(pairwise(bounds)):
+        grammar = compress(ids[start:end])
+        arrays |= {f"{number}/{name}": values for name, values in _narrowed(grammar).items()}
+        n_rules += len(grammar.rules)
     np.savez(
         file,
-        place=np.array(place, np.int64),
         doc_ids=doc_ids.fill_null(0).to_numpy(),
         has_id=np.asarray(doc_ids.is_valid()),
         doc_lengths=lengths.astype(np.uint32),
-        **compress(ids)._asdict(),
+        grammar_bounds=bounds,
+        **arrays,
     )
-    return file.getvalue()[:-2] + len(ENDING).to_bytes(2, "little")
+    sizes = {"n_tokens": len(ids), "n_docs": len(lengths), "n_rules": n_rules}
+    return sizes | {"n_bytes": file.tell(), "content": file.getvalue()}
 
 
-def describe_shard(content: pa.Buffer) -> dict[str, int]:
-    """A shard's line in the catalogue."""
-    with np.load(io.BytesIO(content)) as shard:
-        (part, before), lengths = shard["place"].tolist(), shard["doc_lengths"]
-        return {
-            "part": part,
-            "before": before,
-            "n_docs": len(lengths),
-            "n_tokens": int(lengths.sum()),
-            "n_rules": len(shard["rule_lengths"]),
-            "n_bytes": content.size,
-        }
-
-
-def decode_documents(content: pa.Buffer, start: int) -> list[pa.RecordBatch]:
+def decode_documents(content: pa.Buffer, start: int) -> Iterator[pa.RecordBatch]:
     """``doc_id, start, n_tokens, ids`` for a shard whose first token has the position ``start``."""
-    with np.load(io.BytesIO(content)) as shard:
-        grammar, lengths = _grammar(shard), shard["doc_lengths"].astype(np.int64)
-        doc_ids = pa.array(shard["doc_ids"], mask=~shard["has_id"])
-    bounds = bounds_of(lengths)
-
-    def batch(docs: slice) -> pa.RecordBatch:
-        ids = expand(grammar, bounds[docs.start], bounds[docs.stop])
-        return pa.record_batch(
-            {
-                "doc_id": doc_ids[docs],
-                "start": start + bounds[docs],
-                "n_tokens": lengths[docs],
-                "ids": as_binary(ids.view(np.uint8), ids.itemsize * lengths[docs]),
-            }
-        )
-
-    return [batch(docs) for docs in pieces(4 * lengths, _DECODED_BYTES_AT_ONCE)]
+    with np.load(pa.BufferReader(content)) as shard:
+        lengths = shard["doc_lengths"].astype(np.int64)
+        doc_ids, bounds = pa.array(shard["doc_ids"], mask=~shard["has_id"]), bounds_of(lengths)
+        read = _span_reader(shard)
+        for docs in pieces(4 * lengths, _DECODED_BYTES_AT_ONCE):
+            ids = read(bounds[docs.start], bounds[docs.stop])
+            yield pa.record_batch(
+                {
+                    "doc_id": doc_ids[docs],
+                    "start": start + bounds[docs],
+                    "n_tokens": lengths[docs],
+                    "ids": as_binary(ids.view(np.uint8), ids.itemsize * lengths[docs]),
+                }
+            )
 
 
 def decode_span(content: pa.Buffer, start: int, end: int) -> bytes:
     """The ids from ``start`` to before ``end``, counted within the shard."""
-    with np.load(io.BytesIO(content)) as shard:
-        return expand(_grammar(shard), start, end).tobytes()
-
-
-def _grammar(shard: np.lib.npyio.NpzFile) -> Grammar:
-    return Grammar(*(shard[name] for name in Grammar._fields))
+    with np.load(pa.BufferReader(content)) as shard:
+        return _span_reader(shard)(start, end).tobytes()
+
+
+def _span_reader(shard: np.lib.npyio.NpzFile) -> Callable[[int, int], np.ndarray]:
+    bounds, grammar = shard["grammar_bounds"], lru_cache(1)(partial(_widened, shard))
+
+    def read(start: int, end: int) -> np.ndarray:
+        ids = np.empty(end - start, "<u4")
+        for number, (low, high) in enumerate(pairwise(bounds.clip(start, end))):
+            if low < high:
+                first = bounds[number]
+                ids[low - start : high - start] = expand(grammar(number), low - first, high - first)
+        return ids
+
+    return read
+
+
+def _narrowed(grammar: Grammar) -> dict[str, np.ndarray]:
+    arrays = grammar._asdict()
+    for name in _NARROWED:
+        values = arrays[name]
+        high_bits = range(16, int(values.max(initial=0)).bit_length())
+        arrays[f"high_{name}"] = np.uint8([np.packbits(values >> bit & 1 > 0) for bit in high_bits])
+        arrays[name] = values.astype("<u2")
+    return arrays
+
+
+def _widened(shard: np.lib.npyio.NpzFile, number: int) -> Grammar:
+    arrays = {name: shard[f"{number}/{name}"] for name in Grammar._fields}
+    for name in _NARROWED:
+        arrays[name] = values = arrays[name].astype("<u4")
+        for bit, packed in enumerate(shard[f"{number}/high_{name}"], start=16):
+            is_set = np.unpackbits(packed, count=values.size).reshape(values.shape)
+            values |= np.uint32(is_set) << bit
+    return Grammar(**arrays)

@@ -1,8 +1,9 @@
 """Token ids for training, as shard files that are compressed and still allow random access.
 
 Each shard holds a Re-Pair grammar: the rules, their expansion lengths and the remaining symbols.
-Any stretch of tokens is decoded from those without expanding the rest. A folder has the files in
-``shards`` and a Parquet table ``catalogue`` that places each of them in the one stream of tokens.
+Any stretch of tokens is decoded from those without expanding the rest. A task puts all its shards
+into one Parquet file in ``shards``, a row group to each, so the file's footer is their table of
+offsets. The table ``parts`` places each task's file in the one stream of tokens.
 """
 
 import math
@@ -13,20 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casemill.llm.binary_files import read_files, write_files
 from casemill.llm.documents import doc_id
 from casemill.llm.kernels.arrays import bounds_of, rebatch
 from casemill.llm.kernels.encoding import Encoder
-from casemill.llm.kernels.shards import (
-    ENDING,
-    build_shard,
-    decode_documents,
-    decode_span,
-    describe_shard,
-)
+from casemill.llm.kernels.shards import build_shard, decode_documents, decode_span
 from casemill.llm.vocabularies import read_vocabulary
 from casemill.operators.lookups import lookup_join
-from casemill.runtime import core_count, written
+from casemill.runtime import core_count
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -34,10 +28,15 @@ END_ID = 1
 SHARD_BYTES = 4 * 2**20
 PART_BYTES = 256 * 2**20
 
-_DESCRIPTIONS = """
-    file string, part bigint, before bigint, n_docs bigint, n_tokens bigint, n_rules bigint,
-    n_bytes bigint
+_SHARDS = """
+    part bigint, before bigint, n_tokens bigint, n_docs bigint, n_rules bigint, n_bytes bigint,
+    content binary
 """
+_FILE_LAYOUT = {
+    "compression": "none",
+    "parquet.block.row.count.limit": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 def write_shards(
@@ -69,18 +68,21 @@ def write_shards(
             # Arrow would keep its free memory, which NumPy cannot use for the grammar.
             pa.default_memory_pool().release_unused()
             ids = np.insert(ids, bounds_of(lengths)[1:], end_id)
-            place = (batch["part"][0].as_py(), before)
-            content = build_shard(batch["doc_id"], ids, lengths + 1, place)
-            yield pa.record_batch({"content": [content]})
+            shard = build_shard(batch["doc_id"], ids, lengths + 1)
+            place = {"part": batch["part"][0].as_py(), "before": before}
+            yield pa.RecordBatch.from_pylist([place | shard])
             before += len(ids)
 
-    write_files(parts.mapInArrow(shards, "content binary"), f"{path}/shards", ".npz", ENDING)
-    _catalogue(read_files(spark, f"{path}/shards")).write.parquet(f"{path}/catalogue")
+    parts.mapInArrow(shards, _SHARDS).write.options(**_FILE_LAYOUT).parquet(f"{path}/shards")
+    sizes = _shards(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
+    # This window is over one row for each task that wrote shards.
+    earlier = F.sum("part_tokens").over(Window.orderBy("part")) - F.col("part_tokens")
+    sizes.withColumn("part_start", earlier).write.parquet(f"{path}/parts")
 
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
-    """Per shard: ``file``, its first token's position ``start``, and its sizes."""
-    return spark.read.parquet(f"{path}/catalogue")
+    """Per shard: its first token's position ``start``, and its sizes. No grammar is read."""
+    return _placed(_shards(spark, path), path).drop("content")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -94,8 +96,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
             for content, start in zip(batch["content"], batch["start"].to_pylist()):
                 yield from decode_documents(content.as_buffer(), start)
 
-    starts = read_catalogue(spark, path).select("file", "start")
-    shards = lookup_join(read_files(spark, f"{path}/shards"), starts, ["file"])
+    shards = _placed(_shards(spark, path), path).select("start", "content")
     return shards.mapInArrow(documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
@@ -105,31 +106,33 @@ def read_span(spark: SparkSession, path: str, start: int, end: int) -> DataFrame
     Only those shards are read, and only that stretch of them is decoded.
     """
     shard_start, shard_end = F.col("start"), F.col("start") + F.col("n_tokens")
-    met = read_catalogue(spark, path).where((shard_start < end) & (shard_end > start))
-    names = met.select("file").toArrow()["file"].to_pylist() if start < end else []
-    shards = read_files(spark, [f"{path}/shards/{name}" for name in names])
+    parts = spark.read.parquet(f"{path}/parts").where(F.col("part_start") < end)
+    met = parts.where(F.col("part_start") + F.col("part_tokens") > start)
+    first_part, last_part = met.agg(F.min("part"), F.max("part")).first()
+    shards = _placed(_shards(spark, path).where(F.col("part").between(first_part, last_part)), path)
+    first, last = F.greatest(shard_start, F.lit(start)), F.least(shard_end, F.lit(end))
+
+    # Bounds on the stored columns let Parquet skip the other shards of the outer files.
+    part, before = F.col("part"), F.col("before")
+    outer = F.min(F.when(part == first_part, before)), F.max(F.when(part == last_part, before))
+    low, high = shards.where(first < last).agg(*outer).first()
+    shards = shards.where((part > first_part) | (before >= low))
+    shards = shards.where((part < last_part) | (before <= high))
 
     @F.arrow_udf("binary")
     def decode(contents: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
         spans = zip(contents, firsts.to_pylist(), ends.to_pylist())
         return pa.array([decode_span(file.as_buffer(), a, b) for file, a, b in spans], pa.binary())
 
-    first, last = F.greatest(shard_start, F.lit(start)), F.least(shard_end, F.lit(end))
     ids = decode("content", first - shard_start, last - shard_start)
-    return lookup_join(shards, met, ["file"]).select(first.alias("start"), ids.alias("ids"))
+    return shards.where(first < last).select(first.alias("start"), ids.alias("ids"))
 
 
-def _catalogue(shards: DataFrame) -> DataFrame:
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            files = zip(batch["file"].to_pylist(), batch["content"])
-            rows = [{"file": name} | describe_shard(content.as_buffer()) for name, content in files]
-            yield pa.RecordBatch.from_pylist(rows)
+def _shards(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_SHARDS).parquet(f"{path}/shards")
 
-    described = written(shards.mapInArrow(describe, _DESCRIPTIONS))
-    # This window is over one row for each task that wrote shards.
-    parts = described.groupBy("part").agg(F.sum("n_tokens").alias("size"))
-    earlier = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    placed = described.join(parts.select("part", earlier.alias("earlier")), "part")
-    start = (F.col("earlier") + F.col("before")).alias("start")
-    return placed.select("file", start, "n_tokens", "n_docs", "n_rules", "n_bytes")
+
+def _placed(shards: DataFrame, path: str) -> DataFrame:
+    placed = lookup_join(shards, shards.sparkSession.read.parquet(f"{path}/parts"), ["part"])
+    start = (F.col("part_start") + F.col("before")).alias("start")
+    return placed.select(start, *shards.columns)

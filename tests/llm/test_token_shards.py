@@ -1,18 +1,19 @@
 import zipfile
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from casemill.llm.kernels import encoding
+from casemill.llm.kernels import encoding, shards
 from casemill.llm.kernels.encoding import Encoder
-from casemill.llm.kernels.grammar import compress, expand
-from casemill.llm.kernels.shards import decode_documents
+from casemill.llm.kernels.grammar import MIN_USES, compress, expand
+from casemill.llm.kernels.shards import build_shard, decode_documents, decode_span
 from casemill.llm.token_shards import (
     TOKENIZER_FILE,
     read_catalogue,
@@ -22,6 +23,7 @@ from casemill.llm.token_shards import (
 )
 from casemill.llm.vocabularies import read_vocabulary
 from tests.llm.corpora import documents, numbered, odd_rows, prose
+from tests.support import bytes_moved
 
 RANDOM = np.random.default_rng(7)
 SEQUENCES = {
@@ -30,7 +32,7 @@ SEQUENCES = {
     "short runs": np.repeat(RANDOM.integers(0, 3, 900), RANDOM.integers(1, 7, 900)),
     "no repeats": np.arange(3000),
     "a repeated passage": np.tile(RANDOM.integers(0, 49_408, 700), 30),
-    "more pairs than rules": np.append(RANDOM.zipf(1.2, 400_000) % 500, 63_000),
+    "more rules than 16 bits hold": np.append(RANDOM.zipf(1.2, 400_000) % 500, 63_000),
     "wide ids": RANDOM.zipf(1.5, 20_000) % 50 * 80_000_000,
 }
 
@@ -60,6 +62,24 @@ def test_any_stretch_of_a_grammar_expands_exactly(name):
         assert np.array_equal(expand(grammar, start, end), ids[start:end])
 
 
+@pytest.mark.parametrize("name", SEQUENCES)
+def test_no_pair_that_would_pay_is_left(name):
+    symbols = compress(np.array(SEQUENCES[name], np.uint32)).symbols.tolist()
+    uses = Counter((a, b) for a, b in pairwise(symbols) if a != b)
+    for symbol, run in groupby(symbols):
+        uses[symbol, symbol] += len(list(run)) // 2
+    assert max(uses.values()) < MIN_USES
+
+
+@pytest.mark.parametrize("name", SEQUENCES)
+def test_a_shard_of_several_grammars_keeps_every_bit(name, monkeypatch):
+    ids = np.array(SEQUENCES[name], "<u4")
+    monkeypatch.setattr(shards, "GRAMMAR_TOKENS", len(ids) // 3 + 1)
+    content = pa.py_buffer(build_shard(pa.array([7]), ids, np.array([len(ids)]))["content"])
+    assert next(decode_documents(content, 0))["ids"].to_pylist() == [ids.tobytes()]
+    assert decode_span(content, len(ids) // 4, len(ids) - 1) == ids[len(ids) // 4 : -1].tobytes()
+
+
 def test_rules_build_on_rules_and_shorten_repetitive_ids():
     grammar = compress(np.array(SEQUENCES["a repeated passage"], np.uint32))
     assert grammar.rule_lengths.max() >= 700
@@ -113,12 +133,21 @@ def test_a_span_is_read_across_shards(spark, folder):
 
 
 def test_a_damaged_shard_is_refused(folder):
-    largest = max((folder / "shards").glob("*.npz"), key=lambda file: file.stat().st_size)
+    contents = pq.read_table(folder / "shards")["content"].to_pylist()
     # One bit is flipped on purpose.
-    damaged = bytearray(largest.read_bytes())
+    damaged = bytearray(max(contents, key=len))
     damaged[len(damaged) // 2] ^= 1
     with pytest.raises(zipfile.BadZipFile, match="CRC"):
-        decode_documents(pa.py_buffer(damaged), 0)
+        list(decode_documents(pa.py_buffer(damaged), 0))
+
+
+def test_a_task_writes_one_file_of_which_a_span_reads_only_its_shards(spark, tmp_path):
+    docs = numbered(spark, *(prose(seed, 20_000) for seed in range(48)))
+    write_shards(docs, str(tmp_path), shard_bytes=1)
+    sizes = [file.stat().st_size for file in tmp_path.glob("shards/part-*")]
+    assert len(sizes) == 4 and read_catalogue(spark, str(tmp_path)).count() == 48
+    span = read_span(spark, str(tmp_path), 200_000, 200_010)
+    assert bytes_moved(spark, span.collect)[0] < min(sizes) / 2
 
 
 def test_no_documents(spark, tmp_path):
