@@ -3,6 +3,8 @@
 Sentence patterns are Java regular expressions over normalized text: lower case, American spelling,
 single spaces for all punctuation, and versions as in ``gpl 3.0``. A pattern's one capture group, if
 it has one, is a version, which becomes part of the identifier: ``GPL-3.0``.
+
+``STATEMENTS`` put a work under a named licence. ``CLAUSES`` are from the licences' own texts.
 """
 
 from typing import NamedTuple
@@ -14,7 +16,9 @@ TERMS = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
 class LicenseRule(NamedTuple):
     """A licence and the identifiers of its consecutive ``sentences``.
 
-    ``#`` stands for a version in both, and ``?`` after an identifier makes it optional.
+    ``#`` stands for a version in both, and ``?`` after an identifier makes it optional. ``...``
+    stands for the body of a long licence: whatever precedes the next identifier, unless that
+    reserves rights or begins another licence.
     """
 
     license: str
@@ -22,19 +26,32 @@ class LicenseRule(NamedTuple):
     sentences: str
 
 
-_GRANT = (
-    r"(?<!not |never |not be |no longer )\b"
-    r"(?:(?:licensed|released|distributed|published|available|provided|modify it) under"
-    r"|governed by|subject to the terms of|spdx license identifier)"
+# These words speak of licensing, and these others do so only before something called a licence.
+_LICENSED = r"\b(?:(?:re)?licensed under|spdx license identifier)|^license"
+_PUT_UNDER = (
+    r"\b(?:(?:released|distributed|published|available|provided|to you|modify (?:it|this document))"
+    r" under|governed by|subject to|bound by)"
 )
+# All that may stand before the name: articles and the like, and other licences to choose from.
+_ARTICLES = r"(?: (?:the|a|an|this|either|both|terms|and conditions|of|gnu|sil)){0,9}"
+_OTHERS = rf"(?:(?: [\w.]+){{0,6}}? (?:license|\d\.\d|clause|mit|gpl) (?:or|and){_ARTICLES})"
+_GRANT = f"(?:{_LICENSED}|{_PUT_UNDER}){_ARTICLES}{_OTHERS}?"
 _VERSION = (
     r"(?: license)?(?: as published by the free software foundation)?(?: either)?(?: (\d\.\d))?"
 )
+_DATE = r" (?:\d+ |\d\.0 )?[a-z]+ \d{4}\b"
 
 
 def _granted(name: str, version: str = _VERSION) -> str:
     """A sentence that puts a work under the named licence, alone or as one of several."""
-    return rf"(?:{_GRANT}|^license)(?: .{{0,100}}?)? (?:{name})\b{version}"
+    return rf"{_GRANT} (?:{name})\b{version}"
+
+
+def _granted_word(name: str, version: str = _VERSION) -> str:
+    """``_granted`` for a name with other meanings. The sentence must show that it is a licence."""
+    called_so = rf"{_GRANT} (?:{name})(?=(?: style| or \w+)? (?:licenses?|\d\.\d)\b)"
+    in_a_list = rf"(?:{_LICENSED}){_ARTICLES}(?:{_OTHERS} (?:{name})\b| (?:{name})(?= or | and |$))"
+    return f"(?:{called_so}|{in_a_list}){version}"
 
 
 def _creative_commons(*elements: str) -> str:
@@ -44,13 +61,13 @@ def _creative_commons(*elements: str) -> str:
     return _granted(f"(?:cc|creative commons) (?:by|attribution){wanted}{no_more}")
 
 
-SENTENCES = {
-    "APACHE": _granted("apache(?: software)?"),
+STATEMENTS = {
+    "APACHE": _granted_word("apache(?: software)?"),
     "AGPL": _granted("agpl|affero general public license"),
     "LGPL": _granted("lgpl|(?:lesser|library) general public license"),
-    "GPL": _granted("gpl|(?<!affero |lesser |library )general public license"),
+    "GPL": _granted("gpl|general public license"),
     "MPL": _granted("mpl|mozilla public license"),
-    "EPL": _granted("epl|eclipse public license"),
+    "EPL": _granted(r"epl(?= license| \d|$)|eclipse public license"),
     "GFDL": _granted("gfdl|free documentation license"),
     "CDDL": _granted("cddl|common development and distribution license(?: cddl)?"),
     "EUPL": _granted("eupl|european union public license(?: eupl)?"),
@@ -60,12 +77,12 @@ SENTENCES = {
     "SSPL": _granted("sspl|server side public license"),
     "BUSL": _granted("busl|business source license"),
     "BOOST": _granted(r"boost software license|bsl 1\.0", ""),
-    "ZLIB": _granted("zlib", ""),
-    "MIT": _granted("mit", ""),
-    "ISC": _granted("isc", ""),
+    "ZLIB": _granted_word("zlib", ""),
+    "MIT": _granted_word("mit", ""),
+    "ISC": _granted_word("isc", ""),
     "BSD2": _granted("bsd 2 clause|2 clause bsd|simplified bsd", ""),
     "BSD3": _granted("bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd", ""),
-    "BSD": _granted(r"(?<!clause |simplified |new |modified |revised )bsd(?! [23] clause)", ""),
+    "BSD": _granted_word("bsd", ""),
     "CC0": _granted("cc0|creative commons zero", ""),
     "CC_BY": _creative_commons(),
     "CC_BY_SA": _creative_commons("sa"),
@@ -73,13 +90,36 @@ SENTENCES = {
     "CC_BY_NC": _creative_commons("nc"),
     "CC_BY_NC_SA": _creative_commons("nc", "sa"),
     "CC_BY_NC_ND": _creative_commons("nc", "nd"),
-    "OR_LATER": r"\bany later version\b|\d or later\b",
-    "COPYRIGHT": r"\bcopyright (?:c |copyright )?(?:19|20)\d\d\b",
-    "ALL_RIGHTS": r"\ball rights reserved\b",
+    "UNLICENSE": _granted("unlicense", "") + r"|\bthis is free and unencumbered software\b",
     "PUBLIC_DOMAIN": (
-        r"(?<!not )\b(?:is|are|placed|released|dedicated) (?:in|into|to) the public domain\b"
+        r"\b(?:(?:this|these)(?: \w+){0,6}? (?:is|are)|placed|released|dedicated)"
+        r" (?:in|into|to) the public domain\b"
     ),
-    "UNLICENSE": _granted("unlicense", "") + r"|\bthis is free and unencumbered software\b",
+}
+# After one of these words, the rest of a sentence denies or only supposes what it states.
+DENIAL = (
+    r"\b(?:not|no|none|never|neither|nor|nothing|cannot|\w+n t|if|unless|whether|would|formerly"
+    r"|previously)\b"
+)
+
+CLAUSES = {
+    "OR_LATER": r"\bany later version\b|\d or later\b",
+    "COPYRIGHT": r"\bcopyright (?:c |copyright )?(?:19|20)\d\d\b",
+    "ALL_RIGHTS": r"\ball rights (?:are )?reserved\b",
+    "AGPL_TITLE": rf"\bgnu affero general public license (\d\.\d){_DATE}",
+    "LGPL_TITLE": rf"\bgnu (?:lesser|library) general public license (\d\.\d){_DATE}",
+    "GPL_TITLE": rf"\bgnu general public license (\d\.\d){_DATE}",
+    "GFDL_TITLE": rf"\bgnu free documentation license (\d\.\d){_DATE}",
+    "APACHE_TITLE": rf"\bapache license (\d\.\d){_DATE}",
+    "MPL_TITLE": r"^mozilla public license (\d\.\d)$",
+    "VERBATIM": r"\beveryone is permitted to copy and distribute verbatim copies\b",
+    "TERMS_END": r"^end of terms and conditions\b",
+    "HOW_TO_APPLY": r"\bhow to (?:apply these terms|apply the apache license|use this license)\b",
+    "MPL_GRANT": r"\bhereby grants you a world wide royalty free non exclusive license\b",
+    "MPL_PORTIONS": r"^portions created by\b.{0,80}\bare copyright\b",
+    "ARTISTIC_INTENT": r"\bmaintains some semblance of artistic control over the development\b",
+    "ARTISTIC_COPIES": r"\byou may make and give away verbatim copies of the source form\b",
+    "CC0_WAIVER": r"\baffirmer hereby overtly fully permanently irrevocably and unconditionally\b",
     "MIT_GRANT": r"\bpermission is hereby granted free of charge to any person obtaining a copy\b",
     "MIT_NOTICE": r"\bthis permission notice (?:\w+ ){0,4}shall be included in all copies\b",
     "ISC_GRANT": r"\bpermission to use copy modify and (?:or )?distribute this software for any",
@@ -101,6 +141,7 @@ SENTENCES = {
         r"\b(?:see|obtain a copy of|received a copy of|in compliance with) the\b.{0,40}\blicense\b"
     ),
 }
+SENTENCES = STATEMENTS | CLAUSES
 
 
 def _versioned(name: str, terms: str, sentence: str) -> tuple[LicenseRule, ...]:
@@ -115,12 +156,30 @@ def _gnu(name: str) -> tuple[LicenseRule, ...]:
     )
 
 
-# These sentences may open any licence. The rights that they reserve are those it then grants.
+def _whole_text(license_name: str, terms: str, name: str) -> tuple[LicenseRule, ...]:
+    """A long licence with its sample notice, which grants nothing, without it, or just its head."""
+    title = f"{name}_TITLE-#"
+    endings = (f"... HOW_TO_APPLY ... {name}-# OR_LATER?", "... TERMS_END", "COPYRIGHT? VERBATIM")
+    return tuple(LicenseRule(license_name, terms, f"{title} {ending}") for ending in endings)
+
+
+# Right before a licence, these sentences reserve only the rights that it then grants.
 PREAMBLE = "COPYRIGHT ALL_RIGHTS"
 _BSD = "ALL_RIGHTS? BSD_GRANT BSD_SOURCE BSD_BINARY"
 
 # In order of precedence: a rule uses up its sentences, so longer licences precede those they hold.
 RULES = (
+    *_whole_text("AGPL-#-only", "copyleft", "AGPL"),
+    *_whole_text("LGPL-#-only", "copyleft", "LGPL"),
+    *_whole_text("GPL-#-only", "copyleft", "GPL"),
+    *_whole_text("GFDL-#-only", "copyleft", "GFDL"),
+    *_whole_text("Apache-#", "permissive", "APACHE"),
+    LicenseRule("MPL-#", "copyleft", "MPL_TITLE-# ... MPL_GRANT ... MPL_PORTIONS ALL_RIGHTS?"),
+    LicenseRule("MPL-#", "copyleft", "MPL_TITLE-# ... MPL_GRANT ... MPL-#"),
+    LicenseRule("MPL-#", "copyleft", "MPL_TITLE-# ... MPL_GRANT"),
+    LicenseRule("MPL-#", "copyleft", "MPL-# ... MPL_PORTIONS ALL_RIGHTS?"),
+    LicenseRule("Artistic-1.0", "copyleft", "ARTISTIC_INTENT ... ARTISTIC_COPIES"),
+    LicenseRule("CC0-1.0", "public-domain", "CC0_WAIVER"),
     LicenseRule("BSD-4-Clause", "permissive", f"{_BSD} BSD_ADVERT BSD_ENDORSE"),
     LicenseRule("BSD-3-Clause", "permissive", f"{_BSD} BSD_ENDORSE"),
     LicenseRule("BSD-2-Clause", "permissive", _BSD),
@@ -166,6 +225,8 @@ RULES = (
 # Every known sentence holds one of these, so sentences without any need no closer look.
 CUES = (
     "advertising",
+    "affirmer",
+    "bound",
     "copyright",
     "distribut",
     "domain",
@@ -178,9 +239,11 @@ CUES = (
     "permission",
     "provided",
     "reserved",
+    "subject",
     "terms",
     "under",
     "unencumbered",
+    "verbatim",
     "warrant",
     "©",
 )

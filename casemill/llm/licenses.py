@@ -2,14 +2,15 @@
 
 A text's legal sentences are normalized and mapped to the identifiers of known licence sentences.
 Ordered rules then match that short sequence of identifiers. So line wrapping, comment marks and
-holders' names do not matter, while licences that differ by one clause are told apart.
+holders' names do not matter, while licences that differ by one clause are told apart. Ordinary
+sentences leave a gap in the sequence, and a denied statement has an identifier of its own.
 
 All of it is column expressions within the document's row.
 """
 
 import operator
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,21 +20,32 @@ from casemill.functions.nested import with_value
 from casemill.llm.documents import doc_id
 from casemill.llm.license_rules import (
     CUES,
+    DENIAL,
     LEGAL_WORDING,
     PREAMBLE,
     RULES,
     SENTENCES,
+    STATEMENTS,
     TERMS,
     LicenseRule,
 )
 from casemill.runtime import evaluate_once
 
+# Legal wording that is no known sentence, a statement after a denial, and ordinary sentences.
 UNKNOWN = "UNKNOWN"
-
-# A sentence ends at a stop, unless it shortens "version", or at a line of only comment marks.
-_SENTENCE_END = r"""[.!?](?<!\bv\.)["')\]]*+\s|\n[ \t\r*#/;-]*+\n"""
+DENIED = "DENIED"
+GAP = "GAP"
+
+# A sentence ends at a stop, unless it shortens "version", at a line of only comment marks, and
+# before a line that begins like a notice.
+SENTENCE_END = (
+    r"""[.!?](?<!\b[Vv]\.)["')\]]*+\s"""
+    r"|\n[ \t\r*#/;=-]*+(?:\n|(?=Licen[sc]ed? ?[u:]|Released under|SPDX-|This \w+ is ))"
+)
+# Numbers and single words between the clauses of a licence are no sentences.
+TWO_WORDS = r"\p{L}{2}[^\p{L}]++\p{L}{2}|[^\x00-\x7f]{8}"
 # The steps from a lower-case sentence to its normal form.
-_NORMALIZATION = (
+NORMALIZATION = (
     ("©", " copyright "),
     ("licenc", "licens"),
     (r"(?<=\d)\+", " or later"),
@@ -49,66 +61,93 @@ def scan_licenses(
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[LicenseRule] = RULES,
     cues: Sequence[str] = CUES,
+    deniable: Collection[str] = tuple(STATEMENTS),
 ) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``licenses``, ``terms`` and ``sentence_ids``.
 
     ``licenses`` are distinct and in the order of the text, by SPDX name where there is one.
-    ``terms`` is the most demanding of their ``TERMS``. Without a licence it is ``unknown`` if the
-    text has legal sentences, and else ``none``, as for null and empty texts. Rows are scanned whole
-    and each on its own, with no shuffle, so null ids and repeated rows stay as they are.
+    ``terms`` is the most demanding of their ``TERMS``. It is ``unknown`` if the text has legal
+    sentences but no licence, or denies one and otherwise asks less than copyleft. Else it is
+    ``none``, as for null and empty texts. Rows are scanned whole and each on its own, with no
+    shuffle, so null ids and repeated rows stay as they are and an empty table gives no rows.
     """
 
     def has_cue(text: Column) -> Column:
         return reduce(operator.or_, (text.contains(cue) for cue in cues))
 
-    rows = evaluate_once(docs.select(doc_id(), "text"), "text", F.lower("text"))
-    legal = F.when(has_cue(F.col("text")), F.filter(F.split("text", _SENTENCE_END), has_cue))
-    ids = F.transform(F.transform(legal, _normalize), lambda each: _identify(each, sentences))
-    rows = evaluate_once(rows, "sentence_ids", F.coalesce(F.flatten(ids), F.array())).drop("text")
-
-    has_ids = F.size("sentence_ids") > 0
-    matched = F.when(has_ids, _apply_rules(F.col("sentence_ids"), rules)).otherwise("")
-    rows = evaluate_once(rows, "matched", matched)
-    strictest = (F.when(F.col("matched").contains(f"={terms} "), terms) for terms in TERMS[::-1])
-    return rows.select(
+    def identify(sentence: Column) -> Column:
+        legal = with_value(_normalize(sentence), lambda each: _identify(each, sentences, deniable))
+        ordinary = F.when(sentence.rlike(TWO_WORDS), f"{GAP} ")
+        return F.coalesce(F.when(has_cue(sentence), legal), ordinary)
+
+    in_order = F.transform(F.transform(F.split("text", SENTENCE_END), F.lower), identify)
+    sequence = F.when(with_value(F.lower("text"), has_cue), F.array_join(in_order, ""))
+    single_gaps = F.regexp_replace(sequence, f"(?:{GAP} )++", f"{GAP} ")
+    inner_gaps = F.regexp_replace(single_gaps, f"^{GAP} |{GAP} $", "")
+    rows = evaluate_once(docs.select(doc_id(), "text"), "ids", F.coalesce(inner_gaps, F.lit("")))
+
+    has_ids, matched = F.col("ids") != "", F.col("matched")
+    ruled = F.when(has_ids, _apply_rules(F.col("ids"), rules)).otherwise("")
+    found = [F.when(matched.contains(f"={terms} "), terms) for terms in TERMS]
+    found.insert(TERMS.index("copyleft"), F.when(matched.contains(f" {DENIED} "), "unknown"))
+    return evaluate_once(rows.drop("text"), "matched", ruled).select(
         "doc_id",
-        F.array_distinct(F.regexp_extract_all("matched", F.lit(r" (\S+)="))).alias("licenses"),
-        F.coalesce(*strictest, F.when(has_ids, "unknown").otherwise("none")).alias("terms"),
-        "sentence_ids",
+        F.array_distinct(F.regexp_extract_all(matched, F.lit(r" (\S+)="))).alias("licenses"),
+        F.coalesce(*found[::-1], F.when(has_ids, "unknown").otherwise("none")).alias("terms"),
+        F.regexp_extract_all("ids", F.lit(r"\S+"), 0).alias("sentence_ids"),
     )
 
 
 def _normalize(sentence: Column) -> Column:
-    for pattern, replacement in _NORMALIZATION:
+    for pattern, replacement in NORMALIZATION:
         sentence = F.regexp_replace(sentence, pattern, replacement)
     return F.trim(sentence)
 
 
-def _identify(sentence: Column, known: Mapping[str, str]) -> Column:
-    """The known sentences within this one, in order. A missing stop can join several."""
+def _identify(sentence: Column, known: Mapping[str, str], deniable: Collection[str]) -> Column:
+    """The known sentences within this one, in order and each with a space, or null for none.
+
+    A missing stop can join several.
+    """
 
     def found(name: str, pattern: str) -> Column:
-        identifier = F.lit(name)
+        identifier, place = F.lit(name), F.regexp_instr(sentence, F.lit(pattern))
         if re.search(r"(?<!\\)\((?!\?)", pattern):
             version = F.regexp_extract(sentence, pattern, 1)
             identifier = F.rtrim(F.concat(F.lit(f"{name}-"), version), F.lit("-"))
-        place = F.regexp_instr(sentence, F.lit(pattern))
-        return F.when(sentence.rlike(pattern), F.struct(place.alias("at"), identifier.alias("id")))
+        end = place + F.length(F.regexp_extract(sentence, pattern, 0)) - 1
+        if name in deniable:
+            identifier = F.when(F.left(sentence, end).rlike(DENIAL), DENIED).otherwise(identifier)
+        return F.when(sentence.rlike(pattern), F.struct(end.alias("end"), identifier.alias("id")))
+
+    def spelled(ids: Column) -> Column:
+        listed = F.when(F.size(ids) > 0, F.concat(F.array_join(ids, " "), F.lit(" ")))
+        return listed.when(sentence.rlike(LEGAL_WORDING), f"{UNKNOWN} ")
 
     matches = F.filter(F.array(*(found(*entry) for entry in known.items())), F.isnotnull)
-    unknown = F.when(sentence.rlike(LEGAL_WORDING), F.array(F.lit(UNKNOWN))).otherwise(F.array())
-    in_order = F.sort_array(matches)["id"]
-    return with_value(in_order, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(unknown))
+    return with_value(F.sort_array(matches)["id"], spelled)
 
 
-def _apply_rules(sentence_ids: Column, rules: Sequence[LicenseRule]) -> Column:
-    """The sequence as text, with what each rule matches replaced by ``license=terms``."""
-    sequence = F.concat(F.lit(" "), F.array_join(sentence_ids, " "), F.lit(" "))
+def _apply_rules(sequence: Column, rules: Sequence[LicenseRule]) -> Column:
+    """The sequence, with what each rule matches replaced by ``license=terms``."""
+    sequence = F.concat(F.lit(" "), sequence)
     for rule in rules:
-        steps = (
-            f"(?:{step[:-1]} )?" if step.endswith("?") else f"{step} "
-            for step in rule.sentences.replace("#", r"([\d.]+)").split()
-        )
         matched = f"{rule.license.replace('#', '$1')}={rule.terms} "
-        sequence = F.regexp_replace(sequence, f"(?<= )(?:{PREAMBLE} )*" + "".join(steps), matched)
+        sequence = F.regexp_replace(sequence, f"(?<= )(?:{PREAMBLE} )*{_pattern(rule)}", matched)
     return sequence
+
+
+def _pattern(rule: LicenseRule) -> str:
+    """A gap may stand between a licence's own sentences, as headings and stops in names make some.
+
+    None may stand after rights were reserved.
+    """
+    steps, pattern, gap = rule.sentences.replace("#", r"([\d.]+)").split(), "", ""
+    for step, following in zip(steps, [*steps[1:], None], strict=True):
+        if step == "...":
+            pattern += rf"(?:(?!{following} |ALL_RIGHTS |\w+_TITLE)[^ =]+ )*+"
+        elif step.endswith("?"):
+            pattern += f"(?:{step[:-1]} )?"
+        else:
+            pattern, gap = f"{pattern}{gap}{step} ", f"(?:{GAP} )?"
+    return pattern

@@ -1,7 +1,12 @@
 from collections import Counter
+from pathlib import Path
 
-from casemill.llm.license_rules import RULES, SENTENCES, TERMS
-from casemill.llm.licenses import scan_licenses
+import pytest
+import regex
+
+from casemill.llm import licenses
+from casemill.llm.license_rules import DENIAL, LEGAL_WORDING, RULES, SENTENCES, STATEMENTS, TERMS
+from casemill.llm.licenses import DENIED, GAP, UNKNOWN, scan_licenses
 from tests.llm.corpora import bag, documents, numbered, odd_rows, prose
 
 # Shortened notices with made-up holders.
@@ -30,6 +35,21 @@ ZLIB_NOTICE = "3. This notice may not be removed or altered from any source dist
 BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a
 copy. The copyright notices in the Software and this entire statement must be included."""
 RESERVED = "Copyright 2009 The Example Authors. All rights reserved.\n"
+GPL_HEAD = """
+      GNU GENERAL PUBLIC LICENSE
+      Version 3, 29 June 2007
+
+ Copyright (C) 2007 Example Foundation, Inc. <https://example.org/>
+ Everyone is permitted to copy and distribute verbatim copies of this license document.
+"""
+GPL_REST = """You may combine it with a work licensed under the GNU Affero General Public License.
+
+END OF TERMS AND CONDITIONS
+
+How to Apply These Terms to Your New Programs
+
+Attach the following notices.
+"""
 
 NOTICES = {
     BSD: (("BSD-2-Clause",), "permissive"),
@@ -81,13 +101,118 @@ NOTICES = {
     "This file is not licensed under the MIT License.": ((), "unknown"),
     "Licensed under the Example Corp agreement.": ((), "unknown"),
     "At MIT they work under pressure, and the Apache helicopter needs a licence.": ((), "none"),
+    f"{RESERVED}Do not copy this. {prose(3, 8000)}Icons are licensed under the MIT License.": (
+        ("LicenseRef-All-Rights-Reserved", "MIT"),
+        "proprietary",
+    ),
+    "This file isn't licensed under the MIT License.": ((), "unknown"),
+    "This file is not\nlicensed under the MIT License.": ((), "unknown"),
+    "No part of this book is released under CC BY 4.0.": ((), "unknown"),
+    "None of this text is in the public domain.": ((), "unknown"),
+    "It's never released under CC0. Icons are licensed under MIT.": (("MIT",), "unknown"),
+    "a line that has no stop\nReleased under the MIT License.": (("MIT",), "permissive"),
+    "The study was published under the supervision of a professor at MIT.": ((), "none"),
+    "The land was governed by the Apache until 1886.": ((), "none"),
+    "The patent was licensed under the MIT agreement of 1990.": ((), "unknown"),
+    "The minister said that the facts are in the public domain.": ((), "none"),
+    BSD + " * Neither Example Inc. nor" + ENDORSE: (("BSD-3-Clause",), "permissive"),
+    GPL_HEAD: (("GPL-3.0-only",), "copyleft"),
+    GPL_HEAD + GPL_REST + GNU.format("", "3"): (("GPL-3.0-only",), "copyleft"),
+    GPL_HEAD + "Images: all rights reserved. END OF TERMS AND CONDITIONS": (
+        ("GPL-3.0-only", "LicenseRef-All-Rights-Reserved"),
+        "proprietary",
+    ),
+}
+# The whole texts that Debian and its relatives keep in one folder.
+WHOLE_TEXTS = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0",
+    "BSD": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
 }
 
 
+def plain_identifiers(text):
+    """Every sentence against every pattern, without the shortcut of the cues."""
+    ids = []
+    for sentence in map(str.lower, regex.split(licenses.SENTENCE_END, text or "")):
+        normal, found = sentence, []
+        for pattern, replacement in licenses.NORMALIZATION:
+            normal = regex.sub(pattern, replacement, normal)
+        for name, pattern in SENTENCES.items():
+            if match := regex.search(pattern, normal.strip()):
+                denied = name in STATEMENTS and regex.search(DENIAL, match.string[: match.end()])
+                own = "-".join(filter(None, [name, *match.groups()]))
+                found.append((match.end(), DENIED if denied else own))
+        if found or regex.search(LEGAL_WORDING, normal):
+            ids += [name for _, name in sorted(found)] or [UNKNOWN]
+        elif ids and ids[-1] != GAP and regex.search(licenses.TWO_WORDS, sentence):
+            ids.append(GAP)
+    return ids[:-1] if ids[-1:] == [GAP] else ids
+
+
+def plain_match(ids, at, rule):
+    """Where a rule that is tried from a place ends, and the first version that it met."""
+
+    def fits(step):
+        name, _, version = str(ids[at] if at < len(ids) else "").partition("-")
+        return (name, bool(version)) == (step.rstrip("-#?"), "#" in step)
+
+    def is_body(name):
+        return isinstance(name, str) and name != "ALL_RIGHTS" and "_TITLE" not in name
+
+    while ids[at : at + 2] == ["COPYRIGHT", "ALL_RIGHTS"]:
+        at += 2
+    steps, versions = rule.sentences.split(), []
+    for step, following in zip(steps, [*steps[1:], ""]):
+        if step == "...":
+            while at < len(ids) and is_body(ids[at]) and not fits(following):
+                at += 1
+        elif step.endswith("?"):
+            at += fits(step)
+        else:
+            at += bool(versions) and ids[at : at + 1] == [GAP]
+            if not fits(step):
+                return None
+            versions, at = [*versions, ids[at].partition("-")[2]], at + 1
+    return at, versions[0]
+
+
+def by_brute_force(text):
+    """``licenses, terms, sentence_ids``, with the rules applied step by step to a list."""
+    ids = plain_identifiers(text)
+    left = list(ids)
+    for rule in RULES:
+        for start in range(len(left)):
+            if match := plain_match(left, start, rule):
+                left[start : match[0]] = [(rule.license.replace("#", match[1]), rule.terms)]
+    found = dict(entry for entry in left if isinstance(entry, tuple))
+    terms = max(found.values(), key=TERMS.index, default="unknown" if ids else "none")
+    return tuple(found), "unknown" if DENIED in left and terms in TERMS[:2] else terms, tuple(ids)
+
+
 def test_notices_are_recognized_within_other_text(spark):
-    docs = numbered(spark, *(f"{prose(1, 40)}{notice}\n\n{prose(2, 40)}" for notice in NOTICES))
-    found = sorted(bag(scan_licenses(docs), "doc_id", "licenses", "terms"))
-    assert dict(zip(NOTICES, (row[1:] for row in found))) == NOTICES
+    texts = [f"{prose(1, 40)}{notice}\n\n{prose(2, 40)}" for notice in NOTICES]
+    found = sorted(bag(scan_licenses(numbered(spark, *texts)), "*"))
+    assert dict(zip(NOTICES, (row[1:3] for row in found))) == NOTICES
+    assert [row[1:] for row in found] == list(map(by_brute_force, texts))
+
+
+def test_whole_licence_texts_are_one_licence_each(spark):
+    paths = [Path("/usr/share/common-licenses", name) for name in WHOLE_TEXTS]
+    if not all(path.exists() for path in paths):
+        pytest.skip("This system has no copies of the common licences")
+    texts = [path.read_text() for path in paths]
+    found = sorted(bag(scan_licenses(numbered(spark, *texts)), "*"))
+    assert [row[1] for row in found] == list(zip(WHOLE_TEXTS.values()))
+    assert [row[1:] for row in found] == list(map(by_brute_force, texts))
 
 
 def test_sentences_become_identifiers_in_order(spark):
@@ -107,5 +232,5 @@ def test_odd_documents_and_a_notice_after_a_very_long_sentence(spark):
 
 def test_rules_name_known_sentences_and_terms():
     named = {step.rstrip("-#?") for rule in RULES for step in rule.sentences.split()}
-    assert named <= set(SENTENCES)
+    assert named <= {*SENTENCES, "..."}
     assert {rule.terms for rule in RULES} == set(TERMS)
