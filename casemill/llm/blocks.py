@@ -12,7 +12,6 @@ follows the size of a block and not that of the corpus.
 """
 
 from collections.abc import Callable, Iterator
-from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +20,13 @@ from pyspark.sql import functions as F
 
 from casemill.llm.kernels.arrays import bounds_of, rebatch
 from casemill.llm.kernels.parcels import Hop, Onward, plan_hops
-from casemill.runtime import place_in_partition, written
+from casemill.runtime import place_in_partition, setting, written
 
 BLOCK_BYTES = 4 * 2**20
+BLOCKS_PER_TASK = 32
 # With this many partners, a row still carries some twenty of a block's n-grams.
 MAX_PARTNERS = 2**15
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_CHANGING_SETTING = Lock()
 
 
 class Blocks:
@@ -110,7 +109,8 @@ class Blocks:
         return _saved_without_shuffles(answers_to(parcels, self._later_hops))
 
     def _deal(self, rows: DataFrame, number: str) -> GroupedData:
-        n_tasks = min(self._n_buckets, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        usual = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = min(self._n_buckets, max(usual, self._n_buckets // BLOCKS_PER_TASK))
         numbered = rows.toDF(*rows.columns).withColumn("turn", F.col(number).cast("int"))
         return numbered.repartitionById(n_tasks, "turn").groupBy("turn")
 
@@ -120,11 +120,5 @@ def _saved_without_shuffles(answers: DataFrame) -> DataFrame:
 
     The shuffle files behind them are released at once instead of at some later garbage collection.
     """
-    settings = answers.sparkSession.conf
-    with _CHANGING_SETTING:
-        before = settings.get(_RELEASE_SHUFFLES)
-        settings.set(_RELEASE_SHUFFLES, "true")
-        try:
-            return written(answers)
-        finally:
-            settings.set(_RELEASE_SHUFFLES, before)
+    with setting(answers.sparkSession, _RELEASE_SHUFFLES, "true"):
+        return written(answers)

@@ -17,7 +17,7 @@ COUNT_CLASSES = 64
 _HALVINGS = 14
 _PATTERNS = 100_000
 EM_TOLERANCE = 1e-7
-EM_ITERATIONS = 10_000
+EM_ITERATIONS = 1_000_000
 
 
 def held_out_patterns(block: pa.Table, answers: pa.Table, corpus: Corpus) -> pa.Table:
@@ -48,8 +48,8 @@ def fit_weights(rows: pa.Table, order: int) -> pa.Table:
         credit = weights * (estimates @ (n_tokens / (weights @ estimates))) + (weights > 0)
         before, weights = weights, credit / credit.sum()
         if np.abs(weights - before).max() < EM_TOLERANCE:
-            break
-    return pa.table({"context_class": [context_class], "weights": [weights]})
+            return pa.table({"context_class": [context_class], "weights": [weights]})
+    raise ArithmeticError(f"The mixture weights have not converged in {EM_ITERATIONS} steps")
 
 
 def even_weights(order: int) -> np.ndarray:

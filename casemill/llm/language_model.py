@@ -55,7 +55,8 @@ def score_documents(
     so it and its ``perplexity`` compare training and held-out texts fairly.
 
     A null or empty text is just the end mark, and texts of any length count whole. A null
-    ``held_out`` is false. Repeated rows count each time. With nothing to learn from, scores are 0.
+    ``held_out`` is false. Repeated rows count each time. With nothing to learn from, scores are 0,
+    and an empty table gives no rows.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order is between 1 and {MAX_ORDER}, not {order}")
