@@ -68,14 +68,18 @@ def benchmark_overlap(
     spark: SparkSession, data_dir: str, window: int = decontamination.WINDOW_WORDS
 ) -> DataFrame:
     """Count each document's words that lie in a passage of a benchmark item, and those items."""
+
+    def describe(item_ids: Column) -> Column:
+        listed = F.array_join(F.sort_array(item_ids.cast("array<string>")), ",")
+        n_items = F.size(item_ids).cast("bigint").alias("n_items")
+        return F.struct(n_items, F.sha2(listed, 256).alias("items_sha256"))
+
     docs, items = read_documents(spark, data_dir), read_benchmark(spark, data_dir)
-    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return decontamination.find_benchmark_spans(docs, items, window).select(
+    return decontamination.find_benchmark_spans(docs, items, window, describe=describe).select(
         "doc_id",
         "n_words",
         "n_hit",
-        F.size("item_ids").cast("bigint").alias("n_items"),
-        F.sha2(listed, 256).alias("items_sha256"),
+        "item_ids.*",
         (F.col("n_hit") > 0).alias("contaminated"),
         F.size("spans").cast("bigint").alias("n_spans"),
     )
@@ -115,14 +119,14 @@ def quality_ledger(
     data_dir: str,
     out_dir: str | None = None,
     policy: str = quality.STANDARD_POLICY.version,
+    blocked_words: tuple[str, ...] = (),
 ) -> DataFrame:
     """Save the documents' failure bits and what each rule costs, and judge them by a policy."""
     policies = {known.version: known for known in quality.POLICIES}
     if policy not in policies:
         raise ValueError(f"The policy is one of {', '.join(policies)}, not {policy}")
-    out = OutputFolder(spark, out_dir)
-    ledger = out.save("ledger", quality.build_ledger(read_documents(spark, data_dir)))
-    out.save("ablations", quality.ablations(ledger))
+    docs = read_documents(spark, data_dir)
+    ledger = save_ledger(quality.build_ledger(docs, blocked_words=blocked_words), out_dir)
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return ledger.select(
         *leading,
@@ -261,6 +265,14 @@ def url_verdicts(
     return url_filter.judge_urls(pages, read_url_rules(spark, data_dir), min_distrust)
 
 
+def save_ledger(ledger: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Save the tables ``ledger`` and ``ablations``, and return the first."""
+    out = OutputFolder(ledger.sparkSession, out_dir)
+    saved = out.save("ledger", ledger)
+    out.save("ablations", quality.ablations(saved))
+    return saved
+
+
 def export_tokens(
     docs: DataFrame,
     out_dir: str | None = None,

@@ -58,36 +58,44 @@ RULES = (
 )
 
 BASE_POLICY = Policy("base-1", RULES[:2])
-STANDARD_POLICY = Policy("standard-1", RULES[:11])
+STANDARD_POLICY = Policy("standard-2", RULES[:10])
+# These also reject by a block list, which the caller supplies for the corpus's languages.
+LISTING_POLICY = Policy("standard-1", RULES[:11])
 STRICT_POLICY = Policy("strict-1", RULES[:13])
-POLICIES = (BASE_POLICY, STANDARD_POLICY, STRICT_POLICY)
-
-# Common English insults: a starter list, to be replaced by one for the corpus's languages.
-BLOCKED_WORDS = tuple(
-    """
-    asshole bastard bitch clown cretin disgusting dumb dumbass freak idiot idiots imbecile jerk
-    loser losers moron morons pathetic scum scumbag stupid trash vermin worthless
-    """.split()
-)
+POLICIES = (BASE_POLICY, STANDARD_POLICY, LISTING_POLICY, STRICT_POLICY)
 
 
 def build_ledger(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, blocked_words: Sequence[str] = BLOCKED_WORDS
+    docs: DataFrame, rules: Sequence[Rule] = RULES, blocked_words: Sequence[str] = ()
 ) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, all ``MEASURES`` and the ``failure_bits``.
 
     Rows are judged whole and each on its own, with no shuffle, so null ids and repeated rows stay
-    as they are. Null and empty texts measure 0 throughout and fail as too short.
+    as they are. Null and empty texts measure 0 throughout and fail as too short. An empty table
+    gives no rows.
     """
-    return _evaluate(docs, doc_id(), rules, blocked_words)
+    return ledger_with_rows(docs, rules, blocked_words).drop("row")
 
 
-def keep_passing(
-    docs: DataFrame, policy: Policy = STANDARD_POLICY, blocked_words: Sequence[str] = BLOCKED_WORDS
+def ledger_with_rows(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, blocked_words: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows that pass ``policy``, with all columns. The ledger stays beside them, unshuffled."""
-    ledger = _evaluate(docs, F.struct("*").alias("row"), policy.rules, blocked_words)
-    return ledger.where(policy.passes()).select("row.*")
+    """``build_ledger`` with each document beside its entry, as the struct ``row``."""
+    bits = {rule.bit for rule in rules}
+    if len(bits) < len(rules) or not bits <= set(range(63)):
+        raise ValueError("Each rule needs a bit of its own, from 0 to 62")
+    blocked = [word.lower() for word in blocked_words]
+    fields = ", ".join(f"{name} bigint" for name in MEASURES)
+    measures = per_text(lambda texts: measure_texts(texts, blocked), f"struct<{fields}>")
+    measured = docs.select(doc_id(), measures.alias("measures"), F.struct("*").alias("row"))
+    failures = (F.when(F.expr(rule.fails), 1 << rule.bit).otherwise(0) for rule in rules)
+    failure_bits = sum(failures, F.lit(0).cast("bigint"))
+    return measured.select("doc_id", "measures.*", "row").withColumn("failure_bits", failure_bits)
+
+
+def keep_passing(judged: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """The documents of a ``ledger_with_rows`` that pass ``policy``, with all their columns."""
+    return judged.where(policy.passes()).select("row.*")
 
 
 def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataFrame:
@@ -124,18 +132,3 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
             total("words", failed == bit).alias("words_regained"),
         )
     )
-
-
-def _evaluate(
-    docs: DataFrame, carried: Column, rules: Sequence[Rule], blocked_words: Sequence[str]
-) -> DataFrame:
-    bits = {rule.bit for rule in rules}
-    if len(bits) < len(rules) or not bits <= set(range(63)):
-        raise ValueError("Each rule needs a bit of its own, from 0 to 62")
-    blocked = [word.lower() for word in blocked_words]
-    fields = ", ".join(f"{name} bigint" for name in MEASURES)
-    measures = per_text(lambda texts: measure_texts(texts, blocked), f"struct<{fields}>")
-    measured = docs.select(carried, measures.alias("measures")).select("*", "measures.*")
-    failures = (F.when(F.expr(rule.fails), 1 << rule.bit).otherwise(0) for rule in rules)
-    failure_bits = sum(failures, F.lit(0).cast("bigint"))
-    return measured.drop("measures").withColumn("failure_bits", failure_bits)

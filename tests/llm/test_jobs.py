@@ -1,9 +1,11 @@
 """The jobs on input tables, and the pipeline of five of the operators."""
 
+import base64
 import hashlib
 import zlib
 from collections import Counter
 from functools import partial
+from io import StringIO
 from itertools import accumulate
 
 import numpy as np
@@ -18,7 +20,14 @@ from casemill.llm import jobs, jobs_sql
 from casemill.llm.token_shards import TOKENIZER_FILE
 from casemill.llm.vocabularies import read_vocabulary
 from casemill.runtime import in_parallel, written
-from tests.llm import test_decontamination, test_repeats, test_whitening
+from casemill.sources.outputs import OutputFolder
+from tests.llm import (
+    test_decontamination,
+    test_licenses,
+    test_repeats,
+    test_token_counts,
+    test_whitening,
+)
 from tests.llm.corpora import bag, documents, numbered, odd_rows, prose
 from tests.llm.test_language_model import BruteForceModel
 from tests.llm.test_quality import base_measures
@@ -63,13 +72,27 @@ def test_benchmark_overlap(results, sample, sample_dir):
 
 def test_archive_pages(results, sample_dir):
     pages = tuples(pq.read_table(f"{sample_dir}/pages.parquet"))
-    assert leading(results["archive_pages"], 2) == [(row[0], len(row[2].encode())) for row in pages]
-    assert results["archive_pages"]["error"].null_count == len(pages)
+    expected, firsts = [], {}
+    for page_id, _, html in pages:
+        digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+        first = firsts.setdefault(html, page_id)
+        role = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(html.encode()), digest, *role, None))
+    assert tuples(results["archive_pages"]) == expected
+
+
+def test_line_token_counts(results, sample):
+    tokenizer = Tokenizer.from_buffer(read_vocabulary("byte_bpe_50k.json"))
+    assert tuples(results["line_token_counts"].drop_columns("section")) == [
+        (doc_id, *row)
+        for doc_id, text, _ in sample
+        for row in test_token_counts.by_brute_force(tokenizer, list(StringIO(text)), "majority")
+    ]
 
 
-def test_line_token_counts_and_license_report(results, sample):
-    lines = Counter(results["line_token_counts"]["doc_id"].to_pylist())
-    assert lines == {doc_id: text.removesuffix("\n").count("\n") + 1 for doc_id, text, _ in sample}
+def test_license_report(results, sample):
+    reported = [(tuple(row[1]), row[2], tuple(row[3])) for row in tuples(results["license_report"])]
+    assert reported == [test_licenses.by_brute_force(text) for _, text, _ in sample]
     licensed = [doc_id for doc_id, licenses in leading(results["license_report"], 2) if licenses]
     cues = ("Licens", "rights reserved")
     assert licensed == [row[0] for row in sample if any(cue in row[1] for cue in cues)] != []
@@ -191,7 +214,17 @@ def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     data_dir = deliver(tmp_path, benchmark=pa.table({"item_id": [1], "text": ["item"]}))
     result = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"))
     assert result.isEmpty() and result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
-    assert list(tmp_path.glob("out/tokens/*/catalogue/_SUCCESS"))
+    assert list(tmp_path.glob("out/tokens/*/parts/_SUCCESS"))
+    assert list(tmp_path.glob("out/ledger/*/_SUCCESS"))
+
+
+def test_the_quality_stage_tells_why_each_document_went(spark, tmp_path):
+    notice = f"{prose(1, 150)} Trash is collected on Mondays, so put out your trash on Sundays."
+    kept = corpus_pipeline.filter_quality(spark, numbered(spark, notice, "short"), "", tmp_path)
+    out = OutputFolder(spark, tmp_path)
+    assert tuples(kept.select("doc_id")) == [(0,)]
+    assert tuples(out.table("ledger").read().select("doc_id", "failure_bits")) == [(0, 0), (1, 1)]
+    assert out.table("ablations").read().where("n_regained = 1").first().rule == "too_short"
 
 
 def test_a_stopped_pipeline_repeats_only_what_it_must(spark, tmp_path, monkeypatch, stop_at):

@@ -1,8 +1,10 @@
 import re
+import string
 from collections import Counter
 
 import pytest
 
+from casemill.llm.kernels.measures import MEASURES
 from casemill.llm.quality import (
     BASE_POLICY,
     POLICIES,
@@ -12,10 +14,12 @@ from casemill.llm.quality import (
     ablations,
     build_ledger,
     keep_passing,
+    ledger_with_rows,
 )
 from tests.llm.corpora import bag, documents, numbered, odd_rows, prose
 
 CLEAN = prose(1, 200)
+BLOCKED = ["idiot", "stupid", "Loser", "trash"]
 # Junk and insults, made up so that each fails the rule that it is listed under.
 JUNK = {
     "too_short": prose(2, 49),
@@ -45,16 +49,34 @@ def base_measures(text):
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def all_measures(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    lines = list(filter(None, (line.strip(" \t\v\f\r") for line in (text or "").split("\n"))))
+    base = "n_words word_chars n_symbols n_dup_lines n_repeat_words".split()
+    blocked = {word.lower() for word in BLOCKED}
+    return dict(zip(base, base_measures(text))) | {
+        "n_top_word": max(Counter(words).values(), default=0),
+        "n_letter_words": sum(any(map(str.isalpha, word)) for word in words),
+        "n_capital_words": sum(map(str.isupper, words)),
+        "n_blocked_words": sum(word.strip(string.punctuation).lower() in blocked for word in words),
+        "n_lines": len(lines),
+        "n_bullet_lines": sum(line[0] in "-*•‣◦" and line[1:2] in (" ", "\t") for line in lines),
+        "n_ellipsis_lines": sum(line.endswith(("...", "…")) for line in lines),
+    }
+
+
 @pytest.fixture(scope="module")
 def ledger(spark):
-    return spark.createDataFrame(build_ledger(numbered(spark, *JUNK.values(), CLEAN)).toArrow())
+    docs = numbered(spark, *JUNK.values(), CLEAN)
+    return spark.createDataFrame(build_ledger(docs, blocked_words=BLOCKED).toArrow())
 
 
 def test_measures_of_odd_documents(spark):
     rows = odd_rows() + [(60, "a a a a", None), (61, "x\n \nx\r\nx\n \n#x y\nx", None)]
-    columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words".split()
-    expected = Counter((doc_id, *base_measures(text)) for doc_id, text, _ in rows)
-    assert bag(build_ledger(documents(spark, rows)), *columns) == expected
+    rows += [(62, text, None) for text in JUNK.values()]
+    expected = Counter((row[0], *map(all_measures(row[1]).get, MEASURES)) for row in rows)
+    ledger = build_ledger(documents(spark, rows), blocked_words=BLOCKED)
+    assert bag(ledger, "doc_id", *MEASURES) == expected
 
 
 def test_each_rule_sets_its_bit_and_clean_text_none(ledger):
@@ -66,7 +88,7 @@ def test_each_rule_sets_its_bit_and_clean_text_none(ledger):
 
 def test_released_policies_keep_their_masks():
     masks = {policy.version: policy.mask for policy in POLICIES}
-    assert masks == {"base-1": 0x3, "standard-1": 0x7FF, "strict-1": 0x1FFF}
+    assert masks == {"base-1": 0x3, "standard-1": 0x7FF, "standard-2": 0x3FF, "strict-1": 0x1FFF}
 
 
 def test_ablations_equal_judging_again_without_the_rule(ledger):
@@ -88,7 +110,7 @@ def test_filtering_keeps_all_columns_and_measures_once(spark):
         return n_words >= 50 and 2 * n_repeat_words <= n_words
 
     docs = documents(spark, odd_rows())
-    kept = keep_passing(docs, BASE_POLICY)
+    kept = keep_passing(ledger_with_rows(docs), BASE_POLICY)
     assert kept.columns == docs.columns
     assert kept._jdf.queryExecution().executedPlan().toString().count("over_texts(") == 1
     expected = Counter((*row, "extra") for row in odd_rows() if passes(row[1]))
@@ -97,6 +119,6 @@ def test_filtering_keeps_all_columns_and_measures_once(spark):
 
 def test_empty_tables_and_clashing_bits(spark):
     assert ablations(build_ledger(numbered(spark))).isEmpty()
-    assert keep_passing(numbered(spark), STANDARD_POLICY).isEmpty()
+    assert keep_passing(ledger_with_rows(numbered(spark)), STANDARD_POLICY).isEmpty()
     with pytest.raises(ValueError, match="bit of its own"):
         build_ledger(numbered(spark), [*RULES, Rule(0, "again", "true")])
