@@ -6,6 +6,7 @@ column that they came with, whatever its name. Texts of any length are processed
 that gets no rows returns none.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,16 @@ from casemill.runtime import written
 from casemill.sources.outputs import OutputFolder
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the standard policy rejects, null and empty texts included. Repeats stay."""
-    return quality.keep_passing(docs, quality.STANDARD_POLICY)
+def filter_quality(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Drop what the standard policy rejects, null and empty texts included. Repeats stay.
+
+    The ledger of all documents is saved with its ablations. It tells why each one went.
+    """
+    judged = written(quality.ledger_with_rows(docs))
+    jobs.save_ledger(judged.drop("row"), out_dir)
+    return quality.keep_passing(judged, quality.STANDARD_POLICY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,14 +72,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the table ``documents``, handing Parquet from one to the next.
 
-    With an ``out_dir``, the shards and what each stage kept are saved there, and a stopped run goes
-    on after its last finished stage unless the input files have changed. Without one, the stages
-    hand over scratch tables, and the shards go to a new folder in the cluster's shared folder.
+    With an ``out_dir``, the ledger, the shards and what each stage kept are saved there, and a
+    stopped run goes on after its last finished stage unless the input files have changed. Without
+    one, the stages hand over scratch tables, and the rest goes to a new shared folder.
     """
     out = OutputFolder(spark, out_dir, "token_corpus").built_from(sf_dir, "documents", "benchmark")
+
+    def apply(stage: Callable[..., DataFrame], docs: DataFrame) -> DataFrame:
+        saves = stage in (filter_quality, write_tokens)
+        return stage(spark, docs, sf_dir, out.path) if saves else stage(spark, docs, sf_dir)
+
     docs = jobs.read_documents(spark, sf_dir)
     *selecting, (_, write) = STAGES
     for name, stage in selecting:
-        select = partial(stage, spark, docs, sf_dir)
+        select = partial(apply, stage, docs)
         docs = out.stage(name, select) if out_dir else written(select())
-    return write(spark, docs, sf_dir, out.path)
+    return apply(write, docs)
