@@ -123,8 +123,9 @@ def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def pieces(sizes: np.ndarray, budget: int) -> list[slice]:
-    """Cut rows of these sizes into slices that pass ``budget`` bytes by at most one row."""
-    cuts = np.flatnonzero(run_heads(bounds_of(sizes + _ROW_BYTES)[:-1] // budget)).tolist()
+    """Cut rows of these sizes into slices of under twice ``budget`` bytes, or of one larger row."""
+    heads = run_heads(bounds_of(sizes + _ROW_BYTES)[:-1] // budget) | (sizes > budget)
+    cuts = np.flatnonzero(heads).tolist()
     return [slice(start, end) for start, end in zip(cuts, [*cuts[1:], len(sizes)])]
 
 

@@ -2,6 +2,7 @@
 
 import base64
 import re
+from collections.abc import Buffer
 from functools import cached_property
 
 import numpy as np
@@ -24,6 +25,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _SPACE = r"[^\S\x1c-\x1f]"
 _LONG_RUN_CHARS = 100_000
 _LONG_RUN = rf"(?<!{_SPACE})({_SPACE}{{{_LONG_RUN_CHARS},}})(?={_SPACE}|\Z)"
+_WORD_END = re.compile(rb"[!-~](?=[ \n])")
+PART_BYTES = 2**18
 
 # Who gets a token that overlaps several sections. Each rule gives the keys to sort them by.
 BOUNDARY_RULES = {
@@ -39,18 +42,25 @@ class ByteTokenizer:
     def __init__(self, rank_file: bytes, pattern: str):
         entries = map(bytes.split, rank_file.splitlines())
         self._ranks = ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        self._splitting, self._cuts_runs = self._encoding(pattern), pattern == SPLIT_PATTERN
-        self._sizes = np.zeros(max(ranks.values()) + 1, np.int32)
-        self._sizes[list(ranks.values())] = [len(token) for token in ranks]
-
-    def token_sizes(self, text: bytes) -> np.ndarray:
-        """The bytes of each token. A byte that is not valid UTF-8 is read as a question mark."""
-        valid = text.decode(errors="surrogateescape").encode(errors="replace").decode()
-        if len(valid) < _LONG_RUN_CHARS or not self._cuts_runs:
-            return self._sizes_in(valid, self._splitting)
-        # The long runs are at the odd places.
-        parts = enumerate(re.split(_LONG_RUN, valid))
-        sizes = [self._sizes_in(t, self._unsplit if n % 2 else self._splitting) for n, t in parts]
+        self._splitting, self._knows_cuts = self._encoding(pattern), pattern == SPLIT_PATTERN
+        sizes = [len(token) for token in ranks]
+        self._sizes = np.zeros(max(ranks.values()) + 1, np.min_scalar_type(max(sizes)))
+        self._sizes[list(ranks.values())] = sizes
+
+    def token_sizes(self, text: Buffer) -> np.ndarray:
+        """The bytes of each token. A byte that is not valid UTF-8 is read as a question mark.
+
+        A long text goes to the tokenizer in parts, cut only where the split pattern cuts it too.
+        """
+        text, sizes = memoryview(text), []
+        if len(text) < _LONG_RUN_CHARS or not self._knows_cuts:
+            return self._sizes_in(_valid(text), self._splitting)
+        while text:
+            end = cut.end() if (cut := _WORD_END.search(text, PART_BYTES)) else len(text)
+            # The long runs are at the odd places.
+            for place, part in enumerate(re.split(_LONG_RUN, _valid(text[:end]))):
+                sizes.append(self._sizes_in(part, self._unsplit if place % 2 else self._splitting))
+            text = text[end:]
         return np.concatenate(sizes)
 
     @cached_property
@@ -74,7 +84,7 @@ def count_section_tokens(
     data, sizes = text_bytes(sections.field("text"))
     section_bounds, first_section = bounds_of(sizes), bounds_of(n_sections)
     texts = np.split(data, section_bounds[first_section[1:-1]])
-    token_bounds = bounds_of(np.concatenate([tokenizer.token_sizes(t.tobytes()) for t in texts]))
+    token_bounds = bounds_of(np.concatenate([tokenizer.token_sizes(text) for text in texts]))
     inner_bytes = np.flatnonzero(data & 0xC0 == 0x80)
 
     def chars_before(places: np.ndarray) -> np.ndarray:
@@ -110,3 +120,7 @@ def count_section_tokens(
             "doc_tokens": np.diff(tokens_before[first_section])[doc],
         }
     )
+
+
+def _valid(text: Buffer) -> str:
+    return str(text, errors="surrogateescape").encode(errors="replace").decode()

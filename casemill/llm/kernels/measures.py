@@ -7,12 +7,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from casemill.llm.kernels.arrays import group_ids, owners, pair_ids, sums, text_bytes, window_starts
-from casemill.llm.kernels.words import is_one_of, split_words
+from casemill.llm.kernels.arrays import (
+    bounds_of,
+    group_ids,
+    list_lengths,
+    owners,
+    pair_ids,
+    sums,
+    text_bytes,
+    window_starts,
+)
+from casemill.llm.kernels.words import is_one_of, numbered_words
 
 SYMBOLS = b"#*$%&|<>"
 BULLET = r"^[-*•‣◦]\s"
 ELLIPSES = ("...", "…")
+LOT_WINDOWS = 2**20
 
 # Each measurement with what it counts.
 MEASURES = {
@@ -38,23 +48,27 @@ def measure_texts(texts: pa.Array, blocked_words: Sequence[str]) -> pa.Array:
 
 
 def _word_measures(texts: pa.Array, blocked_words: Sequence[str]) -> dict[str, np.ndarray]:
-    words = split_words(texts)
-    ids, distinct = group_ids(words.strings())
-    text_of_word = owners(words.counts)
+    counts, ids, distinct = numbered_words(texts)
+    # A cell is one distinct word in one text.
+    cells = pair_ids(owners(counts), ids) if len(texts) > 1 else ids
+    uses = np.bincount(cells)
+    word_of_cell = np.zeros(len(uses), np.int32)
+    word_of_cell[cells] = ids
+    # Cells are numbered as they appear, so each text's first word opens its run of cells.
+    n_cells = np.diff(np.append(cells, np.int32(len(uses)))[bounds_of(counts)])
 
     def total(per_distinct_word: pa.Array | np.ndarray) -> np.ndarray:
-        return sums(np.asarray(per_distinct_word)[ids], words.counts)
+        return sums(np.asarray(per_distinct_word)[word_of_cell] * uses, n_cells)
 
-    in_text = pair_ids(text_of_word, ids)
     commonest = np.zeros(len(texts), np.int64)
-    np.maximum.at(commonest, text_of_word, np.bincount(in_text)[in_text])
+    np.maximum.at(commonest, owners(n_cells), uses)
     spelling, lengths = text_bytes(distinct)
     bare = pc.utf8_lower(pc.ascii_trim(distinct, string.punctuation))
     return {
-        "n_words": words.counts,
+        "n_words": counts,
         "word_chars": total(pc.utf8_length(distinct)),
         "n_symbols": total(sums(is_one_of(spelling, SYMBOLS), lengths)),
-        "n_repeat_words": sums(_in_repeated_triple(in_text, words.counts), words.counts),
+        "n_repeat_words": sums(_in_repeated_triple(cells, counts), counts),
         "n_top_word": commonest,
         "n_letter_words": total(pc.match_substring_regex(distinct, r"\pL")),
         "n_capital_words": total(pc.utf8_is_upper(distinct)),
@@ -63,20 +77,26 @@ def _word_measures(texts: pa.Array, blocked_words: Sequence[str]) -> dict[str, n
 
 
 def _in_repeated_triple(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Whether each word lies in a repeated window of three. No two texts share any of ``ids``."""
-    starts = np.flatnonzero(window_starts(counts, 3))
-    triples = pair_ids(pair_ids(ids[starts], ids[starts + 1]), ids[starts + 2])
-    repeated = starts[np.bincount(triples)[triples] > 1]
-    covered = np.zeros(len(ids), bool)
-    covered[repeated[:, None] + np.arange(3)] = True
+    """Whether each word lies in a repeated window of three. No two texts share any of ``ids``.
+
+    Equal windows fall into the same lot, so those of a very long text are compared lot by lot.
+    """
+    covered, n_lots = np.zeros(len(ids), bool), len(ids) // LOT_WINDOWS + 1
+    lots = np.where(window_starts(counts, 3)[:-2], (ids[:-2] ^ ids[1:-1] ^ ids[2:]) % n_lots, -1)
+    for lot in range(n_lots):
+        starts = np.flatnonzero(lots == lot)
+        triples = pair_ids(pair_ids(ids[starts], ids[starts + 1]), ids[starts + 2])
+        repeated = starts[(np.bincount(triples) > 1)[triples]]
+        for step in range(3):
+            covered[repeated + step] = True
     return covered
 
 
 def _line_measures(texts: pa.Array) -> dict[str, np.ndarray]:
-    lines = split_words(texts, b"\n")
-    trimmed = pc.ascii_trim_whitespace(lines.strings())
+    lines = pc.split_pattern(texts.fill_null(""), "\n")
+    counts, trimmed = list_lengths(lines), pc.ascii_trim_whitespace(lines.flatten())
     has_word = pc.binary_length(trimmed).to_numpy() > 0
-    in_text = pair_ids(owners(lines.counts), group_ids(lines.strings())[0])
+    in_text = pair_ids(owners(counts), group_ids(lines.flatten())[0])
     is_repeat = np.ones(len(in_text), bool)
     is_repeat[np.unique(in_text, return_index=True)[1]] = False
     flags = {
@@ -85,4 +105,4 @@ def _line_measures(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_bullet_lines": pc.match_substring_regex(trimmed, BULLET),
         "n_ellipsis_lines": pc.or_(*(pc.ends_with(trimmed, mark) for mark in ELLIPSES)),
     }
-    return {name: sums(np.asarray(flag), lines.counts) for name, flag in flags.items()}
+    return {name: sums(np.asarray(flag), counts) for name, flag in flags.items()}

@@ -4,7 +4,7 @@ All separators are ASCII, so the work is done on UTF-8 bytes and never splits a
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,7 @@ from casemill.llm.kernels.arrays import (
     as_binary,
     bounds_of,
     eight_byte_view,
+    group_ids,
     ranges,
     scramble,
     text_bytes,
@@ -23,8 +24,8 @@ from casemill.llm.kernels.arrays import (
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
-# Kernels need many times the memory of their text, so they take a longer one in slices.
-SLICE_BYTES = 5 * 2**20
+# Kernels need many times the memory of their text, so they take it in slices that suit the cache.
+SLICE_BYTES = 2**19
 
 
 class Words(NamedTuple):
@@ -89,6 +90,18 @@ def count_words(texts: pa.Array) -> pa.Array:
     return pa.array(counts)
 
 
+def numbered_words(
+    texts: pa.Array, split: Callable[[pa.Array], Words] = split_words
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """How many words each text has, each word's number in order of appearance, and the distinct."""
+    counts, strings = np.zeros(len(texts), np.int64), []
+    for owner, parts in word_slices(texts):
+        words = split(parts)
+        counts[owner] += words.counts
+        strings.append(words.strings())
+    return counts, *group_ids(pa.concat_arrays(strings))
+
+
 def overlapping_words(
     texts: pa.Array, separators: bytes, overlap: int
 ) -> Iterator[tuple[slice, int, Words]]:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from casemill.llm.kernels import words
+from casemill.llm.kernels import measures, words
 from casemill.llm.kernels.encoding import Encoder
 from casemill.llm.kernels.simhash import simhashes
 from casemill.llm.kernels.term_trees import restricted_vectors
@@ -44,6 +44,7 @@ def kernels():
         lambda texts: simhashes(texts, 4).to_pylist(),
         lambda texts: restricted_vectors(texts, pa.array(["a", "b", "word"])).to_pylist(),
         lambda texts: [part.tolist() for part in encoder.encode(texts)],
+        lambda texts: measures.measure_texts(texts, ["cd"]).to_pylist(),
         windows,
     ]
 
@@ -55,6 +56,7 @@ def test_slices_of_any_size_change_nothing(kernels, texts, slice_bytes):
     in_one_piece = [kernel(texts) for kernel in kernels]
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(words, "SLICE_BYTES", slice_bytes)
+        patch.setattr(measures, "LOT_WINDOWS", slice_bytes)
         assert [kernel(texts) for kernel in kernels] == in_one_piece
 
 
