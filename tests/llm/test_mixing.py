@@ -31,6 +31,21 @@ def totals(plan, key, amount):
     return dict(summed)
 
 
+def rates_by_coordinate_steps(words, targets):
+    """The same dual, solved by adjusting the multipliers of sources and of bands in turn."""
+    wanted = words.sum(axis=0) * targets.sum() / words.sum()
+    scales, tilts, ridge = np.ones(len(words)), np.zeros(len(wanted)), BAND_SOFTNESS * wanted + 1
+
+    def rates():
+        return np.minimum(np.outer(scales, np.exp(tilts)), 3)
+
+    for _ in range(5000):
+        scales *= targets / (words * rates()).sum(axis=1)
+        taken = (words * rates()).sum(axis=0)
+        tilts -= (taken - wanted + ridge * tilts) / (np.maximum(taken, wanted) + ridge)
+    return rates()
+
+
 @pytest.fixture(scope="module")
 def uneven(spark):
     """Sources of long, middling and short texts, and one that is too small for its weight."""
@@ -81,6 +96,15 @@ def test_rates_solve_the_balancing_problem_and_round_to_the_targets(uneven, monk
         free = [row for row in plan if row.source == source and row.rate < 3]
         assert np.ptp([math.log(row.rate) - tilts[row.size.bit_length()] for row in free]) < 0.01
 
+    def cell(row):
+        return list(targets).index(row.source), list(before).index(row.size.bit_length())
+
+    words = np.zeros((len(targets), len(before)))
+    for place, n_words in totals(plan, cell, lambda row: 1).items():
+        words[place] = n_words
+    expected = rates_by_coordinate_steps(words, np.array(list(targets.values())))
+    assert [row.rate for row in plan] == pytest.approx([expected[cell(row)] for row in plan], 0.01)
+
 
 def test_the_plan_depends_on_the_seed_but_not_on_partitions(uneven):
     docs, weights = uneven
