@@ -4,4 +4,4 @@
 readers and writers. ``plans`` and ``streaming`` put them together into jobs that take folders.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -63,7 +63,7 @@ def lookup_join(
 
 
 def rows_with_keys(scan: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a Parquet scan that have one of the ``keys``, a table of one string column.
+    """The rows of a Parquet scan that have one of the ``keys``, a table of one column.
 
     Few keys are pushed into the scan, which then skips all other pages of a sorted table. Many are
     joined with the key column. Other columns are read only from files and for keys that were found.
@@ -82,12 +82,13 @@ def _matching(scan: DataFrame, keys: DataFrame) -> DataFrame:
     saved, is_small = save_and_measure(keys.dropna().distinct())
     if not is_small:
         return scan.join(saved, key, "left_semi")
-    listed = saved.select(F.hex(key)).take(MAX_PUSHED_KEYS + 1)
+    listed = saved.select(F.hex(saved[key].cast("string"))).take(MAX_PUSHED_KEYS + 1)
     if len(listed) > MAX_PUSHED_KEYS:
         return scan.join(F.broadcast(saved), key, "left_semi")
 
     # One SQL text is built far faster than a column object for each key.
-    lists = batched((f"string(X'{digits}')" for (digits,) in sorted(listed)), _LIST_KEYS)
+    literals = (f"CAST(string(X'{digits}') AS {keys.dtypes[0][1]})" for (digits,) in sorted(listed))
+    lists = batched(literals, _LIST_KEYS)
     is_wanted = " OR ".join(f"`{key}` IN ({', '.join(values)})" for values in lists)
     with setting(scan.sparkSession, _LIST_KEYS_SETTING, str(_LIST_KEYS)):
         return checkpoint(scan.where(is_wanted or "false"))

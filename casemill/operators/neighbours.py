@@ -61,7 +61,7 @@ def nearest_neighbours(rows: DataFrame, n: int, slack: float = 0.0) -> DataFrame
 
 def _unit_vectors(rows: DataFrame) -> DataFrame:
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    sized = evaluate_once(rows, "norm", norm).where(F.col("norm") > 0)
+    sized = evaluate_once(rows, "norm", norm).where((F.col("norm") > 0) & ~F.isnan("norm"))
     unit = F.transform("vector", lambda x: x / F.col("norm"))
     return sized.select("id", "group", unit.alias("vector"))
 

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +21,19 @@ from casemill.runtime import core_count, written
 # One task reads a file of this size in less time than it takes to share it out.
 SHORT_FILE_BYTES = 16 * 2**20
 
-_SPLITS = """
-    file string, start bigint, starts_inside boolean, true_level bigint, before bigint,
-    opening string, n_records bigint, earlier bigint
-"""
+# How each split begins, the records before it in its file, and what is known of the whole file.
+_SPLITS = pa.schema(
+    {
+        "file": pa.string(),
+        "start": pa.int64(),
+        "starts_inside": pa.bool_(),
+        "true_level": pa.int64(),
+        "before": pa.int64(),
+        "opening": pa.string(),
+        "n_records": pa.int64(),
+        "earlier": pa.int64(),
+    }
+)
 
 
 class MalformedFileError(ValueError):
@@ -54,7 +64,8 @@ def split_records(spark: SparkSession, path: str, syntax: Syntax, n_headers: int
     stretches = written(pieces.mapInArrow(partial(cut_stretches, syntax=syntax), STRETCH_SCHEMA))
     # These are a few numbers for each range, and the driver has listed the ranges anyway.
     ends = stretches.where("is_end").collect()
-    splits = spark.createDataFrame(list(_true_starts(ends, n_headers)), _SPLITS)
+    starts = [dict(zip(_SPLITS.names, split)) for split in _true_starts(ends, n_headers)]
+    splits = spark.createDataFrame(pa.Table.from_pylist(starts, _SPLITS))
 
     located = lookup_join(stretches.where(~F.col("is_end")), splits, ["file", "start"])
     reading = F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
