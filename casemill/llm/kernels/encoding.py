@@ -1,19 +1,22 @@
 """Encoding batches of texts with a tokenizer of the ``tokenizers`` library."""
 
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from casemill.llm.kernels.arrays import bounds_of, group_ids, pieces, ranges, sums, text_bytes
-from casemill.llm.kernels.words import is_one_of, split_words, word_slices
+from casemill.llm.kernels.arrays import bounds_of, pieces, ranges, sums, text_bytes
+from casemill.llm.kernels.words import Words, is_one_of, numbered_words, split_words
 
 # The cache keeps the words that came first, which are mostly the common ones.
 CACHED_WORDS = 2**19
 _BYTES_AT_ONCE = 2**17
+_WORDS_AT_ONCE = 2**9
+_OCCURRENCES_AT_ONCE = 2**15
 _LETTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 _STOPS = b".,;:!?"
 # The Latin, Greek and Cyrillic letters lie below this code point.
@@ -43,14 +46,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has. A null has none."""
-        if not self.by_word:
-            return self._encode_whole(texts)
-        ids, lengths = [], np.zeros(len(texts), np.int64)
-        for owner, parts in word_slices(texts):
-            part_ids, part_lengths = self._encode_words(parts)
-            ids.append(part_ids)
-            lengths[owner] += part_lengths
-        return np.concatenate(ids), lengths
+        return self._encode_words(texts) if self.by_word else self._encode_whole(texts)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
@@ -62,22 +58,22 @@ class Encoder:
     def _encode_letters(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words of only plain letters need no splitting, so they go straight to the model."""
         tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
-        return _flatten(
-            [[token.id for token in tokenize(word.translate(spelling))] for word in batch]
-            for batch in _batches(words)
-        )
+        unchanged = "".join(letter for code, letter in spelling.items() if letter == chr(code))
+        spelled = np.asarray(words).tolist()
+        for place in np.flatnonzero(pc.binary_length(pc.utf8_ltrim(words, unchanged))).tolist():
+            spelled[place] = spelled[place].translate(spelling)
+        batches = (list(map(tokenize, batch)) for batch in batched(spelled, _WORDS_AT_ONCE))
+        return _flatten(batches, attrgetter("id"))
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data = text_bytes(texts)[0]
-        stops = np.flatnonzero(is_one_of(data, _STOPS))
-        words = split_words(texts, cuts=stops[is_one_of(data[stops - 1], _LETTERS)])
-        occurrences, distinct = group_ids(words.strings())
+        counts, occurrences, distinct = numbered_words(texts, _split_at_stops)
         entries = self._entries(distinct)
         starts, lengths = bounds_of(self._lengths)[entries], self._lengths[entries]
         # A compact copy for this batch keeps the lookups per occurrence within the cache.
         ids, starts = self._ids.take(ranges(starts, lengths)), bounds_of(lengths)
-        lengths = lengths.take(occurrences)
-        return ids.take(ranges(starts.take(occurrences), lengths)), sums(lengths, words.counts)
+        lots = np.array_split(occurrences, len(occurrences) // _OCCURRENCES_AT_ONCE + 1)
+        in_lots = [ids.take(ranges(starts.take(lot), lengths.take(lot))) for lot in lots]
+        return np.concatenate(in_lots), sums(lengths.take(occurrences), counts)
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """The place of each distinct word in the cache, to which new ones are added."""
@@ -98,6 +94,12 @@ class Encoder:
         return entries[:-1]
 
 
+def _split_at_stops(texts: pa.Array) -> Words:
+    data = text_bytes(texts)[0]
+    stops = np.flatnonzero(is_one_of(data, _STOPS))
+    return split_words(texts, cuts=stops[is_one_of(data[stops - 1], _LETTERS)])
+
+
 def _letter_spelling(tokenizer: Tokenizer) -> dict[int, str]:
     """How each letter reaches the tokenizer's model, if it stays in one piece."""
     if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
@@ -111,13 +113,14 @@ def _letter_spelling(tokenizer: Tokenizer) -> dict[int, str]:
 
 
 def _batches(texts: pa.Array) -> Iterator[list[str]]:
-    return (texts[piece].to_pylist() for piece in pieces(text_bytes(texts)[1], _BYTES_AT_ONCE))
+    sizes = text_bytes(texts)[1]
+    return (np.asarray(texts[piece]).tolist() for piece in pieces(sizes, _BYTES_AT_ONCE))
 
 
-def _flatten(batches: Iterable[list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and the lengths of all lists in some batches of lists."""
+def _flatten(batches: Iterable[list[list]], id_of: Callable = int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the lengths of all lists in some batches of lists of tokens."""
     ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int32)]
     for lists in batches:
-        ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
+        ids.append(np.fromiter(map(id_of, chain.from_iterable(lists)), np.uint32))
         lengths.append(np.fromiter(map(len, lists), np.int32))
     return np.concatenate(ids), np.concatenate(lengths)

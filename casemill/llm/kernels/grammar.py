@@ -10,12 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from casemill.llm.kernels.arrays import bounds_of, owners, ranges, run_heads, scramble
+from casemill.llm.kernels.arrays import bounds_of, run_heads, scramble
 
 # A rule costs the room of up to four symbols, so it must save more than that.
 MIN_USES = 5
 # The grammar notes the token position of one symbol in this many.
 MARK_SPACING = 256
+_RARE = np.int32(2**31 - 1)
 
 
 class Grammar(NamedTuple):
@@ -34,29 +35,35 @@ def compress(ids: np.ndarray) -> Grammar:
     first_rule = int(ids.max(initial=0)) + 1
     symbols, stays = ids.astype("<u4"), np.ones(len(ids), bool)
     rules, rule_lengths = [np.zeros((0, 2), "<u4")], np.zeros(0, np.uint32)
-    # The places of the pairs that may still pay. A new symbol takes the place of its left half.
-    lefts = np.arange(len(ids) - 1, dtype=np.int32)
-    rights = lefts + 1
+    # The pairs that may still pay: their halves, the token with which the first half ends, and
+    # whether the second half is the first of the next pair. A symbol is noted at its last token.
+    firsts, seconds = symbols[:-1].copy(), symbols[1:].copy()
+    places, overlaps = np.arange(len(firsts), dtype=np.int32), np.ones(len(firsts), bool)
 
-    while len(lefts):
+    while len(places):
         next_symbol = first_rule + len(rule_lengths)
-        common, ranks, is_usable = _common_pairs(symbols, lefts, rights, next_symbol)
-        lefts, rights = lefts[common], rights[common]
-        overlaps = rights[:-1] == lefts[1:]
-        chosen, numbers = _choose(ranks, is_usable, overlaps)
+        is_usable = _usable(firsts, seconds, overlaps)
+        ranks = _ranks(firsts, seconds, is_usable, next_symbol.bit_length())
+        is_left = ranks < _RARE
+        overlaps &= is_left & np.append(is_left[1:], False)
+        chosen, numbers = _choose(ranks, is_usable & is_left, overlaps[:-1])
 
         examples = np.zeros(numbers.max(initial=-1) + 1, np.int64)
         examples[numbers] = chosen
-        rules.append(np.stack([symbols[lefts[examples]], symbols[rights[examples]]], axis=1))
-        lengths = _lengths(rules[-1], first_rule, rule_lengths).sum(axis=1, dtype=np.uint32)
-        rule_lengths = np.append(rule_lengths, lengths)
-
-        symbols[lefts[chosen]], stays[rights[chosen]] = next_symbol + numbers, False
-        followed = chosen[np.append(overlaps, False)[chosen]]
-        lefts[followed + 1] = lefts[followed]
-        lefts, rights = np.delete(lefts, chosen), np.delete(rights, chosen)
-
-    symbols = symbols[stays]
+        rules.append(np.stack([firsts[examples], seconds[examples]], axis=1))
+        halves = _lengths(rules[-1], first_rule, rule_lengths)
+        rule_lengths = np.append(rule_lengths, halves.sum(axis=1, dtype=np.uint32))
+
+        made, joints = np.uint32(next_symbol + numbers), np.int64(places.take(chosen))
+        stays[joints], symbols[joints + halves[:, 1].take(numbers)] = False, made
+        after, before = (np.flatnonzero(overlaps.take(chosen - back)) for back in (0, 1))
+        firsts[chosen[after] + 1], seconds[chosen[before] - 1] = made[after], made[before]
+        overlaps[chosen[before] - 1], is_left[chosen] = overlaps.take(chosen[before]), False
+        left = np.flatnonzero(is_left)
+        pairs = (firsts, seconds, places, overlaps)
+        firsts, seconds, places, overlaps = (column.take(left) for column in pairs)
+
+    symbols = symbols.take(np.flatnonzero(stays))
     marks = np.uint32(bounds_of(_lengths(symbols, first_rule, rule_lengths))[:-1:MARK_SPACING])
     return Grammar(np.int64(first_rule), np.concatenate(rules), rule_lengths, symbols, marks)
 
@@ -90,34 +97,35 @@ def _lengths(symbols: np.ndarray, first_rule: int, rule_lengths: np.ndarray) ->
     return np.insert(rule_lengths, 0, 1).take(np.maximum(symbols, last_token) - last_token)
 
 
-def _common_pairs(
-    symbols: np.ndarray, lefts: np.ndarray, rights: np.ndarray, n_symbols: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which of the pairs occur often enough, their ranks by frequency, and which are usable.
-
-    Within a run of one symbol only every second pair is usable, and only those count.
-    """
-    firsts, seconds = symbols[lefts], symbols[rights]
-    is_usable, doubles = np.ones(len(lefts), bool), np.flatnonzero(firsts == seconds)
-    in_run = doubles[1:][rights[doubles[:-1]] == lefts[doubles[1:]]]
+def _usable(firsts: np.ndarray, seconds: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+    """Within a run of one symbol, only every second pair can be replaced."""
+    in_run = np.flatnonzero(overlaps[:-1] & (firsts[:-1] == firsts[1:]) & (firsts == seconds)[1:])
     run_starts = np.maximum.accumulate(in_run * run_heads(in_run - np.arange(len(in_run))))
-    is_usable[in_run[(in_run - run_starts) % 2 == 0]] = False
+    is_usable = np.ones(len(firsts), bool)
+    is_usable[in_run[(in_run - run_starts) % 2 == 0] + 1] = False
+    return is_usable
+
 
-    keys = np.left_shift(firsts, n_symbols.bit_length(), dtype=np.uint64)
+def _ranks(firsts: np.ndarray, seconds: np.ndarray, is_usable: np.ndarray, bits: int) -> np.ndarray:
+    """Each pair's rank by its usable occurrences, or ``_RARE`` if those are too few for a rule."""
+    keys = np.left_shift(firsts, bits, dtype=np.uint64)
     keys |= seconds
-    unusable, order = np.sort(keys[~is_usable]), _sort_in_place(keys, 2 * n_symbols.bit_length())
+    unusable, order = np.sort(keys[np.flatnonzero(~is_usable)]), _sort_in_place(keys, 2 * bits)
     # Only the runs of equal keys that are long enough are measured.
     is_long = np.pad(keys[MIN_USES - 1 :] == keys[: 1 - MIN_USES], 1)
-    heads, ends = np.flatnonzero(is_long[1:] != is_long[:-1]).reshape(-1, 2).T
-    sizes, frequent = ends - heads + MIN_USES - 1, keys[heads]
-    uses = sizes - (unusable.searchsorted(frequent, "right") - unusable.searchsorted(frequent))
+    runs = np.flatnonzero(is_long[1:] != is_long[:-1]).reshape(-1, 2) + [0, MIN_USES - 1]
+    frequent = keys[runs[:, 0]]
+    n_unusable = unusable.searchsorted(frequent, "right") - unusable.searchsorted(frequent)
+    uses = runs[:, 1] - runs[:, 0] - n_unusable
     # Ties go by a hash, so that a repeated passage shrinks all along and not from one end.
-    paying = np.lexsort((scramble(frequent), -uses))[: np.count_nonzero(uses >= MIN_USES)]
+    ties = (scramble(frequent) >> 32).view(np.int64)
+    paying = np.argsort(ties - (uses << 32))[: np.count_nonzero(uses >= MIN_USES)]
 
-    ranks = np.full(len(keys), -1, np.int32)
-    ranks[order[ranges(heads[paying], sizes[paying])]] = owners(sizes[paying])
-    common = np.flatnonzero(ranks >= 0)
-    return common, ranks[common], is_usable[common]
+    # In sorted order, stretches of rare pairs and those runs take turns.
+    in_turn, ranks = np.full(runs.size + 1, _RARE), np.empty(len(keys), np.int32)
+    in_turn[2 * paying + 1] = np.arange(len(paying))
+    ranks[order] = np.repeat(in_turn, np.diff(runs.ravel(), prepend=0, append=len(keys)))
+    return ranks
 
 
 def _sort_in_place(keys: np.ndarray, key_bits: int) -> np.ndarray:
@@ -130,7 +138,7 @@ def _sort_in_place(keys: np.ndarray, key_bits: int) -> np.ndarray:
     keys <<= place_bits
     keys |= np.arange(len(keys), dtype=np.uint32)
     keys.sort()
-    order = keys.astype(np.int32) & 2**place_bits - 1
+    order = keys.view(np.int64) & 2**place_bits - 1
     keys >>= place_bits
     return order
 
@@ -139,10 +147,12 @@ def _choose(
     ranks: np.ndarray, is_usable: np.ndarray, overlaps: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that no commoner one overlaps and that still pay, and the number of each rule."""
+    clashes, is_rising = overlaps & is_usable[:-1] & is_usable[1:], ranks[:-1] < ranks[1:]
     wins = is_usable.copy()
-    wins[1:] &= ~overlaps | ~is_usable[:-1] | (ranks[1:] < ranks[:-1])
-    wins[:-1] &= ~overlaps | ~is_usable[1:] | (ranks[:-1] < ranks[1:])
+    wins[1:] &= ~(clashes & is_rising)
+    wins[:-1] &= ~clashes | is_rising
     chosen = np.flatnonzero(wins)
-    ranks = ranks[chosen]
+    ranks = np.int64(ranks.take(chosen))
     pays = np.bincount(ranks) >= MIN_USES
-    return chosen[pays[ranks]], (np.cumsum(pays) - 1)[ranks[pays[ranks]]]
+    paying = np.flatnonzero(pays.take(ranks))
+    return chosen.take(paying), (np.cumsum(pays) - 1).take(ranks.take(paying))
