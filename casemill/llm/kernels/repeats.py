@@ -40,6 +40,23 @@ def pack_texts(docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(block | {"texts": [zstandard.compress(data)]})
 
 
+def pack_segments(docs: pa.RecordBatch, width: int, segment_bytes: int) -> pa.RecordBatch:
+    """``pack_texts``, but a very long last text becomes a block for each ``segment`` of it.
+
+    Segments overlap so that each window lies in exactly one, and they follow each other in order.
+    """
+    data, blocks = text_bytes(docs["text"][-1:])[0], []
+    starts = range(0, len(data) - width + 1, segment_bytes)
+    whole, starts = (docs[:-1], starts) if len(starts) > 1 else (docs, [])
+    if whole.num_rows:
+        blocks.append(pack_texts(whole).append_column("segment", pa.nulls(1, pa.int64())))
+    for number, start in enumerate(starts):
+        part = data[start : start + segment_bytes + width - 1]
+        segment = pa.record_batch({"doc_id": docs["doc_id"][-1:], "text": [part.tobytes()]})
+        blocks.append(pack_texts(segment).append_column("segment", pa.array([number])))
+    return pa.concat_batches(blocks)
+
+
 def count_first_digits(block: pa.Table, width: int, hop: Hop) -> pa.Table:
     """For the buckets: each first digit in the block, with the number of its suffixes."""
     runs = first_digit_runs(*_unpack(block), width)
@@ -158,6 +175,32 @@ def remove_windows(block: pa.Table, later: pa.Table, width: int) -> pa.Table:
             "n_bytes": lengths,
             "spans": as_lists(spans.to_struct_array(), n_spans),
             "kept": as_binary(data[~removed], lengths - sums(sizes, n_spans)),
+            "block_id": pa.repeat(block["block_id"][0], len(lengths)),
+            "segment": pa.repeat(block["segment"][0], len(lengths)),
+        }
+    )
+
+
+def join_segments(rows: pa.Table, width: int, segment_bytes: int) -> pa.Table:
+    """One document from the results of its segments. A span may reach into the next segment."""
+    rows, kept, starts, ends, reach = rows.sort_by("segment"), [], [], [], 0
+    for number, (spans, text) in enumerate(zip(rows["spans"], rows["kept"], strict=True)):
+        own_starts, own_ends = (column.to_numpy() for column in spans.values.flatten())
+        text = text.as_py()[own_starts.min(initial=reach) :]
+        reach = own_ends.max(initial=segment_bytes) - segment_bytes
+        kept.append(text[: len(text) - (width - 1 - reach)] if number + 1 < len(rows) else text)
+        starts.append(own_starts + number * segment_bytes)
+        ends.append(own_ends + number * segment_bytes)
+
+    starts, ends = np.concatenate(starts), np.concatenate(ends)
+    meet = np.flatnonzero(starts[1:] <= ends[:-1])
+    spans = pa.record_batch({"start": np.delete(starts, meet + 1), "end": np.delete(ends, meet)})
+    return pa.table(
+        {
+            "doc_id": rows["doc_id"][:1],
+            "n_bytes": [(len(rows) - 1) * segment_bytes + rows["n_bytes"][-1].as_py()],
+            "spans": as_lists(spans.to_struct_array(), np.array([len(spans)])),
+            "kept": [b"".join(kept)],
         }
     )
 

@@ -20,18 +20,22 @@ from casemill.llm.kernels.repeats import (
     count_first_digits,
     find_later_windows,
     find_shared_digits,
+    join_segments,
     merge_first_digits,
     merge_tied_suffixes,
-    pack_texts,
+    pack_segments,
     remove_windows,
     send_tied_suffixes,
 )
+from casemill.runtime import written
 
 WINDOW_BYTES = 100
 # A first digit with more suffixes than this is hot: they are spread over all buckets.
 HOT_SUFFIXES = 2**20
+# A longer text is spread over several blocks.
+SEGMENT_BYTES = BLOCK_BYTES
 
-_BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, texts binary"
+_BLOCKS = "doc_ids array<bigint>, lengths array<bigint>, texts binary, segment bigint"
 _DIGITS = "bucket bigint, block_id bigint, digits array<bigint>, counts array<int>"
 _MERGED_DIGITS = "bucket bigint, block_id bigint, digits array<bigint>, counts array<bigint>"
 _SHARED = "block_id bigint, digits array<bigint>, is_hot array<boolean>"
@@ -65,7 +69,8 @@ def remove_repeats(
     if width < 1:
         raise ValueError("A window needs at least one byte")
     texts = docs.select(doc_id(), F.col("text").cast("string"))
-    blocks = Blocks(texts, pack_texts, _BLOCKS, block_bytes)
+    cuts = {"width": width, "segment_bytes": max(SEGMENT_BYTES, block_bytes, width)}
+    blocks = Blocks(texts, partial(pack_segments, **cuts), _BLOCKS, block_bytes)
     layout = {"width": width, "hop": blocks.first_hop}
 
     digits = blocks.map(partial(count_first_digits, **layout), _DIGITS)
@@ -75,4 +80,13 @@ def remove_repeats(
     tied = blocks.map_with(shared, partial(send_tied_suffixes, **layout), _TIED)
     find_later = partial(find_later_windows, width=width)
     later = blocks.exchange(tied, merge_tied_suffixes, _TIED, find_later, _LATER)
-    return blocks.map_with(later, partial(remove_windows, width=width), _RESULT)
+    remove = partial(remove_windows, width=width)
+    parts = blocks.map_with(later, remove, f"{_RESULT}, block_id bigint, segment bigint")
+
+    is_segment = F.col("segment").isNotNull()
+    if blocks.rows.where(is_segment).count() == 0:
+        return parts.drop("block_id", "segment")
+    parts = written(parts)
+    long_texts = parts.where(is_segment).groupBy(F.col("block_id") - F.col("segment"))
+    joined = long_texts.applyInArrow(lambda rows: join_segments(rows, **cuts), _RESULT)
+    return parts.where(~is_segment).drop("block_id", "segment").union(joined)

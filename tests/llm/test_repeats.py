@@ -72,6 +72,17 @@ def test_several_hops_find_the_same_repeats(spark, monkeypatch, width, hot_suffi
     assert bag(found, "*") == Counter(by_brute_force(rows, width))
 
 
+@pytest.mark.parametrize("width", [1, 29])
+def test_long_texts_in_segments_lose_the_same_bytes(spark, monkeypatch, width):
+    monkeypatch.setattr("casemill.llm.repeats.SEGMENT_BYTES", 1)
+    texts = [text for _, text, _ in spliced_rows(width)]
+    rows = [(n % 7 or None, "".join(texts[n::11]), None) for n in range(11)] + [(3, "ab", None)]
+    rows += [(9, prose(1, 200), None), (9, prose(1, 200), None), (8, None, None)]
+    in_order = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    found = remove_repeats(in_order, width, block_bytes=200)
+    assert bag(found, "*") == Counter(by_brute_force(rows, width))
+
+
 def test_no_documents_and_no_windows(spark):
     assert remove_repeats(numbered(spark)).isEmpty()
     assert bag(remove_repeats(numbered(spark, None)), "*") == {(0, 0, (), b""): 1}
