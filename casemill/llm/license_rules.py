@@ -27,15 +27,17 @@ class LicenseRule(NamedTuple):
 
 
 # These words speak of licensing, and these others do so only before something called a licence.
-_LICENSED = r"\b(?:(?:re)?licensed under|spdx license identifier)|^license"
+_TAG = r"\bspdx license identifier|^license"
+_LICENSED = rf"\b(?:re)?licensed under|{_TAG}"
 _PUT_UNDER = (
     r"\b(?:(?:released|distributed|published|available|provided|to you|modify (?:it|this document))"
     r" under|governed by|subject to|bound by)"
 )
-# All that may stand before the name: articles and the like, and other licences to choose from.
+# All that may stand before the name: articles and the like, other licences to choose from, and an
+# earlier part of the sentence, as in "the code under this and the text under that".
 _ARTICLES = r"(?: (?:the|a|an|this|either|both|terms|and conditions|of|gnu|sil)){0,9}"
 _OTHERS = rf"(?:(?: [\w.]+){{0,6}}? (?:license|\d\.\d|clause|mit|gpl) (?:or|and){_ARTICLES})"
-_GRANT = f"(?:{_LICENSED}|{_PUT_UNDER}){_ARTICLES}{_OTHERS}?"
+_GRANT = f"(?:{_LICENSED}|{_PUT_UNDER})(?: .{{0,100}}? under)??{_ARTICLES}{_OTHERS}?"
 _VERSION = (
     r"(?: license)?(?: as published by the free software foundation)?(?: either)?(?: (\d\.\d))?"
 )
@@ -51,7 +53,7 @@ def _granted_word(name: str, version: str = _VERSION) -> str:
     """``_granted`` for a name with other meanings. The sentence must show that it is a licence."""
     called_so = rf"{_GRANT} (?:{name})(?=(?: style| or \w+)? (?:licenses?|\d\.\d)\b)"
     in_a_list = rf"(?:{_LICENSED}){_ARTICLES}(?:{_OTHERS} (?:{name})\b| (?:{name})(?= or | and |$))"
-    return f"(?:{called_so}|{in_a_list}){version}"
+    return rf"(?:{called_so}|{in_a_list}|(?:{_TAG}) (?:{name})\b){version}"
 
 
 def _creative_commons(*elements: str) -> str:
@@ -82,7 +84,7 @@ STATEMENTS = {
     "ISC": _granted_word("isc", ""),
     "BSD2": _granted("bsd 2 clause|2 clause bsd|simplified bsd", ""),
     "BSD3": _granted("bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd", ""),
-    "BSD": _granted_word("bsd", ""),
+    "BSD": _granted_word(r"bsd(?! \d clause)", ""),
     "CC0": _granted("cc0|creative commons zero", ""),
     "CC_BY": _creative_commons(),
     "CC_BY_SA": _creative_commons("sa"),
@@ -98,8 +100,9 @@ STATEMENTS = {
 }
 # After one of these words, the rest of a sentence denies or only supposes what it states.
 DENIAL = (
-    r"\b(?:not|no|none|never|neither|nor|nothing|cannot|\w+n t|if|unless|whether|would|formerly"
-    r"|previously)\b"
+    r"\b(?:not|no(?! deriv)|none|never|neither|nor|nothing|cannot|\w+n t|formerly|previously"
+    r"|if|whether|would|should|could|might|unless(?! (?:\w+ ){0,2}otherwise))\b"
+    r"|^(?:is|are|was|were|can|does)\b"
 )
 
 CLAUSES = {

@@ -111,6 +111,15 @@ NOTICES = {
     "None of this text is in the public domain.": ((), "unknown"),
     "It's never released under CC0. Icons are licensed under MIT.": (("MIT",), "unknown"),
     "a line that has no stop\nReleased under the MIT License.": (("MIT",), "permissive"),
+    "# SPDX-License-Identifier: MIT\nimport os": (("MIT",), "permissive"),
+    "Name: example\nLicense: ISC\nAuthor: nobody": (("ISC",), "permissive"),
+    "Licensed under CC Attribution-No Derivatives 4.0": (("CC-BY-ND-4.0",), "restricted"),
+    "Is it released under the MIT License?": ((), "unknown"),
+    "Unless otherwise noted, all is licensed under CC BY 4.0.": (("CC-BY-4.0",), "permissive"),
+    "The code is released under the MIT License, and the text under CC BY-NC 4.0.": (
+        ("MIT", "CC-BY-NC-4.0"),
+        "restricted",
+    ),
     "The study was published under the supervision of a professor at MIT.": ((), "none"),
     "The land was governed by the Apache until 1886.": ((), "none"),
     "The patent was licensed under the MIT agreement of 1990.": ((), "unknown"),
