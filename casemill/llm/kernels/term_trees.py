@@ -209,12 +209,13 @@ class Search:
         return scored[:, bounds >= self._floors[items] + loses_ties]
 
     def _keep(self, found: np.ndarray) -> None:
-        both = np.hstack([self._best, found])
+        is_touched = np.isin(self._best[0], found[0])
+        both = np.hstack([self._best[:, is_touched], found])
         both = both[:, np.lexsort(both[::-1])]
         places = np.arange(both.shape[1])
         ranks = places - np.maximum.accumulate(places * run_heads(both[0])) + 1
         items, negated, doc_ids, _ = both[:, ranks == self._queries.top]
-        self._best = both[:, ranks <= self._queries.top]
+        self._best = np.hstack([self._best[:, ~is_touched], both[:, ranks <= self._queries.top]])
         self._floors[items], self._last_ids[items] = -negated, doc_ids
 
 
