@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from casemill.runtime import checkpoint, setting
+from casemill.runtime import checkpoint, estimated_bytes, setting
 
 BROADCAST_BYTES_SETTING = "spark.casemill.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -22,8 +22,10 @@ ROW_BYTES = 128
 _ROW_OVERHEAD = 32
 _SLOT_BYTES = 8
 
-# Up to this many keys are handed to Parquet, in lists that it tests key by key.
+# Up to this many keys are handed to Parquet, in lists that it tests key by key. That pays only if
+# the table has this many bytes for each.
 MAX_PUSHED_KEYS = 8192
+PUSHED_KEY_BYTES = 64
 _LIST_KEYS = 128
 _LIST_KEYS_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 
@@ -82,15 +84,19 @@ def _matching(scan: DataFrame, keys: DataFrame) -> DataFrame:
     saved, is_small = save_and_measure(keys.dropna().distinct())
     if not is_small:
         return scan.join(saved, key, "left_semi")
-    listed = saved.select(F.hex(saved[key].cast("string"))).take(MAX_PUSHED_KEYS + 1)
-    if len(listed) > MAX_PUSHED_KEYS:
+    most = min(MAX_PUSHED_KEYS, estimated_bytes(scan) // PUSHED_KEY_BYTES)
+    listed = saved.select(F.hex(saved[key].cast("string"))).take(most + 1)
+    if len(listed) > most:
         return scan.join(F.broadcast(saved), key, "left_semi")
 
     # One SQL text is built far faster than a column object for each key.
-    literals = (f"CAST(string(X'{digits}') AS {keys.dtypes[0][1]})" for (digits,) in sorted(listed))
-    lists = batched(literals, _LIST_KEYS)
+    lists = batched((f"CAST(X'{digits}' AS string)" for (digits,) in sorted(listed)), _LIST_KEYS)
     is_wanted = " OR ".join(f"`{key}` IN ({', '.join(values)})" for values in lists)
-    with setting(scan.sparkSession, _LIST_KEYS_SETTING, str(_LIST_KEYS)):
+    with (
+        setting(scan.sparkSession, _LIST_KEYS_SETTING, str(_LIST_KEYS)),
+        # Otherwise every later join with these rows would repeat the long condition.
+        setting(scan.sparkSession, "spark.sql.constraintPropagation.enabled", "false"),
+    ):
         return checkpoint(scan.where(is_wanted or "false"))
 
 

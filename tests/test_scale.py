@@ -36,7 +36,15 @@ from casemill.settings import SAVED_MODEL
 from casemill.sources.inputs import read_table
 from casemill.sources.outputs import OutputFolder
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, at, deliver, most_rows_in_a_task, run_sql, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    bytes_moved,
+    deliver,
+    most_rows_in_a_task,
+    run_sql,
+    tuples,
+)
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -137,7 +145,18 @@ def test_only_files_with_one_of_many_keys_are_read_in_full(spark, tmp_path, monk
     assert tuples(found) == [("10", "text"), ("9", "text")]
 
 
-def test_a_lookup_in_sorted_pages_equals_a_plain_join(spark, tmp_path, either_size):
+def test_few_keys_read_a_small_part_of_a_sorted_table(spark, tmp_path):
+    ids = spark.range(1_000_000).selectExpr("hex(xxhash64(id)) AS key")
+    table = OutputFolder(spark, tmp_path).sorted_table("ids", ids.schema, "key", page_rows=128)
+    table.append(ids)
+    found, keys = [], ids.limit(10)
+    n_read, _ = bytes_moved(spark, lambda: found.extend(tuples(rows_with_keys(table.read(), keys))))
+    assert found == tuples(keys)
+    assert n_read < bytes_moved(spark, table.read().agg(F.max("key")).collect)[0] / 4
+
+
+def test_a_lookup_in_sorted_pages_equals_a_plain_join(spark, tmp_path, either_size, monkeypatch):
+    monkeypatch.setattr(lookups, "PUSHED_KEY_BYTES", 1)
     key = "concat('it''s \\\\ é😀', if(id % 3 = 0, 0, nullif(id % 2999, 5))) AS key"
     rows = spark.range(9000).selectExpr(key, "id AS value")
     table = OutputFolder(spark, tmp_path).sorted_table("cells", rows.schema, "key", page_rows=4)
