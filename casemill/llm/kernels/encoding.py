@@ -1,5 +1,6 @@
 """Encoding batches of texts with a tokenizer of the ``tokenizers`` library."""
 
+import string
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, chain
 from operator import attrgetter
@@ -18,7 +19,8 @@ _BYTES_AT_ONCE = 2**17
 _WORDS_AT_ONCE = 2**9
 _OCCURRENCES_AT_ONCE = 2**15
 _LETTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
-_STOPS = b".,;:!?"
+# Punctuation, but for that which joins letters to what follows or occurs in special tokens.
+_STOPS = string.punctuation.encode().translate(None, b"'_|<>[]")
 # The Latin, Greek and Cyrillic letters lie below this code point.
 _ALPHABETS_END = 0x530
 # A text on which encoding word by word fails for a tokenizer that sees spaces or other context.
@@ -41,7 +43,8 @@ class Encoder:
         self._spelling = _letter_spelling(self._tokenizer)
         self._words, (self._ids, self._lengths) = pa.array([], pa.string()), _flatten([])
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = pa.array([_PROBE, *(f"a{token}. {token} {token.upper()}" for token in added)])
+        stopped = " ".join(f"a{stop}b{stop * 2}'s" for stop in _STOPS.decode())
+        probe = pa.array([_PROBE, stopped, *(f"a{t}. {t} {t.upper()}" for t in added)])
         self.by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

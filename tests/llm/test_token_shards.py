@@ -88,7 +88,7 @@ def test_rules_build_on_rules_and_shorten_repetitive_ids():
 
 
 @settings(max_examples=300)
-@given(st.lists(st.text("aBsJ'.,!-1é́̌İΣßяʰ \n \x1c漢") | st.text(), min_size=1))
+@given(st.lists(st.text("aBsJ'.,!-*/)1é́̌İΣßяʰ \n \x1c漢") | st.text(), min_size=1))
 def test_encoding_by_word_equals_encoding_whole_texts(tokenizer, encoder, texts):
     ids, lengths = encoder.encode(pa.array(texts))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
