@@ -18,6 +18,11 @@ STRETCH_SCHEMA = f"""
     file string, start bigint, place bigint, is_end boolean, text binary,
     from_outside {_READING}, from_inside {_READING}
 """
+# How each split begins, the records before it in its file, and what is known of the whole file.
+SPLIT_SCHEMA = """
+    file string, start bigint, starts_inside boolean, true_level bigint, before bigint,
+    ends_file boolean, opening string, n_records bigint, fault string
+"""
 
 
 class States(NamedTuple):
@@ -93,6 +98,37 @@ def cut_stretches(pieces: Iterable[pa.RecordBatch], syntax: Syntax) -> Iterator[
         yield _rows(file, start, place, True, {"text": pa.array([opening], pa.binary()), **last})
 
 
+def true_starts(ends: pa.Table) -> pa.Table:
+    """Go through the closing rows of one file's splits, taking the reading that the last calls for.
+
+    ``fault`` tells the first thing that is wrong with the file, and is null for a sound one.
+    """
+    ends = ends.sort_by("start")
+    starts, faults, opening, quoted, depth, n_records = [], [], None, 0, 0, 0
+    for split in ends.to_pylist():
+        starts.append((bool(quoted), -depth, n_records))
+        reading = split["from_inside" if quoted else "from_outside"]
+        if reading["level"] < -depth:
+            faults.append(f"closes a brace too many after byte {split['start']}")
+        n_records += reading["count"] if reading["level"] == -depth else 0
+        quoted, depth = reading["quoted"], depth + reading["depth"]
+        if split["text"] is not None:
+            opening = split["text"].decode(errors="replace")
+    if quoted or depth:
+        faults.append("ends within a record")
+    if opening not in (None, "", "[" if n_records else "[]"):
+        faults.append("is not an array of records")
+
+    own = dict(zip(("starts_inside", "true_level", "before"), zip(*starts)))
+    whole_file = {
+        "ends_file": np.arange(len(ends)) == len(ends) - 1,
+        "opening": pa.repeat(pa.scalar(opening, pa.string()), len(ends)),
+        "n_records": np.full(len(ends), n_records),
+        "fault": pa.repeat(pa.scalar(faults[0] if faults else None, pa.string()), len(ends)),
+    }
+    return pa.table({"file": ends["file"], "start": ends["start"]} | own | whole_file)
+
+
 class _Reading:
     """A split as it reads from one of the two starts.
 

@@ -13,7 +13,7 @@ def number_rows(
     rows: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 0
 ) -> DataFrame:
     """Number the rows without gaps, in an order that has no ties."""
-    ranges = _with_offsets(_sorted_ranges(rows, order_by), F.lit(True))
+    ranges = _with_offsets(_sorted_ranges(rows, order_by), F.lit(1))
     number = F.col("_offset") + F.col("_place") + start
     return ranges.withColumn(name, number).drop("_range", "_place", "_offset")
 
@@ -22,11 +22,18 @@ def count_earlier(
     rows: DataFrame, order_by: Sequence[Column | str], counted: Column, name: str
 ) -> DataFrame:
     """Give each row the number of ``counted`` rows before it, in an order that has no ties."""
-    ranges = _with_offsets(_sorted_ranges(rows, order_by), counted)
+    return sum_earlier(rows, order_by, counted.cast("int"), name)
+
+
+def sum_earlier(
+    rows: DataFrame, order_by: Sequence[Column | str], amount: Column, name: str
+) -> DataFrame:
+    """Give each row the sum of an integer ``amount`` over the rows before it. A null adds 0."""
+    ranges = _with_offsets(_sorted_ranges(rows, order_by), amount)
     in_range = Window.partitionBy("_range").orderBy("_place")
     before = in_range.rowsBetween(Window.unboundedPreceding, -1)
-    count = F.col("_offset") + F.count_if(counted).over(before)
-    return ranges.withColumn(name, count).drop("_range", "_place", "_offset")
+    total = F.col("_offset") + F.zeroifnull(F.sum(amount).over(before))
+    return ranges.withColumn(name, total).drop("_range", "_place", "_offset")
 
 
 def top_per_group(
@@ -47,9 +54,9 @@ def _sorted_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFra
     return checkpoint(rows.orderBy(*order_by).withColumns(position))
 
 
-def _with_offsets(ranges: DataFrame, counted: Column) -> DataFrame:
-    """Add how many ``counted`` rows lie in earlier ranges. That takes one number per partition."""
-    sizes = ranges.groupBy("_range").agg(F.count_if(counted).alias("size")).toArrow()
+def _with_offsets(ranges: DataFrame, amount: Column) -> DataFrame:
+    """Add the sum of ``amount`` over earlier ranges. That takes one number per partition."""
+    sizes = ranges.groupBy("_range").agg(F.zeroifnull(F.sum(amount)).alias("size")).toArrow()
     in_order = np.zeros(np.max(sizes["_range"].to_numpy(), initial=0) + 1, np.int64)
     in_order[sizes["_range"].to_numpy()] = sizes["size"]
     return ranges.withColumn("_offset", F.lit(np.cumsum(in_order) - in_order)[F.col("_range")])

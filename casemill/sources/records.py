@@ -3,38 +3,29 @@
 Spark gives a multi-line file to one task, since nobody who starts in its middle can tell whether a
 line break or a brace lies within quotes. Here its text reader deals out byte ranges instead, and
 each is read under both assumptions (Ge et al., 2019). A running total of quotes, depth and records
-over the ranges then picks the right one. Only the few records that cross a cut are shuffled.
+over the ranges then picks the right one. Only a few numbers for each range, and the few records
+that cross a cut, are shuffled.
 """
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from casemill.kernels.record_bounds import STRETCH_SCHEMA, Syntax, cut_stretches
+from casemill.kernels.record_bounds import (
+    SPLIT_SCHEMA,
+    STRETCH_SCHEMA,
+    Syntax,
+    cut_stretches,
+    true_starts,
+)
 from casemill.operators.lookups import lookup_join
+from casemill.operators.ordering import sum_earlier
 from casemill.runtime import core_count, written
 
 # One task reads a file of this size in less time than it takes to share it out.
 SHORT_FILE_BYTES = 16 * 2**20
 
-# How each split begins, the records before it in its file, and what is known of the whole file.
-_SPLITS = pa.schema(
-    {
-        "file": pa.string(),
-        "start": pa.int64(),
-        "starts_inside": pa.bool_(),
-        "true_level": pa.int64(),
-        "before": pa.int64(),
-        "opening": pa.string(),
-        "n_records": pa.int64(),
-        "earlier": pa.int64(),
-    }
-)
-
 
 class MalformedFileError(ValueError):
     """A file ends within a record, or its braces do not match."""
@@ -62,10 +53,7 @@ def split_records(spark: SparkSession, path: str, syntax: Syntax, n_headers: int
         F.col("value").cast("binary").alias("piece"),
     )
     stretches = written(pieces.mapInArrow(partial(cut_stretches, syntax=syntax), STRETCH_SCHEMA))
-    # These are a few numbers for each range, and the driver has listed the ranges anyway.
-    ends = stretches.where("is_end").collect()
-    starts = [dict(zip(_SPLITS.names, split)) for split in _true_starts(ends, n_headers)]
-    splits = spark.createDataFrame(pa.Table.from_pylist(starts, _SPLITS))
+    splits = _settled_splits(stretches.where("is_end"), n_headers)
 
     located = lookup_join(stretches.where(~F.col("is_end")), splits, ["file", "start"])
     reading = F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
@@ -88,23 +76,20 @@ def split_records(spark: SparkSession, path: str, syntax: Syntax, n_headers: int
     )
 
 
-def _true_starts(ends: list[Row], n_headers: int) -> Iterator[tuple]:
-    """Go through each file's splits in order, taking the reading that the one before calls for."""
-    earlier = 0
-    for file, splits in groupby(sorted(ends, key=lambda end: end[:2]), lambda end: end.file):
-        starts, opening, quoted, depth, n_records = [], None, 0, 0, 0
-        for split in splits:
-            starts.append((file, split.start, bool(quoted), -depth, n_records))
-            reading = split.from_inside if quoted else split.from_outside
-            if reading.level < -depth:
-                raise MalformedFileError(f"{file} closes a brace too many after byte {split.start}")
-            n_records += reading["count"] if reading.level == -depth else 0
-            quoted, depth = reading.quoted, depth + reading.depth
-            if split.text is not None:
-                opening = split.text.decode(errors="replace")
-        if quoted or depth:
-            raise MalformedFileError(f"{file} ends within a record")
-        if opening not in (None, "", "[" if n_records else "[]"):
-            raise MalformedFileError(f"{file} is not an array of records")
-        yield from ((*start, opening, n_records, earlier) for start in starts)
-        earlier += max(n_records - n_headers, 0)
+def _settled_splits(ends: DataFrame, n_headers: int) -> DataFrame:
+    """How each range truly begins, and how many data records the ``earlier`` files hold.
+
+    The running total has three levels: within a range, over the ranges of a file, and over the
+    files. A terabyte has some 8,000 ranges, so one task can follow the second for a file.
+    """
+    seen = Observation()
+    fault = F.min(F.concat("file", F.lit(" "), "fault")).alias("fault")
+    splits = ends.groupBy("file").applyInArrow(true_starts, SPLIT_SCHEMA)
+    splits = splits.observe(seen, fault, F.count_if("ends_file").alias("n_files"))
+    splits = written(splits.drop("fault"))
+    if seen.get["fault"]:
+        raise MalformedFileError(seen.get["fault"])
+    if seen.get["n_files"] <= 1:
+        return splits.withColumn("earlier", F.lit(0))
+    n_data = F.when(F.col("ends_file"), F.greatest(F.col("n_records") - n_headers, F.lit(0)))
+    return sum_earlier(splits, ["file", "start"], n_data, "earlier")

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+from itertools import pairwise
 from random import Random
 
 import pyarrow as pa
@@ -12,8 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from casemill.kernels.record_bounds import CSV, JSON, Syntax, cut_stretches
-from casemill.sources import records
+from casemill.kernels.record_bounds import CSV, JSON, Syntax, cut_stretches, true_starts
 from casemill.sources.formats import read_csv, read_json_arrays, write_csv_file, write_json_file
 from tests.support import assert_same_rows, tuples
 
@@ -38,11 +38,13 @@ def split_plainly(content: str, syntax: Syntax, random: Random) -> list[str]:
         batches[-1].append({"file": "f", "start": start, "piece": piece})
         start += random.random() < 0.3
     rows = pa.Table.from_batches(cut_stretches(map(pa.RecordBatch.from_pylist, batches), syntax))
+    settled = true_starts(rows.filter(rows["is_end"])).to_pylist()
+    assert not any(split["fault"] for split in settled)
     rows = [
         Row(**{name: Row(**cell) if isinstance(cell, dict) else cell for name, cell in row.items()})
         for row in rows.to_pylist()
     ]
-    splits = {s[1]: s[2:5] for s in records._true_starts([row for row in rows if row.is_end], 0)}
+    splits = {s["start"]: (s["starts_inside"], s["true_level"], s["before"]) for s in settled}
     found, whole = {}, set()
     for row in (row for row in rows if not row.is_end):
         starts_inside, level, before = splits[row.start]
@@ -117,6 +119,25 @@ def test_numbers_run_on_through_files_with_and_without_records(spark, tmp_path):
         assert tuples(rows) == [(0, 0), (1, 1), (2, 2)]
 
 
+def test_many_files_of_many_ranges_are_numbered_without_a_broadcast(
+    spark, tmp_path, configure, as_if_large
+):
+    random, bounds = Random(3), [0, 120, 120, 121, 300, 310, 500]
+    for name, (first, end) in enumerate(pairwise(bounds)):
+        with (tmp_path / f"{name}.csv").open("w", newline="", encoding="utf-8") as file:
+            cells = ((n, tricky(random)) for n in range(first, end))
+            csv.writer(file).writerows([("n", "text"), *cells])
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    rows = read_csv(spark, str(tmp_path), "n int, text string", numbered="number")
+    assert tuples(rows.select("n", "number")) == [(n, n) for n in range(bounds[-1])]
+
+
+@pytest.mark.parametrize("read", [read_csv, read_json_arrays])
+def test_a_file_of_no_bytes_has_no_records(spark, tmp_path, read):
+    (tmp_path / "file").touch()
+    assert tuples(read(spark, str(tmp_path), "n int", numbered="number")) == []
+
+
 # These files are damaged on purpose.
 @pytest.mark.parametrize(
     ("read", "content", "complaint"),

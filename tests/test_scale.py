@@ -16,7 +16,7 @@ from casemill.operators.lookups import (
     lookup_join,
     rows_with_keys,
 )
-from casemill.operators.ordering import count_earlier, number_rows
+from casemill.operators.ordering import count_earlier, number_rows, sum_earlier
 from casemill.operators.pages import audit_pages, walk_crawls
 from casemill.operators.vocabulary import bags_of_words, build_dictionary
 from casemill.plans import (
@@ -129,6 +129,12 @@ def test_rows_are_numbered_and_counted_across_partitions(spark, as_if_large):
     assert tuples(counted) == [(number, (number + 2) // 3) for number in range(500)]
 
 
+def test_amounts_are_summed_across_partitions(spark, as_if_large):
+    amount = F.when(F.col("id") >= 200, F.col("id"))
+    summed = sum_earlier(spark.range(500).repartition(7), ["id"], amount, "n")
+    assert tuples(summed) == [(number, sum(range(200, number))) for number in range(500)]
+
+
 def test_a_streak_may_span_all_partitions(spark, tmp_path, as_if_large):
     attempts = [(n, "7", at(-n), 502, None) for n in range(2000)] + [(-1, "7", at(1), 200, "{}")]
     streaks = collection.fetch_retry_streaks(spark, deliver(tmp_path, fetch_attempts=attempts))
