@@ -255,3 +255,11 @@ def test_a_large_corpus_is_fitted_a_few_models_at_a_time(corpus):
     waves = training.split_into_waves(corpus._replace(bag_entries=10**12), FULL_GRID.models)
     assert Counter(sum(waves, [])) == Counter(FULL_GRID.models)
     assert max(sum(spec.num_topics for spec in wave) for wave in waves) < 1.1 * training.TASK_TOPICS
+
+
+@pytest.mark.parametrize("least_blocks", [13, 16, 37])
+def test_no_core_is_idle_at_the_end_of_a_pass(corpus, monkeypatch, least_blocks):
+    monkeypatch.setattr(training, "core_count", lambda spark: 12)
+    large = corpus._replace(bag_entries=least_blocks * training.BLOCK_ENTRIES)
+    wave = training._plan_wave(large, SPECS)
+    assert wave.blocks * wave.groups % 12 == 0 and least_blocks <= wave.blocks < least_blocks + 12
