@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 from casemill.operators.clusters import cluster_topics, describe_clusters, topic_cosines
 from casemill.operators.coherence import topic_coherence
 from casemill.operators.labels import LABEL_COLUMNS, label_cases
-from casemill.operators.topics import from_term_rows, heaviest_fitted_terms, heaviest_terms
+from casemill.operators.topics import (
+    contenders,
+    from_term_rows,
+    heaviest_fitted_terms,
+    heaviest_terms,
+)
 from casemill.operators.windows import count_term_windows
 from casemill.plans.terms import preprocess_texts
 from casemill.sources.schemas import INPUT_SCHEMAS
@@ -136,3 +141,24 @@ def test_labels_of_a_worked_example(spark):
         (3, None, None, None, None),
         (4, None, None, None, None),
     ]
+
+
+def test_only_a_few_weights_are_sorted_to_find_the_heaviest(spark):
+    random = np.random.default_rng(0)
+    topics = {
+        0: random.random(5000).tolist(),
+        1: [*range(2, 17), *[1] * 30, *random.random(2000).tolist()],
+        2: [3, 2, 2, 0, -1],
+        None: list(range(40)),
+    }
+    rows = [("m", k, f"t{n:04}", float(w)) for k, own in topics.items() for n, w in enumerate(own)]
+    weights = spark.createDataFrame(rows, "label string, topic_id int, term string, weight double")
+    assert contenders(weights, 20).count() < 200
+    by_weight = sorted((row for row in rows if row[3] > 0), key=lambda row: (-row[3], row[2]))
+    expected = [
+        (*row, rank)
+        for topic_id in topics
+        for rank, row in enumerate([row for row in by_weight if row[1] == topic_id][:20], 1)
+    ]
+    found = map(tuple, heaviest_terms(weights, 20).collect())
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
