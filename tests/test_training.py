@@ -263,3 +263,23 @@ def test_no_core_is_idle_at_the_end_of_a_pass(corpus, monkeypatch, least_blocks)
     large = corpus._replace(bag_entries=least_blocks * training.BLOCK_ENTRIES)
     wave = training._plan_wave(large, SPECS)
     assert wave.blocks * wave.groups % 12 == 0 and least_blocks <= wave.blocks < least_blocks + 12
+
+
+def test_slow_texts_take_their_steps_together_and_end_as_they_would_alone(monkeypatch):
+    # Terms below 50 hardly tell the topics apart, and each chunk has one text of those.
+    random, alpha = np.random.default_rng(0), np.full(2, 0.5, np.float32)
+    topics = np.float32(np.vstack([random.uniform(0.9, 1.1, (50, 2)), [[1, 1e-4]] * 50]))
+    term_ids = np.array([np.arange(50) + 50 * (text % 10 > 0) for text in range(200)])
+    counts = np.float32(random.integers(1, 9, term_ids.shape))
+    steps, step, expected, alone = [], variational._step, np.zeros_like(topics), []
+    monkeypatch.setattr(variational, "_step", lambda *state: steps.append(1) or step(*state))
+    for ids, own in zip(term_ids, counts):
+        shares = topics[ids] * variational.settled_pulls(topics[None, ids], own[None, None], alpha)
+        expected[ids] += own[:, None] * shares / shares.sum(axis=1, keepdims=True)
+        alone.append(len(steps))
+        steps.clear()
+
+    monkeypatch.setattr(variational, "CHUNK_ENTRIES", 500)
+    block = variational.TextBlock(np.arange(201) * 50, term_ids.ravel(), counts.ravel())
+    np.testing.assert_allclose(block.expected_counts(topics, alpha), expected, rtol=1e-3)
+    assert len(steps) < 1.1 * max(alone) < sum(alone[::10]) / 4
