@@ -283,3 +283,11 @@ def test_slow_texts_take_their_steps_together_and_end_as_they_would_alone(monkey
     block = variational.TextBlock(np.arange(201) * 50, term_ids.ravel(), counts.ravel())
     np.testing.assert_allclose(block.expected_counts(topics, alpha), expected, rtol=1e-3)
     assert len(steps) < 1.1 * max(alone) < sum(alone[::10]) / 4
+
+
+def test_fewer_models_share_a_task_as_the_vocabulary_grows(corpus):
+    specs = [ModelSpec(40, 0.5, 0.1, seed) for seed in range(4)]
+    for n_terms, n_apart in {50_000: 1, 200_000: 2, 500_000: 4}.items():
+        large = corpus._replace(vocabulary_sizes=[n_terms], bag_entries=10**9)
+        assert len(training.split_into_waves(large, specs)) == n_apart
+        assert training._plan_wave(large, specs).groups == n_apart
