@@ -291,3 +291,17 @@ def test_fewer_models_share_a_task_as_the_vocabulary_grows(corpus):
         large = corpus._replace(vocabulary_sizes=[n_terms], bag_entries=10**9)
         assert len(training.split_into_waves(large, specs)) == n_apart
         assert training._plan_wave(large, specs).groups == n_apart
+
+
+def test_a_collection_is_kept_in_few_blocks_of_even_size(spark, monkeypatch):
+    monkeypatch.setattr(training, "BLOCK_ENTRIES", 1000)
+    sizes = [800, *[40] * 20]
+    owners = np.repeat(np.arange(len(sizes)), sizes).tolist()
+    table = encoded(spark, [dict.fromkeys(range(5 * own, 5 * own + 5), 1) for own in owners]).bags
+    terms = [(term_id // 5, term_id, sizes[term_id // 5]) for term_id in range(5 * len(sizes))]
+    dictionary = spark.createDataFrame(terms, "collection int, term_id int, doc_freq bigint")
+    corpus = training.EncodedCorpus.measure(table, "case_id", dictionary, by=["collection"])
+    wave = training._plan_wave(corpus, SPECS[:1])
+    placed = [(bag.task, bag.term_ids[0]) for bag in training._text_blocks(corpus, wave).collect()]
+    assert len(placed) == len(owners) and len(set(placed)) < len(sizes) + wave.blocks
+    assert max(Counter(task for task, _ in placed).values()) < 1.3 * len(owners) / wave.blocks
