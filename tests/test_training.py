@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from casemill.kernels import training as kernels
 from casemill.kernels import variational
 from casemill.kernels.training import Wave, random_topics
 from casemill.kernels.variational import exp_digamma
@@ -305,3 +306,29 @@ def test_a_collection_is_kept_in_few_blocks_of_even_size(spark, monkeypatch):
     placed = [(bag.task, bag.term_ids[0]) for bag in training._text_blocks(corpus, wave).collect()]
     assert len(placed) == len(owners) and len(set(placed)) < len(sizes) + wave.blocks
     assert max(Counter(task for task, _ in placed).values()) < 1.3 * len(owners) / wave.blocks
+
+
+def counted_with_peak(n_texts: int, is_bayesian: bool) -> tuple[np.ndarray, int]:
+    """The weights after a pass over one block of random bags, and the bytes that counting took."""
+    random, alphas = np.random.default_rng(0), (np.ones(3, np.float32),)
+    wave = Wave(alphas, (0.1,), (0,), np.array([0, 300, 600]), 1, 1, 1, is_bayesian)
+    term_ids = [random.permutation(300)[:100] + text % 2 * 300 for text in range(n_texts)]
+    counts = list(random.integers(1, 4, (n_texts, 100)))
+    bags = pa.table({"place": random.permutation(n_texts), "term_ids": term_ids, "counts": counts})
+    inbox = pa.concat_tables([wave.count_block(0, bags, None, True), wave.request_terms(0, bags)])
+    answers = pa.Table.from_batches(wave.answer(inbox.to_batches()))
+    tracemalloc.start()
+    counted = wave.count_block(0, bags, answers, stretch=False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    [model] = wave.weights(counted.to_batches())
+    return model["weights"].flatten().to_numpy(), peak
+
+
+@pytest.mark.parametrize("is_bayesian", [False, True], ids=["batch", "online"])
+def test_a_block_is_counted_in_the_memory_of_one_slice(monkeypatch, is_bayesian):
+    whole, _ = counted_with_peak(5000, is_bayesian)
+    monkeypatch.setattr(kernels, "SLICE_ENTRIES", 50_000)
+    (_, small), (sliced, large) = (counted_with_peak(n, is_bayesian) for n in (500, 5000))
+    np.testing.assert_allclose(sliced, whole, rtol=1e-4)
+    assert large < 1.2 * small
