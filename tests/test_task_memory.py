@@ -4,8 +4,11 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from casemill.kernels import mixtures
+from casemill.operators.terms import Preprocessor
+from casemill.runtime import ARROW_BYTES_SETTING
 
 
 def random_model(n_terms: int, n_topics: int) -> tuple[pa.Table, np.ndarray]:
@@ -37,3 +40,23 @@ def test_texts_are_scored_in_slices_as_they_are_together(monkeypatch):
     whole = mixtures.topic_mixtures(pa.array(texts), *model)
     assert sliced.is_null() == whole.is_null()
     np.testing.assert_allclose(sliced.flatten(), whole.flatten(), rtol=1e-12)
+
+
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, configure):
+    @F.arrow_udf("bigint")
+    def batch_bytes(terms: pa.Array) -> pa.Array:
+        return pa.array([terms.nbytes] * len(terms))
+
+    stop_terms = spark.createDataFrame([("the",)], "word string")
+    configure(ARROW_BYTES_SETTING, "32m")
+    own_bound = spark.conf.get(ARROW_BYTES_SETTING)
+    Preprocessor(stop_terms)
+    assert spark.conf.get(ARROW_BYTES_SETTING) == own_bound
+
+    spark.conf.unset(ARROW_BYTES_SETTING)
+    text = F.repeat(F.concat(F.lit(" " + "w" * 60), "id"), 100)
+    texts = spark.range(2500, numPartitions=1).withColumn("text", text)
+    term_lists = Preprocessor(stop_terms).term_lists(texts, "text", "id")
+    sized = term_lists.select(F.size("terms").alias("n"), batch_bytes("terms").alias("bytes"))
+    n_terms, most_bytes = sized.agg(F.sum("n"), F.max("bytes")).first()
+    assert n_terms == 250_000 and most_bytes < 5 * 2**20
