@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from casemill.kernels import mixtures
+from casemill.kernels.word_lists import drop_words, replace_words
 from casemill.operators.terms import Preprocessor
 from casemill.runtime import ARROW_BYTES_SETTING
 
@@ -60,3 +61,15 @@ def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, configure):
     sized = term_lists.select(F.size("terms").alias("n"), batch_bytes("terms").alias("bytes"))
     n_terms, most_bytes = sized.agg(F.sum("n"), F.max("bytes")).first()
     assert n_terms == 250_000 and most_bytes < 5 * 2**20
+
+
+def test_looking_up_a_batch_neither_copies_nor_indexes_the_dictionary():
+    known = pa.array(f"term{n}" for n in range(200_000))
+    table = pa.table({"term": known, "term_id": np.arange(len(known))})
+    lists, pool = pa.array([["term7", "other", "term7"], [], ["term0"]]), pa.default_memory_pool()
+    before = pool.total_bytes_allocated()
+    assert replace_words(lists, table, -1).to_pylist() == [[7, -1, 7], [], [0]]
+    assert drop_words(lists, known, 3).to_pylist() == [["other"], [], []]
+    assert pool.total_bytes_allocated() - before < known.nbytes / 10
+    assert replace_words(lists, table[:0], -1).to_pylist() == [[-1, -1, -1], [], [-1]]
+    assert drop_words(lists[1:2], known, 3).to_pylist() == [[]]
