@@ -69,7 +69,10 @@ def descend(rows: pa.Table, plan: pa.Table) -> pa.Table:
 
 
 def closest(queries: pa.Table, points: pa.Table, n: int, tie_decimals: int) -> pa.Table:
-    """``id, match, cosine`` for each query's ``n`` closest among the ``ids`` of a leaf's points."""
+    """``id, match, cosine`` for each query's ``n`` closest among the ``ids`` of a leaf's points.
+
+    Queries may bring the ``worst`` cosine of ``n`` earlier matches. Nothing below it is returned.
+    """
     queries, points = queries.sort_by("id"), points.sort_by("id")
     ids = points["ids"].combine_chunks()
     matches = ids.flatten().to_numpy()
@@ -79,13 +82,18 @@ def closest(queries: pa.Table, points: pa.Table, n: int, tie_decimals: int) -> p
 
     order = np.arange(len(by_id)) - np.rint(cosines * 10.0**tie_decimals) * len(by_id)
     best = np.argpartition(order, min(n, len(by_id)) - 1, axis=1)[:, :n]
-    return pa.table(
+    found = pa.table(
         {
             "id": np.repeat(queries["id"].to_numpy(), best.shape[1]),
             "match": matches[by_id][best].ravel(),
             "cosine": np.take_along_axis(cosines, best, axis=1).ravel(),
         }
     )
+    if "worst" not in queries.column_names:
+        return found
+    # The margin keeps all that may tie with it after rounding.
+    least = np.repeat(queries["worst"].to_numpy(), best.shape[1]) - 2 * 10.0**-tie_decimals
+    return found.filter(found["cosine"].to_numpy() >= least)
 
 
 def _vectors(rows: pa.Table) -> np.ndarray:

@@ -7,7 +7,7 @@ only the leaves within that reach. The tree is a table for each level, so it is
 
 import math
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,11 +51,15 @@ def nearest_neighbours(rows: DataFrame, n: int, slack: float = 0.0) -> DataFrame
     worst = F.when(F.count("*") == n_wanted, F.min("cosine")).otherwise(-math.inf)
     # Between unit vectors the squared distance is 2 - 2 cos. The last term lets ties through.
     reach = (2 - 2 * (worst + slack - 10.0**-TIE_DECIMALS)).alias("reach")
-    visits = points.join(at_home.groupBy("id").agg(reach), "id").where(F.col("reach") > 0)
-    visits = written(visits.selectExpr("id", "vector", "reach", "cell AS home", "root AS cell"))
+    bounds = at_home.groupBy("id").agg(reach, worst.alias("worst")).where(F.col("reach") > 0)
+    visits = points.join(bounds, "id")
+    visits = visits.selectExpr("id", "vector", "reach", "worst", "cell AS home", "root AS cell")
+    visits, arrived = written(visits), []
     for plan in plans:
-        visits = _descend(visits, plan)
-    abroad = _per_cell(visits.where(F.col("cell") != F.col("home")), leaves, search, matches)
+        in_leaves, visits = _descend(visits, plan)
+        arrived.append(in_leaves)
+    visits = reduce(DataFrame.unionByName, arrived, visits).where(F.col("cell") != F.col("home"))
+    abroad = _per_cell(visits.drop("reach", "home"), leaves, search, matches)
     return _ranked(units, points, at_home.union(abroad), n)
 
 
@@ -85,21 +89,26 @@ def _grow_tree(points: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         return plan_splits(sample, min(4 * sample["count"][0].as_py() // leaf_points, max_branches))
 
     points, plans = written(points.withColumns({"cell": F.col("root"), "reach": F.lit(-1.0)})), []
+    arrived = []
     while True:
         crowded = written(points.groupBy("cell").count().where(F.col("count") > leaf_points))
         if crowded.isEmpty():
-            return points.drop("reach"), plans
+            return written(reduce(DataFrame.unionByName, arrived, points).drop("reach")), plans
         is_drawn = F.pmod(F.xxhash64("id", "cell"), "count") < SAMPLE_POINTS
         sample = points.join(crowded, "cell").where(is_drawn)
         plans.append(written(sample.groupBy("cell").applyInArrow(plan_cell, _SPLITS)))
-        points = _descend(points, plans[-1])
+        in_leaves, points = _descend(points, plans[-1])
+        arrived.append(in_leaves)
 
 
-def _descend(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Move the rows of the cells that ``plan`` splits into their parts."""
+def _descend(rows: DataFrame, plan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are in a leaf, and the others moved into the parts that ``plan`` makes.
+
+    Only those that move are saved again.
+    """
     in_leaves = rows.join(plan, "cell", "left_anti")
     moved = _per_cell(rows.join(plan, "cell", "left_semi"), plan, descend, rows.schema)
-    return written(in_leaves.unionByName(moved))
+    return in_leaves, written(moved)
 
 
 def _per_cell(

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from casemill.kernels.neighbours import descend, plan_splits
+from casemill.kernels.neighbours import closest, descend, plan_splits
 from casemill.operators import neighbours
 from casemill.plans.related import COSINE_SLACK, related_cases
 from casemill.plans.related_sql import CLOSEST_CASES
@@ -64,3 +64,12 @@ def test_related_cases_on_awkward_and_empty_tables(spark, tmp_path):
     data_dir = deliver(tmp_path / "awkward", **awkward_tables(seed=1))
     assert_same_rows(related_cases(spark, data_dir, slack=0), run_sql(CLOSEST_CASES, data_dir))
     assert related_cases(spark, deliver(tmp_path, topic_mixtures=[], topic_weights=[])).isEmpty()
+
+
+def test_a_leaf_returns_only_what_can_beat_or_tie_earlier_matches():
+    vectors = [[1.0, 0.0], [0.8, 0.6], [0.6, 0.8]]
+    points = pa.table({"id": [1, 2, 3], "ids": [[1], [2], [3]], "vector": vectors})
+    worst = [0.8 + 4e-10, 0.9, -np.inf]
+    queries = pa.table({"id": [7, 8, 9], "vector": [[1.0, 0.0]] * 3, "worst": worst})
+    found = [row[:2] for row in tuples(closest(queries, points, n=3, tie_decimals=9))]
+    assert found == [(7, 1), (7, 2), (8, 1), (9, 1), (9, 2), (9, 3)]
