@@ -296,6 +296,7 @@ def test_fewer_models_share_a_task_as_the_vocabulary_grows(corpus):
 
 def test_a_collection_is_kept_in_few_blocks_of_even_size(spark, monkeypatch):
     monkeypatch.setattr(training, "BLOCK_ENTRIES", 1000)
+    monkeypatch.setattr(training, "LEAST_GROUPED_ENTRIES", 1000)
     sizes = [800, *[40] * 20]
     owners = np.repeat(np.arange(len(sizes)), sizes).tolist()
     table = encoded(spark, [dict.fromkeys(range(5 * own, 5 * own + 5), 1) for own in owners]).bags
@@ -307,6 +308,10 @@ def test_a_collection_is_kept_in_few_blocks_of_even_size(spark, monkeypatch):
     assert len(placed) == len(owners) and len(set(placed)) < len(sizes) + wave.blocks
     assert max(Counter(task for task, _ in placed).values()) < 1.3 * len(owners) / wave.blocks
 
+    by_hash = corpus._replace(collection_entries=())
+    fits = (training.fit_models(each, SPECS[:1], 1).toArrow() for each in (corpus, by_hash))
+    np.testing.assert_allclose(*(fitted_matrix(fit, SPECS[0]) for fit in fits), rtol=0.002)
+
 
 def counted_with_peak(n_texts: int, is_bayesian: bool) -> tuple[np.ndarray, int]:
     """The weights after a pass over one block of random bags, and the bytes that counting took."""
