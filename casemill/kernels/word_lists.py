@@ -22,7 +22,7 @@ def places_in(words: pa.Array, known: pa.Array) -> pa.Array:
     Only the batch's distinct words go into a hash table, so its size does not follow ``known``.
     """
     coded = words.dictionary_encode()
-    met = pa.array(np.flatnonzero(pc.is_in(known, value_set=coded.dictionary)), pa.int32())
+    met = _true_places(pc.is_in(known, value_set=coded.dictionary))
     return met.take(pc.index_in(coded.dictionary, value_set=known.take(met))).take(coded.indices)
 
 
@@ -50,3 +50,11 @@ def drop_words(lists: pa.Array, unwanted: pa.Array, min_length: int) -> pa.Array
 def _as_array(column: pa.ChunkedArray) -> pa.Array:
     """``combine_chunks`` alone would copy even a single chunk."""
     return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+
+
+def _true_places(flags: pa.Array) -> pa.Array:
+    """Where ``flags`` are true, found from their runs so that the others are never unpacked."""
+    runs = pc.run_end_encode(flags)
+    ends = runs.run_ends.to_numpy()
+    sizes = np.diff(ends, prepend=0) * runs.values.to_numpy(zero_copy_only=False)
+    return pa.array(np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum()), pa.int32())

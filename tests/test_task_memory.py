@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from casemill.kernels import mixtures
 from casemill.kernels.word_lists import drop_words, replace_words
+from casemill.operators.inference import MixtureModel
+from casemill.operators.lookups import BROADCAST_BYTES_SETTING
 from casemill.operators.terms import Preprocessor
 from casemill.runtime import ARROW_BYTES_SETTING
 
@@ -73,3 +75,16 @@ def test_looking_up_a_batch_neither_copies_nor_indexes_the_dictionary():
     assert pool.total_bytes_allocated() - before < known.nbytes / 10
     assert replace_words(lists, table[:0], -1).to_pylist() == [[-1, -1, -1], [], [-1]]
     assert drop_words(lists[1:2], known, 3).to_pylist() == [[]]
+
+
+def test_blocks_that_follow_collections_score_every_text_as_a_broadcast_does(spark, configure):
+    model = spark.createDataFrame(random_model(30, 3)[0]).withColumn("label", F.lit("m"))
+    rows = [(n, [None, "a", "b"][n % 3], [f"term{n % 30}"] * (n % 4)) for n in range(40)]
+    rows += [(40, "empty", []), (41, "null", None)]
+    texts = spark.createDataFrame(rows, "id bigint, search string, terms array<string>")
+    expected = sorted(MixtureModel(model, [0.5]).infer(texts).collect())
+    configure(BROADCAST_BYTES_SETTING, 0)
+    found = sorted(MixtureModel(model, [0.5], "search").infer(texts).collect())
+    for row, wanted in zip(found, expected, strict=True):
+        assert row[:2] == wanted[:2]
+        np.testing.assert_allclose(row.scores or [], wanted.scores or [], rtol=1e-9)
