@@ -10,6 +10,8 @@ import numpy as np
 CHUNK_ENTRIES = 32768
 # The entries times topics that take steps together, chosen so that they stay in the CPU cache.
 CACHE_CELLS = 400_000
+# Texts that step together are padded to the longest. It waits while that would take more than this.
+PADDED_CELLS = 4_000_000
 # With fewer topics than this, matrix products run faster along the terms than along the topics.
 FEW_TOPICS = 32
 # A text has converged when a step moves its topics' masses by less than this many occurrences on
@@ -205,6 +207,11 @@ class _Moving(NamedTuple):
     def open_cells(self) -> int:
         return np.count_nonzero(self.is_open) * self.weights[0].size
 
+    def fits_beside(self, parts: list["_Moving"]) -> bool:
+        """Whether the open texts of shorter ``parts`` can be padded to the length of these."""
+        n_open = sum(np.count_nonzero(part.is_open) for part in parts)
+        return n_open * self.weights[0].size <= PADDED_CELLS
+
     def run_lap(self, alpha: np.ndarray, pulls: np.ndarray) -> None:
         """Take a lap of steps, and enter the ``pulls`` of the texts that converge within it."""
         trail = np.empty((LAP_STEPS + 1, *self.masses.shape), self.masses.dtype)
@@ -226,13 +233,14 @@ def _converge(waiting: Iterator[_Moving], alpha: np.ndarray, pulls: np.ndarray)
 
     So the few texts that need thousands of steps take them beside others, and not on their own.
     """
-    parts, laps = [], 0
+    parts, laps, arriving = [], 0, next(waiting, None)
     while laps < MAX_STEPS // LAP_STEPS:
         cells = sum(part.open_cells for part in parts)
         # Finished texts are carried along until dropping them is worth copying the others.
         if not parts or cells <= 0.75 * parts[0].weights.size:
-            while cells < 0.75 * CACHE_CELLS and (arriving := next(waiting, None)):
+            while cells < 0.75 * CACHE_CELLS and arriving and arriving.fits_beside(parts):
                 parts, cells, laps = [*parts, arriving], cells + arriving.open_cells, 0
+                arriving = next(waiting, None)
             if not cells:
                 return
             parts = [_Moving.join(parts)]

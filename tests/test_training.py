@@ -337,3 +337,22 @@ def test_a_block_is_counted_in_the_memory_of_one_slice(monkeypatch, is_bayesian)
     (_, small), (sliced, large) = (counted_with_peak(n, is_bayesian) for n in (500, 5000))
     np.testing.assert_allclose(sliced, whole, rtol=1e-4)
     assert large < 1.2 * small
+
+
+def test_a_long_text_does_not_pad_many_short_ones_to_its_length():
+    random, alpha = np.random.default_rng(0), np.full(10, 0.1, np.float32)
+    topics = np.float32(random.random((20_000, 10)) ** 8 + 1e-6)
+    short, long = [random.permutation(20_000)[:20] for _ in range(600)], [np.arange(20_000)]
+
+    def counted(texts: list[np.ndarray]) -> np.ndarray:
+        bounds, counts = np.cumsum([0, *map(len, texts)]), np.zeros_like(topics)
+        block = variational.TextBlock(bounds, np.concatenate(texts), np.ones(bounds[-1], "f4"))
+        counts[block.term_ids] = block.expected_counts(topics[block.term_ids], alpha)
+        return counts
+
+    tracemalloc.start()
+    together = counted(short + long)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_allclose(together, counted(short) + counted(long), atol=0.01)
+    assert peak < 40 * 2**20
