@@ -356,3 +356,22 @@ def test_a_long_text_does_not_pad_many_short_ones_to_its_length():
     tracemalloc.stop()
     np.testing.assert_allclose(together, counted(short) + counted(long), atol=0.01)
     assert peak < 40 * 2**20
+
+
+def test_specs_with_equal_priors_share_one_fit_and_keep_their_labels(corpus, monkeypatch):
+    specs = [ModelSpec(4, alpha, beta) for alpha in ("symmetric", "0.25") for beta in (0.25, 0.5)]
+    specs += [ModelSpec(4, 0.25, "symmetric"), ModelSpec(4, 0.25, 0.25, seed=7, name="reseeded")]
+    apart = training.fit_models(corpus, specs, 1).toArrow()
+    count, n_fitted, waves = training._count_in_passes, [], []
+
+    def watched(texts, wave, passes):
+        n_fitted.append(len(wave.alphas))
+        return count(texts, wave, passes)
+
+    monkeypatch.setattr(training, "_count_in_passes", watched)
+    training.fit_in_waves(corpus, specs, 1, lambda fit: waves.append(fit.toArrow()))
+    shared = pa.concat_tables(waves)
+    assert sum(n_fitted) == 3 and len(shared) == len(specs) * len(VOCABULARY)
+    for spec in specs:
+        expected = fitted_matrix(apart, spec)
+        np.testing.assert_allclose(fitted_matrix(shared, spec), expected, rtol=1e-6)
