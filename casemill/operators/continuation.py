@@ -32,7 +32,9 @@ def continue_training(
     known = to_term_rows(weights)
     all_terms = count_terms(term_lists).join(known.select("term"), "term", "full").fillna(0)
     dictionary = number_terms(all_terms)
-    corpus = EncodedCorpus.measure(bags_of_words(term_lists, dictionary), "case_id", dictionary)
+    # Every worker holds the terms that are looked up, so those of earlier texts alone stay out.
+    bags = bags_of_words(term_lists, dictionary.where(F.col("doc_freq") > 0))
+    corpus = EncodedCorpus.measure(bags, "case_id", dictionary)
 
     def learnt_count(topic_id: Column) -> Column:
         weight = F.get("weights", F.array_position("topic_ids", topic_id).cast("int") - 1)

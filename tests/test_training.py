@@ -375,3 +375,24 @@ def test_specs_with_equal_priors_share_one_fit_and_keep_their_labels(corpus, mon
     for spec in specs:
         expected = fitted_matrix(apart, spec)
         np.testing.assert_allclose(fitted_matrix(shared, spec), expected, rtol=1e-6)
+
+
+def test_counting_copies_neither_a_block_nor_the_counts_of_its_terms(monkeypatch):
+    monkeypatch.setattr(kernels, "SLICE_ENTRIES", 10_000)
+    n_terms, pool = 300_000, pa.default_memory_pool()
+    wave = Wave((np.ones(30, np.float32),), (0.1,), (0,), np.array([0, n_terms]), 1, 1, 100)
+    term_ids = list(np.random.default_rng(0).permutation(n_terms).reshape(-1, 100))
+    bags = pa.table({"place": range(3000), "term_ids": term_ids, "counts": [[2] * 100] * 3000})
+    bags = pa.Table.from_batches(bags.to_batches(max_chunksize=500))
+    inbox = pa.concat_tables([wave.count_block(0, bags, None, True), wave.request_terms(0, bags)])
+    answers = pa.Table.from_batches(wave.answer(inbox.sort_by("slot").to_batches()))
+    before = pool.total_bytes_allocated()
+    tracemalloc.start()
+    counted = wave.count_block(0, bags, answers, stretch=False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.7 * counted.nbytes
+    assert pool.total_bytes_allocated() - before < 20 * bags.nbytes
+    model = pa.Table.from_batches(wave.weights(counted.sort_by("slot").to_batches()))
+    weights = model["weights"].combine_chunks().flatten().to_numpy().reshape(n_terms, 30)
+    np.testing.assert_allclose(weights.sum(axis=1), 2 + 30 * 0.1, rtol=1e-5)
