@@ -396,3 +396,48 @@ def test_counting_copies_neither_a_block_nor_the_counts_of_its_terms(monkeypatch
     model = pa.Table.from_batches(wave.weights(counted.sort_by("slot").to_batches()))
     weights = model["weights"].combine_chunks().flatten().to_numpy().reshape(n_terms, 30)
     np.testing.assert_allclose(weights.sum(axis=1), 2 + 30 * 0.1, rtol=1e-5)
+
+
+def test_a_grid_takes_as_few_waves_as_the_terms_of_its_blocks_allow(spark, monkeypatch):
+    # Each text has five terms of its own, so a block holds a small part of the vocabulary.
+    bags = [dict.fromkeys([*range(20), *range(own, own + 5)], 2) for own in range(20, 1020, 5)]
+    corpus = encoded(spark, bags, 1020)
+    specs = [ModelSpec(2, alpha, beta) for alpha in (0.1, 0.5, 1) for beta in (0.1, 0.5)]
+    limits = {"BLOCK_ENTRIES": 1300, "TASK_TOPICS": 10, "TASK_CELLS": 3000, "START_ROUNDS": 1}
+    for name, value in (limits | {"core_count": lambda spark: 4}).items():
+        monkeypatch.setattr(training, name, value)
+    waves = []
+    training.fit_in_waves(corpus, specs, 1, lambda fit: waves.append(fit.toArrow()))
+    assert [len(wave) for wave in waves] == [3 * 1020] * 2
+
+    apart, together = training.fit_models(corpus, specs, 1).toArrow(), pa.concat_tables(waves)
+    for spec in specs:
+        expected = fitted_matrix(apart, spec)
+        np.testing.assert_allclose(fitted_matrix(together, spec), expected, rtol=1e-6)
+
+
+def test_models_that_differ_only_in_alpha_count_their_start_once(monkeypatch):
+    specs = [ModelSpec(3, alpha, beta) for alpha in (0.1, 0.5) for beta in (0.1, 0.5)]
+    specs += [ModelSpec(3, 0.1, 0.1, seed=7), ModelSpec(4, 0.1, 0.1)]
+    term_ids = [np.random.default_rng(text).permutation(50)[:20] for text in range(30)]
+    bags = pa.table({"place": range(30), "term_ids": term_ids, "counts": [[2] * 20] * 30})
+
+    def fitted(specs: list[ModelSpec]) -> list[pa.Array]:
+        priors = [(np.float32(spec.alpha_values), spec.beta_value, spec.seed) for spec in specs]
+        wave, answers = Wave(*zip(*priors), np.array([0, 50]), 1, 1, 1), None
+        for stretch in (True, True, False):
+            counts = wave.count_block(0, bags, answers, stretch)
+            inbox = pa.concat_tables([counts, wave.request_terms(0, bags)])
+            answers = pa.Table.from_batches(wave.answer(inbox.to_batches()))
+        return [model["weights"] for model in wave.weights(counts.to_batches())]
+
+    alone = [fitted([spec])[0] for spec in specs]
+    count, is_start = variational.TextBlock.expected_counts, []
+
+    def watched(block, topics, alpha):
+        is_start.append(alpha is None)
+        return count(block, topics, alpha)
+
+    monkeypatch.setattr(variational.TextBlock, "expected_counts", watched)
+    assert fitted(specs) == alone
+    assert Counter(is_start) == {True: 2 * 4, False: 6}
